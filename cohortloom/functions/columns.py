@@ -1,6 +1,8 @@
-"""Naming and ordering of columns."""
+"""Naming, testing and ordering columns."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def all_present(*values: ColumnLike) -> Column:
+    """True where none of the values is null. Unlike `dropna`, this reaches a Parquet scan as a filter."""
+    return reduce(operator.and_, map(F.isnotnull, values))
+
+
 def sort_key(order: Iterable[ColumnLike]) -> Column:
     """One value that compares as `order` does: ascending, nulls first. Its fields are `k0`, `k1`, ..."""
     return F.struct(*[as_column(part).alias(f"k{place}") for place, part in enumerate(order)])

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.columns import ColumnLike, as_column, sort_key
+from cohortloom.functions.columns import ColumnLike, all_present, as_column
 from cohortloom.functions.dates import add_days
 from cohortloom.operators.ordered import OrderedGroups
 
@@ -38,13 +38,15 @@ def asof_join(
     linear even when one key is frequent on both sides.
     """
     anchor_time = add_days(anchor_time, grace_days) if grace_days else as_column(anchor_time)
-    preference = sort_key(tie_break)
+    preferred = [
+        F.min(F.when(value.isNotNull(), F.struct(*tie_break, value.alias("_value"))))["_value"].alias(name)
+        for name, value in values.items()
+    ]
     best_at_each_time = (
         events.withColumn("_time", as_column(event_time))
-        .where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*keys, "_time"]))
+        .where(all_present(*keys, "_time"))
         .groupBy(*keys, "_time")
-        .agg(*[F.min_by(value, F.when(value.isNotNull(), preference)).alias(name)
-               for name, value in values.items()])
+        .agg(*preferred)
     )
     timeline = anchors.withColumns({"_time": anchor_time, "_is_anchor": F.lit(True)}).unionByName(
         best_at_each_time.withColumn("_is_anchor", F.lit(False)), allowMissingColumns=True

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortloom.functions.columns import ColumnLike, as_column, sort_key
+from cohortloom.functions.columns import ColumnLike, all_present, as_column, sort_key
 from cohortloom.operators.joins import join_on
 from cohortloom.scratch import checkpoint
 
@@ -201,10 +201,9 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
     Rows with a null key belong to no group, so they neither give nor receive a value.
     """
     filled = F.coalesce(f"{value}_next", f"{value}_previous")
-    has_key = reduce(operator.and_, map(F.isnotnull, keys))
     return (
         OrderedGroups(rows, keys, order)
         .neighbours(rows, [value])
-        .withColumn(value, F.when(has_key, filled).otherwise(F.col(value)))
+        .withColumn(value, F.when(all_present(*keys), filled).otherwise(F.col(value)))
         .select(*rows.columns)
     )

@@ -12,9 +12,10 @@ from cohortloom.functions.numbers import is_finite
 from cohortloom.operators.asof import asof_join
 from cohortloom.operators.joins import keep_containing
 from cohortloom.operators.ordered import fill_gaps
+from cohortloom.operators.reshape import stack
 from cohortloom.plans.cleaning.samples import study_shipments
 from cohortloom.plans.cleaning.slices import identify_slices
-from cohortloom.plans.selection.vitals import VALUE_COLUMNS, closest_reading
+from cohortloom.plans.selection.vitals import VALUE_COLUMNS, closest_readings
 from cohortloom.sources.extracts import read_extract, read_extracts
 from cohortloom.sources.snapshots import Snapshots
 from cohortloom.sources.sorted_files import save_sorted
@@ -22,11 +23,13 @@ from cohortloom.sources.sorted_files import save_sorted
 
 def vitals_at_scan(manifest: DataFrame, body_comp: DataFrame, ht_wt: DataFrame) -> DataFrame:
     """Each study patient's weight and height at the date of their latest CT slice, if both exist."""
-    scan_dates = identify_slices(body_comp).groupBy("mrn").agg(F.max("scan_date").alias("scan_date"))
-    patients = study_shipments(manifest).select("mrn").distinct().join(scan_dates, "mrn", "left")
-    readings, scan_date = ht_wt.join(patients, "mrn"), F.col("scan_date")
-    heights = closest_reading(readings, "height", scan_date).drop("treatment_start_dt")
-    return closest_reading(readings, "weight", scan_date).join(heights, "mrn")
+    patients = (
+        stack([study_shipments(manifest).selectExpr("mrn", "true AS in_study"), identify_slices(body_comp)])
+        .groupBy("mrn")
+        .agg(F.bool_or("in_study").alias("in_study"), F.max("scan_date").alias("scan_date"))
+        .where("in_study")
+    )
+    return closest_readings(ht_wt.join(patients, "mrn"), F.col("scan_date")).drop("same_start")
 
 
 def size_every_scan(scans: DataFrame, ht_wt: DataFrame) -> DataFrame:

@@ -6,41 +6,46 @@ from pyspark.sql import functions as F
 from cohortloom.functions.dates import calendar_date
 from cohortloom.functions.numbers import is_finite
 from cohortloom.operators.asof import closeness
-from cohortloom.operators.picks import first_per_key
 from cohortloom.sources.extracts import read_extract
 
 VALUE_COLUMNS = {"weight": "vitals_value_weight", "height": "vitals_value_height"}
 UNIT_COLUMNS = {"weight": "vitals_units_lbs", "height": "vitals_units_in"}
 
 
-def closest_reading(readings: DataFrame, measure: str, anchor_date: Column) -> DataFrame:
-    """Per patient, the 'weight' or 'height' fewest days before or on the anchor, else fewest after.
+def closest_readings(readings: DataFrame, anchor_date: Column) -> DataFrame:
+    """Per patient who has both, the weight and the height fewest days before the anchor, else fewest after.
 
     If no reading can be dated against the anchor, the first one is taken. Values stay as recorded.
+    `treatment_start_dt` is the weight's, and `same_start` says whether the height's agrees.
     """
-    days_before = F.col("days_before")
-    usable = (
-        readings.where(F.isnotnull("mrn") & is_finite(VALUE_COLUMNS[measure]))
-        .withColumn("date", calendar_date("vitals_dtm"))
-        .withColumn("days_before", F.datediff(anchor_date, "date"))
-    )
-    return first_per_key(usable, ["mrn"], [closeness(days_before), "rid"]).select(
+    dated = readings.where("mrn IS NOT NULL").withColumn("date", calendar_date("vitals_dtm"))
+    dated = dated.withColumn("gap", F.datediff(anchor_date, "date"))
+    preference = (closeness(F.col("gap")), "rid")
+    picks, details = [], []
+    for measure, value in VALUE_COLUMNS.items():
+        reading = F.struct(*preference, value, UNIT_COLUMNS[measure], "date", "gap", "treatment_start_dt")
+        picks.append(F.min(F.when(is_finite(value), reading)).alias(measure))
+        details += [
+            f"{measure}.{value} AS {measure}",
+            f"{measure}.{UNIT_COLUMNS[measure]} AS {measure}_unit",
+            f"{measure}.date AS {measure}_date",
+            f"if({measure}.gap >= 0, {measure}.gap, NULL) AS {measure}_days_before",
+            f"if({measure}.gap < 0, -{measure}.gap, NULL) AS {measure}_days_after",
+        ]
+    # Grouped by the bare column, this would rely on the partitioning of a preceding join on it, and
+    # Spark would then refuse to split a hot patient in that join.
+    picked = dated.groupBy(F.concat("mrn", F.lit("")).alias("mrn")).agg(*picks)
+    return picked.where("weight IS NOT NULL AND height IS NOT NULL").selectExpr(
         "mrn",
-        "treatment_start_dt",
-        F.col(VALUE_COLUMNS[measure]).alias(measure),
-        F.col(UNIT_COLUMNS[measure]).alias(f"{measure}_unit"),
-        F.col("date").alias(f"{measure}_date"),
-        F.when(days_before >= 0, days_before).alias(f"{measure}_days_before"),
-        F.when(days_before < 0, -days_before).alias(f"{measure}_days_after"),
+        "weight.treatment_start_dt",
+        *details,
+        "weight.treatment_start_dt <=> height.treatment_start_dt AS same_start",
     )
 
 
 def vitals_at_treatment(ht_wt: DataFrame) -> DataFrame:
     """Each patient's weight and height at the start of treatment, if both refer to the same start."""
-    start = calendar_date("treatment_start_dt")
-    heights = closest_reading(ht_wt, "height", start).withColumnRenamed("treatment_start_dt", "height_start")
-    both = closest_reading(ht_wt, "weight", start).join(heights, "mrn")
-    return both.where("treatment_start_dt <=> height_start").drop("height_start")
+    return closest_readings(ht_wt, calendar_date("treatment_start_dt")).where("same_start").drop("same_start")
 
 
 def treatment_vitals(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -17,12 +17,13 @@ from cohortloom.streaming.sink import upsert_stream
 def best_weights(readings: DataFrame) -> DataFrame:
     """Per patient, the weight closest before treatment, else closest after; on a stream, one state row each."""
     gap = F.datediff(calendar_date("treatment_start_dt"), calendar_date("vitals_dtm"))
-    reading = F.struct("rid", "vitals_dtm", F.col("vitals_value_weight").alias("weight"), gap.alias("gap_days"))
+    weight = F.col("vitals_value_weight").alias("weight")
+    reading = F.struct(closeness(gap), "rid", "vitals_dtm", weight, gap.alias("gap_days"))
     return (
         readings.where(F.isnotnull("mrn") & gap.isNotNull() & is_finite("vitals_value_weight"))
         .groupBy("mrn")
-        .agg(F.min_by(reading, F.struct(closeness(gap), "rid")).alias("best"), F.count("*").alias("n_readings"))
-        .select("mrn", "best.*", "n_readings")
+        .agg(F.min(reading).alias("best"), F.count("*").alias("n_readings"))
+        .select("mrn", "best.rid", "best.vitals_dtm", "best.weight", "best.gap_days", "n_readings")
     )
 
 

@@ -9,7 +9,7 @@ from cohortloom.operators.ordered import SEGMENT_ROWS_SETTING
 from cohortloom.session import build_session
 from tests.support.extracts import awkward_extracts, write_extracts
 
-pytest.register_assert_rewrite("tests.support.compare")
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.fits")
 
 
 @pytest.fixture(scope="session")
