@@ -17,6 +17,11 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def statement_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_texts())
+
+
 def statement(name: str) -> str:
     """The complete query called `name`, over tables named as the extracts are."""
     uses, pending = {}, [name]

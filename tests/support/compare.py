@@ -31,8 +31,10 @@ def as_dicts(table) -> list[dict]:
 
 def as_tuples(table) -> list[tuple]:
     """The rows of a DataFrame, an Arrow table or a list, in a canonical order."""
-    if isinstance(table, DataFrame | pa.Table):
-        table = [row.values() for row in as_dicts(table)]
+    if isinstance(table, DataFrame):
+        table = table.toArrow()
+    if isinstance(table, pa.Table):
+        table = zip(*[column.to_pylist() for column in table.columns], strict=True)
     return sorted(map(tuple, table), key=_order)
 
 
