@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from cohortloom.models.design import Design, Layout, Levels, Model, PreparedModel
 from cohortloom.models.newton import Maximum, Search, Surface, Yardstick, run_searches, search_maximum
 from cohortloom.models.passes import scan_partitions
-from cohortloom.models.risk_sets import BlockScan, finish_blocks, weighted_moments
+from cohortloom.models.risk_sets import BlockScan, finish_blocks, moments
 from cohortloom.models.tidy import Estimate, Fit, coefficient_table
-from cohortloom.operators.ordered import configured_segment_rows
+from cohortloom.operators.skew import segment_rows
 from cohortloom.scratch import checkpoint
 
 # Bounds the per-block totals that are collected and sent back out. Beyond it, blocks grow; a task
@@ -51,7 +51,7 @@ def fit_cox(
 def _time_blocks(design: Design) -> DataFrame:
     spark = design.table.sparkSession
     slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_blocks = min(math.ceil(design.n_rows / configured_segment_rows(spark)), slots, MAX_BLOCKS)
+    n_blocks = min(math.ceil(design.n_rows / segment_rows(spark)), slots, MAX_BLOCKS)
     # The row id lets a crowded time spread over blocks. It is repeatable, as it numbers a checkpoint.
     order = [F.desc(design.table.columns[-1]), "_row"]
     numbered = design.table.withColumn("_row", F.monotonically_increasing_id())
@@ -73,35 +73,39 @@ def _fit(prepared: PreparedModel, peak: Maximum | None) -> Fit | None:
 
 
 def _evaluate(design: Design, blocks: DataFrame, points: Mapping[int, np.ndarray]) -> dict[int, Surface]:
+    """Overflow is let through on purpose: the search sees the non-finite result and shortens its step."""
     jobs = [(design.models[number].layout, beta) for number, beta in points.items()]
-    entering = [[0.0] * len(jobs)]
-    if blocks.rdd.getNumPartitions() > 1:
-        for totals in scan_partitions(blocks, partial(_block_totals, jobs))[:-1]:
-            entering.append([earlier + total for earlier, total in zip(entering[-1], totals, strict=True)])
-    by_block = scan_partitions(blocks, partial(_block_terms, jobs, entering))
-
-    surfaces = {}
-    for (number, beta), scans in zip(points.items(), zip(*by_block, strict=True), strict=True):
-        risk_terms = Surface.unpack(finish_blocks(scans, len(beta)))
-        of_deaths = design.models[number].event_sums[1:]
-        surfaces[number] = Surface(risk_terms.loglik + beta @ of_deaths, risk_terms.score + of_deaths, risk_terms.information)
+    entering, surfaces = [_block_totals(jobs, 0, iter([]))], {}
+    with np.errstate(all="ignore"):
+        if blocks.rdd.getNumPartitions() > 1:
+            for totals in scan_partitions(blocks, partial(_block_totals, jobs))[:-1]:
+                entering.append([earlier + total for earlier, total in zip(entering[-1], totals, strict=True)])
+        by_block = scan_partitions(blocks, partial(_block_terms, jobs, entering))
+        for (number, beta), scans in zip(points.items(), zip(*by_block, strict=True), strict=True):
+            loglik, score, information = Surface.unpack(finish_blocks(scans, len(beta)))
+            of_deaths = design.models[number].event_sums[1:]
+            surfaces[number] = Surface(loglik + beta @ of_deaths, score + of_deaths, information)
     return surfaces
 
 
 def _block_totals(jobs: Sequence[Job], _: int, batches: Iterator[np.ndarray]) -> list[np.ndarray]:
-    totals = [np.zeros(1)] * len(jobs)
-    for batch in batches:
-        for place, (layout, beta) in enumerate(jobs):
-            totals[place] = totals[place] + weighted_moments(layout.extract(batch)[1], beta).sum(axis=1)
+    totals = [np.zeros((len(beta) + 1) ** 2) for _, beta in jobs]
+    with np.errstate(all="ignore"):
+        for batch in batches:
+            for total, (layout, beta) in zip(totals, jobs, strict=True):
+                predictors = layout.extract(batch)[1]
+                total += moments(predictors, np.exp(beta @ predictors[1:])).ravel()
     return totals
 
 
 def _block_terms(
     jobs: Sequence[Job], entering: Sequence[Sequence[np.ndarray]], block: int, batches: Iterator[np.ndarray]
 ) -> list[np.ndarray]:
-    scans = [BlockScan(beta, at_risk) for (_, beta), at_risk in zip(jobs, entering[block], strict=True)]
-    for batch in batches:
-        for scan, (layout, _) in zip(scans, jobs, strict=True):
-            complete, predictors, events = layout.extract(batch)
-            scan.add(batch[-1, complete], predictors, events)
+    starts = zip(jobs, entering[block], strict=True)
+    scans = [BlockScan(beta, at_risk.reshape(len(beta) + 1, -1)) for (_, beta), at_risk in starts]
+    with np.errstate(all="ignore"):
+        for batch in batches:
+            for scan, (layout, _) in zip(scans, jobs, strict=True):
+                complete, predictors, events = layout.extract(batch)
+                scan.add(batch[-1].take(complete), predictors, events)
     return [scan.result() for scan in scans]

@@ -1,13 +1,12 @@
 """The arithmetic of Cox risk sets within one task.
 
-A row's *moments* are the distinct products of its constant and predictors, times its relative
-hazard. A *tie table* has one column per time, latest first, holding: the time, its deaths, the
-moments of those deaths, and the moments of everyone at risk.
-
-Overflow is let through on purpose: the search sees the non-finite result and shortens its step.
+The *moments* of some rows are the cross-products of their constant and predictors, weighted by
+relative hazard. So their first line holds the summed hazard and the hazard-weighted predictors.
+*Terms* are contributions to log-likelihood, score and information, laid end to end.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,84 +15,123 @@ import numpy as np
 LARGEST_PLAIN_TIE = 50_000
 
 
-def weighted_moments(predictors: np.ndarray, beta: np.ndarray) -> np.ndarray:
-    """The moments of each row. They start with the hazard itself and the hazard times each predictor."""
-    with np.errstate(all="ignore"):
-        weighted = predictors * np.exp(beta @ predictors[1:])
-        return np.vstack([weighted[place] * predictors[place:] for place in range(len(predictors))])
+class Tie(NamedTuple):
+    """One time, or the part of it seen so far: its deaths, their moments and those of everyone at risk."""
+
+    time: float
+    deaths: float
+    of_deaths: np.ndarray
+    at_risk: np.ndarray
+
+    def terms(self) -> np.ndarray:
+        """The terms of this time, once all of its rows are in."""
+        efron = _Efron(np.array([self.deaths]), self.of_deaths[:, :1], self.at_risk[:, :1])
+        return efron.terms(efron.per_row_at_risk * self.at_risk - efron.per_death * self.of_deaths)
+
+
+def moments(predictors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted cross-products of rows, given one per column."""
+    return (predictors * weights) @ predictors.T
 
 
 class BlockScan:
-    """Adds up one model's risk-set terms over a block's batches, which arrive latest time first."""
+    """Adds up one model's terms over a block's batches, which arrive latest time first.
+
+    The block's first time and the last one seen so far may have more rows elsewhere, so they stay open.
+    """
 
-    def __init__(self, beta: np.ndarray, at_risk: np.ndarray | float):
-        n_moments = (len(beta) + 1) * (len(beta) + 2) // 2
-        self._beta = beta
-        self._at_risk = np.zeros(n_moments) + at_risk
+    def __init__(self, beta: np.ndarray, at_risk: np.ndarray):
+        self._beta, self._at_risk = beta, at_risk
         self._terms = np.zeros(1 + len(beta) + len(beta) ** 2)
-        self._open_ties = np.empty((2 + 2 * n_moments, 0))
+        self._open: list[Tie] = []
 
     def add(self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray) -> None:
-        """Take in the next rows. The block's first time and the latest one seen stay open."""
+        """Take in the next rows."""
         if not len(times):
             return
-        with np.errstate(all="ignore"):
-            moments = weighted_moments(predictors, self._beta)
-            starts = _first_of_each(times)
-            at_risk = np.add.reduceat(moments, starts, axis=1).cumsum(axis=1) + self._at_risk[:, None]
-            of_deaths = np.add.reduceat(moments * events, starts, axis=1)
-            ties = np.vstack([times[starts], np.add.reduceat(events, starts), of_deaths, at_risk])
-            ties = _merge_equal_times(np.hstack([self._open_ties, ties]))
-            self._terms += _efron_terms(ties[:, 1:-1], len(self._beta))
-        self._at_risk = at_risk[:, -1]
-        self._open_ties = ties[:, sorted({0, ties.shape[1] - 1})]
+        hazards = np.exp(self._beta @ predictors[1:])
+        head_end = np.count_nonzero(times == times[0])
+        tail_start = max(head_end, np.count_nonzero(times > times[-1]))
+        for take_in, part in (
+            (self._add_open_time, slice(head_end)),
+            (self._add_whole_times, slice(head_end, tail_start)),
+            (self._add_open_time, slice(tail_start, None)),
+        ):
+            if len(times[part]):
+                take_in(times[part], predictors[:, part], events[part], hazards[part])
 
     def result(self) -> np.ndarray:
-        """The packed terms of the finished times, followed by the open ties."""
-        return np.concatenate([self._terms, self._open_ties.T.ravel()])
+        """The terms of the finished times, followed by the open ties."""
+        return np.concatenate([self._terms, *[np.ravel(part) for tie in self._open for part in tie]])
+
+    def _add_open_time(self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray, hazards: np.ndarray) -> None:
+        self._at_risk = self._at_risk + moments(predictors, hazards)
+        piece = Tie(times[0], events.sum(), moments(predictors, hazards * events), self._at_risk)
+        self._open = _join_pieces([*self._open, piece])
+        if len(self._open) > 2:
+            self._terms += self._open.pop(1).terms()
+
+    def _add_whole_times(self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray, hazards: np.ndarray) -> None:
+        weighted, died = predictors * hazards, np.flatnonzero(events)
+        starts = np.flatnonzero(np.diff(times[died], prepend=np.inf))
+        deaths = np.diff(starts, append=len(died))
+        last_at_risk = np.searchsorted(-times, -times[died[starts]], side="right") - 1
+        at_risk = weighted.cumsum(axis=1).take(last_at_risk, axis=1) + self._at_risk[:, :1]
+        efron = _Efron(deaths, np.add.reduceat(weighted.take(died, axis=1), starts, axis=1), at_risk)
+
+        # Summing over the risk sets that each row is in spares a matrix of moments per time.
+        exposure = np.zeros(len(times))
+        exposure[last_at_risk] = efron.per_row_at_risk
+        exposure = exposure[::-1].cumsum()[::-1]
+        exposure[died] -= np.repeat(efron.per_death, deaths)
+        self._terms += efron.terms(efron.per_row_at_risk.sum() * self._at_risk + moments(predictors, hazards * exposure))
+        self._at_risk = self._at_risk + weighted @ predictors.T
 
 
 def finish_blocks(results: Sequence[np.ndarray], n_predictors: int) -> np.ndarray:
-    """The packed risk-set terms of a whole model, from the `BlockScan` results in block order."""
-    n_terms, tie_size = 1 + n_predictors + n_predictors**2, 2 + (n_predictors + 1) * (n_predictors + 2)
-    open_ties = np.concatenate([result[n_terms:] for result in results]).reshape(-1, tie_size).T
-    with np.errstate(all="ignore"):
-        return sum(result[:n_terms] for result in results) + _efron_terms(_merge_equal_times(open_ties), n_predictors)
+    """The terms of a whole model, from its `BlockScan` results in block order."""
+    n_terms, size = 1 + n_predictors + n_predictors**2, n_predictors + 1
+    packed = np.concatenate([result[n_terms:] for result in results]).reshape(-1, 2 + 2 * size**2)
+    ties = _join_pieces(Tie(*piece[:2], *piece[2:].reshape(2, size, size)) for piece in packed)
+    return sum(result[:n_terms] for result in results) + sum(tie.terms() for tie in ties)
 
 
-def _first_of_each(times: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(times, prepend=np.inf))
+def _join_pieces(pieces: Iterable[Tie]) -> list[Tie]:
+    """The deaths of a time's pieces add up, and its last piece has seen everyone at risk."""
+    ties: list[Tie] = []
+    for piece in pieces:
+        if ties and ties[-1].time == piece.time:
+            ties[-1] = Tie(piece.time, ties[-1].deaths + piece.deaths, ties[-1].of_deaths + piece.of_deaths, piece.at_risk)
+        else:
+            ties.append(piece)
+    return ties
 
 
-def _merge_equal_times(ties: np.ndarray) -> np.ndarray:
-    """Join the pieces of a time: their deaths add up, and the last piece has seen everyone at risk."""
-    starts, deaths_end = _first_of_each(ties[0]), len(ties) // 2 + 1
-    merged = ties[:, np.append(starts[1:], ties.shape[1]) - 1]
-    merged[1:deaths_end] = np.add.reduceat(ties[1:deaths_end], starts, axis=1)
-    return merged
+class _Efron:
+    """Efron's formula at several times, from the first lines of their moments, one time per column.
 
+    The information is linear in the full moments. `per_row_at_risk` and `per_death` are, for each
+    time, the factors with which its risk set adds to that sum and its deaths take from it.
+    """
 
-def _efron_terms(ties: np.ndarray, n_predictors: int) -> np.ndarray:
-    """What the risk sets contribute to log-likelihood, score and information, laid end to end."""
-    ties = ties[:, ties[1] > 0]
-    of_deaths, at_risk = np.split(ties[2:], 2)
-    tie, gone, weight = _efron_steps(ties[1].astype(np.int64))
-    remaining = at_risk[: n_predictors + 1, tie] - gone * of_deaths[: n_predictors + 1, tie]
-    hazard, means = remaining[0], remaining[1:] / remaining[0]
+    def __init__(self, deaths: np.ndarray, of_deaths: np.ndarray, at_risk: np.ndarray):
+        time, gone, self._weights = _efron_steps(deaths.astype(np.int64))
+        remaining = at_risk.take(time, axis=1) - gone * of_deaths.take(time, axis=1)
+        self._hazards, self._means = remaining[0], remaining[1:] / remaining[0]
+        self.per_row_at_risk = np.bincount(time, self._weights / self._hazards, len(deaths))
+        self.per_death = np.bincount(time, self._weights * gone / self._hazards, len(deaths))
 
-    per_risk_set = np.bincount(tie, weight / hazard, ties.shape[1])
-    per_death = np.bincount(tie, weight * gone / hazard, ties.shape[1])
-    second_moments, upper = np.zeros((n_predictors + 1, n_predictors + 1)), np.triu_indices(n_predictors + 1)
-    second_moments[upper] = second_moments[upper[::-1]] = at_risk @ per_risk_set - of_deaths @ per_death
-    information = second_moments[1:, 1:] - (means * weight) @ means.T
-    return np.concatenate([[-weight @ np.log(hazard)], -means @ weight, information.ravel()])
+    def terms(self, summed_moments: np.ndarray) -> np.ndarray:
+        """The terms of all these times, given their moments summed with those factors."""
+        information = summed_moments[1:, 1:] - moments(self._means, self._weights)
+        return np.concatenate([[-self._weights @ np.log(self._hazards)], -self._means @ self._weights, information.ravel()])
 
 
 def _efron_steps(deaths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each term: its tie, the share of the tie's deaths that has left the risk set, and its weight."""
+    """For each term: its time, the share of that time's deaths that has left the risk set, and its weight."""
     plain = np.where(deaths <= LARGEST_PLAIN_TIE, deaths, 0)
-    tie = np.repeat(np.arange(len(deaths)), plain)
-    steps = [(tie, (np.arange(len(tie)) - (plain.cumsum() - plain)[tie]) / deaths[tie], np.ones(len(tie)))]
+    time = np.repeat(np.arange(len(deaths)), plain)
+    steps = [(time, (np.arange(len(time)) - (plain.cumsum() - plain)[time]) / deaths[time], np.ones(len(time)))]
     for crowded in np.flatnonzero(deaths > LARGEST_PLAIN_TIE):
         # Runs of the deaths still to come grow geometrically. Two nodes sum any cubic over a run exactly.
         edges = np.unique(np.rint(np.geomspace(1, deaths[crowded] + 1, LARGEST_PLAIN_TIE // 2)))

@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.ordered import OrderedGroups, configured_segment_rows
+from cohortloom.operators.ordered import OrderedGroups
 from cohortloom.operators.reshape import stack
+from cohortloom.operators.skew import segment_rows
 from cohortloom.scratch import checkpoint
 
 
@@ -30,7 +31,7 @@ def concordance(
         [
             _pairs_with_later(points, groups).withColumnRenamed("pairs", "comparable"),
             _pairs_with_later(points, [*groups, "y"]).withColumn("pairs", F.col("pairs") / 2),
-            _pairs_with_later_and_lower(points, groups, configured_segment_rows(rows.sparkSession)),
+            _pairs_with_later_and_lower(points, groups, segment_rows(rows.sparkSession)),
         ]
     )
     return counts.groupBy(*keys).agg(
@@ -45,26 +46,26 @@ def _pairs_with_later(points: DataFrame, groups: list[str]) -> DataFrame:
     return running.select(*groups, F.expr("deaths * (n_total - n_so_far) AS pairs"))
 
 
-def _pairs_with_later_and_lower(points: DataFrame, groups: list[str], segment_rows: int) -> DataFrame:
+def _pairs_with_later_and_lower(points: DataFrame, groups: list[str], band_size: int) -> DataFrame:
     """Partial counts of the pairs of a death and a row with a larger x and a smaller y.
 
     The plane is cut into bands of x and of y with a bounded number of points. Pairs that share a
     band are counted within it. All other pairs depend only on the grid cells of their members, which
     is the same problem on far fewer points.
     """
-    by_x = OrderedGroups(points, groups, ["x", "y"], segment_rows)
+    by_x = OrderedGroups(points, groups, ["x", "y"], band_size)
     count_in_band = F.pandas_udf(_count_in_band, "double")
     if not by_x.has_long_groups:
         return points.groupBy(*groups).agg(count_in_band("x", "y", "deaths", "n").alias("pairs"))
 
-    by_y = OrderedGroups(points, groups, ["y", "x"], segment_rows)
+    by_y = OrderedGroups(points, groups, ["y", "x"], band_size)
     placed = by_y.with_segments(by_x.with_segments(points, "x_band"), "y_band").fillna(0, ["x_band", "y_band"])
     cells = placed.groupBy(*groups, "x_band", "y_band").agg(F.sum("n"), F.sum("deaths"))
     cells = checkpoint(cells.toDF(*groups, "x", "y", "n", "deaths"))
     parts = [
         placed.groupBy(*groups, "x_band").agg(count_in_band("x", "y", "deaths", "n").alias("pairs")),
         placed.groupBy(*groups, "y_band").agg(count_in_band("x_band", "y", "deaths", "n").alias("pairs")),
-        _pairs_with_later_and_lower(cells, groups, 2 * segment_rows),
+        _pairs_with_later_and_lower(cells, groups, 2 * band_size),
     ]
     return stack(part.select(*groups, "pairs") for part in parts)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.ordered import OrderedGroups
 from cohortloom.operators.reshape import records
+from cohortloom.operators.skew import HotKeys
 
 
 def number_items(rows: DataFrame, item: str) -> DataFrame:
@@ -43,7 +44,7 @@ def matrix_cells(matrix: DataFrame, key: str, item: str, columns: Mapping[str, s
 
 def sparse_matrix(rows: DataFrame, key: str, item: str, vocabulary: DataFrame) -> DataFrame:
     """One row per key: `n_columns`, the ascending `indexes` of its ones, and those `items`."""
-    held = rows.select(key, item).distinct().join(vocabulary, item, "left")
+    held = HotKeys(rows, [item]).join(rows.select(key, item).distinct(), vocabulary, "left", spread_by=key)
     ones = F.sort_array(F.collect_list(F.when(F.isnotnull(item), F.struct("index", item)))).alias("ones")
     return held.groupBy(key).agg(ones).select(
         key,

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.operators.skew import lookup_join
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -46,7 +48,7 @@ def natural_join(left: DataFrame, right: DataFrame, *, null_safe: bool = True) -
     return join_on(left, right, shared, null_safe=null_safe)
 
 
-def keep_containing(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+def keep_containing(rows: DataFrame, keys: DataFrame, column: str, spread_by: str = "rid") -> DataFrame:
     """Keep the rows whose `column` contains some non-empty `column` value of `keys`; add `is_exact`.
 
     Comparing every value with every key would be quadratic. Instead, each distinct value is cut
@@ -67,4 +69,4 @@ def keep_containing(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
         .groupBy(column)
         .agg(F.bool_or(F.col("_piece") == F.col(column)).alias("is_exact"))
     )
-    return rows.join(matched, column)
+    return lookup_join(rows, matched, [column], spread_by=spread_by)

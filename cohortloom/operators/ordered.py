@@ -10,18 +10,16 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortloom.functions.columns import ColumnLike, all_present, as_column, sort_key
 from cohortloom.operators.joins import join_on
+from cohortloom.operators.skew import DRAWS_PER_SEGMENT, is_small, segment_rows
 from cohortloom.scratch import checkpoint
 
-SEGMENT_ROWS_SETTING = "spark.cohortloom.segmentRows"
-DEFAULT_SEGMENT_ROWS = 100_000
 # Bounds everything that is broadcast here. Beyond it, segments grow instead of multiplying.
 MAX_CUTS = 32_768
-POINTS_PER_CUT = 16
 
 GROUP_SIZE = "group_size"
 SEGMENT = "_segment"
@@ -30,16 +28,11 @@ _BEFORE_HERE = (Window.unboundedPreceding, -1)
 _EVERYWHERE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def configured_segment_rows(spark: SparkSession) -> int:
-    """How many rows a segment should hold, by the session's setting."""
-    return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-
-
 class OrderedGroups:
     """The groups of `rows` by `keys`, each sorted by `order` (ascending, nulls first).
 
-    Creating the object runs a narrow scan that looks for long groups. Its methods then take any
-    table with the same key and order columns. Null is a key value like any other. Rows that tie in
+    Creating the object scans a large table's key and order columns for long groups. Its methods take
+    any table with the same key and order columns. Null is a key value like any other. Rows that tie in
     `order` share a segment, so end the order with a unique column or aggregate the ties first.
     """
 
@@ -48,14 +41,14 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[ColumnLike],
-        segment_rows: int | None = None,
+        segment_size: int | None = None,
     ):
         if not keys:
             raise ValueError("Give at least one key column.")
         self._keys = list(keys)
         self._order = [as_column(part) for part in order]
         self._point = sort_key(self._order)
-        self._cuts = self._find_cuts(rows, segment_rows or configured_segment_rows(rows.sparkSession))
+        self._cuts = self._find_cuts(rows, segment_size or segment_rows(rows.sparkSession))
         self._most_cuts = 0 if self._cuts is None else self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
     @property
@@ -153,21 +146,23 @@ class OrderedGroups:
             .agg(*[F.max(F.when(held, F.struct(*fields))).alias(name) for name, held in holds.items()])
         )
 
-    def _find_cuts(self, rows: DataFrame, segment_rows: int) -> DataFrame | None:
+    def _find_cuts(self, rows: DataFrame, segment_size: int) -> DataFrame | None:
         """Per long group, an ascending array of cut points, drawn from its rows by hash."""
+        if is_small(rows.select(*self._keys, self._point)):
+            return None
         draw = F.xxhash64(*self._keys, *self._order) / 2.0**64 + 0.5
 
         def drawn_points(share: float) -> DataFrame:
             return rows.where(draw < share).select(*self._keys, self._point.alias("_point")).distinct()
 
-        share = min(1.0, POINTS_PER_CUT / segment_rows)
-        long_groups = drawn_points(share).groupBy(*self._keys).count().where(F.col("count") > POINTS_PER_CUT)
+        share = min(1.0, DRAWS_PER_SEGMENT / segment_size)
+        long_groups = drawn_points(share).groupBy(*self._keys).count().where(F.col("count") > DRAWS_PER_SEGMENT)
         in_long_groups = long_groups.agg(F.sum("count")).first()[0]
         if not in_long_groups:
             return None
-        share *= min(1.0, MAX_CUTS / 2 * POINTS_PER_CUT / in_long_groups)
+        share *= min(1.0, MAX_CUTS / 2 * DRAWS_PER_SEGMENT / in_long_groups)
         place = F.row_number().over(Window.partitionBy(*self._keys).orderBy("_point"))
-        cuts = drawn_points(share).withColumn("_is_cut", place % POINTS_PER_CUT == 0).where("_is_cut")
+        cuts = drawn_points(share).withColumn("_is_cut", place % DRAWS_PER_SEGMENT == 0).where("_is_cut")
         return checkpoint(
             cuts.limit(MAX_CUTS).groupBy(*self._keys).agg(F.sort_array(F.collect_list("_point")).alias("_cuts"))
         )

@@ -11,8 +11,9 @@ from cohortloom.functions.dates import elapsed_months
 from cohortloom.functions.levels import annotate, recode, two_level
 from cohortloom.functions.text import sentence_case
 from cohortloom.operators.columns import null_non_finite
+from cohortloom.operators.skew import HotKeys
 from cohortloom.plans.cleaning.readings import vitals_at_scan
-from cohortloom.plans.cleaning.samples import LINK_INPUTS, link_shipments
+from cohortloom.plans.cleaning.samples import LINK_INPUTS, link_shipments, study_shipments
 from cohortloom.plans.cleaning.slices import pick_latest_slices
 from cohortloom.plans.codebook import LEVELS
 from cohortloom.sources.csv_files import default_destinations, write_csv_copies
@@ -72,13 +73,15 @@ def build_analysis_table(
     tells such rows apart.
     """
     tumours = clean_demographics(null_non_finite(registry)).withColumnRenamed("rid", "registry_rid")
-    joined = (
-        link_shipments(manifest, ch_calls, samples_selected)
-        .join(tumours, ["mrn", "tumor_id"], "left")
-        .join(vital_status.withColumnRenamed("rid", "status_rid"), "mrn", "left")
-        .join(pick_latest_slices(body_comp).drop("slice_rid"), "mrn", "left")
-        .join(vitals_at_scan(manifest, body_comp, ht_wt), "mrn", "left")
+    per_patient = (
+        vital_status.withColumnRenamed("rid", "status_rid"),
+        pick_latest_slices(body_comp).drop("slice_rid"),
+        vitals_at_scan(manifest, body_comp, ht_wt),
     )
+    joined = link_shipments(manifest, ch_calls, samples_selected).join(tumours, ["mrn", "tumor_id"], "left")
+    busy_patients = HotKeys(study_shipments(manifest), ["mrn"])
+    for details in per_patient:
+        joined = busy_patients.join(joined, details, "left", spread_by="manifest_rid")
     leading = [*ROW_KEY, *SAMPLE_COLUMNS]
     derived = (
         joined.select(*leading, *[name for name in joined.columns if name not in leading])

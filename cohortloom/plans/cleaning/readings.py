@@ -13,6 +13,7 @@ from cohortloom.operators.asof import asof_join
 from cohortloom.operators.joins import keep_containing
 from cohortloom.operators.ordered import fill_gaps
 from cohortloom.operators.reshape import stack
+from cohortloom.operators.skew import lookup_join
 from cohortloom.plans.cleaning.samples import study_shipments
 from cohortloom.plans.cleaning.slices import identify_slices
 from cohortloom.plans.selection.vitals import VALUE_COLUMNS, closest_readings
@@ -29,7 +30,7 @@ def vitals_at_scan(manifest: DataFrame, body_comp: DataFrame, ht_wt: DataFrame)
         .agg(F.bool_or("in_study").alias("in_study"), F.max("scan_date").alias("scan_date"))
         .where("in_study")
     )
-    return closest_readings(ht_wt.join(patients, "mrn"), F.col("scan_date")).drop("same_start")
+    return closest_readings(lookup_join(ht_wt, patients, ["mrn"]), F.col("scan_date")).drop("same_start")
 
 
 def size_every_scan(scans: DataFrame, ht_wt: DataFrame) -> DataFrame:

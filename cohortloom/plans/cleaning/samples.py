@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.levels import restrict_to
 from cohortloom.functions.text import replace_first
 from cohortloom.operators.reshape import explode_list, split_columns, stack
+from cohortloom.operators.skew import HotKeys, lookup_join
 from cohortloom.plans.codebook import CH_LEVELS, STUDY_ID_MARK
 from cohortloom.plans.selection.specimens import FAMILY_SEPARATOR, SAMPLE_SEPARATOR
 from cohortloom.sources.extracts import read_extract, read_extracts
@@ -57,9 +58,9 @@ def link_shipments(manifest: DataFrame, ch_calls: DataFrame, samples_selected: D
     requests = samples_selected.select(
         F.col("rid").alias("request_rid"), "mrn", F.explode(listed_ids).alias("sample_id_requested"), *REQUEST_DETAILS
     )
-    linked = shipped.join(statuses, "sample_id_requested", "left").join(
-        requests, ["mrn", "sample_id_requested"], "left"
-    )
+    linked = shipped
+    for found, keys in ((statuses, ["sample_id_requested"]), (requests, ["mrn", "sample_id_requested"])):
+        linked = HotKeys(shipped, keys).join(linked, found, "left", spread_by="manifest_rid")
     sample = ("mrn", "study_id", "ch_status", "sample_id_requested", "sample_id_germline")
     return linked.select("call_rid", "manifest_rid", "request_rid", *sample, *REQUEST_DETAILS)
 
@@ -67,8 +68,8 @@ def link_shipments(manifest: DataFrame, ch_calls: DataFrame, samples_selected: D
 def reconcile_shipments(manifest: DataFrame, ch_calls: DataFrame) -> DataFrame:
     """Set every shipped well beside its results in the newest release, keeping the unmatched of both sides.
 
-    This is a full outer join, written as a left join and an anti join because Spark can split a hot
-    key, such as the null id of blank wells, in those two but not in a full join.
+    This is a full outer join, written as a left join and an anti join because a hot key, such as
+    the null id of blank wells, can be split in those two but not in a full join.
     """
     wells = manifest.selectExpr("rid AS manifest_rid", "source_sample_id", "mrn", "study_id")
     results = (
@@ -79,7 +80,7 @@ def reconcile_shipments(manifest: DataFrame, ch_calls: DataFrame) -> DataFrame:
     unshipped = results.join(wells.select("source_sample_id").distinct(), "source_sample_id", "left_anti")
     state = F.when(F.isnull("manifest_rid"), "not_shipped").when(F.isnull("call_rid"), "no_result")
     return (
-        stack([wells.join(results, "source_sample_id", "left"), unshipped])
+        stack([lookup_join(wells, results, ["source_sample_id"], "left", "manifest_rid"), unshipped])
         .select("manifest_rid", "call_rid", "source_sample_id", "mrn", "study_id", "ch_status", "n_calls")
         .withColumn("state", state.otherwise("matched"))
     )
@@ -89,7 +90,7 @@ def unpack_requests(samples_selected: DataFrame, biobank: DataFrame) -> DataFram
     """One row per requested sample id, and whether the biobank holds it for that patient."""
     requested = explode_list(samples_selected, "sample_id_germline", ANY_SEPARATOR, "sample_id")
     held = biobank.select("mrn", "sample_id").distinct().withColumn("in_biobank", F.lit(True))
-    return requested.join(held, ["mrn", "sample_id"], "left").selectExpr(
+    return lookup_join(requested, held, ["mrn", "sample_id"], "left").selectExpr(
         "rid AS request_rid", "position", "mrn", "tumor_id", "sample_id", "in_biobank IS NOT NULL AS in_biobank"
     )
 

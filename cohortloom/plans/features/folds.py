@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.models.crossval import FOLD
 from cohortloom.models.design import Coding
-from cohortloom.plans.codebook import MODEL_LEVELS
+from cohortloom.plans.codebook import LEVELS, MODEL_LEVELS
 from cohortloom.scratch import checkpoint
 
 N_FOLDS = 5
@@ -22,7 +22,7 @@ def assign_folds(features: DataFrame, outcomes: Sequence[str], predictors: Seque
 
     A patient with several rows could be learned from in one fold and scored in another, so is left out.
     """
-    coding = Coding(features, MODEL_LEVELS)
+    coding = Coding(features, LEVELS | MODEL_LEVELS)
     values = [(coding.event(name) if coding.levels[name] else F.col(name), name) for name in (*outcomes, *predictors)]
     patients = features.groupBy("mrn").agg(
         F.count("*").alias("n_rows"),

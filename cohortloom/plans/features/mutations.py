@@ -10,6 +10,7 @@ from cohortloom.functions.levels import recode, restrict_to
 from cohortloom.functions.text import unite
 from cohortloom.operators.indicators import dense_matrix, matrix_cells, name_columns, number_items, sparse_matrix
 from cohortloom.operators.reshape import stack
+from cohortloom.operators.skew import lookup_join
 from cohortloom.plans.cleaning.samples import release, sample_owners
 from cohortloom.plans.codebook import CH_LEVELS, LYMPHOID_CH, MODELLED_GENES
 from cohortloom.scratch import checkpoint
@@ -22,19 +23,15 @@ GENES_PER_PANEL = 1_000
 
 def newest_calls(ch_calls: DataFrame, manifest: DataFrame) -> DataFrame:
     """The newest release with one row per call and patient, and `variant` named as <gene>_<change>."""
-    return (
-        release(ch_calls, "newest")
-        .join(sample_owners(manifest), "source_sample_id")
-        .select(
-            "rid",
-            "mrn",
-            "source_sample_id",
-            restrict_to("ch_status", CH_LEVELS).alias("ch_status"),
-            "gene",
-            "variant_p",
-            F.when(F.isnotnull("gene"), unite("gene", "variant_p")).alias("variant"),
-            "l_ch",
-        )
+    return lookup_join(release(ch_calls, "newest"), sample_owners(manifest), ["source_sample_id"]).select(
+        "rid",
+        "mrn",
+        "source_sample_id",
+        restrict_to("ch_status", CH_LEVELS).alias("ch_status"),
+        "gene",
+        "variant_p",
+        F.when(F.isnotnull("gene"), unite("gene", "variant_p")).alias("variant"),
+        "l_ch",
     )
 
 
@@ -59,7 +56,7 @@ def with_patient_totals(calls: DataFrame) -> DataFrame:
     """Put the patient's lymphoid flag on every call, and their mutation count on those with a gene."""
     totals = mutation_profiles(calls).select("mrn", "patient_l_ch", "n_mutations")
     n_mutations = F.when(F.isnotnull("gene"), F.col("n_mutations")).alias("n_mutations")
-    return calls.join(totals, "mrn").select(*calls.columns, "patient_l_ch", n_mutations)
+    return lookup_join(calls, totals, ["mrn"]).select(*calls.columns, "patient_l_ch", n_mutations)
 
 
 def compare_releases(ch_calls: DataFrame, manifest: DataFrame) -> DataFrame:

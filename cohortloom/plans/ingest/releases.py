@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.levels import annotate, label_of, level_position, levels_of
+from cohortloom.operators.skew import lookup_join
 from cohortloom.plans.codebook import LABELS, LEVELS
 from cohortloom.scratch import output_folder
 from cohortloom.sources.extracts import read_extract
@@ -47,7 +48,8 @@ class CallStore:
                 "first_release_date": F.coalesce("first_seen", "release_date"),
                 "n_releases": F.zeroifnull("times_seen") + 1,
             }
-            changes = changes.join(history, "source_sample_id", "left").withColumns(known).select(*changes.columns)
+            with_history = lookup_join(changes, history, ["source_sample_id"], "left")
+            changes = with_history.withColumns(known).select(*changes.columns)
         self.table.upsert(changes, str(date))
 
 

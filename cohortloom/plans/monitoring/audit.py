@@ -6,7 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.operators.ordered import OrderedGroups
 from cohortloom.operators.reshape import literal_table, stack_tagged
+from cohortloom.operators.skew import lookup_join
 from cohortloom.sources.extracts import read_extracts
 from cohortloom.sources.snapshots import Snapshots
 
@@ -25,8 +27,7 @@ def flag_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     reasons = F.array(*[F.when(is_found, reason) for reason, is_found in findings.items()])
     bad_numbers = (
-        _patient_numbers(tables)
-        .join(known, "mrn", "left")
+        lookup_join(_patient_numbers(tables), known, ["mrn"], "left")
         .select("table_name", "rid", F.explode(reasons).alias("reason"))
         .where("reason IS NOT NULL")
     )
@@ -74,9 +75,8 @@ def _patient_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _repeated_rows(table: DataFrame) -> DataFrame:
-    """Within a struct, null equals null and NaN equals NaN. Only contents that repeat are joined back."""
-    content = [name for name in table.columns if name != "rid"]
-    repeated = table.groupBy(*content).agg(F.min("rid").alias("first_rid"), F.count("*").alias("copies"))
-    repeated = repeated.where("copies > 1").select(F.struct(*content).alias("content"), "first_rid")
-    rows = table.select("rid", F.struct(*content).alias("content"))
-    return rows.join(repeated, "content").where("rid > first_rid").select("rid")
+    """Rows are compared in full, null equal to null and NaN to NaN. The leading hash only speeds up the sort."""
+    content = table.drop("rid").columns
+    rows = table.withColumns({"digest": F.xxhash64(*content), "copies": F.lit(1)})
+    counted = OrderedGroups(rows, ["digest", *content], ["rid"]).running_totals(rows, ["copies"])
+    return counted.where("copies_so_far > 1").select("rid")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.dates import elapsed_days
 from cohortloom.operators.columns import null_non_finite
 from cohortloom.operators.reshape import stack_tagged
+from cohortloom.operators.skew import lookup_join
 from cohortloom.sources.extracts import read_extracts
 
 # For each source, the column that dates its events and the one that describes them.
@@ -25,15 +26,11 @@ def build_timeline(tables: dict[str, DataFrame]) -> DataFrame:
     }
     treatments = tables["registry"].groupBy("mrn").agg(F.min("first_treatment_dt").alias("treated"))
     days = elapsed_days("treated", "event_dt")
-    return (
-        null_non_finite(stack_tagged(events, "source"))
-        .join(treatments, "mrn", "left")
-        .select(
-            *("source", "rid", "mrn", "event_dt"),
-            days.alias("days_from_treatment"),
-            F.rint(days).cast("bigint").alias("study_day"),
-            *[detail for _, detail in EVENT_SOURCES.values()],
-        )
+    return lookup_join(null_non_finite(stack_tagged(events, "source")), treatments, ["mrn"], "left").select(
+        *("source", "rid", "mrn", "event_dt"),
+        days.alias("days_from_treatment"),
+        F.rint(days).cast("bigint").alias("study_day"),
+        *[detail for _, detail in EVENT_SOURCES.values()],
     )
 
 

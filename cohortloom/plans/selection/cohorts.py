@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.body import WEIGHT_STATUS_LEVELS, body_size, weight_status
 from cohortloom.functions.levels import annotate
 from cohortloom.operators.reshape import literal_table, stack
+from cohortloom.operators.skew import lookup_join
 from cohortloom.operators.summaries import frequency_table
 from cohortloom.plans.codebook import BLOOD_SAMPLE_TYPES, BLOOD_TISSUE_TYPES, COHORTS, SPECIMEN_GRACE_DAYS
 from cohortloom.plans.selection.registry import eligible_tumours
@@ -35,7 +36,7 @@ def build_base_cohort(
         biobank = biobank.where(is_of_types(BLOOD_TISSUE_TYPES, BLOOD_SAMPLE_TYPES))
     tumours = eligible_tumours(registry)
     specimens = pick_specimens(biobank, tumours, grace_days).select("mrn", *GERMLINE_NAMES.values())
-    return _with_body_size(tumours.join(specimens, "mrn"), ht_wt)
+    return _assemble_base(tumours, specimens, ht_wt)
 
 
 def build_scan_cohorts(base: DataFrame, scans: DataFrame, imaging_types: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def outline_cohorts(
 ) -> DataFrame:
     """The scan cohorts without the four specimen columns, which counts and summaries do not need."""
     tumours = eligible_tumours(registry)
-    base = _with_body_size(tumours.join(patients_with_specimen(biobank, tumours), "mrn"), ht_wt)
+    base = _assemble_base(tumours, patients_with_specimen(biobank, tumours), ht_wt)
     return _with_tumour(closest_scans(tumours.withColumnRenamed("rid", "registry_rid"), scans, imaging_types), base)
 
 
@@ -92,9 +93,9 @@ def select_cohort(
     return publish_cohorts(extracts, Snapshots(spark, output_dir, run_date))
 
 
-def _with_body_size(tumours: DataFrame, ht_wt: DataFrame) -> DataFrame:
+def _assemble_base(tumours: DataFrame, specimens: DataFrame, ht_wt: DataFrame) -> DataFrame:
     sized = (
-        tumours.join(vitals_at_treatment(ht_wt), "mrn", "left")
+        lookup_join(tumours, specimens.join(vitals_at_treatment(ht_wt), "mrn", "left"), ["mrn"])
         .withColumns(body_size("weight", "height"))
         .withColumn("bmi_cat", weight_status("bmi"))
         .selectExpr("rid AS registry_rid", "* EXCEPT (rid)")

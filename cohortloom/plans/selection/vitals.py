@@ -32,9 +32,7 @@ def closest_readings(readings: DataFrame, anchor_date: Column) -> DataFrame:
             f"if({measure}.gap >= 0, {measure}.gap, NULL) AS {measure}_days_before",
             f"if({measure}.gap < 0, -{measure}.gap, NULL) AS {measure}_days_after",
         ]
-    # Grouped by the bare column, this would rely on the partitioning of a preceding join on it, and
-    # Spark would then refuse to split a hot patient in that join.
-    picked = dated.groupBy(F.concat("mrn", F.lit("")).alias("mrn")).agg(*picks)
+    picked = dated.groupBy("mrn").agg(*picks)
     return picked.where("weight IS NOT NULL AND height IS NOT NULL").selectExpr(
         "mrn",
         "weight.treatment_start_dt",

@@ -7,6 +7,7 @@ from cohortloom.functions.levels import level_position
 from cohortloom.operators.curves import log_rank, survival_curves, survival_landmarks
 from cohortloom.operators.picks import first_per_key
 from cohortloom.operators.reshape import literal_table, records
+from cohortloom.operators.skew import lookup_join
 from cohortloom.plans.cleaning.analysis import survival_endpoint
 from cohortloom.plans.codebook import LEVELS
 from cohortloom.plans.features.table import read_features
@@ -39,7 +40,7 @@ def survival_by_stage(registry: DataFrame, vital_status: DataFrame) -> DataFrame
     latest = first_per_key(contacts, ["mrn"], [F.desc("date_of_last_contact"), "rid"]).drop("rid")
     groups = {"site": "primary_site_region_desc", "stage": "stage_tnm_cs_mixed_group_desc"}
     tumours = checkpoint(
-        registry.join(latest, "mrn")
+        lookup_join(registry, latest, ["mrn"])
         .withColumns(survival_endpoint() | {name: F.ifnull(F.upper(text), F.lit("NA")) for name, text in groups.items()})
         .select(*groups, *ENDPOINT)
     )

@@ -7,7 +7,6 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
@@ -78,8 +77,7 @@ def _rows(source: IO[bytes], shared: list[str]) -> Iterator[tuple[int, list[Cell
             continue
         namespace, row_no, column_no, cells = row.tag[:-3], int(row.get("r", row_no + 1)), 0, []
         for cell in row.findall(f"{namespace}c"):
-            letters = cell.get("r", "").rstrip("0123456789")
-            column_no = reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0) or column_no + 1
+            column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
             if not (0 < row_no <= LAST_ROW and 0 < column_no <= LAST_COLUMN):
                 raise ValueError(f"Cell address out of range in row {row_no}")
             if value := _value(cell, namespace, shared):
@@ -89,6 +87,13 @@ def _rows(source: IO[bytes], shared: list[str]) -> Iterator[tuple[int, list[Cell
             yield row_no, sorted(cells, key=lambda cell: cell.column_no)
 
 
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
 def _value(cell: ElementTree.Element, namespace: str, shared: list[str]) -> tuple | None:
     """Error cells and empty strings hold no value. A formula gives the value stored with it."""
     kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")

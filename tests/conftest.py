@@ -5,17 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from cohortloom.operators.ordered import SEGMENT_ROWS_SETTING
 from cohortloom.session import build_session
 from tests.support.extracts import awkward_extracts, write_extracts
+from tests.support.settings import SHORT_SEGMENTS, settings
 
 pytest.register_assert_rewrite("tests.support.compare", "tests.support.fits")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("cohortloom-tests", settings)
+    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    session = build_session("cohortloom-tests", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -47,9 +47,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def short_segments(spark):
     """Make small groups count as long, so that a test takes the paths that huge groups take."""
-    spark.conf.set(SEGMENT_ROWS_SETTING, "16")
-    yield
-    spark.conf.unset(SEGMENT_ROWS_SETTING)
+    with settings(spark, SHORT_SEGMENTS):
+        yield
 
 
 @pytest.fixture(params=["whole groups", "short segments"])

@@ -4,11 +4,11 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortloom.functions import body, dates, formatting, levels, numbers, text
 from cohortloom.operators.reshape import literal_table
 from tests.support.extracts import day
+from tests.support.settings import settings
 
 
 @pytest.fixture
@@ -51,14 +51,11 @@ def test_ratio_is_null_rather_than_infinite(check):
 
 
 def test_elapsed_time_ignores_the_clock_change_of_the_session_zone(spark, check):
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-    try:
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         cases = [(day(0), day(2.5 / 24), 2.5 / 24), (day(1), day(-1), -2.0), (day(0), None, None)]
         check(dates.elapsed_days, "timestamp_ntz timestamp_ntz", cases)
         check(dates.elapsed_months, "timestamp_ntz timestamp_ntz", [(day(0), day(487), 16.0)])
         check(lambda time: dates.add_days(time, 7), "timestamp_ntz", [(day(-2.5), day(4.5))])
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_only_real_dates_are_parsed(check):

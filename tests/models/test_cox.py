@@ -11,10 +11,10 @@ from cohortloom.models.design import Model
 from cohortloom.operators.reshape import literal_table
 from tests.support.compare import as_dicts, assert_rows
 from tests.support.fits import ExpectedFit
+from tests.support.settings import settings
 
 LEVELS = {"group": ("a", "b", "c")}
 SCHEMA = "time double, died int, x double, group string"
-BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def random_rows(rng, count, crowded_share=0.0):
@@ -26,9 +26,8 @@ def random_rows(rng, count, crowded_share=0.0):
 
 @pytest.fixture
 def short_batches(spark):
-    spark.conf.set(BATCH_ROWS_SETTING, "7")
-    yield
-    spark.conf.unset(BATCH_ROWS_SETTING)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield
 
 
 def test_tied_deaths_follow_efron(spark):
@@ -73,9 +72,8 @@ def test_a_term_that_varies_in_no_risk_set_has_no_unique_maximum(spark):
 
 @pytest.mark.parametrize("censored", [0, 1_000_000])
 def test_quadrature_over_a_huge_tie_equals_the_plain_sum(monkeypatch, censored):
-    deaths = 3_000_000
-    of_deaths = np.array([1.0, 0.3, 0.8]) * deaths
-    tie = np.concatenate([np.zeros(3), [5.0, deaths], of_deaths, of_deaths + np.array([1.0, -0.5, 0.9]) * censored])
-    by_quadrature = risk_sets.finish_blocks([tie], 1)
+    of_deaths = np.array([[1.0, 0.3], [0.3, 0.8]]) * 3_000_000
+    tie = risk_sets.Tie(5.0, 3_000_000, of_deaths, of_deaths + np.array([[1.0, -0.5], [-0.5, 0.9]]) * censored)
+    by_quadrature = tie.terms()
     monkeypatch.setattr(risk_sets, "LARGEST_PLAIN_TIE", math.inf)
-    assert by_quadrature == pytest.approx(risk_sets.finish_blocks([tie], 1), rel=1e-11)
+    assert by_quadrature == pytest.approx(tie.terms(), rel=1e-11)

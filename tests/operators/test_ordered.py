@@ -56,16 +56,16 @@ def test_values_at_ranks_count_ties(rows, groups, any_segments):
     assert_rows(found.select("key", "group_size", "first.k0", "middle.k0", "last.k0"), expected)
 
 
-def test_only_long_groups_are_cut_and_their_segments_are_even(rows):
-    segmented = OrderedGroups(rows, ["key"], ["place"], segment_rows=50).with_segments(rows, "segment")
+def test_only_long_groups_are_cut_and_their_segments_are_even(rows, short_segments):
+    segmented = OrderedGroups(rows, ["key"], ["place"], segment_size=50).with_segments(rows, "segment")
     sizes = segmented.groupBy("key", "segment").count().collect()
     assert {key for key, segment, _ in sizes if segment is not None} == {"hot", None}
     assert max(size for _, _, size in sizes) < 100
 
 
-def test_the_number_of_cuts_is_bounded(rows, monkeypatch):
+def test_the_number_of_cuts_is_bounded(rows, short_segments, monkeypatch):
     monkeypatch.setattr(ordered, "MAX_CUTS", 10)
-    segmented = OrderedGroups(rows, ["key"], ["place"], segment_rows=16).with_segments(rows, "segment")
+    segmented = OrderedGroups(rows, ["key"], ["place"]).with_segments(rows, "segment")
     assert 0 < segmented.where("segment > 0").select("key", "segment").distinct().count() <= 10
 
 

@@ -21,7 +21,7 @@ def right(spark):
 
 
 def texts(spark, *values):
-    return literal_table(spark, enumerate(values), "id int, text string")
+    return literal_table(spark, enumerate(values), "rid int, text string")
 
 
 def test_a_full_join_merges_keys_and_renames_clashing_columns(left, right):
@@ -40,7 +40,7 @@ def test_a_natural_join_matches_nulls_and_needs_a_shared_column(left, right):
 def test_containment_is_literal_and_never_multiplies_rows(spark):
     rows = texts(spark, "12", "3124", "1212", "45", "4.5", "4x5", "1", "", None)
     found = joins.keep_containing(rows, texts(spark, "12", "12", "312", "4.5", "", None), "text")
-    assert_rows(found.drop("id"), [("12", True), ("3124", False), ("1212", False), ("4.5", True)])
+    assert_rows(found.drop("rid"), [("12", True), ("3124", False), ("1212", False), ("4.5", True)])
     assert joins.keep_containing(rows, texts(spark), "text").isEmpty()
 
 
