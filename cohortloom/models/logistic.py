@@ -87,7 +87,7 @@ def _evaluate(design: Design, points: Mapping[SearchKey, np.ndarray]) -> dict[Se
     by_model = defaultdict(list)
     for key in points:
         by_model[key[0]].append(key)
-    jobs = [(design.models[number].layout, np.array([points[key] for key in keys])) for number, keys in by_model.items()]
+    jobs = [(design.models[model].layout, np.array([points[key] for key in keys])) for model, keys in by_model.items()]
     return {
         key: Surface.unpack(flat)
         for keys, surfaces in zip(by_model.values(), sum_over_rows(design.table, _surfaces, jobs), strict=True)

@@ -37,7 +37,8 @@ class Surface(NamedTuple):
 
     def penalised(self, beta: np.ndarray, penalty: np.ndarray) -> "Surface":
         """Less a ridge penalty of half `penalty` times each squared coefficient."""
-        return Surface(self.loglik - penalty @ beta**2 / 2, self.score - penalty * beta, self.information + np.diag(penalty))
+        loglik = self.loglik - penalty @ beta**2 / 2
+        return Surface(loglik, self.score - penalty * beta, self.information + np.diag(penalty))
 
 
 class Maximum(NamedTuple):

@@ -64,14 +64,18 @@ class BlockScan:
         """The terms of the finished times, followed by the open ties."""
         return np.concatenate([self._terms, *[np.ravel(part) for tie in self._open for part in tie]])
 
-    def _add_open_time(self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray, hazards: np.ndarray) -> None:
+    def _add_open_time(
+        self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray, hazards: np.ndarray
+    ) -> None:
         self._at_risk = self._at_risk + moments(predictors, hazards)
         piece = Tie(times[0], events.sum(), moments(predictors, hazards * events), self._at_risk)
         self._open = _join_pieces([*self._open, piece])
         if len(self._open) > 2:
             self._terms += self._open.pop(1).terms()
 
-    def _add_whole_times(self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray, hazards: np.ndarray) -> None:
+    def _add_whole_times(
+        self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray, hazards: np.ndarray
+    ) -> None:
         weighted, died = predictors * hazards, np.flatnonzero(events)
         starts = np.flatnonzero(np.diff(times[died], prepend=np.inf))
         deaths = np.diff(starts, append=len(died))
@@ -84,7 +88,8 @@ class BlockScan:
         exposure[last_at_risk] = efron.per_row_at_risk
         exposure = exposure[::-1].cumsum()[::-1]
         exposure[died] -= np.repeat(efron.per_death, deaths)
-        self._terms += efron.terms(efron.per_row_at_risk.sum() * self._at_risk + moments(predictors, hazards * exposure))
+        of_earlier_rows = efron.per_row_at_risk.sum() * self._at_risk
+        self._terms += efron.terms(of_earlier_rows + moments(predictors, hazards * exposure))
         self._at_risk = self._at_risk + weighted @ predictors.T
 
 
@@ -101,7 +106,8 @@ def _join_pieces(pieces: Iterable[Tie]) -> list[Tie]:
     ties: list[Tie] = []
     for piece in pieces:
         if ties and ties[-1].time == piece.time:
-            ties[-1] = Tie(piece.time, ties[-1].deaths + piece.deaths, ties[-1].of_deaths + piece.of_deaths, piece.at_risk)
+            _, deaths, of_deaths, _ = ties[-1]
+            ties[-1] = Tie(piece.time, deaths + piece.deaths, of_deaths + piece.of_deaths, piece.at_risk)
         else:
             ties.append(piece)
     return ties
@@ -124,7 +130,8 @@ class _Efron:
     def terms(self, summed_moments: np.ndarray) -> np.ndarray:
         """The terms of all these times, given their moments summed with those factors."""
         information = summed_moments[1:, 1:] - moments(self._means, self._weights)
-        return np.concatenate([[-self._weights @ np.log(self._hazards)], -self._means @ self._weights, information.ravel()])
+        loglik, score = -self._weights @ np.log(self._hazards), -self._means @ self._weights
+        return np.concatenate([[loglik], score, information.ravel()])
 
 
 def _efron_steps(deaths: np.ndarray) -> tuple[np.ndarray, ...]:

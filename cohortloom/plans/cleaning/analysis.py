@@ -4,7 +4,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortloom.functions import body
 from cohortloom.functions.dates import elapsed_months

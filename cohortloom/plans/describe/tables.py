@@ -83,7 +83,8 @@ def stratified_table(
         side_by_side(cells, ["variable", "level"], "group_name", GROUP_COLUMNS, {"cell": ""})
         .join(tests, "variable", "left")
         .withColumn("method", F.coalesce("method", usual_method))
-        .select("variable", "level", *GROUP_COLUMNS.values(), "method", "p_value", is_significant().alias("significant"))
+        .select("variable", "level", *GROUP_COLUMNS.values(), "method", "p_value")
+        .withColumn("significant", is_significant())
     )
 
 

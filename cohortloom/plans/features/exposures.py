@@ -14,11 +14,6 @@ class Exposure(NamedTuple):
     tissue: str
     column: str
 
-    @property
-    def label(self) -> str:
-        """Its name in plots."""
-        return "SMI" if self.column == "smi_sdhr" else TISSUE_NAMES[self.tissue]
-
 
 TISSUE_EXPOSURES = tuple(
     Exposure(approach, tissue, f"{feature}_sdhr")
@@ -26,3 +21,5 @@ TISSUE_EXPOSURES = tuple(
     for tissue, feature in features.items()
 )
 TISSUE_COLUMNS = tuple(exposure.column for exposure in TISSUE_EXPOSURES)
+# What plots call each exposure.
+TISSUE_LABELS = {column: TISSUE_NAMES[tissue] for _, tissue, column in TISSUE_EXPOSURES} | {"smi_sdhr": "SMI"}

@@ -35,7 +35,8 @@ class FollowUpStore:
     def merge(self, workbooks: DataFrame) -> None:
         """Write the patients for whom the workbooks have later news than the store."""
         delivered = read_target(workbooks, "vital_status", keep=("file_name", "delivered_on"))
-        rows = checkpoint(delivered.selectExpr(*STATUS_COLUMNS, "delivered_on", "file_name", "bigint(row_no) AS row_no"))
+        origin = ("delivered_on", "file_name", "bigint(row_no) AS row_no")
+        rows = checkpoint(delivered.selectExpr(*STATUS_COLUMNS, *origin))
         label = f"merge-{len(self.quarantine.labels())}"
         self.quarantine.upsert(rows.where("mrn IS NULL"), label)
 

@@ -45,7 +45,10 @@ def estimate_scanned_patients(scans: DataFrame, imaging_types: DataFrame) -> Dat
         .agg(F.count("*").alias("n_scans"), patients.alias("patients"))
         .withColumn("period", and_overall("year"))
         .groupBy("cohort", "period")
-        .agg(F.sum("n_scans").alias("n_scans"), F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients"))
+        .agg(
+            F.sum("n_scans").alias("n_scans"),
+            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from cohortloom.operators.reshape import literal_table
 from cohortloom.operators.results import side_by_side
 from cohortloom.plans.codebook import MODELLED_GENES
 from cohortloom.plans.features.composition import TISSUES
-from cohortloom.plans.features.exposures import TISSUE_COLUMNS, TISSUE_EXPOSURES, TISSUE_NAMES
+from cohortloom.plans.features.exposures import TISSUE_COLUMNS, TISSUE_EXPOSURES, TISSUE_LABELS, TISSUE_NAMES
 from cohortloom.plans.features.table import read_features
 from cohortloom.plans.regression.grid import GRID, estimate_odds_ratios
 
@@ -41,9 +41,9 @@ def gather_odds_forest(ratios: DataFrame) -> DataFrame:
     layout = literal_table(
         ratios.sparkSession,
         [
-            (outcome, exposure.column, exposure.approach, facet, exposure.label, FOREST_ORDER.index(exposure.tissue) + 1)
+            (outcome, column, approach, facet, TISSUE_LABELS[column], FOREST_ORDER.index(tissue) + 1)
             for outcome, facet in FACETS.items()
-            for exposure in TISSUE_EXPOSURES
+            for approach, tissue, column in TISSUE_EXPOSURES
         ],
         "outcome string, variable string, approach string, facet string, label string, position int",
     )

@@ -5,13 +5,15 @@ from itertools import pairwise, product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.dates import add_days
+from cohortloom.functions.dates import add_days, calendar_date
+from cohortloom.functions.numbers import is_finite
 from cohortloom.operators.reshape import aggregate_to_rows, stack
 from cohortloom.plans.codebook import BLOOD_SAMPLE_TYPES, BLOOD_TISSUE_TYPES, COHORTS
 from cohortloom.plans.selection.cohorts import SELECTION_INPUTS, count_bmi_categories, outline_cohorts
 from cohortloom.plans.selection.registry import eligible_tumours
 from cohortloom.plans.selection.scans import classify_scans
 from cohortloom.plans.selection.specimens import is_of_types, patients_with_specimen
+from cohortloom.plans.selection.vitals import VALUE_COLUMNS
 from cohortloom.sources.extracts import read_extracts
 
 SHARED_STEPS = ("registry", "eligible", "specimen")
@@ -55,6 +57,30 @@ def count_attrition(
     return aggregate_to_rows(partial_counts, rows, ("cohort", "step_no", "step", "n_patients", "n_lost"))
 
 
+def count_available(
+    registry: DataFrame, biobank: DataFrame, ht_wt: DataFrame, scans: DataFrame, imaging_types: DataFrame
+) -> DataFrame:
+    """Per selection criterion on its own: the patients who meet it, and how many of those are eligible."""
+    measured_before = ht_wt.where(calendar_date("vitals_dtm") <= calendar_date("treatment_start_dt"))
+    usable_scans = classify_scans(scans, imaging_types)
+    meeting = {
+        "registry": registry,
+        "eligible": eligible_tumours(registry),
+        "blood_sample": biobank.where(is_of_types(BLOOD_TISSUE_TYPES, BLOOD_SAMPLE_TYPES)),
+        **{f"{measure}_before": measured_before.where(is_finite(value)) for measure, value in VALUE_COLUMNS.items()},
+        "any_scan": scans,
+        **{f"{cohort}_scan": usable_scans.where(F.col("cohort") == cohort) for cohort in COHORTS},
+    }
+    patients = (
+        stack_tagged({criterion: rows.select("mrn") for criterion, rows in meeting.items()}, "criterion")
+        .where("mrn IS NOT NULL")
+        .groupBy("mrn")
+        .agg(*[F.bool_or(F.col("criterion") == criterion).alias(criterion) for criterion in meeting])
+    )
+    rows = [(name, F.count_if(name), F.count_if(F.col(name) & F.col("eligible"))) for name in meeting]
+    return aggregate_to_rows(patients, rows, ("criterion", "n_patients", "n_eligible"))
+
+
 def count_by_window(registry: DataFrame, biobank: DataFrame, scans: DataFrame, imaging_types: DataFrame) -> DataFrame:
     """Cohort sizes under every combination of specimen grace, scan grace and restriction to blood.
 
@@ -109,6 +135,11 @@ def cohort_attrition(spark: SparkSession, input_dir: str) -> DataFrame:
     return count_attrition(**read_extracts(spark, input_dir, *SELECTION_INPUTS))
 
 
+def criterion_availability(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the patients who meet each selection criterion by itself, to show which data is scarce."""
+    return count_available(**read_extracts(spark, input_dir, *SELECTION_INPUTS))
+
+
 def window_sensitivity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how cohort sizes respond to longer grace periods and to taking blood samples only."""
     return count_by_window(**read_extracts(spark, input_dir, "registry", "biobank", "scans", "imaging_types"))

@@ -41,7 +41,8 @@ def survival_by_stage(registry: DataFrame, vital_status: DataFrame) -> DataFrame
     groups = {"site": "primary_site_region_desc", "stage": "stage_tnm_cs_mixed_group_desc"}
     tumours = checkpoint(
         lookup_join(registry, latest, ["mrn"])
-        .withColumns(survival_endpoint() | {name: F.ifnull(F.upper(text), F.lit("NA")) for name, text in groups.items()})
+        .withColumns({name: F.ifnull(F.upper(text), F.lit("NA")) for name, text in groups.items()})
+        .withColumns(survival_endpoint())
         .select(*groups, *ENDPOINT)
     )
     curves = survival_curves(tumours, list(groups), *ENDPOINT)
@@ -53,6 +54,12 @@ def kaplan_meier(spark: SparkSession, input_dir: str) -> DataFrame:
     return cohort_curves(checkpoint(read_features(spark, input_dir, [*ENDPOINT, *BY_VARIABLES])))
 
 
+def cohort_survival_landmarks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Read median, one-year and five-year survival off the cohort's curves, to set against the registry's."""
+    landmarks = survival_landmarks(kaplan_meier(spark, input_dir), ["by_variable", "level"], TIME, LANDMARK_MONTHS)
+    return landmarks.withColumnRenamed("median", "median_months")
+
+
 def log_rank_test(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test whether survival differs between BMI categories, and between patients with and without CH."""
     return compare_curves(checkpoint(read_features(spark, input_dir, [*ENDPOINT, *BY_VARIABLES])))

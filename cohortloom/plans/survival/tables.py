@@ -8,7 +8,7 @@ from cohortloom.functions.levels import recode
 from cohortloom.operators.reshape import literal_table
 from cohortloom.operators.results import side_by_side
 from cohortloom.plans.codebook import LABELS
-from cohortloom.plans.features.exposures import TISSUE_COLUMNS, TISSUE_EXPOSURES
+from cohortloom.plans.features.exposures import TISSUE_COLUMNS, TISSUE_EXPOSURES, TISSUE_LABELS
 from cohortloom.plans.survival.grid import ADJUSTED_MODELS, fit_from_extracts
 
 BMI_MODELS = ("bmi", "bmi_cat")
@@ -51,11 +51,11 @@ def format_bmi_models(adjusted: DataFrame) -> DataFrame:
 def gather_hazard_forest(adjusted: DataFrame) -> DataFrame:
     """The hazard ratios of CH and of each tissue, in that tissue's own model and in the full one."""
     points = [(approach, "full", model, "ch_status", "CH") for approach, model in FULL_MODELS.items()]
-    for exposure in TISSUE_EXPOSURES:
-        approach, tissue, column = exposure
-        points += [(approach, tissue, column, "ch_status", "CH"), (approach, tissue, column, column, exposure.label)]
+    for approach, tissue, column in TISSUE_EXPOSURES:
+        label = TISSUE_LABELS[column]
+        points += [(approach, tissue, column, "ch_status", "CH"), (approach, tissue, column, column, label)]
         if column != ALIASED_TERM:
-            points.append((approach, "full", FULL_MODELS[approach], column, exposure.label))
+            points.append((approach, "full", FULL_MODELS[approach], column, label))
     layout = literal_table(
         adjusted.sparkSession,
         [(approach, FACETS[block], list(FACETS).index(block) + 1, *rest) for approach, block, *rest in points],

@@ -66,15 +66,18 @@ def test_only_real_dates_are_parsed(check):
 
 def test_body_size(check):
     check(body.bmi, "double double", [(2.205, 39.37, 1.0), (150.0, 0.0, None), (None, 70.0, None)])
-    check(body.body_surface_area, "double double", [(154.35, 70.0, pytest.approx(1.8695, abs=1e-4)), (-1.0, 70.0, None)])
+    areas = [(154.35, 70.0, pytest.approx(1.8695, abs=1e-4)), (-1.0, 70.0, None)]
+    check(body.body_surface_area, "double double", areas)
 
 
 def test_a_value_on_a_cut_off_belongs_to_the_stated_side(check):
     bands = [(18.4, "Underweight"), (18.5, "Healthy"), (25.0, "Overweight"), (30.0, "Obese"), (None, None)]
     check(body.weight_status, "double", bands)
     check(body.bmi_category, "double", [(24.9, "<25"), (25.0, "≥25 - <30"), (30.0, "≥30")])
-    check(body.bsa_category, "double string", [(1.9, "Male", "≤ average"), (1.61, "Female", "> average"), (2.0, "X", None)])
-    check(body.sarcopenia, "double string", [(38.5, "Female", "≥ cutoff"), (52.3, "Male", "Sarcopenia"), (1.0, None, None)])
+    areas = [(1.9, "Male", "≤ average"), (1.61, "Female", "> average"), (2.0, "Unknown", None)]
+    check(body.bsa_category, "double string", areas)
+    muscle = [(38.5, "Female", "≥ cutoff"), (52.3, "Male", "Sarcopenia"), (1.0, None, None)]
+    check(body.sarcopenia, "double string", muscle)
     check(body.myosteatosis, "int double", [(35, 24.9, "Myosteatosis"), (35, 25.0, "No myosteatosis"), (5, None, None)])
     check(body.visceral_obesity, "double", [(0.4, "Not viscerally obese"), (0.41, "Viscerally obese"), (None, None)])
 
@@ -83,7 +86,8 @@ def test_printed_numbers(check):
     cases = [(1.25, "1.3"), (1.2499999999, "1.3"), (-1.25, "-1.3"), (-0.01, "0.0"), (12345.0, "12345.0"), (None, "NA")]
     check(lambda value: formatting.fixed(value, 1), "double", [*cases, (1e31, "1" + "0" * 31 + ".0")])
     check(formatting.p_value_text, "double", [(0.0009, "<0.001"), (0.001, "0.001"), (1.0, "1.000")])
-    check(lambda *_: formatting.cell("{c0} ({c1}%)"), "bigint double", [(1200, 12.5, "1200 (13%)"), (0, None, "0 (NA%)")])
+    counts = [(1200, 12.5, "1200 (13%)"), (0, None, "0 (NA%)")]
+    check(lambda *_: formatting.cell("{c0} ({c1}%)"), "bigint double", counts)
 
 
 def test_levels_and_labels_stay_with_a_column(spark):

@@ -41,7 +41,8 @@ def test_cleaned_names_are_unique_identifiers(headers):
 @pytest.mark.parametrize("df", [1, 2, 3, 10, 51, 2000])
 @pytest.mark.parametrize("share_of_df", [0, 0.3, 1, 1.5])
 def test_chi_square_tail_equals_the_integral_of_the_density(df, share_of_df):
-    assert chi_square_upper(share_of_df * df, df) == pytest.approx(textbook.chi_square_p(share_of_df * df, df), rel=1e-9)
+    statistic = share_of_df * df
+    assert chi_square_upper(statistic, df) == pytest.approx(textbook.chi_square_p(statistic, df), rel=1e-9)
 
 
 def test_far_tails_keep_their_digits_until_they_become_zero():

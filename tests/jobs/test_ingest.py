@@ -2,7 +2,6 @@
 
 import csv
 import datetime as dt
-import io
 import re
 
 import pyarrow.parquet as pq
@@ -42,7 +41,11 @@ def test_workbook_cells_and_headers(spark, medium_dir, deliveries, tmp_path):
         for number, (name, rows) in enumerate((file["book"].sheets or {}).items(), 1):
             headers += [(file["file_name"], number, *header) for header in file["book"].headers(name)]
             for row, column, value in ((row, *cell) for row in rows for cell in rows[row].items()):
-                forms = {str: ("text", value, None), float: ("number", None, value), bool: ("boolean", str(value).upper(), None)}
+                forms = {
+                    str: ("text", value, None),
+                    float: ("number", None, value),
+                    bool: ("boolean", str(value).upper(), None),
+                }
                 cells.append((file["file_name"], number, name, row, column, *forms[type(value)]))
     assert_rows(jobs.workbook_cells(spark, medium_dir, str(tmp_path)), cells)
     assert_rows(jobs.workbook_headers(spark, medium_dir), headers)
@@ -51,7 +54,8 @@ def test_workbook_cells_and_headers(spark, medium_dir, deliveries, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(jobs.workbook_vitals, "ht_wt"), (jobs.workbook_slices, "body_comp"), (jobs.workbook_calls, "ch_calls")]
+    ("job", "table"),
+    [(jobs.workbook_vitals, "ht_wt"), (jobs.workbook_slices, "body_comp"), (jobs.workbook_calls, "ch_calls")],
 )
 def test_typed_sheets(spark, medium_dir, deliveries, job, table):
     assert_rows(job(spark, medium_dir), plain_rows(deliveries, table))
@@ -111,7 +115,8 @@ def test_request_files_from_the_extract_and_from_a_folder(spark, medium_dir, tmp
         path = tmp_path / "inbox" / file["file_name"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["content"].encode())
-        header, *records = list(filter(None, csv.reader(io.StringIO(path.read_bytes().decode("utf-8-sig"), "")))) or [[]]
+        with path.open(encoding="utf-8-sig", newline="") as text:
+            header, *records = list(filter(None, csv.reader(text))) or [[]]
         for number, record in enumerate(records, 1):
             fields = {name: field.strip(" ") for name, field in reversed(list(zip(header, record, strict=False)))}
             texts = [None if fields.get(name) in ("", "NA") else fields.get(name) for name in REQUEST_COLUMNS]
@@ -138,9 +143,13 @@ def test_follow_up_takes_each_patients_latest_contact(spark, medium_dir, deliver
 @pytest.mark.parametrize("order", ["ab", "bab"])
 def test_follow_up_ignores_the_order_and_repetition_of_merges(spark, tmp_path, order):
     header = ["MRN", "Date of Last Contact", "Vital Status"]
-    sheets = {"a": [[1, 43831, "A"], [2, 43832, "A"], [3, None, "A"], [None, 43831, "A"]], "b": [[1, 43831, "B"], [2, 43831, "B"]]}
+    sheets = {
+        "a": [[1, 43831, "A"], [2, 43832, "A"], [3, None, "A"], [None, 43831, "A"]],
+        "b": [[1, 43831, "B"], [2, 43831, "B"]],
+    }
     store = FollowUpStore(spark, str(tmp_path))
-    store.create(extract(spark, "vital_status", [{"mrn": mrn, "date_of_last_contact": dt.datetime(2020, 1, 1)} for mrn in "13"]))
+    known = [{"mrn": mrn, "date_of_last_contact": dt.datetime(2020, 1, 1)} for mrn in ("1", "3")]
+    store.create(extract(spark, "vital_status", known))
     for name in order:
         content = build_workbook({"Vital Status": [header, *sheets[name]]})
         file = {"file_name": name, "delivered_on": RELEASES[0], "kind": "clinical", "content": content}

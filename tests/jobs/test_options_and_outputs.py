@@ -57,7 +57,8 @@ def test_scanned_patients_are_within_three_percent(spark, medium_dir):
         FROM (({statement("scans_by_type")}) UNION ALL BY NAME SELECT 'any' AS cohort, mrn, service_dt FROM scans)
         WHERE mrn IS NOT NULL AND service_dt IS NOT NULL GROUP BY cohort, ROLLUP (year(service_dt))
     """
-    estimated = approx_scanned_patients(spark, medium_dir).withColumn("approx_patients", F.expr("double(approx_patients)"))
+    estimated = approx_scanned_patients(spark, medium_dir)
+    estimated = estimated.selectExpr("cohort", "period", "n_scans", "double(approx_patients)")
     assert_rows(estimated, run_sql(counts, medium_dir), 0.03)
 
 
@@ -90,13 +91,16 @@ def test_selection_can_be_limited_to_blood_and_to_a_shorter_grace(spark):
         for tissue, offset in (("BLOOD", -9), ("Tumor", -1), ("Tumor", 7), ("Blood", 8))
     ]
     tables = registry, extract(spark, "biobank", samples), extract(spark, "ht_wt", [])
-    chosen = [build_base_cohort(*tables, **options).first() for options in ({}, {"grace_days": 5}, {"blood_only": True})]
+    variants = ({}, {"grace_days": 5}, {"blood_only": True})
+    chosen = [build_base_cohort(*tables, **options).first() for options in variants]
     assert [row.collection_dt_germline for row in chosen] == [day(7), day(-1), day(-9)]
 
 
 def test_histogram_limits_drop_values_before_binning(spark):
     cohorts = spark.range(5).selectExpr(
-        "'petct' AS cohort", "id AS weight_days_before", "0 AS scan_gap_days", "0 AS height_days_before", "0 AS height_days_after"
+        "'petct' AS cohort",
+        "id AS weight_days_before",
+        *[f"0 AS {name}" for name in ("scan_gap_days", "height_days_before", "height_days_after")],
     )
     bins = bin_gaps(cohorts, {"weight": (1, 3)}).where("measure = 'weight'")
     assert_rows(bins.select("bin_start", "n"), [(1, 1), (2, 2)])

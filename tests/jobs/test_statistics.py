@@ -119,7 +119,8 @@ def test_contingency_tests(spark, folder, job, definition):
 
 def test_table_one(spark, folder, tmp_path):
     def style_of(variable):
-        return "{median} [{minimum}-{maximum}] ({p25}, {p75})" if variable == "os_months" else "{median} ({p25}, {p75})", 1
+        extremes = "[{minimum}-{maximum}] " if variable == "os_months" else ""
+        return "{median} " + extremes + "({p25}, {p75})", 1
 
     expected = expected_table(folder, tables.CHARACTERISTICS, style_of)
     numbered = [(tables.CHARACTERISTICS.index(row[0]) + 1, *row) for row in expected]
@@ -127,7 +128,8 @@ def test_table_one(spark, folder, tmp_path):
 
     without, with_ch = map(len, by_status(folder, "mrn"))
     headings = Snapshots(spark, str(tmp_path)).load("table_one_labelled").where(f"variable = '{AGE}'")
-    assert_rows(headings.select("label", "n_overall", "n_no_ch", "n_ch"), [("Patient age", without + with_ch, without, with_ch)])
+    sizes = (without + with_ch, without, with_ch)
+    assert_rows(headings.select("label", "n_overall", "n_no_ch", "n_ch"), [("Patient age", *sizes)])
 
 
 def test_body_composition_table(spark, small_dir):
@@ -347,7 +349,8 @@ def test_survival_risk_scores_rank_as_well_as_plain_cox_regression(spark, medium
         return 0, *textbook.maximise(textbook.cox_likelihood(x, time[is_training], event[is_training]), x.shape[1])[0]
 
     scored = survival_risk_scores(spark, medium_dir, str(tmp_path)).toPandas().sort_values("mrn")
-    reported = dict(Snapshots(spark, str(tmp_path)).load("survival_risk_quality").select("score", "concordance").collect())
+    quality = Snapshots(spark, str(tmp_path)).load("survival_risk_quality")
+    reported = dict(quality.select("score", "concordance").collect())
     assert list(scored.mrn) == [row["mrn"] for row in patients]
     composition = ["smi", "muscle_hu", "vat_cm2_index", "sat_cm2_index", "imat_cm2_index"]
     for name, added in (("bmi_score", ["bmi"]), ("composition_score", composition)):

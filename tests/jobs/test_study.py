@@ -117,4 +117,5 @@ def test_nothing_is_written_if_any_extract_lacks_a_column(spark, tmp_path):
 def test_an_empty_study_still_publishes_every_table(spark, empty_dir):
     sizes = dict(study_report(spark, empty_dir).select("result", "n_rows").collect())
     assert len(sizes) == 16
-    assert [sizes[name] for name in ("kaplan_meier", "log_rank_test", "forest_odds_ratios", "cox_univariable")] == [0, 2, 32, 25]
+    fixed_sizes = {"kaplan_meier": 0, "log_rank_test": 2, "forest_odds_ratios": 32, "cox_univariable": 25}
+    assert fixed_sizes.items() <= sizes.items()

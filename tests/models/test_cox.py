@@ -34,7 +34,8 @@ def test_tied_deaths_follow_efron(spark):
     exposed = [(1, 1), (2, 1), (3, 0), (4, 1), (4, 1)]
     others = [(2, 1), (4, 0), (6, 1), (7, 0), (8, 1)]
     given = [(*row, 1) for row in exposed] + [(*row, 0) for row in others] + [(None, 1, 1), (5, None, 1)]
-    (found,) = fit_cox(literal_table(spark, given, "time int, died int, x int"), "time", [Model("died", ["x"])]).collect()
+    rows = literal_table(spark, given, "time int, died int, x int")
+    (found,) = fit_cox(rows, "time", [Model("died", ["x"])]).collect()
     assert (found.n, found.n_event) == (10, 7)
     assert [found.beta, found.std_error, found.estimate] == pytest.approx([1.968743, 1.144330, 7.161668], abs=1e-6)
 

@@ -81,12 +81,17 @@ def test_models_without_rows_or_without_events_do_not_disturb_others(spark):
 
 
 def test_complete_rows_and_level_counts_agree(spark):
-    given = [(1, 1.0, 0.0, "a"), (0, 2.0, None, "b"), (1, float("nan"), 0.0, "b"), (1, 4.0, 0.0, "x"), (2, 5.0, 0.0, "a")]
+    given = [(1, 1, 0, "a"), (0, 2, None, "b"), (1, float("nan"), 0, "b"), (1, 4, 0, "x"), (2, 5, 0, "a")]
     rows, model = literal_table(spark, given, SCHEMA), Model("y", ["x", "group"])
     assert_rows(complete_rows(rows, model, LEVELS), [(1, 1.0, 0, 0), (0, 2.0, 1, 0)])
     assert_rows(
         count_levels(rows, [model], LEVELS),
-        [("x", "", 2, 1, 3, False), ("group", "a", 1, 1, 3, True), ("group", "b", 1, 0, 3, True), ("group", "c", 0, 0, 3, True)],
+        [
+            ("x", "", 2, 1, 3, False),
+            ("group", "a", 1, 1, 3, True),
+            ("group", "b", 1, 0, 3, True),
+            ("group", "c", 0, 0, 3, True),
+        ],
     )
 
 

@@ -11,10 +11,10 @@ from tests.support.compare import assert_rows
 from tests.support.extracts import day
 
 
-def nearest(events, key, time, direction):
+def nearest(events, key, time, direction, grace):
     if key is None or time is None:
         return None
-    gaps = [(time - when, rid) for owner, when, rid in events if owner == key and when is not None]
+    gaps = [(time + grace - when, rid) for owner, when, rid in events if owner == key and when is not None]
     before = sorted(gap for gap in gaps if gap[0] >= 0)
     after = sorted((-gap, rid) for gap, rid in gaps if gap <= 0)
     candidates = {"before": before, "after": after, "before_else_after": before + after}[direction]
@@ -46,7 +46,7 @@ def test_a_key_that_is_hot_on_both_sides(spark, any_segments, direction, grace):
         grace_days=grace,
     )
     expected = [
-        (rid, *[nearest(some, key, None if time is None else time + grace, direction) for some in (events, events[:25])])
+        (rid, *[nearest(some, key, time, direction, grace) for some in (events, events[:25])])
         for key, time, rid in anchors
     ]
     assert_rows(joined.select("rid", "any", "rare"), expected)

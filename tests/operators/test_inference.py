@@ -95,7 +95,8 @@ def test_log_rank_with_three_arms_and_with_nothing_to_compare(spark, any_segment
         "all die at once": [(1, 1, 1), (1, 1, 2)],
     }
     given = [(key, *row) for key, rows in samples.items() for row in rows]
-    tested = log_rank(literal_table(spark, given, "key string, time int, died int, arm int"), ["key"], "arm", 3, "time", "died")
+    table = literal_table(spark, given, "key string, time int, died int, arm int")
+    tested = log_rank(table, ["key"], "arm", 3, "time", "died")
     expected = [(key, *textbook.log_rank(*zip(*rows, strict=True))) for key, rows in samples.items()]
     assert_rows(tested.drop("n", "n_event"), expected)
 

@@ -12,16 +12,22 @@ from tests.support.compare import assert_rows
 
 
 def long_table(spark, groups):
-    return literal_table(spark, [(key, v) for key, values in groups.items() for v in values], "key string, value double")
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    return literal_table(spark, rows, "key string, value double")
 
 
-@pytest.mark.parametrize(("method", "numpy_method"), [("averaged", "averaged_inverted_cdf"), ("interpolated", "linear")])
+@pytest.mark.parametrize(
+    ("method", "numpy_method"), [("averaged", "averaged_inverted_cdf"), ("interpolated", "linear")]
+)
 def test_quantiles_match_numpy(spark, any_segments, method, numpy_method):
     rng = np.random.default_rng(2)
     groups = {f"n{size}": rng.normal(size=size) for size in (1, 2, 3, 4, 5, 8, 400, 401)}
     groups["tied"] = np.where(rng.random(600) < 0.4, 0.0, rng.integers(-90, 90, 600))
     shares = {"low": 0, "p25": 0.25, "median": 0.5, "p75": 0.75, "high": 1}
-    expected = [(key, *np.quantile(v, list(shares.values()), method=numpy_method).tolist()) for key, v in groups.items()]
+    expected = [
+        (key, *np.quantile(values, list(shares.values()), method=numpy_method).tolist())
+        for key, values in groups.items()
+    ]
     assert_rows(quantiles(long_table(spark, groups), ["key"], "value", shares, method), expected)
 
 
@@ -33,7 +39,9 @@ def test_groups_without_values_are_still_described(spark):
 
 def test_tiles_are_even_with_larger_ones_first_and_split_ties(spark, any_segments):
     sizes, ids = (0, 1, 2, 4, 5, 201), [*range(200), None]
-    given = [(rid, *[float(place > size * 0.9) if place < size else None for size in sizes]) for place, rid in enumerate(ids)]
+    given = [
+        (rid, *[float(place > size * 0.9) if place < size else None for size in sizes]) for place, rid in enumerate(ids)
+    ]
     features = [f"n{size}" for size in sizes]
     rows = literal_table(spark, given, "rid int, " + ", ".join(f"{name} double" for name in features))
     tiled = with_tiles(rows.repartition(3), features, ["rid"]).orderBy(rows.rid.asc_nulls_last()).toArrow()
@@ -45,14 +53,19 @@ def test_tiles_are_even_with_larger_ones_first_and_split_ties(spark, any_segment
 
 def test_scaling_does_not_centre_and_needs_two_values(spark):
     rows = literal_table(spark, [(2.0, 0.1), (4.0, 0.1), (6.0, 0.1), (None, None)], "x double, flat double")
-    assert_rows(scale_by_sd(rows, ["x", "flat"]).drop("x", "flat"), [(1.0, None), (2.0, None), (3.0, None), (None, None)])
+    scaled = scale_by_sd(rows, ["x", "flat"]).select("x_sdhr", "flat_sdhr")
+    assert_rows(scaled, [(1.0, None), (2.0, None), (3.0, None), (None, None)])
 
 
 def test_histogram_bins(spark):
     groups = {"edge": [-1, 0, 19, 20, 40], "gap": [5, 65], "single": [20, 20], "jump": [0, 60], "none": [None]}
     rows = long_table(spark, groups).selectExpr("*", "20 AS width")
     counts = {"edge": (-20, [1, 2, 2]), "gap": (0, [1, 0, 0, 1]), "single": (20, [2]), "jump": (0, [1, 0, 1])}
-    expected = [(key, low + 20 * i, low + 20 * i + 20, n) for key, (low, ns) in counts.items() for i, n in enumerate(ns)]
+    expected = [
+        (key, low + 20 * place, low + 20 * (place + 1), n)
+        for key, (low, heights) in counts.items()
+        for place, n in enumerate(heights)
+    ]
     assert_rows(histogram(rows, ["key"]), expected)
     assert histogram(rows.where("key = 'edge'"), ["key"], close_last=False).count() == 4
 

@@ -40,7 +40,8 @@ def test_every_way_of_storing_a_cell(spark):
 
 def test_a_damaged_file_gives_a_reason_and_no_cells(spark):
     sound = build_workbook({"Data": [["a"]]})
-    damaged = {"empty": b"", "text": b"no", "cut": sound[:200], "torn": build_workbook({"Data": [["a"]], "Torn": "<row>"})}
+    torn = build_workbook({"Data": [["a"]], "Torn": "<row>"})
+    damaged = {"empty": b"", "text": b"no", "cut": sound[:200], "torn": torn}
     rows = decode(spark, sound=sound, **damaged)
     assert {name for name, reason in unreadable_files(rows).collect() if reason} == set(damaged)
     assert_rows(cell_values(rows).select("file_name"), [("sound",)])
@@ -89,5 +90,6 @@ def test_boolean_columns_accept_booleans_and_their_exact_names(spark):
 
 def test_timestamp_columns_accept_serial_dates_of_both_systems(spark):
     values = [61, 43831.499999, 60.9, 100001, 1e300, "2020-01-01"]
-    assert read_column(spark, "timestamp_ntz", values) == [dt.datetime(1900, 3, 1), dt.datetime(2020, 1, 1, 12), *["bad"] * 4]
+    accepted = [dt.datetime(1900, 3, 1), dt.datetime(2020, 1, 1, 12)]
+    assert read_column(spark, "timestamp_ntz", values) == [*accepted, *["bad"] * 4]
     assert read_column(spark, "timestamp_ntz", [366], from_1904=True) == [dt.datetime(1905, 1, 1)]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.sources.schemas import EXTRACTS, ddl
+from cohortloom.sources.schemas import EXTRACTS, data_columns
 
 DAY_ZERO = dt.datetime(2020, 3, 8)
 ELIGIBLE = {"primary_site_region_desc": "LYMPHOMA", "histology_desc": "MALIGNANT LYMPHOMA LARGE B-CELL DIFFUSE NOS"}
@@ -40,7 +40,8 @@ def arrow_extract(table: str, rows: list[dict]) -> pa.Table:
 
 def extract(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """`arrow_extract` as a DataFrame."""
-    return spark.createDataFrame(arrow_extract(table, rows), ddl(EXTRACTS[table]))
+    schema = ", ".join(f"{name} {dtype}" for name, dtype in EXTRACTS[table].items())
+    return spark.createDataFrame(arrow_extract(table, rows), schema)
 
 
 def write_extracts(folder: Path, **rows: list[dict]) -> str:
@@ -94,10 +95,12 @@ def awkward_extracts(seed: int = 1) -> dict[str, list[dict]]:
     def status(patient):
         state = pick(["ALIVE", "DEAD"] * 5 + ["Dead", None])
         contact = pick([time(), day(365.25), day(pick([200, 400, 900, 2000]))])
-        return {"mrn": patient, "date_of_last_contact": contact, "vital_status": state, "cause_of_death_cd": pick(["Yes", "NO"])}
+        cause = pick(["Yes", "NO"])
+        return {"mrn": patient, "date_of_last_contact": contact, "vital_status": state, "cause_of_death_cd": cause}
 
     def scan(patient):
-        return {"mrn": patient, "service_dt": pick([time(), time(), time(300)]), "charge_service_desc": pick(scan_types)}
+        billed = pick([time(), time(), time(300)])
+        return {"mrn": patient, "service_dt": billed, "charge_service_desc": pick(scan_types)}
 
     def specimen(patient):
         return {
@@ -121,7 +124,8 @@ def awkward_extracts(seed: int = 1) -> dict[str, list[dict]]:
         }
 
     def ct_slice(patient):
-        date = pick(["3.7.2020", "03.07.2020", "12.31.2019", "2.29.2020", "2.30.2020", "3.7.20", "3.7.20201", "13.1.2020"])
+        real = ["3.7.2020", "03.07.2020", "12.31.2019", "2.29.2020"]
+        date = pick([*real, "2.30.2020", "3.7.20", "3.7.20201", "13.1.2020"])
         name = pick([f"{patient}.{date}{pick(['', '.dcm', '.2.dcm', chr(10)])}"] * 9 + [f"copy {patient}.{date}", None])
         areas = {"muscle_cm2": number(90, 190), "imat_cm2": number(2, 9), "vat_cm2": number(30, 60, 40.0)}
         return {"slice_name": name, **areas, "sat_cm2": number(98, 102), "muscle_hu": number(30, 44, 33.0, 41.0)}
@@ -130,7 +134,8 @@ def awkward_extracts(seed: int = 1) -> dict[str, list[dict]]:
         separators = ["; ", "; ", " or ", " or ", ";", "; ; ", " OR "]
         listed = "".join(f"{sample(patient)}{pick(separators)}" for _ in range(rng.randint(0, 3)))
         ids = pick([f"{listed}{sample(patient)}"] * 8 + [listed, None])
-        return {"mrn": patient, "tumor_id": pick([1] * 8 + [2, None]), "collection_dt_germline": time(), "sample_id_germline": ids}
+        tumor_id = pick([1] * 8 + [2, None])
+        return {"mrn": patient, "tumor_id": tumor_id, "collection_dt_germline": time(), "sample_id_germline": ids}
 
     def well(patient):
         study = pick(["Lymphoma_1"] * 9 + ["xLymphoma_", "lymphoma_2", "LymphomaX", None])
@@ -148,12 +153,13 @@ def awkward_extracts(seed: int = 1) -> dict[str, list[dict]]:
             "l_ch": pick([True, False, False, None, None]),
         }
 
-    flags = [("CT", 1, 0), ("CT", 1, 0), ("PET", None, 1), ("BOTH", 1, 1), ("TWICE", 1, 0), ("TWICE", 0, 1), ("MR", 2, 0)]
+    flags = [("CT", 1, 0), ("CT", 1, 0), ("PET", None, 1), ("BOTH", 1, 1), ("TWICE", 1, 0), ("TWICE", 0, 1)]
+    flags += [("MR", 2, 0), (None, 1, 1)]
     return {
         "registry": rows(150, tumour),
         "vital_status": rows(90, status, hot_share=0.02),
         "scans": rows(600, scan),
-        "imaging_types": [dict(zip(list(EXTRACTS["imaging_types"])[1:], row, strict=True)) for row in [*flags, (None, 1, 1)]],
+        "imaging_types": [dict(zip(data_columns("imaging_types"), row, strict=True)) for row in flags],
         "biobank": rows(500, specimen),
         "ht_wt": rows(1200, reading),
         "body_comp": rows(250, ct_slice),

@@ -20,7 +20,9 @@ def build_workbook(sheets: dict[str, list[list] | str], shared: str = "", from_1
     settings = f'<workbookPr date1904="{int(from_1904)}"/>'
     parts = {
         "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
-        "xl/_rels/workbook.xml.rels": _links([*[("worksheet", f) for f in files], ("sharedStrings", "/xl/sharedStrings.xml")]),
+        "xl/_rels/workbook.xml.rels": _links(
+            [*[("worksheet", file) for file in files], ("sharedStrings", "/xl/sharedStrings.xml")]
+        ),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{tabs}</sheets></workbook>',
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
     }
@@ -56,7 +58,8 @@ class PlainWorkbook:
             return
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         self._shared = [_text(item, "t") for item in self._find("sharedStrings.xml", "si")]
-        files = {link.getAttribute("Id"): link.getAttribute("Target") for link in self._find("_rels/workbook.xml.rels", "Relationship")}
+        links = self._find("_rels/workbook.xml.rels", "Relationship")
+        files = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
         tabs = self._find("workbook.xml", "sheet")
         self.sheets = {tab.getAttribute("name"): self._read(files[tab.getAttribute("r:id")]) for tab in tabs}
         is_1904 = b'date1904="1"' in self._archive.read("xl/workbook.xml")
@@ -64,7 +67,8 @@ class PlainWorkbook:
 
     def headers(self, sheet_name):
         """Column number, header and cleaned name."""
-        texts = {column: value for column, value in self.sheets[sheet_name].get(1, {}).items() if isinstance(value, str)}
+        first_row = self.sheets[sheet_name].get(1, {})
+        texts = {column: value for column, value in first_row.items() if isinstance(value, str)}
         return list(zip(texts, texts.values(), clean_names(texts.values()), strict=True))
 
     def table(self, sheet):
