@@ -28,4 +28,4 @@ def lymphoid_ch_listing(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the variants of every patient with lymphoid CH, with outcome, demographics and body composition."""
     analysis, calls = read_analysis_and_calls(spark, input_dir)
     columns = [*SHARED_WITH_CALLS, *PATIENT_DETAILS]
-    return list_lymphoid_calls(build_feature_table(analysis, calls, columns, outside_carriers=False), calls)
+    return list_lymphoid_calls(build_feature_table(analysis, calls, columns), calls)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.numbers import percent
-from cohortloom.plans.features.table import build_feature_table, read_analysis_and_calls
+from cohortloom.plans.features.table import build_feature_table, read_analysis_and_calls, read_features
 from cohortloom.scratch import checkpoint
 
 
@@ -41,4 +41,4 @@ def mutation_prevalence(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def mutation_count_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tabulate the number of mutations per patient."""
-    return tabulate_mutation_counts(build_feature_table(*read_analysis_and_calls(spark, input_dir), ["n_mutations"]))
+    return tabulate_mutation_counts(read_features(spark, input_dir, ["n_mutations"]))

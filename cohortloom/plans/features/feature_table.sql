@@ -1,4 +1,4 @@
--- The analysis rows of sequenced patients with all features, and a row for each other mutation carrier.
+-- The analysis rows of sequenced patients with all features.
 -- uses: analysis_with_composition, feature_tertiles, scaled_features, patient_calls
 WITH sequenced AS (
     SELECT a.* EXCLUDE (ch_status) REPLACE (nullif(ethnicity_src_desc, 'UNKNOWN') AS ethnicity_src_desc),
@@ -16,9 +16,9 @@ WITH sequenced AS (
            list_sort(list(DISTINCT gene)) AS carried_genes, list_sort(list(DISTINCT variant)) AS carried_variants
     FROM patient_calls WHERE gene IS NOT NULL GROUP BY mrn
 )
-SELECT sequenced.* REPLACE (coalesce(mrn, carrier) AS mrn), n_mutations,
+SELECT sequenced.*, n_mutations,
        coalesce(carried_genes, []) AS genes, coalesce(carried_variants, []) AS variants,
        list_contains(genes, 'DNMT3A')::INT AS mutation_gene_dnmt3a,
        list_contains(genes, 'PPM1D')::INT AS mutation_gene_ppm1d,
        list_contains(genes, 'TET2')::INT AS mutation_gene_tet2
-FROM sequenced FULL JOIN carriers ON carrier = mrn
+FROM sequenced LEFT JOIN carriers ON carrier = mrn

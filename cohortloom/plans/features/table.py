@@ -23,28 +23,28 @@ FEATURE_LABELS = LABELS | {column: LABELS[name] for column, name in SCALED_COLUM
 
 
 def build_feature_table(
-    analysis: DataFrame, calls: DataFrame, columns: Iterable[str] | None = None, *, outside_carriers: bool = True
+    analysis: DataFrame, calls: DataFrame, columns: Iterable[str] | None = None, *, outside_carriers: bool = False
 ) -> DataFrame:
     """The analysis table with body composition, tertiles, per-SD scales and the mutations of `calls`.
 
     Tertiles and standard deviations are taken over the whole analysis table. Its stored CH status
     is then replaced by that of `calls`: a patient without calls drops out, and one with two statuses
-    gets a row for each. With `outside_carriers`, a mutation carrier who has no analysis row gets one
-    with only the patient number and `CARRIER_COLUMNS`. Such rows count in mutation tables, but have
-    no status or measurement with which to enter a comparison or a model.
+    gets a row for each. With `outside_carriers`, a mutation carrier who has no analysis row, such as
+    a control, gets one with only the patient number and `CARRIER_COLUMNS`. That keeps every mutation
+    in view, but overstates how common they are.
 
     Naming `columns` skips the passes for the tertiles and scales that are not among them.
     """
     rows = analysis.drop("ch_status").withColumn("ethnicity_src_desc", null_if("ethnicity_src_desc", "UNKNOWN"))
     derived = (*COMPOSITION, *TERTILE_COLUMNS, *SCALED_COLUMNS, "ch_status", "patient_l_ch", *CARRIER_COLUMNS)
     columns = list(dict.fromkeys(columns or (*rows.columns, *derived)))
-    rows = _with_cohort_statistics(with_composition(rows), columns, reused=outside_carriers)
 
     profiles = mutation_profiles(calls)
-    features = rows.join(profiles, "mrn").withColumn("ch_status", F.explode("statuses"))
+    rows = with_composition(rows).join(profiles, "mrn", "left")
     if outside_carriers:
-        carriers = profiles.where("n_mutations IS NOT NULL").select("mrn", *CARRIER_COLUMNS)
-        features = stack([features, carriers.join(rows.select("mrn").distinct(), "mrn", "left_anti")])
+        carriers = profiles.where("n_mutations IS NOT NULL").join(analysis.select("mrn").distinct(), "mrn", "left_anti")
+        rows = stack([rows, carriers.selectExpr("mrn", *CARRIER_COLUMNS, "array(string(NULL)) AS statuses")])
+    features = _with_cohort_statistics(rows, columns).withColumn("ch_status", F.explode("statuses"))
     return annotate(features.select(*columns), FEATURE_LEVELS, FEATURE_LABELS)
 
 
@@ -55,8 +55,8 @@ def read_analysis_and_calls(spark: SparkSession, input_dir: str) -> tuple[DataFr
 
 
 def read_features(spark: SparkSession, input_dir: str, columns: Iterable[str]) -> DataFrame:
-    """Some columns of the feature table, for the rows that can enter a comparison or a model."""
-    return build_feature_table(*read_analysis_and_calls(spark, input_dir), columns, outside_carriers=False)
+    """Some columns of the feature table, computed from the raw extracts."""
+    return build_feature_table(*read_analysis_and_calls(spark, input_dir), columns)
 
 
 def feature_table(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,12 +64,12 @@ def feature_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return build_feature_table(*read_analysis_and_calls(spark, input_dir))
 
 
-def _with_cohort_statistics(rows: DataFrame, columns: list[str], reused: bool) -> DataFrame:
+def _with_cohort_statistics(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Narrow `rows` to what `columns` need, and add the tertiles and scales among them."""
     tiled = [name for column, name in TERTILE_COLUMNS.items() if column in columns]
     scaled = [name for column, name in SCALED_COLUMNS.items() if column in columns]
-    needed = {"mrn", *columns, *scaled, *tiled, *(ROW_KEY if tiled else ())}
+    needed = {"statuses", *columns, *scaled, *tiled, *(ROW_KEY if tiled else ())}
     rows = rows.select(*[name for name in rows.columns if name in needed])
-    if tiled or scaled or reused:
+    if tiled or scaled:
         rows = checkpoint(rows)
     return scale_by_sd(with_tiles(rows, tiled, ROW_KEY), scaled)

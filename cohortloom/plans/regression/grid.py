@@ -13,7 +13,7 @@ from cohortloom.models.tidy import count_levels
 from cohortloom.plans.cleaning.analysis import ROW_KEY
 from cohortloom.plans.codebook import MODEL_LEVELS, MODELLED_GENES
 from cohortloom.plans.features.exposures import TISSUE_COLUMNS
-from cohortloom.plans.features.table import build_feature_table, read_analysis_and_calls, read_features
+from cohortloom.plans.features.table import read_features
 
 OUTCOMES = ("ch_status", *MODELLED_GENES.values())
 EXPOSURES = ("bmi", "bmi_cat", *TISSUE_COLUMNS)
@@ -84,8 +84,7 @@ def odds_ratios(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def level_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Before fitting, count each model's rows and events per level, to expose dropped rows and empty cells."""
-    features = build_feature_table(*read_analysis_and_calls(spark, input_dir), columns_of(GRID))
-    return count_levels(features, GRID, MODEL_LEVELS)
+    return count_levels(read_features(spark, input_dir, columns_of(GRID)), GRID, MODEL_LEVELS)
 
 
 def subgroup_sensitivity(spark: SparkSession, input_dir: str) -> DataFrame:

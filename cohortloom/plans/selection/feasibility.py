@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import add_days, calendar_date
 from cohortloom.functions.numbers import is_finite
-from cohortloom.operators.reshape import aggregate_to_rows, stack
+from cohortloom.operators.reshape import aggregate_to_rows, stack, stack_tagged
 from cohortloom.plans.codebook import BLOOD_SAMPLE_TYPES, BLOOD_TISSUE_TYPES, COHORTS
 from cohortloom.plans.selection.cohorts import SELECTION_INPUTS, count_bmi_categories, outline_cohorts
 from cohortloom.plans.selection.registry import eligible_tumours

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.dates import elapsed_days
 from cohortloom.operators.asof import asof_join
 from cohortloom.operators.picks import first_per_key
+from cohortloom.operators.skew import is_small
 from cohortloom.plans.codebook import COHORT_FLAGS, COHORTS
 from cohortloom.sources.extracts import read_extracts
 
@@ -21,6 +22,8 @@ def with_cohorts(scans: DataFrame, imaging_types: DataFrame, how: str = "inner")
         .agg(F.array_compact(F.array(*qualifying)).alias("cohorts"))
         .where("size(cohorts) > 0")
     )
+    if is_small(imaging_types):
+        usable_types = F.broadcast(usable_types)
     return scans.join(usable_types, "charge_service_desc", how)
 
 

@@ -23,9 +23,8 @@ def save_sorted(
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
     sizes = sorted(placed.groupBy("_file").count().collect(), key=lambda file: _part_number(file[0]))
     starts = zip((name for name, _ in sizes), accumulate((size for _, size in sizes), initial=1), strict=False)
-    return placed.join(literal_table(rows.sparkSession, starts, "_file string, _start bigint"), "_file").select(
-        (F.col("_start") + F.col("_row")).alias(into), *rows.columns
-    )
+    offsets = F.broadcast(literal_table(rows.sparkSession, starts, "_file string, _start bigint"))
+    return placed.join(offsets, "_file").select((F.col("_start") + F.col("_row")).alias(into), *rows.columns)
 
 
 def _part_number(file_name: str) -> tuple[int, str]:

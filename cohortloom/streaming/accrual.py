@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import calendar_date
 from cohortloom.functions.numbers import percent
+from cohortloom.operators.skew import HotKeys
 from cohortloom.plans.cleaning.samples import sample_owners, study_shipments
 from cohortloom.plans.selection.scans import with_cohorts
 from cohortloom.scratch import output_folder
@@ -31,7 +32,8 @@ def stream_gene_carriers(spark: SparkSession, input_dir: str, output_dir: str |
     """As calls arrive, keep the number and percent of study patients carrying each gene, per release."""
     folder = f"{output_folder(spark, output_dir)}/gene_carriers"
     owners = sample_owners(study_shipments(read_extract(spark, input_dir, "manifest")))
-    calls = stream_extract(spark, input_dir, "ch_calls").join(owners, "source_sample_id")
+    busy_samples = HotKeys(read_extract(spark, input_dir, "ch_calls"), ["source_sample_id"])
+    calls = busy_samples.join(stream_extract(spark, input_dir, "ch_calls"), owners)
     # Every call also counts under a null gene, whose row so holds the patients sequenced.
     calls = calls.withColumn("gene", F.expr("explode(array_distinct(array(gene, NULL)))"))
     counts = keep_distinct_counts(calls, F.col("mrn"), KeyedTable(spark, folder, ["release_date", "gene"]))

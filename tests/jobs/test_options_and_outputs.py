@@ -8,6 +8,7 @@ from cohortloom import cli
 from cohortloom.plans.cleaning.slices import approx_slice_tertiles
 from cohortloom.plans.describe.boxes import box_stats
 from cohortloom.plans.features.mutations import CALL_INPUTS, newest_calls, publish_gene_matrix
+from cohortloom.plans.features.table import build_feature_table, read_analysis_and_calls
 from cohortloom.plans.monitoring.audit import extract_audit
 from cohortloom.plans.monitoring.trends import approx_gap_quartiles, approx_scanned_patients
 from cohortloom.plans.regression.risk import score_ch_risk
@@ -18,7 +19,7 @@ from cohortloom.sources.extracts import read_extracts
 from cohortloom.sources.snapshots import Snapshots
 from cohortloom.sqltext import statement
 from tests.support.compare import as_tuples, assert_rows, assert_same_table, run_sql, sql_result
-from tests.support.extracts import ELIGIBLE, day, extract, write_extracts
+from tests.support.extracts import ELIGIBLE, RELEASES, day, extract, write_extracts
 
 
 def assert_near_rank(values, estimate, share):
@@ -84,6 +85,22 @@ def test_a_gene_matrix_in_several_panels_has_every_cell(spark, awkward_dir):
         assert gene.column_name in snapshots.load(gene.table_name).columns
 
 
+def test_carriers_outside_the_study_join_the_feature_table_on_request(spark, tmp_path):
+    wells = [("1", "Lymphoma_1", None), ("2", "Control_2", "TET2"), ("3", "Control_3", None)]
+    inputs = write_extracts(
+        tmp_path,
+        manifest=[{"mrn": mrn, "study_id": study, "source_sample_id": mrn} for mrn, study, _ in wells],
+        ch_calls=[
+            {"release_date": RELEASES[0], "source_sample_id": mrn, "ch_status": "CH", "gene": gene}
+            for mrn, _, gene in wells
+        ],
+    )
+    tables, columns = read_analysis_and_calls(spark, inputs), ["mrn", "ch_status", "genes", "mutation_gene_tet2"]
+    in_study = [("1", "CH", [], 0)]
+    assert_rows(build_feature_table(*tables, columns), in_study)
+    assert_rows(build_feature_table(*tables, columns, outside_carriers=True), [*in_study, ("2", None, ["TET2"], 1)])
+
+
 def test_selection_can_be_limited_to_blood_and_to_a_shorter_grace(spark):
     registry = extract(spark, "registry", [ELIGIBLE | {"mrn": "1", "first_treatment_dt": day(0)}])
     samples = [
