@@ -23,9 +23,9 @@ from cohortloom.models.tidy import Estimate, Fit, coefficient_table
 from cohortloom.operators.skew import segment_rows
 from cohortloom.scratch import checkpoint
 
-# Bounds the per-block totals that are collected and sent back out. Beyond it, blocks grow; a task
-# streams through its block, so their size is not limited by memory.
-MAX_BLOCKS = 8_192
+# Bounds what one pass collects from all blocks together, at 128 MB. Beyond it, blocks grow instead of
+# multiplying; a task streams through its block, so their size is not limited by memory.
+MAX_COLLECTED_NUMBERS = 2**24
 
 Job = tuple[Layout, np.ndarray]
 
@@ -51,7 +51,8 @@ def fit_cox(
 def _time_blocks(design: Design) -> DataFrame:
     spark = design.table.sparkSession
     slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_blocks = min(math.ceil(design.n_rows / segment_rows(spark)), slots, MAX_BLOCKS)
+    per_block = sum(BlockScan.largest_result(len(prepared.estimable)) for prepared in design.models)
+    n_blocks = math.ceil(min(design.n_rows / segment_rows(spark), slots, MAX_COLLECTED_NUMBERS / per_block))
     # The row id lets a crowded time spread over blocks. It is repeatable, as it numbers a checkpoint.
     order = [F.desc(design.table.columns[-1]), "_row"]
     numbered = design.table.withColumn("_row", F.monotonically_increasing_id())

@@ -42,7 +42,7 @@ class BlockScan:
 
     def __init__(self, beta: np.ndarray, at_risk: np.ndarray):
         self._beta, self._at_risk = beta, at_risk
-        self._terms = np.zeros(1 + len(beta) + len(beta) ** 2)
+        self._terms = np.zeros(_terms_size(len(beta)))
         self._open: list[Tie] = []
 
     def add(self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray) -> None:
@@ -64,6 +64,11 @@ class BlockScan:
         """The terms of the finished times, followed by the open ties."""
         return np.concatenate([self._terms, *[np.ravel(part) for tie in self._open for part in tie]])
 
+    @staticmethod
+    def largest_result(n_predictors: int) -> int:
+        """The most numbers that `result` can hold."""
+        return _terms_size(n_predictors) + 2 * _tie_size(n_predictors)
+
     def _add_open_time(
         self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray, hazards: np.ndarray
     ) -> None:
@@ -95,12 +100,20 @@ class BlockScan:
 
 def finish_blocks(results: Sequence[np.ndarray], n_predictors: int) -> np.ndarray:
     """The terms of a whole model, from its `BlockScan` results in block order."""
-    n_terms, size = 1 + n_predictors + n_predictors**2, n_predictors + 1
-    packed = np.concatenate([result[n_terms:] for result in results]).reshape(-1, 2 + 2 * size**2)
+    n_terms, size = _terms_size(n_predictors), n_predictors + 1
+    packed = np.concatenate([result[n_terms:] for result in results]).reshape(-1, _tie_size(n_predictors))
     ties = _join_pieces(Tie(*piece[:2], *piece[2:].reshape(2, size, size)) for piece in packed)
     return sum(result[:n_terms] for result in results) + sum(tie.terms() for tie in ties)
 
 
+def _terms_size(n_predictors: int) -> int:
+    return 1 + n_predictors + n_predictors**2
+
+
+def _tie_size(n_predictors: int) -> int:
+    return 2 + 2 * (n_predictors + 1) ** 2
+
+
 def _join_pieces(pieces: Iterable[Tie]) -> list[Tie]:
     """The deaths of a time's pieces add up, and its last piece has seen everyone at risk."""
     ties: list[Tie] = []

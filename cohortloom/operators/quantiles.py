@@ -64,26 +64,24 @@ def with_tiles(
     """
     if not features:
         return rows
-    values = {name: F.col(name).cast("double") for name in features}
-    long = (
-        rows.select(*tie_break, *[value.alias(name) for name, value in values.items()])
-        .unpivot(list(tie_break), list(features), "_feature", "_value")
-        .where(F.isnotnull("_value"))
-    )
+    long = rows.unpivot(list(tie_break), list(features), "_feature", "_value").where("_value IS NOT NULL")
     small_size, larger_tiles = F.expr(f"{GROUP_SIZE} DIV {len(levels)}"), F.col(GROUP_SIZE) % len(levels)
     ends = {f"end_{n}": small_size * n + F.least(larger_tiles, F.lit(n)) for n in range(1, len(levels))}
     ties = nulls_last(*tie_break)
     closing = OrderedGroups(long, ["_feature"], ["_value", *ties]).at_ranks(long, ends)
-    point_type = closing.schema["end_1"].dataType.simpleString()
 
-    tiles = {into.format(name): F.lit(None).cast("string") for name in features}
+    rows, tie = rows.withColumn("_tie", sort_key(ties)), F.col("_tie")
+    tie_type = rows.schema["_tie"].dataType.simpleString()
+    tiles = dict.fromkeys(map(into.format, features), F.lit(None).cast("string"))
     for found in closing.collect():
-        value = values[found["_feature"]]
-        point, tile = sort_key([value, *ties]), F.when(value.isNull(), None)
+        value = F.col(found["_feature"])
+        tile = F.when(value.isNull(), None)
         for end, level in zip(ends, levels, strict=False):
-            tile = tile.when(point <= F.struct(*map(F.lit, found[end])).cast(point_type), level)
+            last_value, *last_tie = found[end]
+            is_tied_within = (value == last_value) & (tie <= F.struct(*map(F.lit, last_tie)).cast(tie_type))
+            tile = tile.when((value < last_value) | is_tied_within, level)
         tiles[into.format(found["_feature"])] = tile.otherwise(levels[-1])
-    return rows.withColumns(tiles)
+    return rows.withColumns(tiles).drop("_tie")
 
 
 def scale_by_sd(rows: DataFrame, features: Sequence[str], into: str = "{}_sdhr") -> DataFrame:

@@ -1,119 +1,80 @@
 """Every study variable by CH status: summaries, and tests for a difference."""
 
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.operators.comparisons import chi_square, cross_tabulate, fisher_exact, rank_sum
-from cohortloom.operators.reshape import OVERALL, and_overall, literal_table, records
-from cohortloom.operators.summaries import describe_categorical, describe_continuous
-from cohortloom.plans.codebook import CH_LEVELS, LEVELS, SLICE_MEASURES
+from cohortloom.operators.stratified import TwoGroups, Variables
+from cohortloom.plans.codebook import LEVELS, SLICE_MEASURES
 from cohortloom.plans.features.composition import INDEXES, PROPORTIONS
 from cohortloom.plans.features.table import read_features
 from cohortloom.scratch import checkpoint
 
-GROUPS = (*CH_LEVELS, OVERALL)
 CONTINUOUS = (
-    *("age_at_diagnosis_num", "survival_time_in_months", "os_months"),
-    *("bmi", "bsa_du_bois", "weight_kg", "height_m"),
-    *(*SLICE_MEASURES, "tat_cm2", "v_s_ratio", *INDEXES, *PROPORTIONS),
+    "age_at_diagnosis_num",
+    "survival_time_in_months",
+    "os_months",
+    "bmi",
+    "bsa_du_bois",
+    "weight_kg",
+    "height_m",
+    *SLICE_MEASURES,
+    "tat_cm2",
+    "v_s_ratio",
+    *INDEXES,
+    *PROPORTIONS,
 )
 CATEGORICAL = (
-    *("sex", "race", "race_cr_src_desc_1", "ethnicity_src_desc", "histology_desc"),
-    *("bmi_cat", "bsa_cat", "myosteatosis", "visceral_obesity", "sarcopenia", "os_event"),
+    "sex",
+    "race",
+    "race_cr_src_desc_1",
+    "ethnicity_src_desc",
+    "histology_desc",
+    "bmi_cat",
+    "bsa_cat",
+    "myosteatosis",
+    "visceral_obesity",
+    "sarcopenia",
+    "os_event",
 )
-# These show a level even if nobody has it. Other variables show the values that occur.
-SHOWN_IN_FULL = ("race", "bmi_cat", "myosteatosis")
-# A yes/no variable shows only its "yes".
-DICHOTOMOUS = {"os_event": "1"}
-
-
-def summarise_continuous(features: DataFrame, variables: Sequence[str] = CONTINUOUS) -> DataFrame:
-    """Per variable and group ('No CH', 'CH', 'Overall'): counts, range, exact quartiles and sd."""
-    keys = ["variable", "group_name"]
-    values = _numbers(features, variables).withColumn("group_name", and_overall("ch_status"))
-    layout = literal_table(features.sparkSession, product(variables, GROUPS), "variable string, group_name string")
-    return layout.join(describe_continuous(values, keys), keys, "left").fillna(0, ["n", "n_missing"])
-
-
-def summarise_categorical(features: DataFrame, variables: Sequence[str] = CATEGORICAL) -> DataFrame:
-    """Per variable, level and group: the count, and its percent of the group's non-missing values."""
-    always_shown = [(name, level) for name in SHOWN_IN_FULL for level in LEVELS[name]] + list(DICHOTOMOUS.items())
-    zeros = literal_table(
-        features.sparkSession,
-        [(name, level, 0, 0) for name, level in always_shown if name in variables],
-        "variable string, level string, no_ch bigint, ch bigint",
-    )
-    counts = (
-        _levels(features, variables)
-        .groupBy("variable", "level")
-        .agg(F.count_if(_has_no_ch()).alias("no_ch"), F.count_if(~_has_no_ch()).alias("ch"))
-        .unionByName(zeros)
-    )
-    per_group = zip(GROUPS, (F.col("no_ch"), F.col("ch"), F.col("no_ch") + F.col("ch")), strict=True)
-    cells = counts.select("variable", "level", F.inline(records(per_group, ("group_name", "n"))))
-    described = describe_categorical(cells, ["variable", "group_name"])
-    for name, level in DICHOTOMOUS.items():
-        described = described.where((F.col("variable") != name) | (F.col("level") == level))
-    return described.select("variable", "level", "group_name", "n", "n_missing", "n_group", "percent")
-
-
-def compare_ranks(features: DataFrame, variables: Sequence[str] = CONTINUOUS) -> DataFrame:
-    """The rank-sum test of each continuous variable; `w` is that of the patients without CH."""
-    tests = rank_sum(_numbers(features, variables), ["variable"], _has_no_ch())
-    tests = tests.withColumnsRenamed({"n_first": "n_no_ch", "n_second": "n_ch"})
-    return _one_row_each(tests, variables, ["n_no_ch", "n_ch"])
-
-
-def tabulate_levels(features: DataFrame, variables: Sequence[str] = CATEGORICAL) -> DataFrame:
-    """The contingency table of each categorical variable against CH status."""
-    return checkpoint(cross_tabulate(_levels(features, variables), ["variable"], _has_no_ch()))
+STUDY_VARIABLES = Variables(
+    CONTINUOUS,
+    CATEGORICAL,
+    always_shown={name: LEVELS[name] for name in ("race", "bmi_cat", "myosteatosis")},
+    dichotomous={"os_event": "1"},
+)
+
+
+def by_ch_status(features: DataFrame, names: Sequence[str]) -> TwoGroups:
+    """The comparison of patients without and with CH in the named study variables."""
+    return TwoGroups(features, "ch_status", STUDY_VARIABLES.among(names))
 
 
 def summary_continuous(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the exact quartiles, spread and missing count of each continuous variable, by CH status."""
-    return summarise_continuous(checkpoint(read_features(spark, input_dir, ["ch_status", *CONTINUOUS])))
+    return _groups(spark, input_dir, CONTINUOUS).continuous_summary()
 
 
 def summary_categorical(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the count and percent of every level of each categorical variable, by CH status."""
-    return summarise_categorical(checkpoint(read_features(spark, input_dir, ["ch_status", *CATEGORICAL])))
+    return _groups(spark, input_dir, CATEGORICAL).categorical_summary()
 
 
 def rank_sum_test(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test each continuous variable for a difference by CH status, by Wilcoxon's rank-sum test."""
-    return compare_ranks(checkpoint(read_features(spark, input_dir, ["ch_status", *CONTINUOUS])))
+    tests = _groups(spark, input_dir, CONTINUOUS).rank_sum_tests()
+    return tests.withColumnsRenamed({"n_first": "n_no_ch", "n_second": "n_ch"})
 
 
 def chi_square_test(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test each categorical variable for association with CH status, by Pearson's chi-square test."""
-    cells = tabulate_levels(read_features(spark, input_dir, ["ch_status", *CATEGORICAL]))
-    return _one_row_each(chi_square(cells, ["variable"]), CATEGORICAL, ["n", "n_levels"])
+    return _groups(spark, input_dir, CATEGORICAL).chi_square_tests()
 
 
 def fisher_test(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test each categorical variable against CH status by Fisher's exact test, which suits sparse tables."""
-    cells = tabulate_levels(read_features(spark, input_dir, ["ch_status", *CATEGORICAL]))
-    tests = _one_row_each(fisher_exact(cells, ["variable"]), CATEGORICAL, ["n", "n_levels"])
-    return tests.fillna({"status": "degenerate"})
-
-
-def _has_no_ch() -> Column:
-    return F.col("ch_status") == CH_LEVELS[0]
-
-
-def _numbers(features: DataFrame, variables: Sequence[str]) -> DataFrame:
-    return features.where("ch_status IS NOT NULL").unpivot("ch_status", list(variables), "variable", "value")
-
-
-def _levels(features: DataFrame, variables: Sequence[str]) -> DataFrame:
-    texts = features.selectExpr("ch_status", *[f"CAST({name} AS STRING) AS {name}" for name in variables])
-    return texts.where("ch_status IS NOT NULL").unpivot("ch_status", list(variables), "variable", "level")
+    return _groups(spark, input_dir, CATEGORICAL).fisher_tests()
 
 
-def _one_row_each(tests: DataFrame, variables: Sequence[str], counts: list[str]) -> DataFrame:
-    """A variable without any value still gets its row, with counts of 0."""
-    layout = literal_table(tests.sparkSession, [(name,) for name in variables], "variable string")
-    return layout.join(tests, "variable", "left").fillna(0, counts)
+def _groups(spark: SparkSession, input_dir: str, names: Sequence[str]) -> TwoGroups:
+    return by_ch_status(checkpoint(read_features(spark, input_dir, ["ch_status", *names])), names)

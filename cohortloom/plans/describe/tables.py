@@ -1,48 +1,54 @@
 """The two published tables by CH status: patient characteristics and body composition."""
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.concurrency import run_together
-from cohortloom.functions.formatting import cell, is_significant
 from cohortloom.functions.levels import label_of, level_position, recode
-from cohortloom.operators.comparisons import best_contingency_test
-from cohortloom.operators.reshape import OVERALL, literal_table, stack
-from cohortloom.operators.results import side_by_side
-from cohortloom.plans.describe.summaries import (
-    CATEGORICAL,
-    CONTINUOUS,
-    compare_ranks,
-    summarise_categorical,
-    summarise_continuous,
-    tabulate_levels,
-)
+from cohortloom.operators.reshape import literal_table
+from cohortloom.plans.codebook import CH_LEVELS
+from cohortloom.plans.describe.summaries import by_ch_status
 from cohortloom.plans.features.composition import PROPORTIONS
 from cohortloom.plans.features.table import read_features
 from cohortloom.scratch import checkpoint
 from cohortloom.sources.snapshots import Snapshots
 
-GROUP_COLUMNS = {OVERALL: "overall", "No CH": "no_ch", "CH": "ch"}
+HEADINGS = ("no_ch", "ch")
 
-# How a continuous cell is written: a template and its decimals.
-CellStyle = tuple[str, int]
-QUARTILES_STYLE = ("{median} ({p25}, {p75})", 1)
+# Templates and decimals of the continuous cells that show more than quartiles.
 FOLLOW_UP_STYLE = ("{median} [{minimum}-{maximum}] ({p25}, {p75})", 1)
 SPREAD_STYLE = ("{median} [{sd}] ({p25}, {p75})", 1)
 PROPORTION_STYLE = ("{median} [{sd}] ({minimum}, {maximum})", 2)
 
 CHARACTERISTICS = (
-    *("age_at_diagnosis_num", "sex", "race", "race_cr_src_desc_1", "ethnicity_src_desc", "histology_desc"),
-    *("survival_time_in_months", "os_months", "os_event"),
-    *("bmi", "bmi_cat", "bsa_du_bois", "bsa_cat", "weight_kg", "height_m"),
+    "age_at_diagnosis_num",
+    "sex",
+    "race",
+    "race_cr_src_desc_1",
+    "ethnicity_src_desc",
+    "histology_desc",
+    "survival_time_in_months",
+    "os_months",
+    "os_event",
+    "bmi",
+    "bmi_cat",
+    "bsa_du_bois",
+    "bsa_cat",
+    "weight_kg",
+    "height_m",
 )
 COMPOSITION_SECTIONS = {
     "Raw features": (
-        *("muscle_cm2", "imat_cm2", "vat_cm2", "sat_cm2", "muscle_hu", "myosteatosis"),
-        *("v_s_ratio", "visceral_obesity", "tat_cm2"),
+        "muscle_cm2",
+        "imat_cm2",
+        "vat_cm2",
+        "sat_cm2",
+        "muscle_hu",
+        "myosteatosis",
+        "v_s_ratio",
+        "visceral_obesity",
+        "tat_cm2",
     ),
     "Indexed features": ("smi", "sarcopenia", "vat_cm2_index", "sat_cm2_index", "imat_cm2_index", "tat_cm2_index"),
     "Tissue proportion": PROPORTIONS,
@@ -50,47 +56,9 @@ COMPOSITION_SECTIONS = {
 COMPOSITION_VARIABLES = tuple(name for names in COMPOSITION_SECTIONS.values() for name in names)
 
 
-def stratified_table(
-    features: DataFrame, variables: Sequence[str], style: CellStyle, exceptions: Mapping[CellStyle, Sequence[str]]
-) -> DataFrame:
-    """One row per continuous variable and per level of a categorical one: a cell per group, and a test.
-
-    Continuous cells are written in `style`, except those of the variables listed under another style.
-    """
-    continuous = [name for name in variables if name in CONTINUOUS]
-    categorical = [name for name in variables if name in CATEGORICAL]
-    written = cell(*style)
-    for other_style, names in exceptions.items():
-        written = F.when(F.col("variable").isin(*names), cell(*other_style)).otherwise(written)
-    parts = run_together(
-        features.sparkSession,
-        {
-            "numbers": lambda: summarise_continuous(features, continuous),
-            "levels": lambda: summarise_categorical(features, categorical),
-            "ranks": lambda: compare_ranks(features, continuous),
-            "cells": lambda: tabulate_levels(features, categorical),
-        },
-    )
-    cells = stack(
-        [
-            parts["numbers"].withColumns({"level": F.lit(""), "cell": written}),
-            parts["levels"].withColumn("cell", cell("{n} ({percent}%)")),
-        ]
-    )
-    tests = stack([parts["ranks"].select("variable", "p_value"), best_contingency_test(parts["cells"], ["variable"])])
-    usual_method = F.when(F.col("variable").isin(continuous), "rank_sum").otherwise("chi_square")
-    return (
-        side_by_side(cells, ["variable", "level"], "group_name", GROUP_COLUMNS, {"cell": ""})
-        .join(tests, "variable", "left")
-        .withColumn("method", F.coalesce("method", usual_method))
-        .select("variable", "level", *GROUP_COLUMNS.values(), "method", "p_value")
-        .withColumn("significant", is_significant())
-    )
-
-
 def tabulate_characteristics(features: DataFrame) -> DataFrame:
     """Patient characteristics by CH status, in their published order."""
-    table = stratified_table(features, CHARACTERISTICS, QUARTILES_STYLE, {FOLLOW_UP_STYLE: ["os_months"]})
+    table = by_ch_status(features, CHARACTERISTICS).table(HEADINGS, styles={"os_months": FOLLOW_UP_STYLE})
     return table.select(level_position("variable", CHARACTERISTICS).alias("variable_order"), "*")
 
 
@@ -105,16 +73,17 @@ def tabulate_composition(features: DataFrame) -> DataFrame:
         ],
         "section string, section_order int, variable_order int, variable string",
     )
-    table = stratified_table(features, COMPOSITION_VARIABLES, SPREAD_STYLE, {PROPORTION_STYLE: PROPORTIONS})
+    styles = dict.fromkeys(PROPORTIONS, PROPORTION_STYLE)
+    table = by_ch_status(features, COMPOSITION_VARIABLES).table(HEADINGS, SPREAD_STYLE, styles)
     return layout.join(table, "variable").select("section", "section_order", "variable_order", *table.columns)
 
 
 def with_headings(table: DataFrame, features: DataFrame) -> DataFrame:
     """Add what a printed table needs: each variable's `label` and the size of each group."""
     labels = {name: label_of(features, name) for name in features.columns}
-    sizes = dict(features.where("ch_status IS NOT NULL").groupBy("ch_status").count().collect())
-    sizes[OVERALL] = sum(sizes.values())
-    headings = {f"n_{column}": F.lit(sizes.get(group, 0)).cast("bigint") for group, column in GROUP_COLUMNS.items()}
+    in_groups = [F.count_if(F.col("ch_status") == level) for level in CH_LEVELS]
+    sizes = zip(("overall", *HEADINGS), features.agg(F.count("ch_status"), *in_groups).first(), strict=True)
+    headings = {f"n_{heading}": F.lit(size).cast("bigint") for heading, size in sizes}
     return table.withColumns({"label": recode("variable", labels), **headings})
 
 

@@ -27,7 +27,10 @@ def build_timeline(tables: dict[str, DataFrame]) -> DataFrame:
     treatments = tables["registry"].groupBy("mrn").agg(F.min("first_treatment_dt").alias("treated"))
     days = elapsed_days("treated", "event_dt")
     return lookup_join(null_non_finite(stack_tagged(events, "source")), treatments, ["mrn"], "left").select(
-        *("source", "rid", "mrn", "event_dt"),
+        "source",
+        "rid",
+        "mrn",
+        "event_dt",
         days.alias("days_from_treatment"),
         F.rint(days).cast("bigint").alias("study_day"),
         *[detail for _, detail in EVENT_SOURCES.values()],

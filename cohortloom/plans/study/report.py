@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from cohortloom.concurrency import run_together
 from cohortloom.functions.formatting import is_significant
+from cohortloom.models.design import columns_of
 from cohortloom.operators.reshape import literal_table, stack_tagged
 from cohortloom.plans.cleaning.analysis import ROW_KEY
 from cohortloom.plans.codebook import SLICE_MEASURES
 from cohortloom.plans.describe.boxes import composition_boxes
-from cohortloom.plans.describe.lymphoid import list_lymphoid_calls
+from cohortloom.plans.describe.lymphoid import SHARED_WITH_CALLS, list_lymphoid_calls
 from cohortloom.plans.describe.prevalence import count_carriers, tabulate_mutation_counts
+from cohortloom.plans.describe.summaries import CATEGORICAL, CONTINUOUS
 from cohortloom.plans.describe.tables import CHARACTERISTICS, tabulate_characteristics, tabulate_composition
 from cohortloom.plans.features.mutations import CALL_INPUTS, newest_calls
 from cohortloom.plans.features.table import build_feature_table, read_analysis_and_calls
-from cohortloom.plans.regression.grid import estimate_odds_ratios
+from cohortloom.plans.regression.grid import GRID, estimate_odds_ratios
 from cohortloom.plans.regression.tables import compare_genes, gather_odds_forest
 from cohortloom.plans.survival.curves import cohort_curves, compare_curves
 from cohortloom.plans.survival.grid import ADJUSTED_MODELS, SCREENING_MODELS, estimate_hazard_ratios
@@ -25,6 +27,12 @@ from cohortloom.sources.extracts import read_extracts
 from cohortloom.sources.snapshots import Snapshots
 
 REQUIRED_ANALYSIS_COLUMNS = (*ROW_KEY, "mrn", *CHARACTERISTICS, *SLICE_MEASURES)
+REPORTED_COLUMNS = (
+    *SHARED_WITH_CALLS,
+    *CONTINUOUS,
+    *CATEGORICAL,
+    *columns_of([*GRID, *SCREENING_MODELS, *ADJUSTED_MODELS.values()]),
+)
 
 
 def publish_report(features: DataFrame, calls: DataFrame, snapshots: Snapshots) -> DataFrame:
@@ -54,7 +62,8 @@ def report_on_snapshot(spark: SparkSession, input_dir: str, output_dir: str, sna
     snapshots = Snapshots(spark, output_dir, snapshot_date)
     analysis = snapshots.load("analysis_table", required=REQUIRED_ANALYSIS_COLUMNS)
     calls = newest_calls(**read_extracts(spark, input_dir, *CALL_INPUTS))
-    return publish_report(snapshots.save("feature_table", build_feature_table(analysis, calls)), calls, snapshots)
+    features = snapshots.save("report_features", build_feature_table(analysis, calls, REPORTED_COLUMNS))
+    return publish_report(features, calls, snapshots)
 
 
 def study_report(

@@ -17,14 +17,26 @@ COVARIATES = ("age_at_diagnosis_num", "sex", "ch_status")
 SCREENING_SECTIONS = {
     "Clinical": ("age_at_diagnosis_num", "sex", "race", "ch_status", "bmi", "bmi_cat"),
     "1-SD normalized Indexed features": (
-        *("smi_sdhr", "sarcopenia", "muscle_hu_sdhr", "myosteatosis"),
-        *("vat_cm2_index_sdhr", "sat_cm2_index_sdhr", "imat_cm2_index_sdhr", "tat_cm2_index_sdhr"),
+        "smi_sdhr",
+        "sarcopenia",
+        "muscle_hu_sdhr",
+        "myosteatosis",
+        "vat_cm2_index_sdhr",
+        "sat_cm2_index_sdhr",
+        "imat_cm2_index_sdhr",
+        "tat_cm2_index_sdhr",
     ),
     "1-SD normalized Tissue proportion": tuple(f"{name}_sdhr" for name in PROPORTIONS),
 }
 SINGLE_EXPOSURES = (
     *TISSUE_COLUMNS,
-    *("bmi", "bmi_cat", "tat_cm2_index_sdhr", "v_s_ratio", "visceral_obesity", "sarcopenia", "myosteatosis"),
+    "bmi",
+    "bmi_cat",
+    "tat_cm2_index_sdhr",
+    "v_s_ratio",
+    "visceral_obesity",
+    "sarcopenia",
+    "myosteatosis",
 )
 # What each adjusted model adds to the covariates. Proportions sum to 1, so the last of them is aliased.
 ADDED_TERMS = {

@@ -111,7 +111,7 @@ def _convert(text: Column, dtype: str) -> Column:
     """The text as a value of the declared type, or null if it is not written as one."""
     if dtype == "string":
         return text
-    if dtype == "bigint":
+    if dtype in ("int", "bigint"):
         return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(dtype))
     if dtype == "double":
         return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(dtype))

@@ -102,7 +102,7 @@ def _convert(text: Column, number: Column, cell_type: Column, dtype: str) -> Col
         return F.when(text.isin("TRUE", "FALSE"), text == "TRUE")
     if dtype == "double":
         return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), finite(text.try_cast(dtype))).otherwise(number)
-    if dtype == "bigint":
+    if dtype in ("int", "bigint"):
         written = F.when(text.rlike(r"^-?[0-9]+(\.0+)?\z"), text.try_cast("decimal(38,0)"))
         return written.otherwise(whole_number(number)).try_cast(dtype)
     if dtype == "timestamp_ntz":
