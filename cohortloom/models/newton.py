@@ -12,8 +12,10 @@ import numpy as np
 
 # A search ends when a full step would move the linear predictor by less than this, on average.
 MAXIMUM_TOLERANCE = 1e-9
-# Limits take that last step too, which squares their error.
-LIMIT_TOLERANCE = 1e-5
+# The search for a limit ends with a step of less than this many standard errors, which leaves an
+# error of about its square, or with one that is lost in the floating-point noise of the likelihood.
+LIMIT_TOLERANCE = 1e-4
+LOGLIK_NOISE = 1e-14
 # Where curvature falls below this share of its natural size, the likelihood has levelled off
 # without a peak, as it does under separation.
 FLAT_SHARE = 1e-10
@@ -116,13 +118,14 @@ def search_limit(peak: Maximum, direction: np.ndarray, yardstick: Yardstick) ->
     on the Wald limit.
     """
     target = peak.surface.loglik - PROFILE_DEVIANCE / 2
+    tolerance = max(LIMIT_TOLERANCE, LOGLIK_NOISE * abs(target))
     beta, here, share = peak.beta, peak.surface, 1.0
     for _ in range(MAX_PASSES):
         uphill, outward = np.linalg.solve(here.information, np.column_stack([here.score, direction])).T
         headroom = max(here.loglik + here.score @ uphill / 2 - target, 0.0)
         pull = math.sqrt(2 * headroom / (direction @ outward))
         step = uphill + pull * outward
-        if yardstick.length(step) < LIMIT_TOLERANCE:
+        if step @ here.information @ step < tolerance**2:
             return float(direction @ (beta + step))
         step *= share
         there = yield beta + step

@@ -18,11 +18,12 @@ PRECEDENCE = ("date_of_last_contact", "delivered_on", "file_name", "row_no")
 
 
 class FollowUpStore:
-    """One row per patient, and a quarantine of the rows that name no patient."""
+    """One row per patient, a quarantine of the rows that name no patient, and the files merged so far."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/follow_up", ["mrn"])
         self.quarantine = KeyedTable(spark, f"{folder}/follow_up_quarantine", ["file_name", "row_no"])
+        self.merged_files = KeyedTable(spark, f"{folder}/follow_up_files", ["file_name"])
 
     def create(self, vital_status: DataFrame) -> None:
         """Start the store from the extract, unless that has been done."""
@@ -33,10 +34,15 @@ class FollowUpStore:
         self.table.upsert(_latest_per_patient(rows).withColumn("action", F.lit("kept")), "extract")
 
     def merge(self, workbooks: DataFrame) -> None:
-        """Write the patients for whom the workbooks have later news than the store."""
+        """Write the patients for whom the workbooks not yet merged have later news than the store."""
+        if self.merged_files.labels():
+            workbooks = workbooks.join(self.merged_files.read(), "file_name", "left_anti")
+            if workbooks.isEmpty():
+                return
         delivered = read_target(workbooks, "vital_status", keep=("file_name", "delivered_on"))
         origin = ("delivered_on", "file_name", "bigint(row_no) AS row_no")
         rows = checkpoint(delivered.selectExpr(*STATUS_COLUMNS, *origin))
+        # The quarantine is written first, so counting its versions gives a merge that was stopped a new label.
         label = f"merge-{len(self.quarantine.labels())}"
         self.quarantine.upsert(rows.where("mrn IS NULL"), label)
 
@@ -48,6 +54,7 @@ class FollowUpStore:
             .withColumn("action", F.when(F.col("action") != "inserted", "updated").otherwise("inserted"))
         )
         self.table.upsert(changes.drop("stored"), label)
+        self.merged_files.upsert(workbooks.select("file_name"), label)
 
     def read(self) -> DataFrame:
         """The current status, the file that supplied it, and whether that kept, updated or inserted a patient."""

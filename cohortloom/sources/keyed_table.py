@@ -30,7 +30,8 @@ class KeyedTable:
 
     A version is visible once it is marked complete, so a stop during an upsert leaves the last
     complete state readable. Every so often a version holds the whole table, which bounds what a
-    reader opens. Superseded versions are left to the folder's retention policy. One writer at a time.
+    reader opens. The data files of versions before it are never read again and may be expired; their
+    markers are the record of what has been applied. One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], full_every: int = FULL_COPY_EVERY):

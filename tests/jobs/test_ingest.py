@@ -141,7 +141,7 @@ def test_follow_up_takes_each_patients_latest_contact(spark, medium_dir, deliver
 
 
 @pytest.mark.parametrize("order", ["ab", "bab"])
-def test_follow_up_ignores_the_order_and_repetition_of_merges(spark, tmp_path, order):
+def test_follow_up_ignores_the_order_repetition_and_stopping_of_merges(spark, tmp_path, order):
     header = ["MRN", "Date of Last Contact", "Vital Status"]
     sheets = {
         "a": [[1, 43831, "A"], [2, 43832, "A"], [3, None, "A"], [None, 43831, "A"]],
@@ -153,6 +153,9 @@ def test_follow_up_ignores_the_order_and_repetition_of_merges(spark, tmp_path, o
     for name in order:
         content = build_workbook({"Vital Status": [header, *sheets[name]]})
         file = {"file_name": name, "delivered_on": RELEASES[0], "kind": "clinical", "content": content}
+        if not store.merged_files.labels():
+            with stopping_at("follow_up_files"):
+                store.merge(extract(spark, "workbooks", [file]))
         store.merge(extract(spark, "workbooks", [file]))
     current = store.read().select("mrn", "vital_status", "action")
     assert_rows(current, [("1", "B", "updated"), ("2", "A", "inserted"), ("3", None, "kept")])
