@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # With more partitions than this, partial sums are added up by a shuffle before they are collected.
-DIRECT_COLLECT_PARTITIONS = 64
+DIRECT_COLLECT_PARTITIONS = 32
 
 Job = TypeVar("Job")
 
@@ -27,15 +27,16 @@ def sum_over_rows(
         totals = np.zeros(size)
         for batch in _as_arrays(batches):
             totals += np.concatenate([statistic(batch, job).ravel() for job in jobs])
-        yield pa.record_batch({"slot": np.arange(size), "amount": totals})
+        yield pa.record_batch({"totals": [totals]})
 
     blanks = [statistic(np.empty((len(table.columns), 0)), job) for job in jobs]
     *starts, size = np.cumsum([blank.size for blank in blanks])
-    partial_sums = table.mapInArrow(sum_partition, "slot bigint, amount double")
-    if _partition_count(table) > DIRECT_COLLECT_PARTITIONS:
-        partial_sums = partial_sums.groupBy("slot").agg(F.sum("amount").alias("amount"))
-    collected = partial_sums.toArrow()
-    flat = np.bincount(collected["slot"].to_numpy(), collected["amount"].to_numpy(), minlength=size).astype(float)
+    partial_sums = table.mapInArrow(sum_partition, "totals array<double>")
+    if table.rdd.getNumPartitions() > DIRECT_COLLECT_PARTITIONS:
+        by_slot = partial_sums.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("total"))
+        flat = by_slot.toArrow().sort_by("pos")["total"].to_numpy()
+    else:
+        flat = sum((totals.values.to_numpy() for totals in partial_sums.toArrow()["totals"]), np.zeros(size))
     return [part.reshape(blank.shape) for part, blank in zip(np.split(flat, starts), blanks, strict=True)]
 
 
@@ -58,7 +59,3 @@ def scan_partitions(
 def _as_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         yield np.vstack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-
-
-def _partition_count(table: DataFrame) -> int:
-    return table.rdd.getNumPartitions()

@@ -9,11 +9,7 @@ from cohortloom.scratch import checkpoint
 
 
 def count_carriers(features: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per gene and per variant: the feature rows and the distinct patients that carry it.
-
-    Counting from the calls, not from the feature table's lists, keeps any one patient's variants
-    spread over tasks.
-    """
+    """Per gene and per variant: the feature rows and the distinct patients that carry it."""
     rows_per_patient = checkpoint(features.groupBy("mrn").agg(F.count("*").alias("n_rows")))
     n_total = F.lit(rows_per_patient.agg(F.sum("n_rows")).first()[0]).cast("bigint")
     carried = calls.unpivot("mrn", ["gene", "variant"], "kind", "item").where("item IS NOT NULL").distinct()

@@ -17,7 +17,7 @@ from cohortloom.scratch import checkpoint
 
 TERTILE_COLUMNS = {f"{name}_tertcat": name for name in TILED}
 SCALED_COLUMNS = {f"{name}_sdhr": name for name in SCALED}
-CARRIER_COLUMNS = ("n_mutations", "genes", "variants", *MODELLED_GENES.values())
+CARRIER_COLUMNS = ("n_mutations", "genes", *MODELLED_GENES.values())
 FEATURE_LEVELS = LEVELS | dict.fromkeys(TERTILE_COLUMNS, TERTILE_LEVELS)
 FEATURE_LABELS = LABELS | {column: LABELS[name] for column, name in SCALED_COLUMNS.items() if name in LABELS}
 
@@ -33,7 +33,8 @@ def build_feature_table(
     a control, gets one with only the patient number and `CARRIER_COLUMNS`. That keeps every mutation
     in view, but overstates how common they are.
 
-    Naming `columns` skips the passes for the tertiles and scales that are not among them.
+    Naming `columns` skips the passes for the tertiles and scales that are not among them. The list
+    `variants` comes only if named: it has no bound, and would be repeated on each of a patient's rows.
     """
     rows = analysis.drop("ch_status").withColumn("ethnicity_src_desc", null_if("ethnicity_src_desc", "UNKNOWN"))
     derived = (*COMPOSITION, *TERTILE_COLUMNS, *SCALED_COLUMNS, "ch_status", "patient_l_ch", *CARRIER_COLUMNS)
@@ -43,7 +44,7 @@ def build_feature_table(
     rows = with_composition(rows).join(profiles, "mrn", "left")
     if outside_carriers:
         carriers = profiles.where("n_mutations IS NOT NULL").join(analysis.select("mrn").distinct(), "mrn", "left_anti")
-        rows = stack([rows, carriers.selectExpr("mrn", *CARRIER_COLUMNS, "array(string(NULL)) AS statuses")])
+        rows = stack([rows, carriers.drop("patient_l_ch").withColumn("statuses", F.expr("array(string(NULL))"))])
     features = _with_cohort_statistics(rows, columns).withColumn("ch_status", F.explode("statuses"))
     return annotate(features.select(*columns), FEATURE_LEVELS, FEATURE_LABELS)
 

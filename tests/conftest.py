@@ -11,11 +11,17 @@ from tests.support.settings import SHORT_SEGMENTS, settings
 
 pytest.register_assert_rewrite("tests.support.compare", "tests.support.fits")
 
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("cohortloom-tests", local)
+    session = build_session("cohortloom-tests", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

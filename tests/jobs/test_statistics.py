@@ -19,6 +19,7 @@ from cohortloom.plans.survival.curves import log_rank_test
 from cohortloom.plans.survival.risk import survival_risk_scores
 from cohortloom.sources.snapshots import Snapshots
 from tests.support import textbook
+from tests.support.background import running_ahead
 from tests.support.compare import as_dicts, assert_rows, sql_result
 from tests.support.fits import ExpectedFit
 
@@ -37,6 +38,37 @@ LEVELS = {
     "visceral_obesity": ["Not viscerally obese", "Viscerally obese"],
 } | dict.fromkeys(cox.TERTILE_EXPOSURES, ["Low", "Medium", "High"])
 
+ON_BOTH_FOLDERS = (
+    summaries.rank_sum_test,
+    summaries.chi_square_test,
+    summaries.fisher_test,
+    tables.body_composition_table,
+    log_rank_test,
+    logistic.logistic_grid,
+    logistic.odds_ratios,
+    logistic.level_counts,
+    cox.cox_adjusted_grid,
+)
+ON_MEDIUM_FOLDER = (
+    logistic.logistic_fit,
+    logistic.subgroup_sensitivity,
+    logistic_tables.gene_model_comparison,
+    logistic_tables.forest_odds_ratios,
+    cox.cox_fit,
+    cox.cox_univariable,
+    cox.cox_tertile_models,
+    cox_tables.cox_model_comparison,
+    cox_tables.hazard_ratio_table,
+    cox_tables.forest_hazard_ratios,
+)
+
+
+@pytest.fixture(scope="module")
+def run(spark, small_dir, medium_dir):
+    planned = [*product(ON_BOTH_FOLDERS, [small_dir, medium_dir]), *product(ON_MEDIUM_FOLDER, [medium_dir])]
+    with running_ahead(spark, planned) as result_of:
+        yield result_of
+
 
 @pytest.fixture(params=["small_dir", "medium_dir"])
 def folder(request):
@@ -100,21 +132,21 @@ def expected_table(folder, variables, style_of):
                 yield variable, level, groups["Overall"], groups["No CH"], groups["CH"], *test
 
 
-def test_rank_sum_test(spark, folder):
+def test_rank_sum_test(run, folder):
     groups = {variable: by_status(folder, variable) for variable in summaries.CONTINUOUS}
     expected = [(variable, len(a), len(b), *textbook.rank_sum(a, b)) for variable, (a, b) in groups.items()]
     assert len(expected) == 23
-    assert_rows(summaries.rank_sum_test(spark, folder), expected)
+    assert_rows(run(summaries.rank_sum_test, folder), expected)
 
 
 @pytest.mark.parametrize(
     ("job", "definition"), [(summaries.chi_square_test, textbook.chi_square), (summaries.fisher_test, textbook.fisher)]
 )
-def test_contingency_tests(spark, folder, job, definition):
+def test_contingency_tests(run, folder, job, definition):
     counts = {variable: contingency(folder, variable) for variable in summaries.CATEGORICAL}
     expected = [(name, sum(map(sum, table)), len(table), *definition(table)) for name, table in counts.items()]
     assert len(expected) == 11
-    assert_rows(job(spark, folder), expected)
+    assert_rows(run(job, folder), expected)
 
 
 def test_table_one(spark, folder, tmp_path):
@@ -132,7 +164,7 @@ def test_table_one(spark, folder, tmp_path):
     assert_rows(headings.select("label", "n_overall", "n_no_ch", "n_ch"), [("Patient age", *sizes)])
 
 
-def test_body_composition_table(spark, small_dir):
+def test_body_composition_table(run, folder):
     def style_of(variable):
         is_share = variable.endswith("_proportion")
         return ("{median} [{sd}] ({minimum}, {maximum})", 2) if is_share else ("{median} [{sd}] ({p25}, {p75})", 1)
@@ -140,18 +172,18 @@ def test_body_composition_table(spark, small_dir):
     expected = [
         (section, order, variables.index(row[0]) + 1, *row)
         for order, (section, variables) in enumerate(tables.COMPOSITION_SECTIONS.items(), 1)
-        for row in expected_table(small_dir, variables, style_of)
+        for row in expected_table(folder, variables, style_of)
     ]
-    assert_rows(tables.body_composition_table(spark, small_dir), expected)
+    assert_rows(run(tables.body_composition_table, folder), expected)
 
 
-def test_log_rank_test(spark, folder):
+def test_log_rank_test(run, folder):
     expected = []
     for variable in ("bmi_cat", "ch_status"):
         rows = [(row["os_months"], row["os_event"], row[variable]) for row in features(folder)]
         time, event, arm = zip(*[row for row in rows if None not in row], strict=True)
         expected.append((variable, len(time), sum(event), *textbook.log_rank(time, event, arm)))
-    assert_rows(log_rank_test(spark, folder), expected)
+    assert_rows(run(log_rank_test, folder), expected)
 
 
 def test_design_matrix(spark, medium_dir):
@@ -161,15 +193,15 @@ def test_design_matrix(spark, medium_dir):
     assert_rows(numbers, np.column_stack([expected.y, expected.x[:, 1:]]).tolist())
 
 
-def test_logistic_fit(spark, medium_dir):
-    rows = as_dicts(logistic.logistic_fit(spark, medium_dir))
+def test_logistic_fit(run, medium_dir):
+    rows = as_dicts(run(logistic.logistic_fit, medium_dir))
     assert [row["variable"] for row in rows] == ["(Intercept)", AGE, "sex", "race"]
     for row in rows:
         expected_logistic(medium_dir, "ch_status", "none", True).check(row)
 
 
-def test_logistic_grid(spark, folder):
-    rows = as_dicts(logistic.logistic_grid(spark, folder))
+def test_logistic_grid(run, folder):
+    rows = as_dicts(run(logistic.logistic_grid, folder))
     assert len({tuple(row.values())[:5] for row in rows}) == len(rows) == 292
     for row in rows:
         expected = expected_logistic(folder, row["outcome"], row["exposure"], row["adjusted"])
@@ -177,9 +209,9 @@ def test_logistic_grid(spark, folder):
         assert (row["n"], row["n_event"]) == (len(expected.y), expected.y.sum())
 
 
-def test_odds_ratios(spark, folder):
+def test_odds_ratios(run, folder):
     by_model = defaultdict(list)
-    for row in as_dicts(logistic.odds_ratios(spark, folder)):
+    for row in as_dicts(run(logistic.odds_ratios, folder)):
         by_model[row["outcome"], row["exposure"], row["adjusted"]].append(row)
         assert row["significant"] == (row["p_value"] < 0.05 if row["status"] == "ok" else None)
     assert len(by_model) == 81
@@ -187,18 +219,18 @@ def test_odds_ratios(spark, folder):
         expected_logistic(folder, *model).check_all(rows, profile=True)
 
 
-def test_level_counts(spark, small_dir):
+def test_level_counts(run, folder):
     expected = []
     for model in [("ch_status", "none", True), *product(logistic.OUTCOMES, logistic.EXPOSURES, (False, True))]:
-        fit = expected_logistic(small_dir, *model)
-        dropped = len(features(small_dir)) - len(fit.y)
+        fit = expected_logistic(folder, *model)
+        dropped = len(features(folder)) - len(fit.y)
         expected += [(*model, *term, n, events, dropped, events in (0, n)) for term, (n, events) in fit.counts.items()]
-    assert_rows(logistic.level_counts(spark, small_dir), expected)
+    assert_rows(run(logistic.level_counts, folder), expected)
 
 
-def test_subgroup_sensitivity(spark, medium_dir):
+def test_subgroup_sensitivity(run, medium_dir):
     white = [row for row in features(medium_dir) if row["race"] == "White"]
-    rows = as_dicts(logistic.subgroup_sensitivity(spark, medium_dir))
+    rows = as_dicts(run(logistic.subgroup_sensitivity, medium_dir))
     assert len(rows) == 44
     for row in rows:
         outcome, exposure = row["outcome"], row["exposure"]
@@ -209,8 +241,8 @@ def test_subgroup_sensitivity(spark, medium_dir):
         expected_logistic(medium_dir, outcome, exposure, True).check(in_cohort)
 
 
-def test_gene_model_comparison(spark, medium_dir):
-    rows = as_dicts(logistic_tables.gene_model_comparison(spark, medium_dir))
+def test_gene_model_comparison(run, medium_dir):
+    rows = as_dicts(run(logistic_tables.gene_model_comparison, medium_dir))
     assert len(rows) == 72
     for row, gene in product(rows, ("dnmt3a", "ppm1d", "tet2")):
         assert APPROACHES[row["approach"]][row["tissue"].lower()] == row["exposure"]
@@ -221,8 +253,8 @@ def test_gene_model_comparison(spark, medium_dir):
         expected.check(row | {name: row[f"{gene}_{suffix}"] for name, suffix in names.items()}, profile=True)
 
 
-def test_forest_odds_ratios(spark, medium_dir):
-    rows = as_dicts(logistic_tables.forest_odds_ratios(spark, medium_dir))
+def test_forest_odds_ratios(run, medium_dir):
+    rows = as_dicts(run(logistic_tables.forest_odds_ratios, medium_dir))
     assert len({tuple(row.values())[:3] for row in rows}) == len(rows) == 32
     for row in rows:
         labels = ["IMAT", "VAT", "SAT", "SMI" if row["approach"] == "Indexed" else "Muscle"]
@@ -238,31 +270,31 @@ def check_cox_row(expected, row):
 
 
 @pytest.mark.parametrize(("job", "n_rows"), [(cox.cox_fit, 3), (cox.cox_univariable, 25)])
-def test_single_term_cox_models(spark, medium_dir, job, n_rows):
-    rows = as_dicts(job(spark, medium_dir))
+def test_single_term_cox_models(run, medium_dir, job, n_rows):
+    rows = as_dicts(run(job, medium_dir))
     assert len({(row["variable"], row["level"]) for row in rows}) == len(rows) == n_rows
     for row in rows:
         check_cox_row(expected_fit(medium_dir, "os_event", row["variable"]), row)
 
 
-def test_cox_adjusted_grid(spark, folder):
-    rows = as_dicts(cox.cox_adjusted_grid(spark, folder))
+def test_cox_adjusted_grid(run, folder):
+    rows = as_dicts(run(cox.cox_adjusted_grid, folder))
     assert len({row["model"] for row in rows}) == 18 and len(rows) == 118
     assert [row["variable"] for row in rows if row["status"] == "aliased"] == ["muscle_proportion_sdhr"]
     for row in rows:
         check_cox_row(expected_adjusted_cox(folder, row["model"]), row)
 
 
-def test_cox_tertile_models(spark, medium_dir):
-    rows = as_dicts(cox.cox_tertile_models(spark, medium_dir))
+def test_cox_tertile_models(run, medium_dir):
+    rows = as_dicts(run(cox.cox_tertile_models, medium_dir))
     assert len(rows) == 60
     for row in rows:
         terms = [AGE, "sex", "ch_status", row["exposure"]] if row["adjusted"] else [row["exposure"]]
         check_cox_row(expected_fit(medium_dir, "os_event", *terms), row | {"variable": row["exposure"]})
 
 
-def test_cox_model_comparison(spark, medium_dir):
-    rows = as_dicts(cox_tables.cox_model_comparison(spark, medium_dir))
+def test_cox_model_comparison(run, medium_dir):
+    rows = as_dicts(run(cox_tables.cox_model_comparison, medium_dir))
     assert len(rows) == 18
     names = {"n": "n", "n_event": "events", "estimate": "hr", "conf_low": "low", "conf_high": "high", "p_value": "p"}
     for row in rows:
@@ -276,7 +308,7 @@ def test_cox_model_comparison(spark, medium_dir):
                 assert set(block.values()) == {None}
 
 
-def test_hazard_ratio_table(spark, medium_dir):
+def test_hazard_ratio_table(run, medium_dir):
     labels = {AGE: "Patient age", "sex": "Sex", "ch_status": "CH status"}
     labels |= {"bmi": "BMI (kg/m², continuous)", "bmi_cat": "BMI (kg/m², categorical)"}
     expected = []
@@ -289,11 +321,11 @@ def test_hazard_ratio_table(spark, medium_dir):
                 text = f"{found['estimate']:.2f} ({found['conf_low']:.2f}-{found['conf_high']:.2f}; p={p_text})"
                 significant = found["p_value"] < 0.05
             expected.append((model, *term, labels[term[0]], f"{n} ({deaths})", text, significant))
-    assert_rows(cox_tables.hazard_ratio_table(spark, medium_dir), expected)
+    assert_rows(run(cox_tables.hazard_ratio_table, medium_dir), expected)
 
 
-def test_forest_hazard_ratios(spark, medium_dir):
-    rows = as_dicts(cox_tables.forest_hazard_ratios(spark, medium_dir))
+def test_forest_hazard_ratios(run, medium_dir):
+    rows = as_dicts(run(cox_tables.forest_hazard_ratios, medium_dir))
     assert len({(row["approach"], row["facet"], row["label"]) for row in rows}) == len(rows) == 25
     for row in rows:
         terms = APPROACHES[row["approach"]] | {"smi": APPROACHES[row["approach"]]["muscle"], "ch": "ch_status"}
