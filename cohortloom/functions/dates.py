@@ -8,6 +8,8 @@ from cohortloom.functions.columns import ColumnLike, as_column
 SECONDS_PER_DAY = 86_400
 DAYS_PER_MONTH = 30.4375
 
+_MONTH_DAY_YEAR = r"([0-9]{1,2})\.([0-9]{1,2})\.(?!0000)([0-9]{4})"
+
 
 def elapsed_days(start: ColumnLike, end: ColumnLike) -> Column:
     """Signed, fractional days from `start` to `end`."""
@@ -30,10 +32,11 @@ def calendar_date(time: ColumnLike) -> Column:
     return as_column(time).cast("date")
 
 
-def parse_month_day_year(text: ColumnLike) -> Column:
+def parse_month_day_year(text: ColumnLike, before: str = "", after: str = "") -> Column:
     """The date written as 3.7.2019 or 03.07.2019; null for any other text and for impossible dates.
 
-    A format pattern would raise on some impossible dates, depending on the session's parser policy.
+    `before` and `after` are patterns, without groups, for the text around the date. Spark's own date
+    formats would raise on some impossible dates, depending on the session's parser policy.
     """
-    iso_or_blank = F.regexp_replace(text, r"(?s)^(?:([0-9]{1,2})\.([0-9]{1,2})\.(?!0000)([0-9]{4})|.*)\z", "$3-$1-$2")
-    return iso_or_blank.try_cast("date")
+    date_or_anything = rf"(?s)^(?:{before}{_MONTH_DAY_YEAR}{after}|.*)\z"
+    return F.regexp_replace(text, date_or_anything, "$3-$1-$2").try_cast("date")

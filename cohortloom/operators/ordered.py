@@ -110,12 +110,14 @@ class OrderedGroups:
             local = self._attach(local, self._summarise_segments(rows, edges, outside)).withColumns(corrected)
         return local.drop(SEGMENT, *outside)
 
-    def at_ranks(self, rows: DataFrame, ranks: Mapping[str, Column]) -> DataFrame:
+    def at_ranks(self, rows: DataFrame, ranks: Mapping[str, Column], copies: str | None = None) -> DataFrame:
         """One row per group with its `group_size` and, under each name, the `sort_key` at that rank.
 
         A rank counts from 1 and is an expression over the column `group_size`. Ties are counted
         rather than sorted, and of a long group only the segments holding a wanted rank are shuffled.
+        `copies` may name a column that says how many rows each row stands for.
         """
+        n_rows = F.sum(copies) if copies else F.count("*")
         before, through = F.col("_through") - F.col("_n"), F.col("_through")
         holds = {name: (before < rank) & (rank <= through) for name, rank in ranks.items()}
         holds_any = reduce(operator.or_, holds.values())
@@ -132,14 +134,14 @@ class OrderedGroups:
                 "_through": F.sum("_rows").over(across.rowsBetween(*_UP_TO_HERE)),
                 GROUP_SIZE: F.sum("_rows").over(across.rowsBetween(*_EVERYWHERE)),
             }
-            segments = self._summarise_segments(rows, {"_rows": F.count("*")}, outside)
+            segments = self._summarise_segments(rows, {"_rows": n_rows}, outside)
             points = self._attach(points, segments).where(F.isnull(GROUP_SIZE) | holds_any)
             carried = [before.alias("_before"), GROUP_SIZE]
             counted, size = counted + F.zeroifnull("_before"), F.coalesce(GROUP_SIZE, size)
         parts = [part.alias(field) for part, field in zip(self._order, fields, strict=True)]
         return (
             points.groupBy(*self._keys, SEGMENT, *carried, *parts)
-            .agg(F.count("*").alias("_n"))
+            .agg(n_rows.alias("_n"))
             .withColumns({"_through": counted, GROUP_SIZE: size})
             .where(holds_any)
             .groupBy(*self._keys, GROUP_SIZE)

@@ -23,14 +23,15 @@ def quantiles(
     value: str,
     shares: Mapping[str, float] = QUARTILES,
     method: QuantileMethod = "averaged",
+    copies: str | None = None,
 ) -> DataFrame:
     """One row per group that has a non-null value, with one column per entry of `shares`.
 
     'averaged' is type 2 of Hyndman and Fan (1996), usual in summary tables: 1, 2, 3, 4 have the
     lower quartile 1.5. 'interpolated' is type 7, usual in box plots, and gives 1.75. Unlike Spark's
-    exact percentile, neither holds a group's values in memory.
+    exact percentile, neither holds a group's values in memory. `copies` may name a column of frequencies.
     """
-    rows = rows.select(*keys, value).where(F.isnotnull(value))
+    rows = rows.where(F.isnotnull(value))
     ranks, results = {}, []
     for name, share in shares.items():
         position = _position(share, method)
@@ -38,7 +39,7 @@ def quantiles(
         below, above, weight = F.col(f"{name}_below.k0"), F.col(f"{name}_above.k0"), position % 1
         between = below * (1 - weight) + above * weight
         results.append(F.when(below == above, below).otherwise(between).alias(name))
-    return OrderedGroups(rows, keys, [value]).at_ranks(rows, ranks).select(*keys, *results)
+    return OrderedGroups(rows, keys, [value]).at_ranks(rows, ranks, copies).select(*keys, *results)
 
 
 def _position(share: float, method: QuantileMethod) -> Column:

@@ -1,7 +1,7 @@
 """Stack, split, pack and unpack tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,11 +67,17 @@ def explode_list(rows: DataFrame, text: str, pattern: str, into: str, max_parts:
     )
 
 
-def pack_list(value: ColumnLike, order: Sequence[ColumnLike], separator: str) -> Column:
-    """An aggregate that joins a group's values in `order`; null if any of them is null.
+def pack_lists(members: Column, subgroup: str, values: Sequence[str], within: str, between: str) -> list[Column]:
+    """Write an array of structs, sorted by subgroup, as texts: one of the subgroups and one per value.
 
-    The result is a single text, so it suits groups that are short by nature.
+    Values are joined by `within` inside a subgroup and by `between` across them. A text is null if
+    any of its entries is.
     """
-    value = as_column(value)
-    in_order = F.sort_array(F.collect_list(F.struct(*order, value.alias("_value"))))["_value"]
-    return F.when(F.count(value) == F.count("*"), F.array_join(in_order, separator))
+
+    def with_separator(name: str, member: Column, place: Column) -> Column:
+        is_same_subgroup = member[subgroup].eqNullSafe(F.get(members, place - 1)[subgroup])
+        return F.concat(F.when(place == 0, "").when(is_same_subgroup, within).otherwise(between), member[name])
+
+    texts = {subgroup: F.array_join(F.array_distinct(members[subgroup]), between)}
+    texts |= {name: F.array_join(F.transform(members, partial(with_separator, name)), "") for name in values}
+    return [F.when(F.forall(members[name], F.isnotnull), text).alias(name) for name, text in texts.items()]

@@ -12,7 +12,7 @@ from cohortloom.functions.levels import recode
 from cohortloom.functions.numbers import finite, percent
 from cohortloom.operators.joins import broadcast_if_short, join_on
 from cohortloom.operators.quantiles import QUARTILES, quantiles
-from cohortloom.operators.reshape import literal_table
+from cohortloom.operators.reshape import literal_table, stack
 from cohortloom.scratch import checkpoint
 
 # A numeric variable with fewer distinct values than this is summarised level by level.
@@ -23,16 +23,28 @@ FENCE_SLACK = 1e-9
 BINS_PER_BLOCK = 10_000
 
 
-def describe_continuous(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """Per group: n, n_missing, minimum, p25, median, p75, maximum and the sample sd, all exact."""
+def describe_continuous(
+    rows: DataFrame, keys: Sequence[str], value: str = "value", copies: str | None = None
+) -> DataFrame:
+    """Per group: n, n_missing, minimum, p25, median, p75, maximum and the sample sd, all exact.
+
+    If the rows are a frequency table, `copies` names the column that says how often each occurs.
+    """
+    sd, times = F.stddev_samp(value), F.col(copies) if copies else F.lit(1)
+    n = F.sum(F.when(F.isnotnull(value), times).otherwise(0))
+    ranked = quantiles(rows, keys, value, copies=copies)
+    if copies:
+        means = rows.groupBy(*keys).agg(F.try_divide(F.sum(times * F.col(value)), n).alias("mean"))
+        rows = join_on(rows, means, keys, null_safe=True)
+        sd = F.sqrt(F.try_divide(F.sum(times * (F.col(value) - F.col("mean")) ** 2), n - 1))
     moments = rows.groupBy(*keys).agg(
-        F.count(value).alias("n"),
-        F.count_if(F.isnull(value)).alias("n_missing"),
+        n.alias("n"),
+        (F.sum(times) - n).alias("n_missing"),
         F.min(value).alias("minimum"),
         F.max(value).alias("maximum"),
-        F.stddev_samp(value).alias("sd"),
+        sd.alias("sd"),
     )
-    described = join_on(moments, quantiles(rows, keys, value), keys, "left", null_safe=True)
+    described = join_on(moments, ranked, keys, "left", null_safe=True)
     return described.select(*keys, "n", "n_missing", "minimum", *QUARTILES, "maximum", "sd")
 
 
@@ -67,22 +79,19 @@ def classify_variables(rows: DataFrame, overrides: Mapping[str, str] | None = No
     variables = {
         field.name: kind for field in rows.schema for cls, kind in kinds.items() if isinstance(field.dataType, cls)
     }
-    blank = {"text": "string", "whole": "bigint", "fraction": "double"}
-    blank = {slot: F.lit(None).cast(dtype).alias(slot) for slot, dtype in blank.items()}
-    entries = []
-    for name, kind in variables.items():
-        column = F.col(quoted(name))
-        if kind == "fraction":
-            column = finite(column.cast("double"))
-        elif kind != "text":
-            column, kind = column.cast("bigint"), "whole"
-        entries.append(F.struct(F.lit(name).alias("variable"), *(blank | {kind: column.alias(kind)}).values()))
-
-    number = F.coalesce("fraction", F.col("whole").cast("double"))
+    # Values of each kind go into a column of their own type, so that none is rounded or printed.
+    slots = {"text": "string", "flag": "boolean", "whole": "bigint", "fraction": "double"}
+    values = [literal_table(rows.sparkSession, [], ", ".join(f"{kind} {dtype}" for kind, dtype in slots.items()))]
+    for kind in dict.fromkeys(variables.values()):
+        names = [quoted(name) for name in variables if variables[name] == kind]
+        values.append(rows.unpivot([], names, "variable", kind))
+
+    number = F.expr("coalesce(fraction, double(whole), double(flag))")
     is_missing = F.isnull("text") & number.isNull()
     profile = (
-        rows.select(F.inline(F.array(*entries)))
-        .groupBy("variable", *blank)
+        stack(values)
+        .withColumn("fraction", finite("fraction"))
+        .groupBy("variable", *slots)
         .count()
         .groupBy("variable")
         .agg(

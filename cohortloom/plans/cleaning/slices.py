@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import parse_month_day_year
 from cohortloom.functions.numbers import is_finite
-from cohortloom.functions.text import extract
 from cohortloom.operators.columns import find_columns, null_non_finite
 from cohortloom.operators.joins import broadcast_if_short
 from cohortloom.operators.picks import first_per_key
@@ -19,16 +18,17 @@ from cohortloom.sources.snapshots import Snapshots
 
 # A slice is named <mrn>.<month>.<day>.<year>, followed by anything but a digit.
 NAME_MRN = r"^[0-9]+"
-NAME_DATE = r"^[0-9]+\.([0-9]+\.[0-9]+\.[0-9]+)"
+BEFORE_DATE, AFTER_DATE = r"[0-9]+\.", r"(?![0-9]).*"
 FACET_ORDER = ("muscle_hu", "muscle_cm2", "vat_cm2", "sat_cm2", "imat_cm2")
 
 
 def identify_slices(body_comp: DataFrame) -> DataFrame:
     """Add `mrn` and `scan_date`. Names without a patient number drop out; impossible dates are null."""
-    return body_comp.where(F.col("slice_name").rlike(NAME_MRN)).withColumns(
+    starts_with_digit = F.substring("slice_name", 1, 1).between("0", "9")
+    return body_comp.where(starts_with_digit).withColumns(
         {
             "mrn": F.regexp_extract("slice_name", NAME_MRN, 0),
-            "scan_date": parse_month_day_year(extract("slice_name", NAME_DATE, 1)),
+            "scan_date": parse_month_day_year("slice_name", BEFORE_DATE, AFTER_DATE),
         }
     )
 

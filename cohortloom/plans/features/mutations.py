@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.levels import recode, restrict_to
@@ -42,13 +42,15 @@ def mutation_profiles(calls: DataFrame) -> DataFrame:
     a carrier's call rows, repeats and gene-less rows too, and null for a patient without any gene.
     """
     status, gene = F.col("ch_status"), F.col("gene")
+    # A flag per status, unlike a collected set, leaves this a plain hash aggregate when no list is used.
+    statuses = [F.array_repeat(F.lit(level), _occurs(status, level)) for level in (*CH_LEVELS, None)]
     return calls.groupBy("mrn").agg(
-        F.collect_set(F.struct(status))["ch_status"].alias("statuses"),
+        F.concat(*statuses).alias("statuses"),
         F.when(F.bool_or("l_ch"), LYMPHOID_CH).alias("patient_l_ch"),
         F.when(F.count(gene) > 0, F.count("*")).alias("n_mutations"),
         F.sort_array(F.collect_set(gene)).alias("genes"),
         F.sort_array(F.collect_set("variant")).alias("variants"),
-        *[F.max(gene.eqNullSafe(name).cast("int")).alias(column) for name, column in MODELLED_GENES.items()],
+        *[_occurs(gene, name).alias(column) for name, column in MODELLED_GENES.items()],
     )
 
 
@@ -130,3 +132,8 @@ def variant_indicator_matrix(
     calls = checkpoint(newest_calls(**read_extracts(spark, input_dir, *CALL_INPUTS)).select("mrn", "variant"))
     vocabulary = Snapshots(spark, output_dir, run_date).save("variant_vocabulary", number_items(calls, "variant"))
     return sparse_matrix(calls, "mrn", "variant", vocabulary).toDF("mrn", "n_columns", "variant_indexes", "variants")
+
+
+def _occurs(column: Column, value: str | None) -> Column:
+    """An aggregate that is 1 if the group holds the value, else 0."""
+    return F.max(column.eqNullSafe(value).cast("int"))

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from cohortloom.functions.dates import elapsed_days
 from cohortloom.functions.numbers import finite
 from cohortloom.operators.quantiles import QUARTILES, SKETCH_ACCURACY
-from cohortloom.operators.reshape import and_overall, records
+from cohortloom.operators.reshape import and_overall
 from cohortloom.operators.summaries import describe_continuous
 from cohortloom.plans.selection.scans import with_cohorts
 from cohortloom.plans.selection.vitals import VALUE_COLUMNS
+from cohortloom.scratch import checkpoint
 from cohortloom.sources.extracts import read_extract, read_extracts
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
@@ -18,18 +19,23 @@ SKETCH_LOG_REGISTERS = 14
 
 def summarise_readings(ht_wt: DataFrame) -> DataFrame:
     """Exact counts, range, quartiles and sd of heights and weights as recorded, per year and overall."""
-    values = _by_measure(ht_wt.where("vitals_dtm IS NOT NULL")).withColumn("period", and_overall(F.year("vitals_dtm")))
-    return describe_continuous(values, ["measure", "period"])
+    # Scales have few digits, so one scan reduces any number of readings to a short frequency table.
+    readings = _by_measure(ht_wt.where("vitals_dtm IS NOT NULL").withColumn("year", F.year("vitals_dtm")), "year")
+    frequencies = checkpoint(readings.groupBy("measure", "year", "value").count())
+    by_period = frequencies.withColumn("period", and_overall("year"))
+    return describe_continuous(by_period, ["measure", "period"], copies="count")
 
 
 def estimate_gap_quartiles(ht_wt: DataFrame) -> DataFrame:
     """Approximate quartiles of the days from reading to treatment, per measure and year of treatment."""
-    gaps = ht_wt.withColumn("gap", elapsed_days("vitals_dtm", "treatment_start_dt"))
+    gaps = ht_wt.where("vitals_dtm IS NOT NULL AND treatment_start_dt IS NOT NULL").withColumns(
+        {"gap": elapsed_days("vitals_dtm", "treatment_start_dt"), "treatment_year": F.year("treatment_start_dt")}
+    )
     sketch = F.percentile_approx("gap", list(QUARTILES.values()), SKETCH_ACCURACY)
     return (
-        _by_measure(gaps.where("vitals_dtm IS NOT NULL AND treatment_start_dt IS NOT NULL"))
+        _by_measure(gaps, "gap", "treatment_year")
         .where("value IS NOT NULL")
-        .groupBy("measure", F.year("treatment_start_dt").alias("treatment_year"))
+        .groupBy("measure", "treatment_year")
         .agg(F.count("*").alias("n"), *[sketch[place].alias(name) for place, name in enumerate(QUARTILES)])
     )
 
@@ -67,7 +73,7 @@ def approx_scanned_patients(spark: SparkSession, input_dir: str) -> DataFrame:
     return estimate_scanned_patients(**read_extracts(spark, input_dir, "scans", "imaging_types"))
 
 
-def _by_measure(ht_wt: DataFrame) -> DataFrame:
-    """Each reading twice, with a `measure` and its finite `value`."""
-    measures = [(measure, finite(column)) for measure, column in VALUE_COLUMNS.items()]
-    return ht_wt.select("*", F.inline(records(measures, ("measure", "value"))))
+def _by_measure(readings: DataFrame, *kept: str) -> DataFrame:
+    """Each reading twice, with the `kept` columns, a `measure` and its finite `value`."""
+    measured = readings.withColumns({measure: finite(column) for measure, column in VALUE_COLUMNS.items()})
+    return measured.unpivot(list(kept), list(VALUE_COLUMNS), "measure", "value")

@@ -10,7 +10,7 @@ from cohortloom.functions.dates import add_days, elapsed_days
 from cohortloom.operators.asof import asof_join
 from cohortloom.operators.joins import join_on
 from cohortloom.operators.picks import first_per_key
-from cohortloom.operators.reshape import pack_list
+from cohortloom.operators.reshape import pack_lists
 from cohortloom.plans.codebook import SPECIMEN_GRACE_DAYS
 from cohortloom.plans.selection.registry import eligible_tumours
 from cohortloom.sources.extracts import read_extract, read_extracts
@@ -39,19 +39,14 @@ def pack_collections(biobank: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     'F1 or F2'. A list is null if any of its entries is. `keep` names further columns that are
     constant within a collection.
     """
-    lists = ("sample_id", "sample_type")
-    families = biobank.groupBy(*COLLECTION, *keep, "sample_family_id").agg(
-        *[pack_list(name, ["rid"], SAMPLE_SEPARATOR).alias(name) for name in lists],
-        F.min("rid").alias("first_rid"),
-        F.count("*").alias("n_samples"),
+    values, samples = ("sample_id", "sample_type"), F.col("samples")
+    sample = F.struct(F.isnull("sample_family_id"), "sample_family_id", "rid", *values)
+    collections = biobank.groupBy(*COLLECTION, *keep).agg(
+        F.min("rid").alias("first_rid"), F.sort_array(F.collect_list(sample)).alias("samples")
     )
-    lists, family_order = ("sample_family_id", *lists), nulls_last("sample_family_id")
-    collections = families.groupBy(*COLLECTION, *keep).agg(
-        *[pack_list(name, family_order, FAMILY_SEPARATOR).alias(name) for name in lists],
-        F.min("first_rid").alias("first_rid"),
-        F.sum("n_samples").alias("n_samples"),
-    )
-    return collections.select("first_rid", *COLLECTION, *lists, "n_samples", *keep)
+    lists = pack_lists(samples, "sample_family_id", values, SAMPLE_SEPARATOR, FAMILY_SEPARATOR)
+    n_samples = F.size(samples).cast("bigint").alias("n_samples")
+    return collections.select("first_rid", *COLLECTION, *lists, n_samples, *keep)
 
 
 def pick_specimens(biobank: DataFrame, tumours: DataFrame, grace_days: int = SPECIMEN_GRACE_DAYS) -> DataFrame:

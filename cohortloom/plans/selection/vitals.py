@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.columns import all_present
 from cohortloom.functions.dates import calendar_date
 from cohortloom.functions.numbers import is_finite
 from cohortloom.operators.asof import closeness
@@ -19,26 +20,25 @@ def closest_readings(readings: DataFrame, anchor_date: Column) -> DataFrame:
     `treatment_start_dt` is the weight's, and `same_start` says whether the height's agrees.
     """
     dated = readings.where("mrn IS NOT NULL").withColumn("date", calendar_date("vitals_dtm"))
-    dated = dated.withColumn("gap", F.datediff(anchor_date, "date"))
-    preference = (closeness(F.col("gap")), "rid")
-    picks, details = [], []
+    dated = dated.withColumn("gap", F.datediff(anchor_date, "date")).withColumn("closeness", closeness(F.col("gap")))
+    preference = ("closeness", "rid")
+    picks, columns = [], []
     for measure, value in VALUE_COLUMNS.items():
-        reading = F.struct(*preference, value, UNIT_COLUMNS[measure], "date", "gap", "treatment_start_dt")
-        picks.append(F.min(F.when(is_finite(value), reading)).alias(measure))
-        details += [
-            f"{measure}.{value} AS {measure}",
-            f"{measure}.{UNIT_COLUMNS[measure]} AS {measure}_unit",
-            f"{measure}.date AS {measure}_date",
-            f"if({measure}.gap >= 0, {measure}.gap, NULL) AS {measure}_days_before",
-            f"if({measure}.gap < 0, -{measure}.gap, NULL) AS {measure}_days_after",
+        is_usable, unit, about = is_finite(value), UNIT_COLUMNS[measure], f"about_{measure}"
+        # Both pick the same row. Kept apart, the details are never read by the many callers that want only values.
+        picks.append(F.min(F.when(is_usable, F.struct(*preference, value)))[value].alias(measure))
+        details = F.struct(*preference, unit, "date", "gap", "treatment_start_dt")
+        picks.append(F.min(F.when(is_usable, details)).alias(about))
+        columns += [
+            measure,
+            f"{about}.{unit} AS {measure}_unit",
+            f"{about}.date AS {measure}_date",
+            f"if({about}.gap >= 0, {about}.gap, NULL) AS {measure}_days_before",
+            f"if({about}.gap < 0, -{about}.gap, NULL) AS {measure}_days_after",
         ]
-    picked = dated.groupBy("mrn").agg(*picks)
-    return picked.where("weight IS NOT NULL AND height IS NOT NULL").selectExpr(
-        "mrn",
-        "weight.treatment_start_dt",
-        *details,
-        "weight.treatment_start_dt <=> height.treatment_start_dt AS same_start",
-    )
+    picked = dated.groupBy("mrn").agg(*picks).where(all_present(*VALUE_COLUMNS))
+    same_start = "about_weight.treatment_start_dt <=> about_height.treatment_start_dt AS same_start"
+    return picked.selectExpr("mrn", "about_weight.treatment_start_dt", *columns, same_start)
 
 
 def vitals_at_treatment(ht_wt: DataFrame) -> DataFrame:

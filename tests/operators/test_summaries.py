@@ -37,6 +37,13 @@ def test_groups_without_values_are_still_described(spark):
     assert_rows(described, [full, (None, 1, 0, *[7.0] * 5, None), ("c", 0, 1, *[None] * 6)])
 
 
+def test_a_frequency_table_is_described_like_the_rows_it_stands_for(spark, any_segments):
+    values = 1e9 + np.random.default_rng(9).integers(0, 90, 500)
+    rows = long_table(spark, {"many": [*values, None, None], "one": [3], "none": [None]})
+    frequencies = rows.groupBy("key", "value").count()
+    assert_rows(describe_continuous(frequencies, ["key"], copies="count"), describe_continuous(rows, ["key"]), 1e-8)
+
+
 def test_tiles_are_even_with_larger_ones_first_and_split_ties(spark, any_segments):
     sizes, ids = (0, 1, 2, 4, 5, 201), [*range(200), None]
     given = [

@@ -76,10 +76,10 @@ def test_lists_are_split_and_exploded(spark):
     assert_rows(exploded, [(0, 1, "a"), (0, 2, "b; c"), (1, 2, "d"), (2, 1, "e")])
 
 
-def test_a_packed_list_is_ordered_and_null_if_any_entry_is(left):
-    packed = reshape.pack_list("key", [-F.col("value")], "|")
-    assert_rows(left.dropna().agg(packed), [("b|a|a",)])
-    assert_rows(left.agg(packed), [(None,)])
+def test_packed_lists_have_two_separators_and_are_null_if_any_entry_is(spark):
+    members = reshape.records([("F1", "a", "x"), ("F1", "b", None), ("F2", "c", "y")], ("family", "id", "kind"))
+    packed = spark.range(1).select(*reshape.pack_lists(members, "family", ["id", "kind"], "; ", " or "))
+    assert_rows(packed, [("F1 or F2", "a; b or c", None)])
 
 
 def test_tables_are_stacked_and_set_side_by_side(left, right):
