@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.levels import label_of, level_position, recode
 from cohortloom.operators.reshape import literal_table
-from cohortloom.plans.codebook import CH_LEVELS
+from cohortloom.plans.codebook import CH_LEVELS, LEVELS
 from cohortloom.plans.describe.summaries import by_ch_status
 from cohortloom.plans.features.composition import PROPORTIONS
 from cohortloom.plans.features.table import read_features
@@ -59,7 +59,8 @@ COMPOSITION_VARIABLES = tuple(name for names in COMPOSITION_SECTIONS.values() fo
 def tabulate_characteristics(features: DataFrame) -> DataFrame:
     """Patient characteristics by CH status, in their published order."""
     table = by_ch_status(features, CHARACTERISTICS).table(HEADINGS, styles={"os_months": FOLLOW_UP_STYLE})
-    return table.select(level_position("variable", CHARACTERISTICS).alias("variable_order"), "*")
+    numbered = table.select(level_position("variable", CHARACTERISTICS).alias("variable_order"), "*")
+    return _in_reading_order(numbered, "variable_order")
 
 
 def tabulate_composition(features: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def tabulate_composition(features: DataFrame) -> DataFrame:
     )
     styles = dict.fromkeys(PROPORTIONS, PROPORTION_STYLE)
     table = by_ch_status(features, COMPOSITION_VARIABLES).table(HEADINGS, SPREAD_STYLE, styles)
-    return layout.join(table, "variable").select("section", "section_order", "variable_order", *table.columns)
+    numbered = layout.join(table, "variable").select("section", "section_order", "variable_order", *table.columns)
+    return _in_reading_order(numbered, "section_order", "variable_order")
 
 
 def with_headings(table: DataFrame, features: DataFrame) -> DataFrame:
@@ -100,3 +102,9 @@ def table_one(
 def body_composition_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tabulate body composition by CH status, with formatted cells and the fitting test for each feature."""
     return tabulate_composition(checkpoint(read_features(spark, input_dir, ["ch_status", *COMPOSITION_VARIABLES])))
+
+
+def _in_reading_order(table: DataFrame, *positions: str) -> DataFrame:
+    """Within a variable, its baseline comes first and the other levels follow by name."""
+    is_baseline = F.col("level").eqNullSafe(recode("variable", {name: levels[0] for name, levels in LEVELS.items()}))
+    return table.orderBy(*positions, is_baseline.desc(), "level")
