@@ -61,11 +61,12 @@ class OrderedGroups:
         if not self.has_long_groups:
             return rows.withColumn(name, F.lit(None).cast("int"))
         rows = join_on(rows, F.broadcast(self._cuts), self._keys, "left", null_safe=True)
-        rows, segment = rows.withColumn(name, F.lit(0)), F.col(name)
+        rows, segment = rows.withColumns({"_point": self._point, name: F.lit(0)}), F.col(name)
+        # A binary search, one projection per step, so that it stays in generated code and never copies the array.
         for bit in reversed(range(self._most_cuts.bit_length())):
-            is_past_cut = F.try_element_at("_cuts", segment + 2**bit) <= self._point
+            is_past_cut = F.try_element_at("_cuts", segment + 2**bit) <= F.col("_point")
             rows = rows.withColumn(name, segment + F.when(is_past_cut, 2**bit).otherwise(0))
-        return rows.withColumn(name, F.when(F.isnotnull("_cuts"), segment)).drop("_cuts")
+        return rows.withColumn(name, F.when(F.isnotnull("_cuts"), segment)).drop("_cuts", "_point")
 
     def running_totals(self, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
         """For each non-null amount, add `<name>_so_far`, which includes the row, and `<name>_total`."""

@@ -1,4 +1,7 @@
-"""The ingest jobs against a plain reading of the same deliveries, and across reruns and stops."""
+"""The ingest jobs against a plain reading of the same deliveries, and across reruns and stops.
+
+The patients in the workbooks that these tests build are made up.
+"""
 
 import csv
 import datetime as dt
