@@ -18,6 +18,8 @@ OPTIONS = {
     "run_date": {"type": dt.date.fromisoformat, "help": "date that names the outputs (default: today)"},
     "snapshot_date": {"type": dt.date.fromisoformat, "help": "date of the snapshots to read"},
     "csv_destinations": {"nargs": "+", "help": "folders that each receive a CSV copy"},
+    "grace_days": {"type": int, "help": "days after first treatment within which a specimen still counts"},
+    "blood_only": {"action": "store_true", "help": "take only blood samples that yield germline DNA"},
 }
 
 
@@ -59,7 +61,8 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            flag, is_required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
+            flag = "--" + parameter.name.replace("_", "-")
+            is_required = parameter.default is parameter.empty
             command.add_argument(flag, required=is_required, default=argparse.SUPPRESS, **OPTIONS[parameter.name])
         command.add_argument("--result-dir", help="new folder to write the whole result to, as Parquet")
     return parser

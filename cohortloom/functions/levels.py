@@ -54,9 +54,11 @@ def annotate(
     levels, labels = levels or {}, labels or {}
     columns: list[ColumnLike] = []
     for field in frame.schema:
-        column, notes = quoted(field.name), {}
+        column = quoted(field.name)
+        notes = {}
         if field.name in levels:
-            column, notes = restrict_to(column, levels[field.name]), {"levels": list(levels[field.name])}
+            column = restrict_to(column, levels[field.name])
+            notes = {"levels": list(levels[field.name])}
         if field.name in labels:
             notes["label"] = labels[field.name]
         if notes:

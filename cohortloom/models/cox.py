@@ -76,7 +76,8 @@ def _fit(prepared: PreparedModel, peak: Maximum | None) -> Fit | None:
 def _evaluate(design: Design, blocks: DataFrame, points: Mapping[int, np.ndarray]) -> dict[int, Surface]:
     """Overflow is let through on purpose: the search sees the non-finite result and shortens its step."""
     jobs = [(design.models[number].layout, beta) for number, beta in points.items()]
-    entering, surfaces = [_block_totals(jobs, 0, iter([]))], {}
+    entering = [_block_totals(jobs, 0, iter([]))]
+    surfaces = {}
     with np.errstate(all="ignore"):
         if blocks.rdd.getNumPartitions() > 1:
             for totals in scan_partitions(blocks, partial(_block_totals, jobs))[:-1]:

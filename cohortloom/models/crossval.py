@@ -25,7 +25,8 @@ def fit_by_fold(
     """
     predictors = list(dict.fromkeys(name for names in scores.values() for name in names))
     fills = _training_means(rows, predictors, n_folds)
-    columns, models = {}, []
+    columns = {}
+    models = []
     for fold in range(n_folds):
         columns[f"{event}_{fold}"] = F.when(F.col(FOLD) != fold, F.col(event))
         columns |= {f"{name}_{fold}": F.coalesce(name, F.lit(fills[name, fold])) for name in predictors}

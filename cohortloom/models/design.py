@@ -177,7 +177,8 @@ class Design:
         cross_products, event_sums = sums[:-1], sums[-1]
         coefficients = [INTERCEPT, *[self._coefficients[place] for place in layout.predictors]]
         tallies = dict(zip(coefficients, sums[[0, -1]].T, strict=True))
-        counts, baselines = {}, set()
+        counts = {}
+        baselines = set()
         for term in dict.fromkeys(model.terms):
             first, *others = [Coefficient(term, level) for level in self._coding.levels[term] or [""]]
             counts[first] = tallies[INTERCEPT] - sum(tallies[level] for level in others)
@@ -205,7 +206,8 @@ def _cross_products(batch: np.ndarray, layout: Layout) -> np.ndarray:
 
 def _independent_columns(cross_products: np.ndarray, centre: np.ndarray) -> list[int]:
     """The constant, and each later column that the kept ones before it do not determine."""
-    n, kept = cross_products[0, 0], [0]
+    n = cross_products[0, 0]
+    kept = [0]
     if not n:
         return kept
     floors = np.maximum(ALIASED_SHARE * np.diag(cross_products), NOISE_SHARE * n * centre**2)

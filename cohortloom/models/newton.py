@@ -62,7 +62,8 @@ class Yardstick:
     """
 
     def __init__(self, moments: np.ndarray, weight: float):
-        self._root, self._weight = np.linalg.cholesky(moments), weight
+        self._root = np.linalg.cholesky(moments)
+        self._weight = weight
 
     def length(self, step: np.ndarray) -> float:
         """The root mean square change of the linear predictor."""
@@ -81,7 +82,8 @@ def run_searches(
     searches: Mapping[Hashable, Search], evaluate: Callable[[dict[Any, np.ndarray]], Mapping[Any, Surface]]
 ) -> dict:
     """Run all searches to their end, with one call of `evaluate` per step for all unfinished ones."""
-    results, surfaces = {}, dict.fromkeys(searches)
+    results = {}
+    surfaces = dict.fromkeys(searches)
     while surfaces:
         points = {}
         for key, surface in surfaces.items():
@@ -95,13 +97,15 @@ def run_searches(
 
 def search_maximum(beta: np.ndarray, yardstick: Yardstick, penalty: np.ndarray) -> Search:
     """Climb from `beta`, halving any step that goes downhill. Returns None without a finite, unique peak."""
-    here, step = None, np.zeros_like(beta)
+    here = None
+    step = np.zeros_like(beta)
     for _ in range(MAX_PASSES):
         there = (yield beta + step).penalised(beta + step, penalty)
         if not _is_progress(there, -math.inf if here is None else here.loglik):
             step /= 2
             continue
-        beta, here = beta + step, there
+        beta = beta + step
+        here = there
         if yardstick.curvature(here) < FLAT_SHARE:
             return None
         step = np.linalg.solve(here.information, here.score)
@@ -119,7 +123,9 @@ def search_limit(peak: Maximum, direction: np.ndarray, yardstick: Yardstick) ->
     """
     target = peak.surface.loglik - PROFILE_DEVIANCE / 2
     tolerance = max(LIMIT_TOLERANCE, LOGLIK_NOISE * abs(target))
-    beta, here, share = peak.beta, peak.surface, 1.0
+    beta = peak.beta
+    here = peak.surface
+    share = 1.0
     for _ in range(MAX_PASSES):
         uphill, outward = np.linalg.solve(here.information, np.column_stack([here.score, direction])).T
         headroom = max(here.loglik + here.score @ uphill / 2 - target, 0.0)
@@ -132,7 +138,9 @@ def search_limit(peak: Maximum, direction: np.ndarray, yardstick: Yardstick) ->
         # The step may give up likelihood only in exchange for distance, and never far more than it meant to.
         least = max(here.loglik - pull * direction @ step, target - PROFILE_DEVIANCE)
         if _is_progress(there, least) and yardstick.curvature(there) > FLAT_SHARE**1.5:
-            beta, here, share = beta + step, there, 1.0
+            beta = beta + step
+            here = there
+            share = 1.0
         else:
             share /= 2
     return None

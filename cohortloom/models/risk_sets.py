@@ -81,7 +81,8 @@ class BlockScan:
     def _add_whole_times(
         self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray, hazards: np.ndarray
     ) -> None:
-        weighted, died = predictors * hazards, np.flatnonzero(events)
+        weighted = predictors * hazards
+        died = np.flatnonzero(events)
         starts = np.flatnonzero(np.diff(times[died], prepend=np.inf))
         deaths = np.diff(starts, append=len(died))
         last_at_risk = np.searchsorted(-times, -times[died[starts]], side="right") - 1
@@ -100,7 +101,8 @@ class BlockScan:
 
 def finish_blocks(results: Sequence[np.ndarray], n_predictors: int) -> np.ndarray:
     """The terms of a whole model, from its `BlockScan` results in block order."""
-    n_terms, size = _terms_size(n_predictors), n_predictors + 1
+    n_terms = _terms_size(n_predictors)
+    size = n_predictors + 1
     packed = np.concatenate([result[n_terms:] for result in results]).reshape(-1, _tie_size(n_predictors))
     ties = _join_pieces(Tie(*piece[:2], *piece[2:].reshape(2, size, size)) for piece in packed)
     return sum(result[:n_terms] for result in results) + sum(tie.terms() for tie in ties)
@@ -136,14 +138,16 @@ class _Efron:
     def __init__(self, deaths: np.ndarray, of_deaths: np.ndarray, at_risk: np.ndarray):
         time, gone, self._weights = _efron_steps(deaths.astype(np.int64))
         remaining = at_risk.take(time, axis=1) - gone * of_deaths.take(time, axis=1)
-        self._hazards, self._means = remaining[0], remaining[1:] / remaining[0]
+        self._hazards = remaining[0]
+        self._means = remaining[1:] / remaining[0]
         self.per_row_at_risk = np.bincount(time, self._weights / self._hazards, len(deaths))
         self.per_death = np.bincount(time, self._weights * gone / self._hazards, len(deaths))
 
     def terms(self, summed_moments: np.ndarray) -> np.ndarray:
         """The terms of all these times, given their moments summed with those factors."""
         information = summed_moments[1:, 1:] - moments(self._means, self._weights)
-        loglik, score = -self._weights @ np.log(self._hazards), -self._means @ self._weights
+        loglik = -self._weights @ np.log(self._hazards)
+        score = -self._means @ self._weights
         return np.concatenate([[loglik], score, information.ravel()])
 
 
@@ -156,7 +160,8 @@ def _efron_steps(deaths: np.ndarray) -> tuple[np.ndarray, ...]:
         # Runs of the deaths still to come grow geometrically. Two nodes sum any cubic over a run exactly.
         edges = np.unique(np.rint(np.geomspace(1, deaths[crowded] + 1, LARGEST_PLAIN_TIE // 2)))
         lengths = np.diff(edges)
-        middles, spreads = edges[:-1] + (lengths - 1) / 2, np.sqrt((lengths**2 - 1) / 12)
+        middles = edges[:-1] + (lengths - 1) / 2
+        spreads = np.sqrt((lengths**2 - 1) / 12)
         to_come = np.concatenate([middles - spreads, middles + spreads])
         steps.append((np.full(len(to_come), crowded), 1 - to_come / deaths[crowded], np.tile(lengths / 2, 2)))
     return tuple(np.concatenate(parts) for parts in zip(*steps, strict=True))

@@ -79,7 +79,8 @@ def _coefficient_rows(prepared: PreparedModel, fit: Fit | None, with_intercept:
         elif fit is None:
             status = "not_converged"
         else:
-            status, (beta, std_error, low, high) = "ok", fit.estimates[coefficient]
+            status = "ok"
+            beta, std_error, low, high = fit.estimates[coefficient]
             with np.errstate(over="ignore"):
                 ratios = [None if value is None else np.exp(value) for value in (beta, low, high)]
             numbers = [beta, std_error, *ratios, normal_two_sided(beta / std_error), -2 * fit.loglik]

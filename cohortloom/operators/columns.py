@@ -26,7 +26,8 @@ def find_columns(
 
     A tuple of prefixes or suffixes accepts any of them; `first` and `last` bound a range of columns.
     """
-    names, excluded = frame.columns, set(excluding)
+    names = frame.columns
+    excluded = set(excluding)
     span = slice(names.index(first) if first else None, names.index(last) + 1 if last else None)
     return [
         name

@@ -43,7 +43,8 @@ def rank_sum(rows: DataFrame, keys: Sequence[str], in_first: Column, value: str
     `w` counts the pairs in which the first group has the larger value, ties as half. It follows from
     a running count over the distinct values, so no row is ever ranked.
     """
-    first, second = F.col("n_first").cast("double"), F.col("n_second").cast("double")
+    first = F.col("n_first").cast("double")
+    second = F.col("n_second").cast("double")
     both = first + second
     counts = cross_tabulate(rows, keys, in_first, value)
     sums = (
@@ -81,7 +82,9 @@ def chi_square(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     Returns n, n_levels, min_expected, statistic, df and p_value; the last four are null if there is
     nothing to compare.
     """
-    first, second, level_total = F.col("all_first"), F.col("all_second"), F.col("n_first") + F.col("n_second")
+    first = F.col("all_first")
+    second = F.col("all_second")
+    level_total = F.col("n_first") + F.col("n_second")
     departure = F.col("n_first") * second - F.col("n_second") * first
     is_testable = F.col("is_testable")
     return (
@@ -129,7 +132,8 @@ def best_contingency_test(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _margins(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     level_total = F.col("n_first") + F.col("n_second")
-    first, second = F.sum("n_first").cast("double"), F.sum("n_second").cast("double")
+    first = F.sum("n_first").cast("double")
+    second = F.sum("n_second").cast("double")
     return cells.groupBy(*keys).agg(
         F.sum(level_total).alias("n"),
         F.count("*").alias("n_levels"),
@@ -158,14 +162,16 @@ def _fisher_p(first: np.ndarray, second: np.ndarray) -> float | None:
     if not len(first):
         return None
     order = np.argsort(first + second, kind="stable")
-    observed, (*free_totals, last_total) = first[order], (first + second)[order]
+    observed = first[order]
+    *free_totals, last_total = (first + second)[order]
     # Every way to fill the first group from all levels but the largest, which then takes the rest.
     log_ways, taken = np.zeros(1), np.zeros(1, dtype=np.int64)
     for total in free_totals:
         log_ways = np.add.outer(log_ways, _log_binomials(total, 0, total)).ravel()
         taken = np.add.outer(taken, np.arange(total + 1)).ravel()
     rest = first.sum() - taken
-    low, high = max(rest.min(), 0), min(rest.max(), last_total)
+    low = max(rest.min(), 0)
+    high = min(rest.max(), last_total)
     last_ways = np.pad(_log_binomials(last_total, low, high), 1, constant_values=-np.inf)
     log_ways += last_ways.take(rest - low + 1, mode="clip")
 

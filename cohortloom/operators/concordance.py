@@ -74,7 +74,9 @@ def _count_in_band(x: pd.Series, y: pd.Series, deaths: pd.Series, n: pd.Series)
     """Each pair is counted at the highest bit in which the ranks of its two y values differ."""
     order = np.lexsort((y, x))
     rank = np.unique(y, return_inverse=True)[1][order]
-    deaths, n, pairs = deaths.to_numpy()[order], n.to_numpy()[order], 0.0
+    deaths = deaths.to_numpy()[order]
+    n = n.to_numpy()[order]
+    pairs = 0.0
     for bit in range(int(rank.max(initial=0)).bit_length()):
         is_higher = (rank >> bit) & 1
         earlier_higher_deaths = pd.Series(deaths * is_higher).groupby(rank >> (bit + 1)).cumsum().to_numpy()

@@ -31,7 +31,8 @@ def survival_curves(rows: DataFrame, keys: Sequence[str], time: str, event: str)
         .agg(F.count("*").alias("leaving"), F.count_if(F.col(event) == 1).alias("n_event"))
     )
     timeline = OrderedGroups(counts, keys, [time])
-    at_risk, deaths = F.col("n_risk").cast("double"), F.col("n_event")
+    at_risk = F.col("n_risk").cast("double")
+    deaths = F.col("n_event")
     some_survive = deaths < F.col("n_risk")
     steps = (
         timeline.running_totals(counts, ["leaving"])
@@ -76,7 +77,8 @@ def log_rank(rows: DataFrame, keys: Sequence[str], arm: str, n_arms: int, time:
     Returns n, n_event, statistic, df and p_value; the last three are null if fewer than two arms
     expect a death or the covariance is singular.
     """
-    arms, died = range(1, n_arms + 1), F.col(event) == 1
+    arms = range(1, n_arms + 1)
+    died = F.col(event) == 1
     counts = (
         rows.where(F.isnotnull(time) & F.isnotnull(event) & F.col(arm).between(1, n_arms))
         .groupBy(*keys, time)
@@ -91,7 +93,8 @@ def log_rank(rows: DataFrame, keys: Sequence[str], arm: str, n_arms: int, time:
         .withColumns({f"at_risk_{i}": F.expr(f"leaving_{i}_total - leaving_{i}_so_far + leaving_{i}") for i in arms})
         .withColumns({name: sum(F.col(f"{name}_{i}") for i in arms) for name in ("leaving", "deaths", "at_risk")})
     )
-    deaths, at_risk = F.col("deaths"), F.col("at_risk").cast("double")
+    deaths = F.col("deaths")
+    at_risk = F.col("at_risk").cast("double")
     share = {i: F.col(f"at_risk_{i}") / at_risk for i in arms}
     spread = F.zeroifnull(F.try_divide(deaths * (at_risk - deaths), at_risk - 1))
     covariance = [F.sum(spread * share[i] * (int(i == j) - share[j])) for i, j in product(arms, arms)]

@@ -61,7 +61,8 @@ class OrderedGroups:
         if not self.has_long_groups:
             return rows.withColumn(name, F.lit(None).cast("int"))
         rows = join_on(rows, F.broadcast(self._cuts), self._keys, "left", null_safe=True)
-        rows, segment = rows.withColumns({"_point": self._point, name: F.lit(0)}), F.col(name)
+        rows = rows.withColumns({"_point": self._point, name: F.lit(0)})
+        segment = F.col(name)
         # A binary search, one projection per step, so that it stays in generated code and never copies the array.
         for bit in reversed(range(self._most_cuts.bit_length())):
             is_past_cut = F.try_element_at("_cuts", segment + 2**bit) <= F.col("_point")
@@ -119,7 +120,8 @@ class OrderedGroups:
         `copies` may name a column that says how many rows each row stands for.
         """
         n_rows = F.sum(copies) if copies else F.count("*")
-        before, through = F.col("_through") - F.col("_n"), F.col("_through")
+        before = F.col("_through") - F.col("_n")
+        through = F.col("_through")
         holds = {name: (before < rank) & (rank <= through) for name, rank in ranks.items()}
         holds_any = reduce(operator.or_, holds.values())
 
@@ -127,7 +129,8 @@ class OrderedGroups:
         window = self._within_segment(fields)
         counted = F.sum("_n").over(window.rowsBetween(*_UP_TO_HERE))
         size = F.sum("_n").over(window.rowsBetween(*_EVERYWHERE))
-        points, carried = self.with_segments(rows), []
+        points = self.with_segments(rows)
+        carried = []
         if self.has_long_groups:
             across = self._across_segments(F.asc(SEGMENT))
             outside = {
@@ -138,7 +141,8 @@ class OrderedGroups:
             segments = self._summarise_segments(rows, {"_rows": n_rows}, outside)
             points = self._attach(points, segments).where(F.isnull(GROUP_SIZE) | holds_any)
             carried = [before.alias("_before"), GROUP_SIZE]
-            counted, size = counted + F.zeroifnull("_before"), F.coalesce(GROUP_SIZE, size)
+            counted = counted + F.zeroifnull("_before")
+            size = F.coalesce(GROUP_SIZE, size)
         parts = [part.alias(field) for part, field in zip(self._order, fields, strict=True)]
         return (
             points.groupBy(*self._keys, SEGMENT, *carried, *parts)

@@ -32,11 +32,14 @@ def quantiles(
     exact percentile, neither holds a group's values in memory. `copies` may name a column of frequencies.
     """
     rows = rows.where(F.isnotnull(value))
-    ranks, results = {}, []
+    ranks = {}
+    results = []
     for name, share in shares.items():
         position = _position(share, method)
         ranks |= {f"{name}_below": F.floor(position), f"{name}_above": F.ceil(position)}
-        below, above, weight = F.col(f"{name}_below.k0"), F.col(f"{name}_above.k0"), position % 1
+        below = F.col(f"{name}_below.k0")
+        above = F.col(f"{name}_above.k0")
+        weight = position % 1
         between = below * (1 - weight) + above * weight
         results.append(F.when(below == above, below).otherwise(between).alias(name))
     return OrderedGroups(rows, keys, [value]).at_ranks(rows, ranks, copies).select(*keys, *results)
@@ -66,12 +69,14 @@ def with_tiles(
     if not features:
         return rows
     long = rows.unpivot(list(tie_break), list(features), "_feature", "_value").where("_value IS NOT NULL")
-    small_size, larger_tiles = F.expr(f"{GROUP_SIZE} DIV {len(levels)}"), F.col(GROUP_SIZE) % len(levels)
+    small_size = F.expr(f"{GROUP_SIZE} DIV {len(levels)}")
+    larger_tiles = F.col(GROUP_SIZE) % len(levels)
     ends = {f"end_{n}": small_size * n + F.least(larger_tiles, F.lit(n)) for n in range(1, len(levels))}
     ties = nulls_last(*tie_break)
     closing = OrderedGroups(long, ["_feature"], ["_value", *ties]).at_ranks(long, ends)
 
-    rows, tie = rows.withColumn("_tie", sort_key(ties)), F.col("_tie")
+    rows = rows.withColumn("_tie", sort_key(ties))
+    tie = F.col("_tie")
     tie_type = rows.schema["_tie"].dataType.simpleString()
     tiles = dict.fromkeys(map(into.format, features), F.lit(None).cast("string"))
     for found in closing.collect():

@@ -39,7 +39,8 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys, self._draws = list(keys), {}
+        self._keys = list(keys)
+        self._draws = {}
         key_values = rows.select(*keys)
         if not is_small(key_values):
             share = min(1.0, DRAWS_PER_SEGMENT / segment_rows(rows.sparkSession))

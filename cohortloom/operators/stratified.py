@@ -65,7 +65,9 @@ class TwoGroups:
     """
 
     def __init__(self, rows: DataFrame, by: str, variables: Variables, levels: Sequence[str] = ()):
-        self._by, self._variables, self._levels = by, variables, tuple(levels) or levels_of(rows, by)
+        self._by = by
+        self._variables = variables
+        self._levels = tuple(levels) or levels_of(rows, by)
         if len(self._levels) != 2:
             raise ValueError(f"{by} must have two levels to compare.")
         self._rows = rows.where(F.col(by).isin(*self._levels))
@@ -73,7 +75,8 @@ class TwoGroups:
 
     def continuous_summary(self) -> DataFrame:
         """Per variable and `group_name`, even an empty group: counts, range, exact quartiles and sd."""
-        keys, cells = ["variable", "group_name"], product(self._variables.continuous, (*self._levels, OVERALL))
+        keys = ["variable", "group_name"]
+        cells = product(self._variables.continuous, (*self._levels, OVERALL))
         layout = literal_table(self._rows.sparkSession, cells, "variable string, group_name string")
         described = describe_continuous(self._numbers().withColumn("group_name", and_overall(self._by)), keys)
         return layout.join(described, keys, "left").fillna(0, ["n", "n_missing"])

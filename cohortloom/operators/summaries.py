@@ -30,7 +30,8 @@ def describe_continuous(
 
     If the rows are a frequency table, `copies` names the column that says how often each occurs.
     """
-    sd, times = F.stddev_samp(value), F.col(copies) if copies else F.lit(1)
+    sd = F.stddev_samp(value)
+    times = F.col(copies) if copies else F.lit(1)
     n = F.sum(F.when(F.isnotnull(value), times).otherwise(0))
     ranked = quantiles(rows, keys, value, copies=copies)
     if copies:
@@ -124,7 +125,8 @@ def histogram(
     The `width` column is constant within a group. Empty bins between occupied ones are included.
     With `close_last`, a maximum that lies on an edge joins the bin below instead of opening one.
     """
-    group, value = [*keys, width], F.col(value)
+    group = [*keys, width]
+    value = F.col(value)
     occupied = checkpoint(
         rows.where(value.isNotNull())
         .groupBy(*group, F.floor(value / F.col(width)).alias("bin"))

@@ -59,7 +59,8 @@ def estimate_cut_points(body_comp: DataFrame) -> DataFrame:
 
 def apply_cut_points(body_comp: DataFrame, cut_points: DataFrame) -> DataFrame:
     """Label every finite measure Low, Medium or High by cut points, which may stem from earlier slices."""
-    value, (low, medium, high) = F.col("value"), TERTILE_LEVELS
+    value = F.col("value")
+    low, medium, high = TERTILE_LEVELS
     tertile = F.when(value <= F.col("low_cut"), low).when(value <= F.col("high_cut"), medium).otherwise(high)
     cut = _finite_measures(body_comp).join(broadcast_if_short(cut_points), "measure")
     return cut.select("rid", "measure", "value", "low_cut", "high_cut", tertile.alias("tertile"))

@@ -43,9 +43,11 @@ def compare_subgroup(features: DataFrame, variable: str = "race", level: str = "
     A subgroup model is an ordinary one whose outcome is null outside the subgroup, so both sets of
     models share their passes.
     """
-    coding, in_subgroup = Coding(features), F.col(variable) == level
+    coding = Coding(features)
+    in_subgroup = F.col(variable) == level
     rows = features.withColumns({f"{name}_within": F.when(in_subgroup, coding.event(name)) for name in OUTCOMES})
-    others, models = [name for name in COVARIATES if name != variable], []
+    others = [name for name in COVARIATES if name != variable]
+    models = []
     for outcome, exposure in product(OUTCOMES, EXPOSURES):
         tags = {"outcome": outcome, "exposure": exposure}
         models.append(Model(f"{outcome}_within", [*others, exposure], tags | {"is_subgroup": True}))
@@ -61,7 +63,8 @@ def compare_subgroup(features: DataFrame, variable: str = "race", level: str = "
 
 def design_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the coded, complete rows behind the model of CH on age, sex, race and BMI category."""
-    model, keep = _model("ch_status", "bmi_cat", adjusted=True), [*ROW_KEY, "mrn"]
+    model = _model("ch_status", "bmi_cat", adjusted=True)
+    keep = [*ROW_KEY, "mrn"]
     coded = complete_rows(read_features(spark, input_dir, [*keep, *columns_of([model])]), model, MODEL_LEVELS, keep)
     return coded.toDF(*keep, "outcome", "age_at_diagnosis_num", "sex_male", "race_other", "bmi_25_to_30", "bmi_30_up")
 

@@ -63,9 +63,12 @@ def count_bmi_categories(cohorts: DataFrame) -> DataFrame:
     return frequency_table(cohorts, cells, ["cohort", "bmi_cat"], "n_patients")
 
 
-def publish_cohorts(extracts: dict[str, DataFrame], snapshots: Snapshots) -> DataFrame:
-    """Save the base cohort, each scan cohort and their BMI counts; return the scan cohorts as stored."""
-    base = snapshots.save("base_cohort", build_base_cohort(*[extracts[table] for table in BASE_INPUTS]))
+def publish_cohorts(extracts: dict[str, DataFrame], snapshots: Snapshots, **criteria) -> DataFrame:
+    """Save the base cohort, each scan cohort and their BMI counts; return the scan cohorts as stored.
+
+    `criteria` are the options of `build_base_cohort`.
+    """
+    base = snapshots.save("base_cohort", build_base_cohort(*[extracts[table] for table in BASE_INPUTS], **criteria))
     cohorts = checkpoint(build_scan_cohorts(base, extracts["scans"], extracts["imaging_types"]))
     by_type = {f"{cohort}_cohort": cohorts.where(F.col("cohort") == cohort) for cohort in COHORTS}
     stored = snapshots.save_all(by_type | {"bmi_category_counts": count_bmi_categories(cohorts)})
@@ -86,11 +89,17 @@ def base_cohort(
 
 
 def select_cohort(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: dt.date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: dt.date | None = None,
+    grace_days: int = SPECIMEN_GRACE_DAYS,
+    blood_only: bool = False,
 ) -> DataFrame:
     """Publish, per scan type, the eligible patients with a specimen and a scan before treatment."""
     extracts = read_extracts(spark, input_dir, *SELECTION_INPUTS)
-    return publish_cohorts(extracts, Snapshots(spark, output_dir, run_date))
+    snapshots = Snapshots(spark, output_dir, run_date)
+    return publish_cohorts(extracts, snapshots, grace_days=grace_days, blood_only=blood_only)
 
 
 def _assemble_base(tumours: DataFrame, specimens: DataFrame, ht_wt: DataFrame) -> DataFrame:

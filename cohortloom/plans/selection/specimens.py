@@ -39,7 +39,8 @@ def pack_collections(biobank: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     'F1 or F2'. A list is null if any of its entries is. `keep` names further columns that are
     constant within a collection.
     """
-    values, samples = ("sample_id", "sample_type"), F.col("samples")
+    values = ("sample_id", "sample_type")
+    samples = F.col("samples")
     sample = F.struct(F.isnull("sample_family_id"), "sample_family_id", "rid", *values)
     collections = biobank.groupBy(*COLLECTION, *keep).agg(
         F.min("rid").alias("first_rid"), F.sort_array(F.collect_list(sample)).alias("samples")

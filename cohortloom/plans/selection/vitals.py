@@ -24,7 +24,9 @@ def closest_readings(readings: DataFrame, anchor_date: Column) -> DataFrame:
     preference = ("closeness", "rid")
     picks, columns = [], []
     for measure, value in VALUE_COLUMNS.items():
-        is_usable, unit, about = is_finite(value), UNIT_COLUMNS[measure], f"about_{measure}"
+        is_usable = is_finite(value)
+        unit = UNIT_COLUMNS[measure]
+        about = f"about_{measure}"
         # Both pick the same row. Kept apart, the details are never read by the many callers that want only values.
         picks.append(F.min(F.when(is_usable, F.struct(*preference, value)))[value].alias(measure))
         details = F.struct(*preference, unit, "date", "gap", "treatment_start_dt")

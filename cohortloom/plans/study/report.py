@@ -1,6 +1,8 @@
 """The statistical report: all sixteen published tables from one feature table."""
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +52,7 @@ def publish_report(features: DataFrame, calls: DataFrame, snapshots: Snapshots)
         "curves": lambda: {"kaplan_meier": cohort_curves(features), "log_rank_test": compare_curves(features)},
         "mutations": lambda: _mutation_tables(features, calls),
     }
-    publications = {name: lambda build=build: snapshots.save_all(build()) for name, build in sections.items()}
+    publications = {name: partial(_publish_section, build, snapshots) for name, build in sections.items()}
     published = {}
     for tables in run_together(snapshots.spark, publications).values():
         published |= tables
@@ -75,6 +77,10 @@ def study_report(
     return report_on_snapshot(spark, input_dir, snapshots.folder, snapshots.run_date)
 
 
+def _publish_section(build: Callable[[], dict[str, DataFrame]], snapshots: Snapshots) -> dict[str, DataFrame]:
+    return snapshots.save_all(build())
+
+
 def _logistic_tables(features: DataFrame) -> dict[str, DataFrame]:
     ratios = estimate_odds_ratios(features)
     return {

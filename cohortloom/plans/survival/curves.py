@@ -14,7 +14,9 @@ from cohortloom.plans.features.table import read_features
 from cohortloom.scratch import checkpoint
 from cohortloom.sources.extracts import read_extracts
 
-ENDPOINT = TIME, EVENT = ("os_months", "os_event")
+TIME = "os_months"
+EVENT = "os_event"
+ENDPOINT = (TIME, EVENT)
 BY_VARIABLES = ("bmi_cat", "ch_status")
 LANDMARK_MONTHS = (12, 60)
 

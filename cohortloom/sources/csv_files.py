@@ -89,7 +89,8 @@ def parse_csv_files(files: DataFrame, columns: Columns) -> DataFrame:
         (F.size("fields") != F.col("width")).alias("is_bad"),
         *[F.trim(_unquote(F.get("fields", F.col("at")[name] - 1))).alias(name) for name in columns],
     )
-    is_bad, values = F.col("is_bad"), []
+    is_bad = F.col("is_bad")
+    values = []
     for name, dtype in columns.items():
         field = null_if(name, "", NULL_TOKEN)
         value = _convert(field, dtype)

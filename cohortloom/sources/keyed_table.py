@@ -35,7 +35,10 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], full_every: int = FULL_COPY_EVERY):
-        self.spark, self.folder, self.keys, self.full_every = spark, folder, list(keys), full_every
+        self.spark = spark
+        self.folder = folder
+        self.keys = list(keys)
+        self.full_every = full_every
 
     def labels(self) -> list[str]:
         """The labels of the upserts applied so far, oldest first."""

@@ -135,7 +135,8 @@ def conform(frame: DataFrame, columns: Columns, table: str) -> DataFrame:
     if frame.dtypes == list(columns.items()):
         return frame
     require_columns(frame, columns, table)
-    found, selected = dict(frame.dtypes), []
+    found = dict(frame.dtypes)
+    selected = []
     for name, dtype in columns.items():
         if found[name] == dtype:
             selected.append(name)

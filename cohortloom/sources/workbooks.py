@@ -84,7 +84,8 @@ def typed_rows(rows: DataFrame, sheet: Sheet, keep: Sequence[str] = ("file_name"
 
     values, is_given = [], []
     for name, dtype in sheet.columns.items():
-        text, number = null_if(F.trim(f"{name}.text_value"), "", *sheet.null_tokens), F.col(f"{name}.number_value")
+        text = null_if(F.trim(f"{name}.text_value"), "", *sheet.null_tokens)
+        number = F.col(f"{name}.number_value")
         is_given.append(text.isNotNull() | number.isNotNull())
         values.append(_convert(text, number, F.col(f"{name}.cell_type"), dtype).alias(name))
     n_accepted = " + ".join(f"int({name} IS NOT NULL)" for name in sheet.columns)

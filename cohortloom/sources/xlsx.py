@@ -46,7 +46,8 @@ def decode_workbook(content: bytes) -> Workbook:
     """Read a whole file, or raise one of `DECODING_ERRORS`."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         main_part = _related_parts(archive, "")["officeDocument"]
-        parts, book = _related_parts(archive, main_part), ElementTree.fromstring(archive.read(main_part))
+        parts = _related_parts(archive, main_part)
+        book = ElementTree.fromstring(archive.read(main_part))
         shared = []
         if "sharedStrings" in parts:
             shared = [_rich_text(item) for item in ElementTree.fromstring(archive.read(parts["sharedStrings"]))]
@@ -75,7 +76,10 @@ def _rows(source: IO[bytes], shared: list[str]) -> Iterator[tuple[int, list[Cell
     for _, row in ElementTree.iterparse(source):
         if not row.tag.endswith("}row"):
             continue
-        namespace, row_no, column_no, cells = row.tag[:-3], int(row.get("r", row_no + 1)), 0, []
+        namespace = row.tag[:-3]
+        row_no = int(row.get("r", row_no + 1))
+        column_no = 0
+        cells = []
         for cell in row.findall(f"{namespace}c"):
             column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
             if not (0 < row_no <= LAST_ROW and 0 < column_no <= LAST_COLUMN):
@@ -96,7 +100,8 @@ def _column_number(letters: str) -> int:
 
 def _value(cell: ElementTree.Element, namespace: str, shared: list[str]) -> tuple | None:
     """Error cells and empty strings hold no value. A formula gives the value stored with it."""
-    kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
+    kind = cell.get("t", "n")
+    stored = cell.findtext(f"{namespace}v")
     if kind == "inlineStr":
         text = "".join(map(_rich_text, cell.findall(f"{namespace}is")))
     elif kind == "e" or not stored:

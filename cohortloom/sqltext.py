@@ -24,7 +24,8 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete query called `name`, over tables named as the extracts are."""
-    uses, pending = {}, [name]
+    uses = {}
+    pending = [name]
     while pending:
         current = pending.pop()
         uses[current] = [used for line in _USES.findall(_texts()[current]) for used in line.split(", ")]

@@ -136,7 +136,8 @@ def test_follow_up_takes_each_patients_latest_contact(spark, medium_dir, deliver
     extracted = [(None, *row.values()) for row in stored_rows(medium_dir, "vital_status")]
     candidates = extracted + [row[:-1] for row in plain_rows(deliveries, "vital_status")]
     candidates.sort(key=lambda row: (row[3] or dt.datetime.min, delivered_on[row[0]], row[0] or "", row[1]))
-    known, winners = {row[2] for row in extracted}, {}
+    known = {row[2] for row in extracted}
+    winners = {}
     for file_name, _, mrn, *values in candidates:
         winners[mrn] = (mrn, *values, file_name, "inserted" if mrn not in known else "updated" if file_name else "kept")
     winners.pop(None, None)
@@ -166,7 +167,8 @@ def test_follow_up_ignores_the_order_repetition_and_stopping_of_merges(spark, tm
 
 
 def test_the_call_store_resumes_with_the_first_release_not_applied(spark, awkward_dir, tmp_path):
-    calls, store = read_extract(spark, awkward_dir, "ch_calls"), CallStore(spark, str(tmp_path))
+    calls = read_extract(spark, awkward_dir, "ch_calls")
+    store = CallStore(spark, str(tmp_path))
     with stopping_at("current_calls/version=00000001"):
         store.catch_up(calls)
     assert store.releases() == [RELEASES[0]]

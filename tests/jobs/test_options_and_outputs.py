@@ -72,7 +72,8 @@ def test_the_audit_saves_each_finding(spark, tmp_path):
 
 
 def test_every_box_outlier_is_saved_with_its_patient(spark, small_dir, tmp_path):
-    boxes, key = box_stats(spark, small_dir, str(tmp_path)), ["by_variable", "level", "feature"]
+    boxes = box_stats(spark, small_dir, str(tmp_path))
+    key = ["by_variable", "level", "feature"]
     saved = Snapshots(spark, str(tmp_path)).load("box_outliers").groupBy(key).agg(F.count("mrn"))
     assert_rows(saved, boxes.where("n_outliers > 0").select(*key, "n_outliers"))
 
@@ -95,7 +96,8 @@ def test_carriers_outside_the_study_join_the_feature_table_on_request(spark, tmp
             for mrn, _, gene in wells
         ],
     )
-    tables, columns = read_analysis_and_calls(spark, inputs), ["mrn", "ch_status", "genes", "mutation_gene_tet2"]
+    tables = read_analysis_and_calls(spark, inputs)
+    columns = ["mrn", "ch_status", "genes", "mutation_gene_tet2"]
     in_study = [("1", "CH", [], 0)]
     assert_rows(build_feature_table(*tables, columns), in_study)
     assert_rows(build_feature_table(*tables, columns, outside_carriers=True), [*in_study, ("2", None, ["TET2"], 1)])
@@ -125,7 +127,8 @@ def test_histogram_limits_drop_values_before_binning(spark):
 
 @pytest.mark.parametrize("score", [score_ch_risk, score_mortality_risk])
 def test_a_folds_own_outcomes_never_affect_its_scores(spark, small_dir, score):
-    features, is_first_fold = spark.createDataFrame(sql_result("feature_table", small_dir)), "manifest_rid % 5 = 0"
+    features = spark.createDataFrame(sql_result("feature_table", small_dir))
+    is_first_fold = "manifest_rid % 5 = 0"
     changed = {"ch_status": "'CH'", "os_event": "1 - os_event", "os_months": "-os_months"}
     altered = features.withColumns(
         {name: F.expr(f"if({is_first_fold} AND {name} IS NOT NULL, {new}, {name})") for name, new in changed.items()}
@@ -138,6 +141,16 @@ def test_a_folds_own_outcomes_never_affect_its_scores(spark, small_dir, score):
     assert as_tuples(before.where("fold = 1")) != as_tuples(after.where("fold = 1"))
 
 
+def test_stricter_selection_gives_the_sizes_that_the_sensitivity_report_predicts(spark, small_dir, tmp_path):
+    result = str(tmp_path / "result")
+    cli.main(["select_cohort", "--input-dir", small_dir, "--grace-days", "0", "--blood-only", "--result-dir", result])
+    predicted = f"""
+        SELECT cohort, n_patients FROM ({statement("window_sensitivity")})
+        WHERE specimen_grace_days = 0 AND scan_grace_days = 0 AND blood_only
+    """
+    assert_rows(spark.read.parquet(result).groupBy("cohort").count(), run_sql(predicted, small_dir))
+
+
 def test_the_command_line_passes_options_to_a_job(spark, small_dir, tmp_path):
     places = [str(tmp_path / "here"), str(tmp_path / "there")]
     options = ["--input-dir", small_dir, "--run-date", "2025-01-31", "--result-dir", str(tmp_path / "result")]

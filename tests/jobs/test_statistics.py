@@ -121,11 +121,14 @@ def expected_table(folder, variables, style_of):
         cells[row["variable"], row["level"]][row["group_name"]] = f"{row['n']} ({printed(row['percent'], 0)}%)"
     for variable in variables:
         if variable in summaries.CONTINUOUS:
-            method, p_value = "rank_sum", textbook.rank_sum(*by_status(folder, variable))[2]
+            method = "rank_sum"
+            p_value = textbook.rank_sum(*by_status(folder, variable))[2]
         else:
-            method, (smallest, _, _, p_value) = "chi_square", textbook.chi_square(contingency(folder, variable))
+            method = "chi_square"
+            smallest, _, _, p_value = textbook.chi_square(contingency(folder, variable))
             if smallest and smallest < 5 and (exact := textbook.fisher(contingency(folder, variable)))[0] == "ok":
-                method, p_value = "fisher", exact[1]
+                method = "fisher"
+                p_value = exact[1]
         test = (method, p_value, None if p_value is None else p_value < 0.05)
         for (name, level), groups in cells.items():
             if name == variable:
@@ -345,7 +348,8 @@ def textbook_scores(patients, predictors, fit):
     """Out-of-sample linear scores, where `fit(x, is_training)` returns a constant and the coefficients."""
     codes = {"Male": 1, "Female": 0, "CH": 1, "No CH": 0}
     values = [[codes.get(row[name]) if name in LEVELS else row[name] for name in predictors] for row in patients]
-    values, folds = np.array(values, dtype=float), np.array([row["manifest_rid"] % 5 for row in patients])
+    values = np.array(values, dtype=float)
+    folds = np.array([row["manifest_rid"] % 5 for row in patients])
     scores = np.zeros(len(patients))
     for fold in range(5):
         x = np.where(np.isnan(values), np.nanmean(values[folds != fold], axis=0), values)

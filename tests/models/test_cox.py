@@ -57,7 +57,8 @@ def test_many_small_samples_match_separate_fits_with_and_without_a_maximum(spark
     rows = stacked.selectExpr("*", *[f"if(n = {n}, died, NULL) AS died{n}" for n in range(len(samples))])
     models = [Model(f"died{n}", ["x", "group"], {"sample": n}) for n in range(len(samples))]
 
-    fitted, everything = as_dicts(fit_cox(rows, "time", models, LEVELS)), as_dicts(rows)
+    fitted = as_dicts(fit_cox(rows, "time", models, LEVELS))
+    everything = as_dicts(rows)
     assert {row["status"] for row in fitted} == {"ok", "reference", "aliased", "not_converged"}
     for n, model in enumerate(models):
         expected = ExpectedFit(everything, model.event, model.terms, LEVELS, "time")

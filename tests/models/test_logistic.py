@@ -20,7 +20,8 @@ def by_term(fitted):
 
 
 def random_rows(rng, count):
-    x, z = rng.normal(60, 10, count), rng.exponential(1, count)
+    x = rng.normal(60, 10, count)
+    z = rng.exponential(1, count)
     y = rng.random(count) < 1 / (1 + np.exp(-(x - 60) / 8 + z))
     groups = rng.choice(["a", "a", "b", "b", "c", "unlisted", None], count)
     return [(int(a), b, None if c > 3 else c, d) for a, b, c, d in zip(y, x, z, groups, strict=True)]
@@ -43,7 +44,8 @@ def test_many_small_samples_match_separate_fits_with_and_without_separation(spar
     rows = stacked.selectExpr("*", *[f"if(n = {n}, y, NULL) AS y{n}" for n in range(len(samples))])
     models = [Model(f"y{n}", ["x", "group", "z", "x"], {"sample": n}) for n in range(len(samples))]
 
-    fitted, everything = as_dicts(fit_logistic(rows.coalesce(1), models, LEVELS, intervals="profile")), as_dicts(rows)
+    fitted = as_dicts(fit_logistic(rows.coalesce(1), models, LEVELS, intervals="profile"))
+    everything = as_dicts(rows)
     assert {row["status"] for row in fitted} == {"ok", "reference", "aliased", "not_converged"}
     for n, model in enumerate(models):
         expected = ExpectedFit(everything, model.event, model.terms, LEVELS)
@@ -82,7 +84,8 @@ def test_models_without_rows_or_without_events_do_not_disturb_others(spark):
 
 def test_complete_rows_and_level_counts_agree(spark):
     given = [(1, 1, 0, "a"), (0, 2, None, "b"), (1, float("nan"), 0, "b"), (1, 4, 0, "x"), (2, 5, 0, "a")]
-    rows, model = literal_table(spark, given, SCHEMA), Model("y", ["x", "group"])
+    rows = literal_table(spark, given, SCHEMA)
+    model = Model("y", ["x", "group"])
     assert_rows(complete_rows(rows, model, LEVELS), [(1, 1.0, 0, 0), (0, 2.0, 1, 0)])
     assert_rows(
         count_levels(rows, [model], LEVELS),

@@ -105,7 +105,8 @@ def test_concordance_equals_the_share_of_all_pairs(spark, any_segments):
     rng = np.random.default_rng(8)
     time = np.where(rng.random(600) < 1 / 3, 10, rng.integers(0, 60, 600))
     score = np.where(rng.random(600) < 1 / 3, -5, rng.integers(0, 40, 600) - time)
-    died, fold = rng.integers(0, 2, 600), (np.arange(600) < 12).astype(int)
+    died = rng.integers(0, 2, 600)
+    fold = (np.arange(600) < 12).astype(int)
     given = [("all", *row) for row in np.column_stack([time, died, score, fold]).tolist()]
     rows = literal_table(spark, given, "key string, time int, died int, score int, fold int")
     found = concordance(rows, ["key"], "time", "died", "score", within=["fold"]).first()

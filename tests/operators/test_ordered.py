@@ -16,7 +16,8 @@ from tests.support.compare import assert_rows
 @pytest.fixture(scope="module")
 def groups():
     """A hot key, an equally hot null key and many short groups. Marks are far apart."""
-    rng, by_key = random.Random(3), defaultdict(list)
+    rng = random.Random(3)
+    by_key = defaultdict(list)
     for place in range(1500):
         key = rng.choice(["hot", None, f"k{rng.randrange(200)}"])
         by_key[key].append((key, place, rng.randrange(-5, 9), f"m{place}" if rng.random() < 0.02 else None))

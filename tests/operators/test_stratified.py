@@ -23,7 +23,8 @@ def trial(spark):
 
 def test_each_kind_of_variable_gets_its_cells_and_its_test(trial):
     table = TwoGroups(trial, "arm", Variables.infer(trial.drop("arm"), {"dose": "continuous"})).table(["a", "b"])
-    grade_p, response_p = textbook.fisher([(3, 6), (3, 0)])[1], textbook.fisher([(0, 5), (6, 1)])[1]
+    grade_p = textbook.fisher([(3, 6), (3, 0)])[1]
+    response_p = textbook.fisher([(0, 5), (6, 1)])[1]
     assert table.columns == ["variable", "level", "overall", "a", "b", "method", "p_value", "significant"]
     assert_rows(
         table,

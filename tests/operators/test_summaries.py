@@ -45,7 +45,8 @@ def test_a_frequency_table_is_described_like_the_rows_it_stands_for(spark, any_s
 
 
 def test_tiles_are_even_with_larger_ones_first_and_split_ties(spark, any_segments):
-    sizes, ids = (0, 1, 2, 4, 5, 201), [*range(200), None]
+    sizes = (0, 1, 2, 4, 5, 201)
+    ids = [*range(200), None]
     given = [
         (rid, *[float(place > size * 0.9) if place < size else None for size in sizes]) for place, rid in enumerate(ids)
     ]

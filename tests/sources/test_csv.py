@@ -42,7 +42,8 @@ def test_only_empty_text_na_and_non_finite_numbers_are_lost(spark, tmp_path):
 
 
 def test_delivered_files_parse_as_a_standard_writer_wrote_them(spark):
-    texts, content = [*AWKWARD_TEXTS, 'a"\n' * 50_000], io.StringIO()
+    texts = [*AWKWARD_TEXTS, 'a"\n' * 50_000]
+    content = io.StringIO()
     csv.writer(content).writerows([("b", "a"), *[(text, text) for text in texts]])
     expected = [(number, *[text.strip(" ") or None] * 2, False) for number, text in enumerate(texts, 1)]
     assert_rows(parse(spark, content.getvalue(), {"a": "string", "b": "string"}), expected)

@@ -65,7 +65,8 @@ def test_a_missing_or_half_written_snapshot_is_an_error(spark, tmp_path):
 
 
 def test_upserts_replace_whole_keys_across_full_copies(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], full_every=3), []
+    table = KeyedTable(spark, str(tmp_path), ["key"], full_every=3)
+    expected = []
     batches = [[("a", 1), ("a", 2), (None, 3), ("z", 0)], [("a", 4)], [], [(None, 5), ("b", 6)], [("b", 7), ("b", 7)]]
     for number, batch in enumerate(batches):
         table.upsert(pairs(spark, *batch), f"load_{number}")

@@ -48,7 +48,9 @@ def test_a_damaged_file_gives_a_reason_and_no_cells(spark):
 
 
 def test_no_flipped_byte_stops_the_job(spark):
-    rng, sound, files = random.Random(1), build_workbook({"Data": [["a", 1]]}), {}
+    rng = random.Random(1)
+    sound = build_workbook({"Data": [["a", 1]]})
+    files = {}
     for place in range(len(sound)):
         files[str(place)] = sound[:place] + bytes([sound[place] ^ rng.randint(1, 255)]) + sound[place + 1 :]
     assert decode(spark, **files).select("file_name").distinct().count() == len(files)

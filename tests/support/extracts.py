@@ -55,7 +55,8 @@ def write_extracts(folder: Path, **rows: list[dict]) -> str:
 def awkward_extracts(seed: int = 1) -> dict[str, list[dict]]:
     """Rows drawn from short lists of boundary values, so that nearly every rule meets a tie or a null."""
     rng = random.Random(seed)
-    pick, patients = rng.choice, [str(number) for number in range(1200, 1260)]
+    pick = rng.choice
+    patients = [str(number) for number in range(1200, 1260)]
     scan_types = ["CT", "CT", "PET", "PET", "BOTH", "TWICE", "MR", "ct", "CT ", None]
 
     def mrn(hot_share: float = 1 / 3) -> str | None:

@@ -28,7 +28,8 @@ class ExpectedFit:
 
         x = np.column_stack(list(columns.values())).astype(float)
         kept = textbook.independent_columns(x)[1 if time else 0 :]
-        self.x, self.fitted = x[:, kept], [list(columns)[place] for place in kept]
+        self.x = x[:, kept]
+        self.fitted = [list(columns)[place] for place in kept]
         self.status = dict.fromkeys(self.counts, "reference") | dict.fromkeys(columns, "aliased")
         if time:
             del self.status["(Intercept)", ""]
@@ -46,7 +47,8 @@ class ExpectedFit:
         if self.status[variable, level] != "ok":
             return {}
         place = self.fitted.index((variable, level))
-        beta, error = self.beta[place], math.sqrt(self.covariance[place, place])
+        beta = self.beta[place]
+        error = math.sqrt(self.covariance[place, place])
         ratios = np.exp([beta, beta - 1.959964 * error, beta + 1.959964 * error])
         numbers = {"beta": beta, "std_error": error, "p_value": textbook.normal_p(beta / error)}
         return numbers | dict(zip(("estimate", "conf_low", "conf_high"), ratios), deviance=-2 * self.loglik)

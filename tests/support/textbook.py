@@ -65,7 +65,8 @@ def fisher(table):
         return "too_large", None
     in_first = sum(first for first, _ in table)
     limit = math.prod(math.comb(sum(pair), pair[0]) for pair in table) * 10_000_001 // 10_000_000
-    comb, extreme = cache(math.comb), 0
+    comb = cache(math.comb)
+    extreme = 0
     for counts in itertools.product(*[range(total + 1) for total in small]):
         if sum(counts) <= in_first:
             ways = math.prod(map(comb, small, counts)) * comb(largest, in_first - sum(counts))
@@ -77,9 +78,11 @@ def log_rank(time, event, arm):
     """Statistic, df and p-value."""
     time, event = np.array(time), np.array(event)
     member = np.array([[value == level for value in arm] for level in set(arm)], dtype=float)
-    expected, covariance = np.zeros(len(member)), np.zeros((len(member), len(member)))
+    expected = np.zeros(len(member))
+    covariance = np.zeros((len(member), len(member)))
     for t in set(time[event == 1]):
-        at_risk, deaths = (time >= t).sum(), event[time == t].sum()
+        at_risk = (time >= t).sum()
+        deaths = event[time == t].sum()
         share = member[:, time >= t].sum(axis=1) / at_risk
         expected += deaths * share
         covariance += deaths * (at_risk - deaths) / max(at_risk - 1, 1) * (np.diag(share) - np.outer(share, share))
@@ -100,7 +103,8 @@ def concordance(time, event, score, fold=0):
 
 def independent_columns(x):
     """The columns of `x` that raise its rank, from the left."""
-    kept, unit = [], x / np.maximum(np.linalg.norm(x, axis=0), 1e-300)
+    kept = []
+    unit = x / np.maximum(np.linalg.norm(x, axis=0), 1e-300)
     for column in range(x.shape[1]):
         if len(x) and np.linalg.matrix_rank(unit[:, [*kept, column]], tol=1e-8) > len(kept):
             kept.append(column)

@@ -77,7 +77,8 @@ class PlainWorkbook:
         if not names:
             return None
         name = sheet.name if sheet.name in names else names[0]
-        place, rows = {clean: column for column, _, clean in self.headers(name)}, []
+        place = {clean: column for column, _, clean in self.headers(name)}
+        rows = []
         for number, cells in self.sheets[name].items():
             if 1 < number <= 1 + (sheet.max_rows or number):
                 given = [cells.get(place.get(column)) for column in sheet.columns]
@@ -110,7 +111,8 @@ class PlainWorkbook:
         readers = {"": float, "s": lambda stored: self._shared[int(stored)], "b": "1".__eq__, "e": lambda _: ""}
         rows = {}
         for cell in self._find(part, "c"):
-            letter, number = cell.getAttribute("r")[0], int(cell.getAttribute("r")[1:])
+            letter = cell.getAttribute("r")[0]
+            number = int(cell.getAttribute("r")[1:])
             stored = _text(cell, "v") + _text(cell, "t")
             if stored and (value := readers.get(cell.getAttribute("t"), str)(stored)) != "":
                 rows.setdefault(number, {})[ord(letter) - ord("A") + 1] = value
