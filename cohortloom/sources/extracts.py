@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.concurrency import run_together
-from cohortloom.sources.schemas import EXTRACTS, conform
+from cohortloom.sources.schemas import EXTRACTS, conform, declared_schema, require_columns
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
@@ -25,9 +25,9 @@ def stream_extract(
     spark: SparkSession, folder: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """An extract as a stream under its declared schema; files that are added to it arrive as batches."""
-    stored_schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
+    require_columns(spark.read.parquet(f"{folder}/{table}.parquet"), EXTRACTS[table], table)
     # The file source accepts a single file only when it is named by a pattern.
     pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder)) + f"/{{{table}.parquet}}"
-    stream = spark.readStream.schema(stored_schema).option("maxBytesPerTrigger", batch_bytes)
+    stream = spark.readStream.schema(declared_schema(table)).option("maxBytesPerTrigger", batch_bytes)
     # By default the source ignores files a week older than the newest; here no file is too late.
-    return conform(stream.option("maxFileAge", "36500d").parquet(pattern), EXTRACTS[table], table)
+    return stream.option("maxFileAge", "36500d").parquet(pattern)

@@ -123,6 +123,11 @@ def data_columns(table: str) -> dict[str, str]:
     return {name: dtype for name, dtype in EXTRACTS[table].items() if name not in ("rid", "release_date")}
 
 
+def declared_schema(table: str) -> str:
+    """The columns of an extract as a schema string."""
+    return ", ".join(f"{name} {dtype}" for name, dtype in EXTRACTS[table].items())
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> None:
     """Fail, naming every column of `names` that `frame` lacks."""
     present = set(frame.columns)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.sources.schemas import EXTRACTS, data_columns
+from cohortloom.sources.schemas import EXTRACTS, data_columns, declared_schema
 
 DAY_ZERO = dt.datetime(2020, 3, 8)
 ELIGIBLE = {"primary_site_region_desc": "LYMPHOMA", "histology_desc": "MALIGNANT LYMPHOMA LARGE B-CELL DIFFUSE NOS"}
@@ -40,8 +40,7 @@ def arrow_extract(table: str, rows: list[dict]) -> pa.Table:
 
 def extract(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """`arrow_extract` as a DataFrame."""
-    schema = ", ".join(f"{name} {dtype}" for name, dtype in EXTRACTS[table].items())
-    return spark.createDataFrame(arrow_extract(table, rows), schema)
+    return spark.createDataFrame(arrow_extract(table, rows), declared_schema(table))
 
 
 def write_extracts(folder: Path, **rows: list[dict]) -> str:
