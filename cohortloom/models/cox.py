@@ -62,8 +62,8 @@ def _time_blocks(design: Design) -> DataFrame:
 def _climb(prepared: PreparedModel, ridge: float) -> Search:
     moments = prepared.cross_products / prepared.n
     covariance = (moments - np.outer(moments[0], moments[0]))[1:, 1:]
-    start = np.zeros(len(covariance))
-    return search_maximum(start, Yardstick(covariance, prepared.n_event), ridge * prepared.variances[1:])
+    yardstick = Yardstick(covariance, prepared.typical_sizes[1:], prepared.n_event)
+    return search_maximum(np.zeros(len(covariance)), yardstick, ridge * prepared.variances[1:])
 
 
 def _fit(prepared: PreparedModel, peak: Maximum | None) -> Fit | None:

@@ -15,7 +15,7 @@ from cohortloom.scratch import checkpoint
 
 # A column is aliased if earlier columns leave less than this share of its sum of squares unexplained,
 ALIASED_SHARE = 1e-11
-# or if what they leave is no more than floating-point noise around its mean.
+# or if what they leave is no more than floating-point noise around its centre.
 NOISE_SHARE = 1e-24
 
 Levels = Mapping[str, Sequence[str]]
@@ -120,6 +120,7 @@ class PreparedModel:
     layout: Layout
     cross_products: np.ndarray
     event_sums: np.ndarray
+    middle_half: np.ndarray
 
     @property
     def n(self) -> int:
@@ -136,6 +137,12 @@ class PreparedModel:
         """The variance of each column over the complete rows; 0 for the constant."""
         return np.diag(self.cross_products) / self.n - (self.cross_products[0] / self.n) ** 2
 
+    @property
+    def typical_sizes(self) -> np.ndarray:
+        """The size of each column in ordinary rows: the width of its middle half, if that is smaller than its RMS."""
+        overall = np.sqrt(np.diag(self.cross_products) / self.n)
+        return np.where(self.middle_half > ALIASED_SHARE * overall, np.minimum(self.middle_half, overall), overall)
+
 
 class Design:
     """All the columns that a set of models needs, coded once and checkpointed as one table of doubles.
@@ -153,10 +160,15 @@ class Design:
             rows = rows.where(coded[-1].isNotNull())
         self.table = checkpoint(rows.select(*[column.cast("double").alias(f"c{i}") for i, column in enumerate(coded)]))
 
-        # Centring keeps the cross-products well conditioned. Level columns stay 0/1, so that their sums are counts.
-        means = [f"avg(c{i})" if not coefficient.level else "0D" for i, coefficient in enumerate(predictors)]
-        self.n_rows, *centre = self.table.selectExpr("count(*)", *means).first()
-        self._centre = np.array([mean or 0.0 for mean in centre])
+        # Centring keeps the cross-products well conditioned, and a rough median does so even beside a wild
+        # reading. Level columns stay 0/1, so that their sums are counts.
+        sketches = [
+            "NULL" if coefficient.level else f"percentile_approx(c{i}, array(0.25, 0.5, 0.75), 100)"
+            for i, coefficient in enumerate(predictors)
+        ]
+        self.n_rows, *quartiles = self.table.selectExpr("count(*)", *sketches).first()
+        lower, self._centre, upper = np.array([found or [0.0] * 3 for found in quartiles]).reshape(-1, 3).T
+        self._middle_half = upper - lower
         self._coefficients, self._events = list(predictors), list(events)
 
         layouts = [self._layout(model) for model in models]
@@ -196,6 +208,7 @@ class Design:
             layout._replace(predictors=predictors, centre=self._centre[predictors]),
             cross_products[np.ix_(kept, kept)],
             event_sums[kept],
+            np.append(0.0, self._middle_half[predictors]),
         )
 
 

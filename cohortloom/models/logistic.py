@@ -58,7 +58,8 @@ def fit_logistic(
 
 
 def _yardstick(prepared: PreparedModel) -> Yardstick:
-    return Yardstick(prepared.cross_products / prepared.n, min(prepared.n_event, prepared.n - prepared.n_event))
+    rarer_outcome = min(prepared.n_event, prepared.n - prepared.n_event)
+    return Yardstick(prepared.cross_products / prepared.n, prepared.typical_sizes, rarer_outcome)
 
 
 def _climb(prepared: PreparedModel, ridge: float) -> Search:

@@ -58,11 +58,13 @@ class Maximum(NamedTuple):
 class Yardstick:
     """Judges steps and curvature by their effect on the linear predictor, whatever the terms' units.
 
-    `moments` are the predictors' mean cross-products, and `weight` is about the number of events.
+    `moments` are the predictors' mean cross-products, `typical_sizes` their sizes apart from outliers,
+    and `weight` is about the number of events.
     """
 
-    def __init__(self, moments: np.ndarray, weight: float):
+    def __init__(self, moments: np.ndarray, typical_sizes: np.ndarray, weight: float):
         self._root = np.linalg.cholesky(moments)
+        self._typical_products = np.outer(typical_sizes, typical_sizes)
         self._weight = weight
 
     def length(self, step: np.ndarray) -> float:
@@ -70,9 +72,14 @@ class Yardstick:
         return float(np.linalg.norm(step @ self._root))
 
     def curvature(self, surface: Surface) -> float:
-        """The curvature in the flattest direction, as a share of its natural size."""
+        """The curvature in the flattest direction, as a share of its natural size.
+
+        One wild value inflates the moments, and would make a sound peak look flat once it is fitted
+        perfectly. So the curvature is also measured in typical sizes, and the larger one counts.
+        """
         whitened = np.linalg.solve(self._root, np.linalg.solve(self._root, surface.information).T)
-        return np.linalg.eigvalsh(whitened)[0] / self._weight
+        typical = surface.information / self._typical_products
+        return max(np.linalg.eigvalsh(whitened)[0], np.linalg.eigvalsh(typical)[0]) / self._weight
 
 
 Search = Generator[np.ndarray, Surface, Any]

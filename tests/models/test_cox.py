@@ -65,6 +65,15 @@ def test_many_small_samples_match_separate_fits_with_and_without_a_maximum(spark
         expected.check_all([row for row in fitted if row["sample"] == n])
 
 
+def test_a_wild_value_without_any_hazard_changes_nothing(spark):
+    given = random_rows(np.random.default_rng(2), 300)
+    plain, with_outlier = (
+        fit_cox(literal_table(spark, rows, SCHEMA), "time", [Model("died", ["x"])]).select("beta", "std_error")
+        for rows in (given, [*given, (5.0, 0, -1e9, "a")])
+    )
+    assert_rows(with_outlier, plain, 1e-6)
+
+
 def test_a_term_that_varies_in_no_risk_set_has_no_unique_maximum(spark):
     given = [(1.0, 0, 9.0, "a"), (2.0, 1, 1.0, "a"), (3.0, 1, 1.0, "a"), (4.0, 0, 1.0, "a")]
     rows = literal_table(spark, given, SCHEMA).selectExpr("*", "0 AS never")

@@ -67,6 +67,16 @@ def test_units_and_offsets_of_a_term_leave_its_p_value_alone(spark):
     assert [fitted[term, ""]["p_value"] for term in ("tiny", "huge")] == pytest.approx([fitted["x", ""]["p_value"]] * 2)
 
 
+def test_a_wild_value_that_is_fitted_perfectly_is_not_taken_for_separation(spark):
+    given = random_rows(np.random.default_rng(2), 300)
+    plain, with_outlier = (
+        fit_logistic(literal_table(spark, rows, SCHEMA), [Model("y", ["x"])], intervals="profile")
+        for rows in (given, [*given, (1, 1e9, 0.0, "a")])
+    )
+    numbers = ("variable", "beta", "std_error", "conf_low", "conf_high", "status")
+    assert_rows(with_outlier.select(*numbers), plain.select(*numbers), 1e-6)
+
+
 def test_dependent_and_constant_columns_are_left_out_in_listed_order(spark):
     rows = literal_table(spark, random_rows(np.random.default_rng(3), 200), SCHEMA)
     rows = rows.selectExpr("*", "0.1 * x - z / 3 AS mix", "(x + 0.3D) - x AS almost_constant")
