@@ -20,8 +20,9 @@ LOCAL_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("cohortloom-tests", LOCAL_SETTINGS)
+def spark(tmp_path_factory):
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("cohortloom-tests", LOCAL_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -100,10 +100,10 @@ def test_sorted_files_follow_their_names(spark, tmp_path):
     assert numbered["position"].to_pylist() == list(range(1, 400_001))
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_scratch_goes_to_the_named_folder_or_else_to_the_warehouse():
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"}))
-    assert chosen == ["hdfs:///shared"]
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    warehouse = {"spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    shared_folder(SimpleNamespace(sparkContext=context, conf=warehouse))
+    shared_folder(SimpleNamespace(sparkContext=context, conf=warehouse | {"spark.checkpoint.dir": "hdfs:///shared"}))
+    assert chosen == ["hdfs:///warehouse/_scratch", "hdfs:///shared"]
