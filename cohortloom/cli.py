@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,14 +29,19 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-            jobs |= {name: job for name, job in functions if job.__module__ == found.name and _is_job(job)}
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then show the start of its result or write all of it."""
-    jobs = find_jobs()
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The entry points that one module defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and _is_job(job)}
+
+
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run one of the jobs (by default, the study's), then show the start of its result or write all of it."""
+    jobs = jobs or find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
     result = jobs[name](build_session(f"cohortloom {name}"), **options)
@@ -55,7 +61,7 @@ def _is_job(function: Callable) -> bool:
 
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cohortloom", description="Run a job of the cohort study on Spark.")
+    parser = argparse.ArgumentParser(prog="cohortloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)

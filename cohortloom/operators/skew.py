@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.columns import ColumnLike
+
 SEGMENT_ROWS_SETTING = "spark.cohortloom.segmentRows"
 DEFAULT_SEGMENT_ROWS = 100_000
 # A table of at most this many bytes per segment row is not searched for hot groups: the search
@@ -48,7 +50,7 @@ class HotKeys:
             hottest = draws.where(F.col("count") > DRAWS_PER_SEGMENT).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
             self._draws = dict(hottest.collect())
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: str = "rid") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: ColumnLike = "rid") -> DataFrame:
         """An inner, left, semi or anti join on the keys, with a `lookup` that has few rows per key.
 
         A hot key's rows are dealt out by the hash of `spread_by`, and its lookup rows go to each share.
