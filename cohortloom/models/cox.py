@@ -2,9 +2,9 @@
 
 The risk set of a time is every row with that time or a later one. So rows are range-partitioned
 once into blocks, latest first, and a risk set is a running sum. A Newton step takes two passes:
-one for the total of each block, and one in which each block, starting from the totals of those
-before it, adds up the terms of its own deaths. A time that many rows share may span blocks; the
-blocks hand back their first and last time unfinished, and these few are completed afterwards.
+one that outlines each block, and one in which each block, starting from the totals of those before
+it, adds up the terms of its own deaths. A time that many rows share may span blocks. The outlines
+give each of them that time's totals, so that it can sum its own range of the time's terms.
 """
 
 import math
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.models.design import Design, Layout, Levels, Model, PreparedModel
-from cohortloom.models.newton import Maximum, Search, Surface, Yardstick, run_searches, search_maximum
+from cohortloom.models.newton import Failure, Maximum, Search, Surface, Yardstick, run_searches, search_maximum
 from cohortloom.models.passes import scan_partitions
-from cohortloom.models.risk_sets import BlockScan, finish_blocks, moments
+from cohortloom.models.risk_sets import BlockContext, BlockOutline, BlockScan, Rows, block_contexts
 from cohortloom.models.tidy import Estimate, Fit, coefficient_table
 from cohortloom.operators.skew import segment_rows
 from cohortloom.scratch import checkpoint
@@ -44,14 +44,14 @@ def fit_cox(
         if prepared.n_event and prepared.estimable
     }
     peaks = run_searches(climbs, partial(_evaluate, design, _time_blocks(design))) if climbs else {}
-    fits = [_fit(prepared, peaks.get(number)) for number, prepared in enumerate(design.models)]
+    fits = [_fit(prepared, peaks.get(number, Failure.NO_PEAK)) for number, prepared in enumerate(design.models)]
     return coefficient_table(design, fits, with_intercept=False)
 
 
 def _time_blocks(design: Design) -> DataFrame:
     spark = design.table.sparkSession
     slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    per_block = sum(BlockScan.largest_result(len(prepared.estimable)) for prepared in design.models)
+    per_block = sum(BlockOutline.largest_result(len(prepared.estimable)) for prepared in design.models)
     n_blocks = math.ceil(min(design.n_rows / segment_rows(spark), slots, MAX_COLLECTED_NUMBERS / per_block))
     # The row id lets a crowded time spread over blocks. It is repeatable, as it numbers a checkpoint.
     order = [F.desc(design.table.columns[-1]), "_row"]
@@ -66,48 +66,44 @@ def _climb(prepared: PreparedModel, ridge: float) -> Search:
     return search_maximum(np.zeros(len(covariance)), yardstick, ridge * prepared.variances[1:])
 
 
-def _fit(prepared: PreparedModel, peak: Maximum | None) -> Fit | None:
-    if peak is None:
-        return None
+def _fit(prepared: PreparedModel, peak: Maximum | Failure) -> Fit | Failure:
+    if isinstance(peak, Failure):
+        return peak
     estimates = map(Estimate.wald, peak.beta, np.diag(peak.covariance))
     return Fit(dict(zip(prepared.estimable, estimates, strict=True)), peak.surface.loglik)
 
 
 def _evaluate(design: Design, blocks: DataFrame, points: Mapping[int, np.ndarray]) -> dict[int, Surface]:
-    """Overflow is let through on purpose: the search sees the non-finite result and shortens its step."""
     jobs = [(design.models[number].layout, beta) for number, beta in points.items()]
-    entering = [_block_totals(jobs, 0, iter([]))]
+    contexts = [[BlockContext.first(len(beta))] for beta in points.values()]
+    if blocks.rdd.getNumPartitions() > 1:
+        outlines = zip(*scan_partitions(blocks, partial(_outline_block, jobs)), strict=True)
+        contexts = [block_contexts(outline, len(beta)) for outline, beta in zip(outlines, points.values(), strict=True)]
+    by_block = scan_partitions(blocks, partial(_scan_block, jobs, contexts))
     surfaces = {}
-    with np.errstate(all="ignore"):
-        if blocks.rdd.getNumPartitions() > 1:
-            for totals in scan_partitions(blocks, partial(_block_totals, jobs))[:-1]:
-                entering.append([earlier + total for earlier, total in zip(entering[-1], totals, strict=True)])
-        by_block = scan_partitions(blocks, partial(_block_terms, jobs, entering))
-        for (number, beta), scans in zip(points.items(), zip(*by_block, strict=True), strict=True):
-            loglik, score, information = Surface.unpack(finish_blocks(scans, len(beta)))
-            of_deaths = design.models[number].event_sums[1:]
-            surfaces[number] = Surface(loglik + beta @ of_deaths, score + of_deaths, information)
+    for (number, beta), terms in zip(points.items(), zip(*by_block, strict=True), strict=True):
+        loglik, score, information = Surface.unpack(sum(terms))
+        of_deaths = design.models[number].event_sums[1:]
+        surfaces[number] = Surface(loglik + beta @ of_deaths, score + of_deaths, information)
     return surfaces
 
 
-def _block_totals(jobs: Sequence[Job], _: int, batches: Iterator[np.ndarray]) -> list[np.ndarray]:
-    totals = [np.zeros((len(beta) + 1) ** 2) for _, beta in jobs]
-    with np.errstate(all="ignore"):
-        for batch in batches:
-            for total, (layout, beta) in zip(totals, jobs, strict=True):
-                predictors = layout.extract(batch)[1]
-                total += moments(predictors, np.exp(beta @ predictors[1:])).ravel()
-    return totals
+def _outline_block(jobs: Sequence[Job], _: int, batches: Iterator[np.ndarray]) -> list[np.ndarray]:
+    return _feed([BlockOutline() for _ in jobs], jobs, batches)
 
 
-def _block_terms(
-    jobs: Sequence[Job], entering: Sequence[Sequence[np.ndarray]], block: int, batches: Iterator[np.ndarray]
+def _scan_block(
+    jobs: Sequence[Job], contexts: Sequence[Sequence[BlockContext]], block: int, batches: Iterator[np.ndarray]
 ) -> list[np.ndarray]:
-    starts = zip(jobs, entering[block], strict=True)
-    scans = [BlockScan(beta, at_risk.reshape(len(beta) + 1, -1)) for (_, beta), at_risk in starts]
-    with np.errstate(all="ignore"):
-        for batch in batches:
-            for scan, (layout, _) in zip(scans, jobs, strict=True):
-                complete, predictors, events = layout.extract(batch)
-                scan.add(batch[-1].take(complete), predictors, events)
-    return [scan.result() for scan in scans]
+    return _feed([BlockScan(by_block[block]) for by_block in contexts], jobs, batches)
+
+
+def _feed(
+    readers: Sequence[BlockOutline | BlockScan], jobs: Sequence[Job], batches: Iterator[np.ndarray]
+) -> list[np.ndarray]:
+    """Give each model's reader that model's complete rows, and return what the readers make of them."""
+    for batch in batches:
+        for reader, (layout, beta) in zip(readers, jobs, strict=True):
+            complete, predictors, events = layout.extract(batch)
+            reader.add(Rows(batch[-1].take(complete), predictors, events, beta @ predictors[1:]))
+    return [reader.result() for reader in readers]

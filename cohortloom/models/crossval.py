@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.models.design import INTERCEPT, Model
+from cohortloom.models.newton import Failure
 from cohortloom.operators.reshape import literal_table
 
 FOLD = "fold"
@@ -20,8 +21,10 @@ def fit_by_fold(
 ) -> DataFrame:
     """Fit each named set of numeric predictors once per fold, on the other folds, all in one grid.
 
-    `rows` has a column `fold`, from 0. Returns score, fold, variable, beta and `fill`, the training
-    mean that stands in for a missing value. A coefficient that cannot be estimated is 0.
+    `rows` has a column `fold`, from 0. Returns score, fold, variable, beta, `fill` (the training mean
+    that stands in for a missing value) and the fit's status. An aliased coefficient is 0, and so are all
+    of a fold whose training rows have one outcome and so nothing to teach ('one_outcome'). Those of
+    any other failed fit are null, which makes that fold's scores null.
     """
     predictors = list(dict.fromkeys(name for names in scores.values() for name in names))
     fills = _training_means(rows, predictors, n_folds)
@@ -36,8 +39,11 @@ def fit_by_fold(
     coefficients = []
     for found in fit(rows.withColumns(columns), models).collect():
         variable = found.variable.removesuffix(f"_{found.fold}")
-        coefficients.append((found.score, found.fold, variable, found.beta or 0.0, fills.get((variable, found.fold))))
-    schema = f"score string, {FOLD} int, variable string, beta double, fill double"
+        has_one_outcome = found.status == Failure.NO_PEAK.value and found.model_events in (0, found.model_n)
+        status = "one_outcome" if has_one_outcome else found.status
+        beta = 0.0 if status in ("aliased", "one_outcome") else found.beta
+        coefficients.append((found.score, found.fold, variable, beta, fills.get((variable, found.fold)), status))
+    schema = f"score string, {FOLD} int, variable string, beta double, fill double, status string"
     return literal_table(rows.sparkSession, coefficients, schema)
 
 

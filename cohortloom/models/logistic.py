@@ -9,7 +9,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortloom.models.design import INTERCEPT, Coefficient, Design, Layout, Levels, Model, PreparedModel
-from cohortloom.models.newton import Maximum, Search, Surface, Yardstick, run_searches, search_limit, search_maximum
+from cohortloom.models.newton import (
+    Failure,
+    Maximum,
+    Search,
+    Surface,
+    Yardstick,
+    run_searches,
+    search_limit,
+    search_maximum,
+)
 from cohortloom.models.passes import sum_over_rows
 from cohortloom.models.tidy import Estimate, Fit, coefficient_table
 
@@ -37,7 +46,8 @@ def fit_logistic(
         for number, prepared in enumerate(design.models)
         if 0 < prepared.n_event < prepared.n
     }
-    peaks = {number: peak for (number, _), peak in run_searches(climbs, evaluate).items() if peak}
+    outcomes = {number: outcome for (number, _), outcome in run_searches(climbs, evaluate).items()}
+    peaks = {number: peak for number, peak in outcomes.items() if isinstance(peak, Maximum)}
     estimates = {number: _wald_estimates(design.models[number], peak) for number, peak in peaks.items()}
 
     if intervals == "profile":
@@ -50,11 +60,12 @@ def fit_logistic(
             for side, sign in (("low", -1), ("high", 1))
         }
         for (number, (coefficient, side, sign)), reach in run_searches(walks, evaluate).items():
-            limit = None if reach is None else sign * reach
+            limit = None if isinstance(reach, Failure) else sign * reach
             estimates[number][coefficient] = estimates[number][coefficient]._replace(**{side: limit})
 
-    fits = {number: Fit(estimates[number], peak.surface.loglik) for number, peak in peaks.items()}
-    return coefficient_table(design, [fits.get(number) for number in range(len(models))], with_intercept=True)
+    outcomes |= {number: Fit(estimates[number], peak.surface.loglik) for number, peak in peaks.items()}
+    fits = [outcomes.get(number, Failure.NO_PEAK) for number in range(len(models))]
+    return coefficient_table(design, fits, with_intercept=True)
 
 
 def _yardstick(prepared: PreparedModel) -> Yardstick:

@@ -6,6 +6,7 @@ A search is a generator: it yields the coefficients at which it needs the likeli
 
 import math
 from collections.abc import Callable, Generator, Hashable, Mapping
+from enum import Enum
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -19,11 +20,19 @@ LOGLIK_NOISE = 1e-14
 # Where curvature falls below this share of its natural size, the likelihood has levelled off
 # without a peak, as it does under separation.
 FLAT_SHARE = 1e-10
+# A guard against endless searches. One that reaches it is reported as unfinished.
 MAX_PASSES = 100
 # The 95% point of chi-square with one degree of freedom.
 PROFILE_DEVIANCE = 3.841459
 
 
+class Failure(Enum):
+    """Why a search has no result. The value is the status that is reported."""
+
+    NO_PEAK = "not_converged"
+    OUT_OF_PASSES = "unfinished"
+
+
 class Surface(NamedTuple):
     """A log-likelihood at one point, with its gradient and its negated matrix of second derivatives."""
 
@@ -103,7 +112,7 @@ def run_searches(
 
 
 def search_maximum(beta: np.ndarray, yardstick: Yardstick, penalty: np.ndarray) -> Search:
-    """Climb from `beta`, halving any step that goes downhill. Returns None without a finite, unique peak."""
+    """Climb from `beta`, halving any step that goes downhill. Returns the `Maximum` or a `Failure`."""
     here = None
     step = np.zeros_like(beta)
     for _ in range(MAX_PASSES):
@@ -114,11 +123,11 @@ def search_maximum(beta: np.ndarray, yardstick: Yardstick, penalty: np.ndarray)
         beta = beta + step
         here = there
         if yardstick.curvature(here) < FLAT_SHARE:
-            return None
+            return Failure.NO_PEAK
         step = np.linalg.solve(here.information, here.score)
         if yardstick.length(step) < MAXIMUM_TOLERANCE:
             return Maximum(beta + step, here)
-    return None
+    return Failure.OUT_OF_PASSES
 
 
 def search_limit(peak: Maximum, direction: np.ndarray, yardstick: Yardstick) -> Search:
@@ -150,7 +159,7 @@ def search_limit(peak: Maximum, direction: np.ndarray, yardstick: Yardstick) ->
             share = 1.0
         else:
             share /= 2
-    return None
+    return Failure.OUT_OF_PASSES
 
 
 def _is_progress(surface: Surface, least_loglik: float) -> bool:

@@ -3,165 +3,256 @@
 The *moments* of some rows are the cross-products of their constant and predictors, weighted by
 relative hazard. So their first line holds the summed hazard and the hazard-weighted predictors.
 *Terms* are contributions to log-likelihood, score and information, laid end to end.
+
+Hazards are always taken relative to the largest one so far, so no value overflows, however wild.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-# Efron's formula has a term per death. Above this many at one time, runs of nearly equal terms are
-# summed by quadrature, which agrees with the plain sum to floating-point accuracy.
-LARGEST_PLAIN_TIE = 50_000
+# Efron's formula has a step per death. Those of one time are summed this many at once.
+STEPS_AT_ONCE = 16_384
+# Risk sets share a scale while their largest log hazards lie within this range, far from underflow.
+SHARED_SCALE_RANGE = 200.0
+_NO_HAZARD = -1e300
 
 
-class Tie(NamedTuple):
-    """One time, or the part of it seen so far: its deaths, their moments and those of everyone at risk."""
+class Rows(NamedTuple):
+    """Consecutive rows of one model, latest time first, with one column of `predictors` each."""
+
+    times: np.ndarray
+    predictors: np.ndarray
+    events: np.ndarray
+    log_hazards: np.ndarray
+
+    def part(self, chosen: slice | np.ndarray) -> "Rows":
+        """Some of the rows."""
+        return Rows(*[field[..., chosen] for field in self])
+
+    def by_ends(self) -> Iterator[tuple["Rows", bool]]:
+        """The rows of the first time, of the times between and of the last, with whether they may go on elsewhere."""
+        count = len(self.times)
+        head_end = np.count_nonzero(self.times == self.times[:1])
+        tail_start = max(head_end, np.count_nonzero(self.times > self.times[-1:]))
+        for start, end, is_open in ((0, head_end, True), (head_end, tail_start, False), (tail_start, count, True)):
+            if start < end:
+                yield self.part(slice(start, end)), is_open
+
+
+class Moments(NamedTuple):
+    """Moments as `exp(shift)` times `scaled`."""
+
+    shift: float
+    scaled: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Rows) -> "Moments":
+        """The moments of some rows."""
+        shift = rows.log_hazards.max(initial=_NO_HAZARD)
+        return cls(shift, _cross_products(rows.predictors, np.exp(rows.log_hazards - shift)))
+
+    def at(self, shift: float) -> np.ndarray:
+        """These moments divided by `exp(shift)`, for a shift no less than their own."""
+        return self.scaled * math.exp(self.shift - shift)
+
+    def plus(self, other: "Moments") -> "Moments":
+        """The moments of both sets of rows."""
+        shift = max(self.shift, other.shift)
+        return Moments(shift, self.at(shift) + other.at(shift))
+
+
+class Run(NamedTuple):
+    """The sums over consecutive rows. `time` is NaN if they have several times."""
 
     time: float
     deaths: float
-    of_deaths: np.ndarray
-    at_risk: np.ndarray
+    of_deaths: Moments
+    of_rows: Moments
 
-    def terms(self) -> np.ndarray:
-        """The terms of this time, once all of its rows are in."""
-        efron = _Efron(np.array([self.deaths]), self.of_deaths[:, :1], self.at_risk[:, :1])
-        return efron.terms(efron.per_row_at_risk * self.at_risk - efron.per_death * self.of_deaths)
+    @classmethod
+    def of(cls, rows: Rows) -> "Run":
+        """The sums over some rows."""
+        time = rows.times[0] if rows.times[0] == rows.times[-1] else math.nan
+        return cls(time, rows.events.sum(), Moments.of(rows.part(rows.events > 0)), Moments.of(rows))
 
+    def plus(self, other: "Run") -> "Run":
+        """The sums over both runs."""
+        time = self.time if self.time == other.time else math.nan
+        both = self.of_deaths.plus(other.of_deaths), self.of_rows.plus(other.of_rows)
+        return Run(time, self.deaths + other.deaths, *both)
 
-def moments(predictors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The weighted cross-products of rows, given one per column."""
-    return (predictors * weights) @ predictors.T
 
+class Tie(NamedTuple):
+    """One whole time: its deaths, their moments and those of everyone at risk."""
 
-class BlockScan:
-    """Adds up one model's terms over a block's batches, which arrive latest time first.
+    deaths: float
+    of_deaths: Moments
+    at_risk: Moments
+
+    def terms(self, first: int, count: int) -> Iterator[np.ndarray]:
+        """The terms of `count` of this time's steps from `first` on, in portions."""
+        shift, at_risk = self.at_risk
+        of_deaths = self.of_deaths.at(shift)
+        for start in range(first, first + count, STEPS_AT_ONCE):
+            gone = np.arange(start, min(start + STEPS_AT_ONCE, first + count)) / self.deaths
+            efron = _Efron(np.zeros(len(gone), int), gone, of_deaths[:, :1], at_risk[:, :1])
+            yield efron.terms(efron.per_row_at_risk * at_risk - efron.per_death * of_deaths, shift)
 
-    The block's first time and the last one seen so far may have more rows elsewhere, so they stay open.
-    """
 
-    def __init__(self, beta: np.ndarray, at_risk: np.ndarray):
-        self._beta, self._at_risk = beta, at_risk
-        self._terms = np.zeros(_terms_size(len(beta)))
-        self._open: list[Tie] = []
+class BlockContext(NamedTuple):
+    """What a block needs of the others: the rows before it, and each time it shares, with its first step there."""
 
-    def add(self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray) -> None:
+    at_risk: Moments
+    shared: dict[float, tuple[Tie, int]]
+
+    @classmethod
+    def first(cls, n_predictors: int) -> "BlockContext":
+        """That of a block with nothing before it."""
+        return cls(Moments(_NO_HAZARD, np.zeros((n_predictors + 1, n_predictors + 1))), {})
+
+
+class BlockOutline:
+    """Sums a block up as at most three runs: its first time, its last, and all between."""
+
+    def __init__(self):
+        self._runs: list[Run] = []
+
+    def add(self, rows: Rows) -> None:
         """Take in the next rows."""
-        if not len(times):
-            return
-        hazards = np.exp(self._beta @ predictors[1:])
-        head_end = np.count_nonzero(times == times[0])
-        tail_start = max(head_end, np.count_nonzero(times > times[-1]))
-        for take_in, part in (
-            (self._add_open_time, slice(head_end)),
-            (self._add_whole_times, slice(head_end, tail_start)),
-            (self._add_open_time, slice(tail_start, None)),
-        ):
-            if len(times[part]):
-                take_in(times[part], predictors[:, part], events[part], hazards[part])
+        for part, _ in rows.by_ends():
+            run = Run.of(part)
+            if self._runs and self._runs[-1].time == run.time:
+                run = self._runs.pop().plus(run)
+            self._runs.append(run)
+        if len(self._runs) > 3:
+            self._runs[1:-1] = [reduce(Run.plus, self._runs[1:-1])]
 
     def result(self) -> np.ndarray:
-        """The terms of the finished times, followed by the open ties."""
-        return np.concatenate([self._terms, *[np.ravel(part) for tie in self._open for part in tie]])
+        """The runs, laid end to end."""
+        numbers = [part for run in self._runs for part in (run.time, run.deaths, *run.of_deaths, *run.of_rows)]
+        return np.concatenate([[], *map(np.ravel, numbers)])
 
     @staticmethod
     def largest_result(n_predictors: int) -> int:
         """The most numbers that `result` can hold."""
-        return _terms_size(n_predictors) + 2 * _tie_size(n_predictors)
-
-    def _add_open_time(
-        self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray, hazards: np.ndarray
-    ) -> None:
-        self._at_risk = self._at_risk + moments(predictors, hazards)
-        piece = Tie(times[0], events.sum(), moments(predictors, hazards * events), self._at_risk)
-        self._open = _join_pieces([*self._open, piece])
-        if len(self._open) > 2:
-            self._terms += self._open.pop(1).terms()
-
-    def _add_whole_times(
-        self, times: np.ndarray, predictors: np.ndarray, events: np.ndarray, hazards: np.ndarray
-    ) -> None:
+        return 3 * _run_size(n_predictors)
+
+
+def block_contexts(outlines: Sequence[np.ndarray], n_predictors: int) -> list[BlockContext]:
+    """Every block's context, from the `BlockOutline` results in block order."""
+    at_risk = BlockContext.first(n_predictors).at_risk
+    contexts, pieces = [], []
+    for outline in outlines:
+        contexts.append(BlockContext(at_risk, {}))
+        for numbers in outline.reshape(-1, _run_size(n_predictors)):
+            moments = [Moments(half[0], half[1:].reshape(at_risk.scaled.shape)) for half in numbers[2:].reshape(2, -1)]
+            run = Run(*numbers[:2], *moments)
+            at_risk = at_risk.plus(run.of_rows)
+            pieces.append((run, contexts[-1], at_risk))
+    for time, group in groupby(pieces, lambda piece: piece[0].time):
+        runs, sharers, at_risk_after = zip(*group, strict=True)
+        if len(runs) > 1:
+            whole, first_step = reduce(Run.plus, runs), 0
+            for run, context in zip(runs, sharers, strict=True):
+                context.shared[time] = Tie(whole.deaths, whole.of_deaths, at_risk_after[-1]), first_step
+                first_step += int(run.deaths)
+    return contexts
+
+
+class BlockScan:
+    """Adds up the terms of a block's own deaths over its batches."""
+
+    def __init__(self, context: BlockContext):
+        self._at_risk, self._shared = context
+        n_predictors = len(self._at_risk.scaled) - 1
+        self._terms = np.zeros(1 + n_predictors + n_predictors**2)
+        self._open: Run | None = None
+
+    def add(self, rows: Rows) -> None:
+        """Take in the next rows."""
+        for part, is_open in rows.by_ends():
+            if self._open and self._open.time != part.times[0]:
+                self._close_time()
+            if is_open:
+                run = Run.of(part)
+                self._at_risk = self._at_risk.plus(run.of_rows)
+                self._open = self._open.plus(run) if self._open else run
+            else:
+                for stretch in self._by_scale(part):
+                    self._add_whole_times(stretch)
+
+    def result(self) -> np.ndarray:
+        """The block's terms."""
+        if self._open:
+            self._close_time()
+        return self._terms
+
+    def _close_time(self) -> None:
+        run, self._open = self._open, None
+        tie, first_step = self._shared.get(run.time, (Tie(run.deaths, run.of_deaths, self._at_risk), 0))
+        self._terms += sum(tie.terms(first_step, int(run.deaths)))
+
+    def _by_scale(self, rows: Rows) -> list[Rows]:
+        """Cut before each time at which the largest hazard so far outgrows the current scale."""
+        largest = np.maximum(np.maximum.accumulate(rows.log_hazards), self._at_risk.shift)
+        jumps = np.flatnonzero(np.diff(np.floor((largest - largest[0]) / SHARED_SCALE_RANGE))) + 1
+        cuts = np.searchsorted(-rows.times, -rows.times[jumps]).tolist()
+        return [rows.part(slice(start, end)) for start, end in pairwise([0, *cuts, len(largest)]) if start < end]
+
+    def _add_whole_times(self, rows: Rows) -> None:
+        times, predictors, events, log_hazards = rows
+        shift = max(self._at_risk.shift, log_hazards.max())
+        hazards, earlier = np.exp(log_hazards - shift), self._at_risk.at(shift)
         weighted = predictors * hazards
         died = np.flatnonzero(events)
         starts = np.flatnonzero(np.diff(times[died], prepend=np.inf))
         deaths = np.diff(starts, append=len(died))
         last_at_risk = np.searchsorted(-times, -times[died[starts]], side="right") - 1
-        at_risk = weighted.cumsum(axis=1).take(last_at_risk, axis=1) + self._at_risk[:, :1]
-        efron = _Efron(deaths, np.add.reduceat(weighted.take(died, axis=1), starts, axis=1), at_risk)
+        at_risk = weighted.cumsum(axis=1).take(last_at_risk, axis=1) + earlier[:, :1]
+        time = np.repeat(np.arange(len(deaths)), deaths)
+        gone = (np.arange(len(died)) - starts[time]) / deaths[time]
+        efron = _Efron(time, gone, np.add.reduceat(weighted.take(died, axis=1), starts, axis=1), at_risk)
 
         # Summing over the risk sets that each row is in spares a matrix of moments per time.
         exposure = np.zeros(len(times))
         exposure[last_at_risk] = efron.per_row_at_risk
         exposure = exposure[::-1].cumsum()[::-1]
-        exposure[died] -= np.repeat(efron.per_death, deaths)
-        of_earlier_rows = efron.per_row_at_risk.sum() * self._at_risk
-        self._terms += efron.terms(of_earlier_rows + moments(predictors, hazards * exposure))
-        self._at_risk = self._at_risk + weighted @ predictors.T
-
-
-def finish_blocks(results: Sequence[np.ndarray], n_predictors: int) -> np.ndarray:
-    """The terms of a whole model, from its `BlockScan` results in block order."""
-    n_terms = _terms_size(n_predictors)
-    size = n_predictors + 1
-    packed = np.concatenate([result[n_terms:] for result in results]).reshape(-1, _tie_size(n_predictors))
-    ties = _join_pieces(Tie(*piece[:2], *piece[2:].reshape(2, size, size)) for piece in packed)
-    return sum(result[:n_terms] for result in results) + sum(tie.terms() for tie in ties)
-
-
-def _terms_size(n_predictors: int) -> int:
-    return 1 + n_predictors + n_predictors**2
+        exposure[died] -= efron.per_death[time]
+        summed = efron.per_row_at_risk.sum() * earlier + _cross_products(predictors, hazards * exposure)
+        self._terms += efron.terms(summed, shift)
+        self._at_risk = Moments(shift, earlier + weighted @ predictors.T)
 
 
-def _tie_size(n_predictors: int) -> int:
-    return 2 + 2 * (n_predictors + 1) ** 2
+def _cross_products(columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (columns * weights) @ columns.T
 
 
-def _join_pieces(pieces: Iterable[Tie]) -> list[Tie]:
-    """The deaths of a time's pieces add up, and its last piece has seen everyone at risk."""
-    ties: list[Tie] = []
-    for piece in pieces:
-        if ties and ties[-1].time == piece.time:
-            _, deaths, of_deaths, _ = ties[-1]
-            ties[-1] = Tie(piece.time, deaths + piece.deaths, of_deaths + piece.of_deaths, piece.at_risk)
-        else:
-            ties.append(piece)
-    return ties
+def _run_size(n_predictors: int) -> int:
+    return 4 + 2 * (n_predictors + 1) ** 2
 
 
 class _Efron:
-    """Efron's formula at several times, from the first lines of their moments, one time per column.
+    """Steps of Efron's formula. Each has its `time`, and the share of that time's deaths that is `gone`.
 
-    The information is linear in the full moments. `per_row_at_risk` and `per_death` are, for each
-    time, the factors with which its risk set adds to that sum and its deaths take from it.
+    The times are given by the first lines of their moments, one per column. The information is linear in
+    the full moments: `per_row_at_risk` and `per_death` are, for each time, the factors with which its
+    risk set adds to that sum and its deaths take from it.
     """
 
-    def __init__(self, deaths: np.ndarray, of_deaths: np.ndarray, at_risk: np.ndarray):
-        time, gone, self._weights = _efron_steps(deaths.astype(np.int64))
+    def __init__(self, time: np.ndarray, gone: np.ndarray, of_deaths: np.ndarray, at_risk: np.ndarray):
         remaining = at_risk.take(time, axis=1) - gone * of_deaths.take(time, axis=1)
         self._hazards = remaining[0]
         self._means = remaining[1:] / remaining[0]
-        self.per_row_at_risk = np.bincount(time, self._weights / self._hazards, len(deaths))
-        self.per_death = np.bincount(time, self._weights * gone / self._hazards, len(deaths))
-
-    def terms(self, summed_moments: np.ndarray) -> np.ndarray:
-        """The terms of all these times, given their moments summed with those factors."""
-        information = summed_moments[1:, 1:] - moments(self._means, self._weights)
-        loglik = -self._weights @ np.log(self._hazards)
-        score = -self._means @ self._weights
-        return np.concatenate([[loglik], score, information.ravel()])
-
-
-def _efron_steps(deaths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each term: its time, the share of that time's deaths that has left the risk set, and its weight."""
-    plain = np.where(deaths <= LARGEST_PLAIN_TIE, deaths, 0)
-    time = np.repeat(np.arange(len(deaths)), plain)
-    steps = [(time, (np.arange(len(time)) - (plain.cumsum() - plain)[time]) / deaths[time], np.ones(len(time)))]
-    for crowded in np.flatnonzero(deaths > LARGEST_PLAIN_TIE):
-        # Runs of the deaths still to come grow geometrically. Two nodes sum any cubic over a run exactly.
-        edges = np.unique(np.rint(np.geomspace(1, deaths[crowded] + 1, LARGEST_PLAIN_TIE // 2)))
-        lengths = np.diff(edges)
-        middles = edges[:-1] + (lengths - 1) / 2
-        spreads = np.sqrt((lengths**2 - 1) / 12)
-        to_come = np.concatenate([middles - spreads, middles + spreads])
-        steps.append((np.full(len(to_come), crowded), 1 - to_come / deaths[crowded], np.tile(lengths / 2, 2)))
-    return tuple(np.concatenate(parts) for parts in zip(*steps, strict=True))
+        self.per_row_at_risk = np.bincount(time, 1 / self._hazards, at_risk.shape[1])
+        self.per_death = np.bincount(time, gone / self._hazards, at_risk.shape[1])
+
+    def terms(self, summed_moments: np.ndarray, shift: float) -> np.ndarray:
+        """The terms of these steps, given the moments summed with those factors and the shift of all hazards."""
+        information = summed_moments[1:, 1:] - self._means @ self._means.T
+        loglik = -(np.log(self._hazards) + shift).sum()
+        return np.concatenate([[loglik], -self._means.sum(axis=1), information.ravel()])

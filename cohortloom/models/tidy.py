@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortloom.functions.tails import normal_two_sided
 from cohortloom.models.design import INTERCEPT, Coefficient, Design, Levels, Model, PreparedModel
+from cohortloom.models.newton import Failure
 from cohortloom.operators.reshape import literal_table
 
 # The 97.5% point of the standard normal distribution.
@@ -19,7 +20,7 @@ _NUMBERS = ("beta", "std_error", "estimate", "conf_low", "conf_high", "p_value",
 
 
 class Estimate(NamedTuple):
-    """A coefficient, its standard error and its 95% limits, all on the log scale."""
+    """A coefficient, its standard error and its 95% limits, all on the log scale. A limit not found is None."""
 
     beta: float
     std_error: float
@@ -40,12 +41,13 @@ class Fit(NamedTuple):
     loglik: float
 
 
-def coefficient_table(design: Design, fits: Sequence[Fit | None], with_intercept: bool) -> DataFrame:
+def coefficient_table(design: Design, fits: Sequence[Fit | Failure], with_intercept: bool) -> DataFrame:
     """The model's tags; variable and level; their n and n_event; the model's model_n and model_events;
     beta and std_error; estimate, conf_low and conf_high as ratios; the Wald p_value; deviance; status.
 
     Status is 'reference' for a baseline, 'aliased' for a column that earlier ones determine,
-    'not_converged' if the model has no finite maximum, else 'ok'. Only 'ok' rows have numbers.
+    'not_converged' if the model has no finite maximum, 'unfinished' if the search for the maximum or for
+    one of the row's limits ran out of passes, else 'ok'. Only 'ok' rows have numbers, and they have them all.
     """
     rows = [
         row
@@ -67,7 +69,7 @@ def count_levels(rows: DataFrame, models: Sequence[Model], levels: Levels | None
     return _tagged_table(design, counts, f"{_COUNTS}, n_dropped bigint, has_empty_cell boolean")
 
 
-def _coefficient_rows(prepared: PreparedModel, fit: Fit | None, with_intercept: bool) -> Iterator[tuple]:
+def _coefficient_rows(prepared: PreparedModel, fit: Fit | Failure, with_intercept: bool) -> Iterator[tuple]:
     totals = (prepared.n, prepared.n_event)
     estimable = {INTERCEPT, *prepared.estimable} if prepared.n else set()
     for coefficient, counts in (({INTERCEPT: totals} if with_intercept else {}) | prepared.counts).items():
@@ -76,13 +78,15 @@ def _coefficient_rows(prepared: PreparedModel, fit: Fit | None, with_intercept:
             status = "reference"
         elif coefficient not in estimable:
             status = "aliased"
-        elif fit is None:
-            status = "not_converged"
+        elif isinstance(fit, Failure):
+            status = fit.value
+        elif None in fit.estimates[coefficient]:
+            status = Failure.OUT_OF_PASSES.value
         else:
             status = "ok"
             beta, std_error, low, high = fit.estimates[coefficient]
             with np.errstate(over="ignore"):
-                ratios = [None if value is None else np.exp(value) for value in (beta, low, high)]
+                ratios = np.exp([beta, low, high])
             numbers = [beta, std_error, *ratios, normal_two_sided(beta / std_error), -2 * fit.loglik]
         yield (*prepared.model.tags.values(), *coefficient, *counts, *totals, *numbers, status)
 

@@ -1,14 +1,13 @@
 """Cox regression against known answers and one-at-a-time fits."""
 
-import math
-
 import numpy as np
 import pytest
 
-from cohortloom.models import risk_sets
+from cohortloom.models import newton
 from cohortloom.models.cox import fit_cox
 from cohortloom.models.design import Model
 from cohortloom.operators.reshape import literal_table
+from cohortloom.operators.skew import SEGMENT_ROWS_SETTING
 from tests.support.compare import as_dicts, assert_rows
 from tests.support.fits import ExpectedFit
 from tests.support.settings import settings
@@ -81,10 +80,36 @@ def test_a_term_that_varies_in_no_risk_set_has_no_unique_maximum(spark):
     assert_rows(fitted.select("status", "beta"), [("not_converged", None)] * 2)
 
 
-@pytest.mark.parametrize("censored", [0, 1_000_000])
-def test_quadrature_over_a_huge_tie_equals_the_plain_sum(monkeypatch, censored):
-    of_deaths = np.array([[1.0, 0.3], [0.3, 0.8]]) * 3_000_000
-    tie = risk_sets.Tie(5.0, 3_000_000, of_deaths, of_deaths + np.array([[1.0, -0.5], [-0.5, 0.9]]) * censored)
-    by_quadrature = tie.terms()
-    monkeypatch.setattr(risk_sets, "LARGEST_PLAIN_TIE", math.inf)
-    assert by_quadrature == pytest.approx(tie.terms(), rel=1e-11)
+@pytest.mark.parametrize("wild", [[20_000.0], [99_999.0, 50_000.0, 9_000.0]])
+def test_wild_values_on_the_first_deaths_do_not_overflow(spark, any_segments, wild):
+    given = [*random_rows(np.random.default_rng(3), 600), *[(at - 9.0, 1, x, "a") for at, x in enumerate(wild)]]
+    rows = literal_table(spark, [*given, (-20.0, 0, 50.0, "b")], SCHEMA)
+    fitted = as_dicts(fit_cox(rows, "time", [Model("died", ["x", "group"])], LEVELS))
+    assert {row["status"] for row in fitted} == {"ok", "reference"} and fitted[0]["beta"] * wild[0] > 1000
+    ExpectedFit(as_dicts(rows), "died", ["x", "group"], LEVELS, "time").check_all(fitted)
+
+
+def test_deaths_in_the_order_of_a_term_have_no_finite_maximum(spark):
+    rows = literal_table(spark, [(float(at), 1, -(at**2.0), "a") for at in range(60)], SCHEMA)
+    assert_rows(fit_cox(rows, "time", [Model("died", ["x"])]).select("status"), [("not_converged",)])
+
+
+def test_a_climb_that_runs_out_of_passes_says_so(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    rows = literal_table(spark, random_rows(np.random.default_rng(2), 300), SCHEMA)
+    assert_rows(fit_cox(rows, "time", [Model("died", ["x"])]).select("status", "beta"), [("unfinished", None)])
+
+
+@pytest.mark.parametrize("block_rows", ["100000", "20000"])
+def test_a_huge_tie_equals_the_plain_sum_in_one_block_or_several(spark, block_rows):
+    rows = spark.range(80_000).selectExpr("int(id >= 60000) AS time", "1 - time AS died", "id % (5 - 2 * time) AS x")
+    with settings(spark, {SEGMENT_ROWS_SETTING: block_rows}):
+        (found,) = fit_cox(rows, "time", [Model("died", ["x"])]).collect()
+
+    x = np.concatenate([np.arange(60_000) % 5, np.arange(60_000, 80_000) % 3])
+    powers = np.exp(found.beta * x) * x ** np.arange(3)[:, None]
+    gone = np.arange(60_000) / 60_000
+    total, first, second = powers.sum(axis=1)[:, None] - gone * powers[:, :60_000].sum(axis=1)[:, None]
+    assert (first / total).sum() == pytest.approx(x[:60_000].sum(), rel=1e-11)
+    assert found.std_error == pytest.approx((second / total - (first / total) ** 2).sum() ** -0.5, rel=1e-8)
+    assert found.deviance == pytest.approx(2 * (np.log(total).sum() - found.beta * x[:60_000].sum()), rel=1e-11)

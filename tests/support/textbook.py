@@ -130,10 +130,12 @@ def cox_likelihood(x, time, event):
         presence[row] = (time >= time[death]) - tied * tied[:death].sum() / tied.sum()
 
     def at(beta):
-        weights = presence * np.exp(x @ beta)
+        log_hazards = np.where(presence > 0, x @ beta, -np.inf)
+        largest = log_hazards.max(axis=1)
+        weights = presence * np.exp(log_hazards - largest[:, None])
         shares = weights / weights.sum(axis=1, keepdims=True)
         means = shares @ x
-        loglik = (x[deaths] @ beta - np.log(weights.sum(axis=1))).sum()
+        loglik = (x[deaths] @ beta - largest - np.log(weights.sum(axis=1))).sum()
         return loglik, (x[deaths] - means).sum(axis=0), (x.T * shares.sum(axis=0)) @ x - means.T @ means
 
     return at
