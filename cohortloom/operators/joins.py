@@ -1,13 +1,17 @@
 """Joins that need more than `DataFrame.join`. Spark picks the algorithm from the sizes it measures."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.skew import lookup_join
+from cohortloom.functions.columns import ColumnLike
+from cohortloom.operators.skew import HotKeys, lookup_join, segment_rows
 
 MAX_BROADCAST_ROWS = 100_000
+# Pairs stream out of a join unsorted, so a task may make more of them than it would take rows.
+PAIRS_PER_SEGMENT_ROW = 10
 
 
 def broadcast_if_short(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -40,12 +44,33 @@ def join_on(
     return joined.drop(*twins.values())
 
 
-def natural_join(left: DataFrame, right: DataFrame, *, null_safe: bool = True) -> DataFrame:
-    """Pair the rows that agree in every column the two tables share."""
+def null_safe_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: ColumnLike = "rid"
+) -> DataFrame:
+    """`lookup_join` in which null matches null."""
+    rows, lookup, salts = HotKeys(rows, keys).deal(rows, lookup, spread_by)
+    return join_on(rows, lookup, [*keys, *salts], how, null_safe=True).drop(*salts)
+
+
+def natural_join(
+    left: DataFrame, right: DataFrame, *, null_safe: bool = True, row_ids: tuple[ColumnLike, ColumnLike] | None = None
+) -> DataFrame:
+    """Pair the rows that agree in every column the two tables share.
+
+    With `row_ids`, which tell the rows of each side apart, the pairs of a key are made in tiles of bounded
+    size, by as many tasks.
+    """
     shared = [name for name in left.columns if name in right.columns]
     if not shared:
         raise ValueError("The tables share no column to join on.")
-    return join_on(left, right, shared, null_safe=null_safe)
+    salts = []
+    if row_ids:
+        tile_side = math.isqrt(PAIRS_PER_SEGMENT_ROW * segment_rows(left.sparkSession))
+        hot_left, hot_right = HotKeys(left, shared, tile_side), HotKeys(right, shared, tile_side)
+        left, right, left_salts = hot_left.deal(left, right, row_ids[0], "_left_salt")
+        right, left, right_salts = hot_right.deal(right, left, row_ids[1], "_right_salt")
+        salts = [*left_salts, *right_salts]
+    return join_on(left, right, [*shared, *salts], null_safe=null_safe).drop(*salts)
 
 
 def keep_containing(rows: DataFrame, keys: DataFrame, column: str, spread_by: str = "rid") -> DataFrame:

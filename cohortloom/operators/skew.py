@@ -7,10 +7,10 @@ step relies on the join's partitioning. Salting depends on neither.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.columns import ColumnLike
+from cohortloom.functions.columns import ColumnLike, all_present
 
 SEGMENT_ROWS_SETTING = "spark.cohortloom.segmentRows"
 DEFAULT_SEGMENT_ROWS = 100_000
@@ -28,10 +28,10 @@ def segment_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, segment_size: int | None = None) -> bool:
     """Whether Spark's size estimate, which errs upwards after joins, rules out groups worth splitting."""
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= SMALL_TABLE_BYTES_PER_ROW * segment_rows(rows.sparkSession)
+    return estimated_bytes <= SMALL_TABLE_BYTES_PER_ROW * (segment_size or segment_rows(rows.sparkSession))
 
 
 class HotKeys:
@@ -40,32 +40,67 @@ class HotKeys:
     The estimate only balances the work. A join gives the same rows whichever keys count as hot.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], segment_size: int | None = None):
         self._keys = list(keys)
         self._draws = {}
         key_values = rows.select(*keys)
-        if not is_small(key_values):
-            share = min(1.0, DRAWS_PER_SEGMENT / segment_rows(rows.sparkSession))
+        if not is_small(key_values, segment_size):
+            share = min(1.0, DRAWS_PER_SEGMENT / (segment_size or segment_rows(rows.sparkSession)))
             draws = key_values.sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
             hottest = draws.where(F.col("count") > DRAWS_PER_SEGMENT).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
             self._draws = dict(hottest.collect())
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: ColumnLike = "rid") -> DataFrame:
-        """An inner, left, semi or anti join on the keys, with a `lookup` that has few rows per key.
+    @property
+    def exist(self) -> bool:
+        """Whether any key is hot."""
+        return bool(self._draws)
 
-        A hot key's rows are dealt out by the hash of `spread_by`, and its lookup rows go to each share.
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys, of which there are at most `MAX_HOT_KEYS`."""
+        return F.xxhash64(*self._keys).isin(*self._draws)
+
+    def deal(
+        self, rows: DataFrame, others: DataFrame, spread_by: ColumnLike, salt: str = "_salt"
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Deal a hot key's `rows` into shares by the hash of `spread_by`, and copy its `others` to each share.
+
+        Returns both tables and the columns that they gained, on which a join must match too.
         """
-        if not self._draws:
-            return rows.join(lookup, self._keys, how)
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"A {how} join cannot be salted.")
-        if rows.select(*self._keys).dtypes != lookup.select(*self._keys).dtypes:
+        if not self.exist:
+            return rows, others, []
+        if rows.select(*self._keys).dtypes != others.select(*self._keys).dtypes:
             raise ValueError("The keys must have the same types on both sides.")
         n_salts = min(math.ceil(max(self._draws.values()) / DRAWS_PER_SEGMENT), MAX_SALTS)
-        shares = F.when(F.xxhash64(*self._keys).isin(*self._draws), n_salts).otherwise(1)
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-        return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        shares = F.when(self.is_hot, n_salts).otherwise(1)
+        dealt = rows.withColumn(salt, F.pmod(F.hash(spread_by), shares))
+        return dealt, others.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1))), [salt]
+
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        how: str = "inner",
+        spread_by: ColumnLike = "rid",
+        lookup_id: str | None = None,
+        also_on: Sequence[str] = (),
+    ) -> DataFrame:
+        """An inner, left, semi or anti join on the keys and `also_on`, in which the hot keys' rows are dealt out.
+
+        If a key may have many rows in `lookup` too, name a column `lookup_id` that tells those apart and is
+        never null. They are then dealt out as well, in an inner or left join.
+        """
+        if how not in (("inner", "left") if lookup_id else ("inner", "left", "left_semi", "left_anti")):
+            raise ValueError(f"A {how} join cannot be salted.")
+        keys = [*self._keys, *also_on]
+        crowded = HotKeys(lookup.where(all_present(*keys)), keys) if lookup_id else None
+        rows, lookup, salts = self.deal(rows, lookup, spread_by)
+        if not crowded or not crowded.exist:
+            return rows.join(lookup, [*keys, *salts], how).drop(*salts)
+        lookup, rows, more_salts = crowded.deal(lookup, rows, lookup_id, "_lookup_salt")
+        joined = rows.join(lookup, [*keys, *salts, *more_salts], how).drop(*salts, *more_salts)
+        # A key that is crowded in the lookup has matches, even if none of them fell to this share.
+        return joined.where(F.isnotnull(lookup_id) | ~crowded.is_hot)
 
 
 def lookup_join(

@@ -4,12 +4,14 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortloom.functions import body
 from cohortloom.functions.dates import elapsed_months
 from cohortloom.functions.levels import annotate, recode, two_level
 from cohortloom.functions.text import sentence_case
 from cohortloom.operators.columns import null_non_finite
+from cohortloom.operators.reshape import stack
 from cohortloom.operators.skew import HotKeys
 from cohortloom.plans.cleaning.readings import vitals_at_scan
 from cohortloom.plans.cleaning.samples import LINK_INPUTS, link_shipments, study_shipments
@@ -57,6 +59,14 @@ def clean_demographics(registry: DataFrame) -> DataFrame:
     return registry.select(*[column for name in registry.columns for column in replacements.get(name, [name])])
 
 
+def find_busy_patients(
+    manifest: DataFrame, samples_selected: DataFrame, registry: DataFrame, vital_status: DataFrame
+) -> HotKeys:
+    """The patients with very many rows in any extract whose rows the analysis table repeats."""
+    tables = study_shipments(manifest), samples_selected, registry, vital_status
+    return HotKeys(stack(table.select("mrn") for table in tables), ["mrn"])
+
+
 def build_analysis_table(
     manifest: DataFrame,
     ch_calls: DataFrame,
@@ -65,22 +75,23 @@ def build_analysis_table(
     vital_status: DataFrame,
     body_comp: DataFrame,
     ht_wt: DataFrame,
+    busy: HotKeys | None = None,
 ) -> DataFrame:
     """Join each shipped sample to its tumour, follow-up, CT slice and readings; derive size and survival.
 
     Nothing is filtered or deduplicated: a repeated source row repeats the sample, and `ROW_KEY`
-    tells such rows apart.
+    tells such rows apart. `busy` spares the search for busy patients if they are known.
     """
     tumours = clean_demographics(null_non_finite(registry)).withColumnRenamed("rid", "registry_rid")
-    per_patient = (
-        vital_status.withColumnRenamed("rid", "status_rid"),
-        pick_latest_slices(body_comp).drop("slice_rid"),
-        vitals_at_scan(manifest, body_comp, ht_wt),
-    )
-    joined = link_shipments(manifest, ch_calls, samples_selected).join(tumours, ["mrn", "tumor_id"], "left")
-    busy_patients = HotKeys(study_shipments(manifest), ["mrn"])
-    for details in per_patient:
-        joined = busy_patients.join(joined, details, "left", spread_by="manifest_rid")
+    statuses = vital_status.withColumnRenamed("rid", "status_rid")
+    slices = pick_latest_slices(body_comp).drop("slice_rid")
+    busy = busy or find_busy_patients(manifest, samples_selected, registry, vital_status)
+
+    joined = link_shipments(manifest, ch_calls, samples_selected)
+    joined = busy.join(joined, tumours, "left", F.struct(*ROW_KEY[:3]), "registry_rid", also_on=["tumor_id"])
+    joined = busy.join(joined, statuses, "left", F.struct(*ROW_KEY[:4]), "status_rid")
+    for per_patient in (slices, vitals_at_scan(manifest, body_comp, ht_wt)):
+        joined = busy.join(joined, per_patient, "left", F.struct(*ROW_KEY))
     leading = [*ROW_KEY, *SAMPLE_COLUMNS]
     derived = (
         joined.select(*leading, *[name for name in joined.columns if name not in leading])

@@ -58,9 +58,9 @@ def link_shipments(manifest: DataFrame, ch_calls: DataFrame, samples_selected: D
     requests = samples_selected.select(
         F.col("rid").alias("request_rid"), "mrn", F.explode(listed_ids).alias("sample_id_requested"), *REQUEST_DETAILS
     )
-    linked = shipped
-    for found, keys in ((statuses, ["sample_id_requested"]), (requests, ["mrn", "sample_id_requested"])):
-        linked = HotKeys(shipped, keys).join(linked, found, "left", spread_by="manifest_rid")
+    linked = lookup_join(shipped, statuses, ["sample_id_requested"], "left", "manifest_rid")
+    much_shipped = HotKeys(shipped, ["mrn", "sample_id_requested"])
+    linked = much_shipped.join(linked, requests, "left", "manifest_rid", lookup_id="request_rid")
     sample = ("mrn", "study_id", "ch_status", "sample_id_requested", "sample_id_germline")
     return linked.select("call_rid", "manifest_rid", "request_rid", *sample, *REQUEST_DETAILS)
 

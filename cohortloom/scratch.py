@@ -25,3 +25,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and cut its lineage, in a way that survives the loss of executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def columnar_copy(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, for wide rows of which several passes each read a few columns."""
+    folder = output_folder(frame.sparkSession, None)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

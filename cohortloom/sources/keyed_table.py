@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.operators.joins import join_on
+from cohortloom.operators.joins import null_safe_lookup
 from cohortloom.sources import files
 
 FULL_COPY_EVERY = 16
@@ -55,7 +55,7 @@ class KeyedTable:
         if len(live) > 1:
             changes = rows.where(F.col("version") > live[0].name.removeprefix("version="))
             newest = changes.groupBy(*self.keys).agg(F.max("version").alias("_newest"))
-            rows = join_on(rows, newest, self.keys, "left", null_safe=True)
+            rows = self._look_up(rows, newest, "left")
             rows = rows.where(F.col("version") == F.coalesce("_newest", "version"))
         return rows.drop("version", "_newest")
 
@@ -70,10 +70,13 @@ class KeyedTable:
             return
         version = Version(len(applied), "changes" if len(applied) % self.full_every else "full", label)
         if applied and version.kind == "full":
-            untouched = join_on(self.read(), changes.select(*self.keys), self.keys, "left_anti", null_safe=True)
+            untouched = self._look_up(self.read(), changes.select(*self.keys).distinct(), "left_anti")
             changes = untouched.unionByName(changes)
         files.write_table(changes, self.folder, version.name)
 
+    def _look_up(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
+        return null_safe_lookup(rows, per_key, self.keys, how, spread_by=F.struct("*"))
+
     def _versions(self) -> list[Version]:
         names = files.complete_children(self.spark, self.folder)
         parts = (name.removeprefix("version=").split("_", 2) for name in names)

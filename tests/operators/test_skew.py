@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortloom.operators.skew import lookup_join
+from cohortloom.operators.skew import HotKeys, lookup_join
 from tests.support.compare import assert_rows
 from tests.support.settings import NO_BROADCAST, settings
 
@@ -23,6 +23,13 @@ def test_salting_changes_no_row(rows, lookup, short_segments, how):
     assert_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_keys_that_are_hot_in_the_lookup_or_on_both_sides_change_no_row(spark, rows, short_segments, how):
+    keys = "CASE WHEN id < 20 THEN 0 WHEN id < 900 THEN 1500 WHEN id < 920 THEN 1501 WHEN id < 1100 THEN id END AS key"
+    crowded = spark.range(1200).selectExpr(keys, "id AS value")
+    assert_rows(HotKeys(rows, ["key"]).join(rows, crowded, how, lookup_id="value"), rows.join(crowded, "key", how))
+
+
 def test_a_hot_key_and_the_null_key_reach_every_task(spark, rows, lookup, short_segments):
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
         placed = lookup_join(rows, lookup, ["key"], "left").withColumn("task", F.spark_partition_id())
