@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortloom.operators.picks import first_per_key
 from cohortloom.plans.ingest.workbooks import KINDS, read_target
 from cohortloom.scratch import checkpoint, output_folder
-from cohortloom.sources.deliveries import read_workbooks
+from cohortloom.sources.deliveries import new_deliveries, read_workbooks
 from cohortloom.sources.extracts import read_extract
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.sources.schemas import data_columns
@@ -36,8 +36,8 @@ class FollowUpStore:
     def merge(self, workbooks: DataFrame) -> None:
         """Write the patients for whom the workbooks not yet merged have later news than the store."""
         if self.merged_files.labels():
-            workbooks = workbooks.join(self.merged_files.read(), "file_name", "left_anti")
-            if workbooks.isEmpty():
+            workbooks = new_deliveries(workbooks, self.merged_files.read())
+            if workbooks is None:
                 return
         delivered = read_target(workbooks, "vital_status", keep=("file_name", "delivered_on"))
         origin = ("delivered_on", "file_name", "bigint(row_no) AS row_no")

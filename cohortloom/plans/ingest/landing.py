@@ -15,7 +15,7 @@ from cohortloom.operators.reshape import literal_table, stack_tagged
 from cohortloom.plans.ingest.workbooks import KINDS, TARGETS
 from cohortloom.scratch import checkpoint, output_folder
 from cohortloom.sources import files
-from cohortloom.sources.deliveries import read_workbooks
+from cohortloom.sources.deliveries import new_deliveries, read_workbooks
 from cohortloom.sources.workbooks import decode_rows, typed_rows, unreadable_files
 
 REPORT = "load_report"
@@ -26,11 +26,11 @@ def land(workbooks: DataFrame, folder: str) -> DataFrame:
     """Land the files that no earlier load has seen, and return the report of all loads."""
     spark = workbooks.sparkSession
     loads = files.complete_children(spark, f"{folder}/{REPORT}")
-    new = workbooks.where(F.col("kind").isin(*KINDS)).select("file_name", "kind", "content")
+    new = workbooks.where(F.col("kind").isin(*KINDS))
     if loads:
-        new = new.join(read_landed(spark, folder, REPORT), "file_name", "left_anti")
-    if not loads or not new.isEmpty():
-        _write_load(new, folder, f"load={len(loads):06d}")
+        new = new_deliveries(new, read_landed(spark, folder, REPORT))
+    if new is not None:
+        _write_load(new.select("file_name", "kind", "content"), folder, f"load={len(loads):06d}")
     return read_landed(spark, folder, REPORT)
 
 

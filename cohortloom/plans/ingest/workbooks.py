@@ -40,21 +40,21 @@ KINDS = tuple(dict.fromkeys(target.kind for target in TARGETS.values()))
 def read_target(workbooks: DataFrame, table: str, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """The typed rows that the workbooks hold for one table. Files of other kinds are not opened."""
     kind, sheet = TARGETS[table]
-    return typed_rows(decode_rows(workbooks.where(F.col("kind") == kind).select(*keep, "content")), sheet, keep)
+    return typed_rows(decode_rows(workbooks.where(F.col("kind") == kind).select(*keep, "content"), sheet), sheet, keep)
 
 
 def workbook_cells(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: dt.date | None = None
 ) -> DataFrame:
     """Read all workbooks into one searchable table of cell values, and save the list of unreadable files."""
-    rows = checkpoint(_decode_all(spark, input_dir))
+    rows = checkpoint(decode_rows(_all_files(spark, input_dir)))
     Snapshots(spark, output_dir, run_date).save("unreadable_workbooks", unreadable_files(rows))
     return cell_values(rows)
 
 
 def workbook_headers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn the display headers of every delivered sheet into unique snake_case column names."""
-    return header_names(_decode_all(spark, input_dir))
+    return header_names(decode_rows(_all_files(spark, input_dir), last_row=1))
 
 
 def workbook_vitals(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -72,5 +72,5 @@ def workbook_calls(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_target(read_workbooks(spark, input_dir, KINDS), "ch_calls")
 
 
-def _decode_all(spark: SparkSession, input_dir: str) -> DataFrame:
-    return decode_rows(read_workbooks(spark, input_dir, KINDS).select("file_name", "content"))
+def _all_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_workbooks(spark, input_dir, KINDS).select("file_name", "content")

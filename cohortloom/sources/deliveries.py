@@ -1,13 +1,15 @@
 """Files that the sites deliver, either gathered in an extract or lying loose in a folder."""
 
+import re
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.text import extract
+from cohortloom.operators.joins import broadcast_if_short
 from cohortloom.operators.reshape import literal_table
+from cohortloom.scratch import checkpoint
 from cohortloom.sources import files
 from cohortloom.sources.extracts import read_extract
 
@@ -30,6 +32,21 @@ def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
     return _loose_files(spark, folder, "csv").withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
+def new_deliveries(deliveries: DataFrame, seen: DataFrame) -> DataFrame | None:
+    """The deliveries whose `file_name` is not in `seen`, or None if there are none.
+
+    The names are compared first, without the files' contents. Contents are then read only from the day of
+    the oldest new delivery on, and are not shuffled unless the new names are too many to broadcast.
+    """
+    names = deliveries.select("file_name", "delivered_on")
+    new = checkpoint(names.join(seen.select("file_name"), "file_name", "left_anti"))
+    count, oldest = new.agg(F.count("*"), F.min("delivered_on")).first()
+    if not count:
+        return None
+    recent = deliveries.where(F.isnull("delivered_on") | (F.col("delivered_on") >= F.lit(oldest)))
+    return recent.join(broadcast_if_short(new.select("file_name")), "file_name", "left_semi")
+
+
 def _loose_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """Rows of file_name (relative to the folder), delivered_on (its last change) and content."""
     pattern = f"*.{{{extension},{extension.upper()}}}"
@@ -38,8 +55,8 @@ def _loose_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     named = found.selectExpr(
         f"substr(path, {len(prefix) + 1}) AS file_name", "to_date(modificationTime) AS delivered_on", "content"
     )
-    # Spark lists files of no bytes but gives no row for them, and an empty delivery must be reported.
-    depth = urlsplit(prefix).path.count("/")
-    listed = [(unquote(urlsplit(uri).path).split("/", depth)[-1], b"") for uri in found.inputFiles()]
-    empty = literal_table(spark, listed, "file_name string, content binary").join(named, "file_name", "left_anti")
+    # Spark gives no row for a file of no bytes, and an empty delivery must be reported. Hidden files are none.
+    is_delivery = re.compile(rf"([^._/][^/]*/)*[^._/][^/]*\.({extension}|{extension.upper()})").fullmatch
+    names = filter(is_delivery, (path.removeprefix(prefix) for path in files.empty_files(spark, folder)))
+    empty = literal_table(spark, [(name, b"") for name in names], "file_name string, content binary")
     return named.unionByName(empty, allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """Folders on whatever file system Spark writes to, and tables that say when they are complete."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -42,6 +44,16 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getName() for child in children if file_system.exists(child.suffix(f"/{COMPLETE_MARKER}")))
 
 
+def empty_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The full names of the files of no bytes in and below `folder`. The listing is streamed, not kept."""
+    file_system, location = _locate(spark, folder)
+    listing = file_system.listFiles(location, True)
+    while listing.hasNext():
+        status = listing.next()
+        if not status.getLen():
+            yield status.getPath().toString()
+
+
 def write_table(frame: DataFrame, parent: str, name: str) -> DataFrame:
     """Write `frame` as the Parquet table `name` in `parent`, mark it complete and return it as stored.
 

@@ -1,6 +1,6 @@
 """Workbooks as tables. Files are decoded in parallel; everything after that is a projection, with no shuffle."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -16,7 +16,7 @@ from cohortloom.functions.names import clean_names
 from cohortloom.functions.numbers import finite, whole_number
 from cohortloom.functions.text import id_text, null_if
 from cohortloom.sources.schemas import Columns
-from cohortloom.sources.xlsx import DECODING_ERRORS, decode_workbook
+from cohortloom.sources.xlsx import DECODING_ERRORS, LAST_ROW, decode_workbook
 
 ROWS_PER_BATCH = 10_000
 # Serial dates below this are upset by the fictitious 29 February 1900; those above are not dates.
@@ -39,21 +39,29 @@ class Sheet:
 
     def is_chosen(self) -> Column:
         """True on the decoded rows of this sheet."""
-        return F.col("lookup_name") == self.name.strip(" ") if self.name else F.col("sheet_no") == 1
+        return self.matches(F.col("lookup_name"), F.col("sheet_no"))
 
+    def matches(self, lookup_name: Column | str | None, sheet_no: Column | int) -> Column | bool:
+        """Whether a sheet of this lookup name and number is the one, for columns or for plain values."""
+        return lookup_name == self.name.strip(" ") if self.name else sheet_no == 1
 
-def decode_rows(files: DataFrame) -> DataFrame:
+
+def decode_rows(files: DataFrame, only: Sheet | None = None, last_row: int = LAST_ROW) -> DataFrame:
     """Replace each file's `content` by one row per sheet row, holding that row's `cells`.
 
     Each cell carries the cleaned `name` of its column's header. Row 1 of a sheet is present even if
     empty. `lookup_name` is the sheet's trimmed name, on the one sheet that the name selects: an exact
     match, else the first. An unreadable file gives a single row, with the reason in `error`.
+
+    `only` and `last_row` spare the work of handing over rows that are not wanted. Damage anywhere in a
+    file still makes it unreadable.
     """
     slots = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < slots:
         files = files.repartition(slots, "file_name")
     schema = StructType(files.drop("content").schema.fields + StructType.fromDDL(_DECODED).fields)
-    return files.mapInArrow(partial(_decode_batches, to_arrow_schema(schema)), schema)
+    decode = partial(_decode_file, only, last_row)
+    return files.mapInArrow(partial(_decode_batches, to_arrow_schema(schema), decode), schema)
 
 
 def unreadable_files(rows: DataFrame) -> DataFrame:
@@ -113,14 +121,16 @@ def _convert(text: Column, number: Column, cell_type: Column, dtype: str) -> Col
     raise ValueError(f"Cells cannot be read as {dtype}.")
 
 
-def _decode_batches(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    schema: pa.Schema, decode: Callable[[bytes], Iterator[tuple]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     files = (file for batch in batches for file in batch.to_pylist())
-    rows = ((*file.values(), *row) for file in files for row in _decode_file(file.pop("content")))
+    rows = ((*file.values(), *row) for file in files for row in decode(file.pop("content")))
     while chunk := list(islice(rows, ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))
 
 
-def _decode_file(content: bytes) -> Iterator[tuple]:
+def _decode_file(only: Sheet | None, last_row: int, content: bytes) -> Iterator[tuple]:
     try:
         workbook = decode_workbook(content)
     except DECODING_ERRORS as error:
@@ -131,8 +141,11 @@ def _decode_file(content: bytes) -> Iterator[tuple]:
         trimmed = name.strip(" ")
         lookup_name = trimmed if trimmed == name or trimmed not in taken else None
         taken.add(trimmed)
+        if only and not only.matches(lookup_name, sheet_no):
+            continue
         headers = {cell.column_no: cell.text_value for cell in rows.setdefault(1, []) if cell.cell_type == "text"}
         names = dict(zip(headers, clean_names(headers.values()), strict=True))
         for row_no, cells in rows.items():
-            named_cells = [(*cell, names.get(cell.column_no)) for cell in cells]
-            yield None, workbook.counts_from_1904, sheet_no, name, lookup_name, row_no, named_cells
+            if row_no <= last_row:
+                named_cells = [(*cell, names.get(cell.column_no)) for cell in cells]
+                yield None, workbook.counts_from_1904, sheet_no, name, lookup_name, row_no, named_cells
