@@ -41,6 +41,7 @@ NEEDS_EARLIER_READING = {
     "height_days_before": ("height_m", "bmi", "bmi_cat"),
 }
 BIN_WIDTH_DAYS = {"scan": 100, "weight": 1, "height": 20}
+_MEASURES = ("height", "weight")
 
 
 def summarise_cohorts(cohorts: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def list_late_readings(cohorts: DataFrame) -> DataFrame:
     """The heights and weights that were first measured after treatment began, with negative gaps."""
     readings = [
         (measure, F.col(measure), F.col(f"{measure}_date"), -F.col(f"{measure}_days_after"))
-        for measure in ("height", "weight")
+        for measure in _MEASURES
     ]
     names = ("measure", "value", "reading_date", "gap_days")
     return cohorts.select("cohort", "mrn", F.inline(records(readings, names))).where("gap_days IS NOT NULL")
@@ -102,7 +103,10 @@ def cohort_profile(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: dt.date | None = None
 ) -> DataFrame:
     """Publish the feasibility report of both scan cohorts, straight from the raw extracts."""
-    return publish_profile(checkpoint(_cohorts(spark, input_dir)), Snapshots(spark, output_dir, run_date))
+    cohorts = _cohorts(spark, input_dir)
+    profiled = {"cohort", "mrn", *CONTINUOUS, *CATEGORICAL}
+    narrow = cohorts.select([name for name in cohorts.columns if name in profiled or name.startswith(_MEASURES)])
+    return publish_profile(checkpoint(narrow), Snapshots(spark, output_dir, run_date))
 
 
 def gap_histograms(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cohortloom.functions.columns import nulls_last
 from cohortloom.functions.dates import add_days, elapsed_days
 from cohortloom.operators.asof import asof_join
-from cohortloom.operators.joins import join_on
+from cohortloom.operators.joins import join_on, null_safe_lookup
 from cohortloom.operators.picks import first_per_key
 from cohortloom.operators.reshape import pack_lists
+from cohortloom.operators.skew import HotKeys
 from cohortloom.plans.codebook import SPECIMEN_GRACE_DAYS
 from cohortloom.plans.selection.registry import eligible_tumours
 from cohortloom.sources.extracts import read_extract, read_extracts
@@ -32,22 +33,35 @@ def is_of_types(tissue_types: Sequence[str], sample_types: Sequence[str]) -> Col
     return is_tissue & F.lower("sample_type").isin([name.lower() for name in sample_types])
 
 
-def pack_collections(biobank: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def pack_collections(biobank: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """One row per collection, with its samples written out the way the biobank takes requests.
 
     Family F1 with samples a and b, and F2 with c, give the ids 'a; b or c' and the families
-    'F1 or F2'. A list is null if any of its entries is. `keep` names further columns that are
-    constant within a collection.
+    'F1 or F2'. A list is null if any of its entries is. `chosen` may have a row for each wanted
+    collection; its other columns are kept.
     """
     values = ("sample_id", "sample_type")
-    samples = F.col("samples")
     sample = F.struct(F.isnull("sample_family_id"), "sample_family_id", "rid", *values)
-    collections = biobank.groupBy(*COLLECTION, *keep).agg(
-        F.min("rid").alias("first_rid"), F.sort_array(F.collect_list(sample)).alias("samples")
+    rows, keep = biobank, []
+    if chosen is not None:
+        rows, keep = null_safe_lookup(biobank, chosen, COLLECTION), chosen.drop(*COLLECTION).columns
+
+    # A huge collection, such as the rows without patient and date, is not gathered if all its lists will be null.
+    huge = HotKeys(biobank, COLLECTION)
+    if huge.exist:
+        has_list = F.greatest(*[F.bool_and(F.isnotnull(name)) for name in ("sample_family_id", *values)])
+        flags = biobank.where(huge.is_hot).groupBy(*COLLECTION).agg(has_list.alias("_has_list"))
+        rows = join_on(rows, F.broadcast(flags), COLLECTION, "left", null_safe=True)
+        sample = F.when(F.coalesce("_has_list", F.lit(True)), sample)
+
+    collections = rows.groupBy(*COLLECTION, *keep).agg(
+        F.min("rid").alias("first_rid"),
+        F.count("*").alias("n_samples"),
+        F.sort_array(F.collect_list(sample)).alias("samples"),
     )
+    samples = F.when(F.size("samples") > 0, F.col("samples"))
     lists = pack_lists(samples, "sample_family_id", values, SAMPLE_SEPARATOR, FAMILY_SEPARATOR)
-    n_samples = F.size(samples).cast("bigint").alias("n_samples")
-    return collections.select("first_rid", *COLLECTION, *lists, n_samples, *keep)
+    return collections.select("first_rid", *COLLECTION, *lists, "n_samples", *keep)
 
 
 def pick_specimens(biobank: DataFrame, tumours: DataFrame, grace_days: int = SPECIMEN_GRACE_DAYS) -> DataFrame:
@@ -72,9 +86,8 @@ def pick_specimens(biobank: DataFrame, tumours: DataFrame, grace_days: int = SPE
         ["mrn"],
         ["gap_days", F.asc_nulls_last("tissue_type"), "specimen_collection_dt"],
     )
-    samples = join_on(biobank, chosen, COLLECTION, null_safe=True)
     return (
-        pack_collections(samples, keep=["gap_days"])
+        pack_collections(biobank, chosen)
         .withColumnsRenamed(GERMLINE_NAMES)
         .select("mrn", "tissue_type", *GERMLINE_NAMES.values(), "gap_days")
     )
