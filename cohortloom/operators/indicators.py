@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cohortloom.operators.ordered import OrderedGroups
-from cohortloom.operators.reshape import records
 from cohortloom.operators.skew import HotKeys
 
 
@@ -23,23 +23,28 @@ def name_columns(vocabulary: DataFrame, item: str) -> DataFrame:
     return vocabulary.withColumn("column_name", F.concat_ws("_", F.lit(item), letters, "index"))
 
 
+def item_sets(rows: DataFrame, key: str, item: str) -> DataFrame:
+    """One row per key, with the array of its distinct non-null items."""
+    return rows.groupBy(key).agg(F.collect_set(item).alias(item))
+
+
 def one_hot(rows: DataFrame, item: str, columns: Mapping[str, str]) -> DataFrame:
-    """Replace `item` by one 0/1 column per entry of `columns`, which maps a name to its value."""
-    value = F.col(item)
-    return rows.withColumns({name: value.eqNullSafe(held).cast("int") for name, held in columns.items()}).drop(item)
+    """Replace `item`, a value or an array, by one 0/1 column per entry of `columns`, which maps a name to its value."""
+    held = F.col(item) if isinstance(rows.schema[item].dataType, ArrayType) else F.array(item)
+    flags = [F.zeroifnull(F.array_contains(held, value).cast("int")).alias(name) for name, value in columns.items()]
+    return rows.select(*rows.drop(item).columns, *flags)
 
 
 def dense_matrix(rows: DataFrame, key: str, item: str, columns: Mapping[str, str]) -> DataFrame:
-    """One row per key, with 1 under each item that it holds at least once and 0 elsewhere."""
-    if not columns:
-        return rows.select(key).distinct()
-    return one_hot(rows, item, columns).groupBy(key).agg(*[F.max(name).alias(name) for name in columns])
+    """One row per key, with 1 under each item that it holds at least once and 0 elsewhere. It widens last."""
+    return one_hot(item_sets(rows, key, item), item, columns)
 
 
-def matrix_cells(matrix: DataFrame, key: str, item: str, columns: Mapping[str, str]) -> DataFrame:
-    """A dense matrix as rows of key, item and `present`, zeros included."""
-    cells = records([(held, F.col(name)) for name, held in columns.items()], (item, "present"))
-    return matrix.select(key, F.inline(cells.cast(f"array<struct<{item}: string, present: int>>")))
+def matrix_cells(sets: DataFrame, key: str, item: str, vocabulary: DataFrame) -> DataFrame:
+    """For every key of `item_sets` and every item of the vocabulary, whether it is `present` (1) or not (0)."""
+    cells = sets.select(key, F.col(item).alias("_held"), vocabulary.agg(F.collect_list(item)).scalar().alias("_items"))
+    cells = cells.withColumn(item, F.explode("_items"))
+    return cells.select(key, item, F.array_contains("_held", F.col(item)).cast("int").alias("present"))
 
 
 def sparse_matrix(rows: DataFrame, key: str, item: str, vocabulary: DataFrame) -> DataFrame:

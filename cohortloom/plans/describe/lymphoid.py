@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators.joins import natural_join
+from cohortloom.plans.cleaning.analysis import ROW_KEY
 from cohortloom.plans.codebook import LYMPHOID_CH
 from cohortloom.plans.features.mutations import with_patient_totals
-from cohortloom.plans.features.table import build_feature_table, read_analysis_and_calls
+from cohortloom.plans.features.table import read_features_and_calls
+from cohortloom.scratch import checkpoint
 
 SHARED_WITH_CALLS = ("mrn", "ch_status", "patient_l_ch", "n_mutations")
 PATIENT_DETAILS = ("os_event", "os_months", "sex", "race", "ethnicity_src_desc", "myosteatosis", "sarcopenia", "bmi")
+LISTED_COLUMNS = (*ROW_KEY, *SHARED_WITH_CALLS, *PATIENT_DETAILS)
 
 
 def list_lymphoid_calls(features: DataFrame, calls: DataFrame) -> DataFrame:
@@ -19,13 +22,12 @@ def list_lymphoid_calls(features: DataFrame, calls: DataFrame) -> DataFrame:
     only for patients who have nothing else to show.
     """
     is_lymphoid = F.col("patient_l_ch") == LYMPHOID_CH
-    patients = features.where(is_lymphoid).select(*SHARED_WITH_CALLS, *PATIENT_DETAILS)
-    listed = natural_join(patients, with_patient_totals(calls).where(is_lymphoid))
+    patients = checkpoint(features.where(is_lymphoid).select(*LISTED_COLUMNS))
+    their_calls = checkpoint(with_patient_totals(calls).where(is_lymphoid))
+    listed = natural_join(patients, their_calls, row_ids=(F.struct(*ROW_KEY), "rid"))
     return listed.select("mrn", "rid", "gene", "variant_p", *PATIENT_DETAILS)
 
 
 def lymphoid_ch_listing(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the variants of every patient with lymphoid CH, with outcome, demographics and body composition."""
-    analysis, calls = read_analysis_and_calls(spark, input_dir)
-    columns = [*SHARED_WITH_CALLS, *PATIENT_DETAILS]
-    return list_lymphoid_calls(build_feature_table(analysis, calls, columns), calls)
+    return list_lymphoid_calls(*read_features_and_calls(spark, input_dir, LISTED_COLUMNS))

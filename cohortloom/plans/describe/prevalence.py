@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.numbers import percent
-from cohortloom.plans.features.table import build_feature_table, read_analysis_and_calls, read_features
+from cohortloom.operators.columns import rename_by_pattern
+from cohortloom.operators.skew import HotKeys
+from cohortloom.plans.codebook import MODELLED_GENES
+from cohortloom.plans.features.table import read_features, read_features_and_calls
 from cohortloom.scratch import checkpoint
 
 
@@ -14,13 +17,22 @@ def count_carriers(features: DataFrame, calls: DataFrame) -> DataFrame:
     n_total = F.lit(rows_per_patient.agg(F.sum("n_rows")).first()[0]).cast("bigint")
     carried = calls.unpivot("mrn", ["gene", "variant"], "kind", "item").where("item IS NOT NULL").distinct()
     return (
-        carried.join(rows_per_patient, "mrn")
+        HotKeys(calls, ["mrn"])
+        .join(carried, rows_per_patient, spread_by="item")
         .groupBy("kind", "item")
         .agg(F.sum("n_rows").alias("n"), F.count("*").alias("n_patients"))
         .withColumns({"n_total": n_total, "percent": percent("n", n_total)})
     )
 
 
+def count_modelled_carriers(features: DataFrame) -> DataFrame:
+    """Per gene that is an outcome of the logistic models: the feature rows that carry it, and all of them."""
+    indicators = rename_by_pattern(features.select(*MODELLED_GENES.values()), "^mutation_gene_")
+    cells = indicators.unpivot([], indicators.columns, "gene", "is_carrier")
+    counts = F.sum("is_carrier").alias("n"), F.count("*").alias("n_total")
+    return cells.groupBy(F.upper("gene").alias("gene")).agg(*counts)
+
+
 def tabulate_mutation_counts(features: DataFrame) -> DataFrame:
     """Feature rows by number of mutations. Patients without any count as missing, not as zero."""
     counts = checkpoint(features.groupBy("n_mutations").agg(F.count("*").alias("n")))
@@ -29,12 +41,11 @@ def tabulate_mutation_counts(features: DataFrame) -> DataFrame:
     return counts.dropna().withColumns({"percent": percent("n", n_carriers), "n_missing": n_missing})
 
 
-def mutation_prevalence(spark: SparkSession, input_dir: str) -> DataFrame:
+def mutation_prevalence(spark: SparkSession, input_dir: str, outside_carriers: bool = False) -> DataFrame:
     """Count and give the percent of the cohort that carries each mutated gene and each variant."""
-    analysis, calls = read_analysis_and_calls(spark, input_dir)
-    return count_carriers(build_feature_table(analysis, calls, ["mrn"]), calls)
+    return count_carriers(*read_features_and_calls(spark, input_dir, ["mrn"], outside_carriers))
 
 
-def mutation_count_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def mutation_count_distribution(spark: SparkSession, input_dir: str, outside_carriers: bool = False) -> DataFrame:
     """Tabulate the number of mutations per patient."""
-    return tabulate_mutation_counts(read_features(spark, input_dir, ["n_mutations"]))
+    return tabulate_mutation_counts(read_features(spark, input_dir, ["n_mutations"], outside_carriers))

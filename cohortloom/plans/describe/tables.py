@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.levels import label_of, level_position, recode
+from cohortloom.operators.columns import clean_column_names
 from cohortloom.operators.reshape import literal_table
 from cohortloom.plans.codebook import CH_LEVELS, LEVELS
 from cohortloom.plans.describe.summaries import by_ch_status
@@ -80,13 +81,23 @@ def tabulate_composition(features: DataFrame) -> DataFrame:
     return _in_reading_order(numbered, "section_order", "variable_order")
 
 
+def variable_labels(features: DataFrame) -> DataFrame:
+    """The `label` under which each `variable` is printed."""
+    labels = [(name, label_of(features, name)) for name in features.columns]
+    return literal_table(features.sparkSession, labels, "variable string, label string")
+
+
+def group_sizes(features: DataFrame) -> DataFrame:
+    """One row with the number of patients under each heading of the tables by CH status."""
+    in_groups = [F.count_if(F.col("ch_status") == level).alias(f"N {level}") for level in CH_LEVELS]
+    return clean_column_names(features.agg(F.count("ch_status").alias("N overall"), *in_groups))
+
+
 def with_headings(table: DataFrame, features: DataFrame) -> DataFrame:
     """Add what a printed table needs: each variable's `label` and the size of each group."""
     labels = {name: label_of(features, name) for name in features.columns}
-    in_groups = [F.count_if(F.col("ch_status") == level) for level in CH_LEVELS]
-    sizes = zip(("overall", *HEADINGS), features.agg(F.count("ch_status"), *in_groups).first(), strict=True)
-    headings = {f"n_{heading}": F.lit(size).cast("bigint") for heading, size in sizes}
-    return table.withColumns({"label": recode("variable", labels), **headings})
+    sizes = {name: F.lit(size).cast("bigint") for name, size in group_sizes(features).first().asDict().items()}
+    return table.withColumns({"label": recode("variable", labels), **sizes})
 
 
 def table_one(

@@ -12,10 +12,11 @@ WITH sequenced AS (
          IS NOT DISTINCT FROM [a.call_rid, a.request_rid, a.registry_rid, a.status_rid]
     JOIN (SELECT DISTINCT mrn, ch_status, patient_l_ch FROM patient_calls) c ON c.mrn = a.mrn
 ), carriers AS (
-    SELECT mrn AS carrier, max(n_mutations) AS n_mutations, list_sort(list(DISTINCT gene)) AS carried_genes
+    SELECT mrn AS carrier, max(n_mutations) AS n_mutations, list_sort(list(DISTINCT gene)) AS carried_genes,
+           list_sort(list(DISTINCT variant)) AS carried_variants
     FROM patient_calls WHERE gene IS NOT NULL GROUP BY mrn
 )
-SELECT sequenced.*, n_mutations, coalesce(carried_genes, []) AS genes,
+SELECT sequenced.*, n_mutations, coalesce(carried_genes, []) AS genes, coalesce(carried_variants, []) AS variants,
        list_contains(genes, 'DNMT3A')::INT AS mutation_gene_dnmt3a,
        list_contains(genes, 'PPM1D')::INT AS mutation_gene_ppm1d,
        list_contains(genes, 'TET2')::INT AS mutation_gene_tet2

@@ -1,16 +1,22 @@
 """Clonal haematopoiesis (CH) calls by patient: counts, indicator matrices and changes between releases."""
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.levels import recode, restrict_to
 from cohortloom.functions.text import unite
-from cohortloom.operators.indicators import dense_matrix, matrix_cells, name_columns, number_items, sparse_matrix
+from cohortloom.operators.indicators import (
+    dense_matrix,
+    item_sets,
+    matrix_cells,
+    name_columns,
+    number_items,
+    sparse_matrix,
+)
 from cohortloom.operators.reshape import stack
-from cohortloom.operators.skew import lookup_join
+from cohortloom.operators.skew import HotKeys, lookup_join
 from cohortloom.plans.cleaning.samples import release, sample_owners
 from cohortloom.plans.codebook import CH_LEVELS, LYMPHOID_CH, MODELLED_GENES
 from cohortloom.scratch import checkpoint
@@ -18,7 +24,6 @@ from cohortloom.sources.extracts import read_extracts
 from cohortloom.sources.snapshots import Snapshots
 
 CALL_INPUTS = ("ch_calls", "manifest")
-GENES_PER_PANEL = 1_000
 
 
 def newest_calls(ch_calls: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -72,7 +77,8 @@ def compare_releases(ch_calls: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     strongest = [F.max("old").alias("old"), F.max("new").alias("new")]
     by_sample = sides.groupBy("source_sample_id", "gene").agg(*strongest)
-    by_gene = by_sample.join(sample_owners(manifest), "source_sample_id").groupBy("mrn", "gene").agg(*strongest)
+    owned = HotKeys(manifest, ["source_sample_id"]).join(sample_owners(manifest), by_sample, spread_by="mrn")
+    by_gene = owned.groupBy("mrn", "gene").agg(*strongest)
     by_patient = by_gene.groupBy("mrn").agg(
         *strongest,
         F.sort_array(F.collect_list(F.when(F.isnull("old"), F.col("gene")))).alias("genes_gained"),
@@ -89,22 +95,15 @@ def compare_releases(ch_calls: DataFrame, manifest: DataFrame) -> DataFrame:
     return by_patient.select("mrn", *statuses, "genes_gained", "genes_lost", change.alias("change"))
 
 
-def publish_gene_matrix(calls: DataFrame, snapshots: Snapshots, panel_width: int = GENES_PER_PANEL) -> DataFrame:
+def publish_gene_matrix(calls: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Save the wide matrix and the table that says which column holds which gene; return all cells.
 
-    Very wide tables are slow to plan and to read, so further genes continue in further panels.
+    The genes are collected because they are the matrix's schema.
     """
-    panel = F.concat(F.lit("gene_matrix_"), F.floor(F.col("index") / panel_width) + 1)
-    legend = name_columns(number_items(calls, "gene"), "gene").withColumn("table_name", panel)
-    legend = snapshots.save("gene_matrix_columns", legend)
-    cells = []
-    for number in range(1, max(1, math.ceil(legend.count() / panel_width)) + 1):
-        table = f"gene_matrix_{number}"
-        genes = legend.where(F.col("table_name") == table).select("index", "column_name", "gene").collect()
-        columns = {column_name: gene for _, column_name, gene in sorted(genes)}
-        matrix = snapshots.save(table, dense_matrix(calls, "mrn", "gene", columns))
-        cells.append(matrix_cells(matrix, "mrn", "gene", columns))
-    return stack(cells)
+    legend = snapshots.save("gene_matrix_columns", name_columns(number_items(calls, "gene"), "gene"))
+    columns = {row.column_name: row.gene for row in sorted(legend.collect())}
+    snapshots.save("gene_matrix", dense_matrix(calls, "mrn", "gene", columns))
+    return matrix_cells(item_sets(calls, "mrn", "gene"), "mrn", "gene", legend)
 
 
 def patient_calls(spark: SparkSession, input_dir: str) -> DataFrame:

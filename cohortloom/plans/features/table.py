@@ -9,21 +9,27 @@ from cohortloom.functions.levels import annotate
 from cohortloom.functions.text import null_if
 from cohortloom.operators.quantiles import TERTILE_LEVELS, scale_by_sd, with_tiles
 from cohortloom.operators.reshape import stack
-from cohortloom.plans.cleaning.analysis import ROW_KEY, build_analysis_table, read_analysis_inputs
+from cohortloom.operators.skew import HotKeys
+from cohortloom.plans.cleaning.analysis import ROW_KEY, build_analysis_table, find_busy_patients, read_analysis_inputs
 from cohortloom.plans.codebook import LABELS, LEVELS, MODELLED_GENES
 from cohortloom.plans.features.composition import COMPOSITION, SCALED, TILED, with_composition
 from cohortloom.plans.features.mutations import mutation_profiles, newest_calls
-from cohortloom.scratch import checkpoint
+from cohortloom.scratch import checkpoint, columnar_copy
 
 TERTILE_COLUMNS = {f"{name}_tertcat": name for name in TILED}
 SCALED_COLUMNS = {f"{name}_sdhr": name for name in SCALED}
-CARRIER_COLUMNS = ("n_mutations", "genes", *MODELLED_GENES.values())
+CARRIER_COLUMNS = ("n_mutations", "genes", "variants", *MODELLED_GENES.values())
 FEATURE_LEVELS = LEVELS | dict.fromkeys(TERTILE_COLUMNS, TERTILE_LEVELS)
 FEATURE_LABELS = LABELS | {column: LABELS[name] for column, name in SCALED_COLUMNS.items() if name in LABELS}
 
 
 def build_feature_table(
-    analysis: DataFrame, calls: DataFrame, columns: Iterable[str] | None = None, *, outside_carriers: bool = False
+    analysis: DataFrame,
+    calls: DataFrame,
+    columns: Iterable[str] | None = None,
+    *,
+    outside_carriers: bool = False,
+    busy: HotKeys | None = None,
 ) -> DataFrame:
     """The analysis table with body composition, tertiles, per-SD scales and the mutations of `calls`.
 
@@ -33,36 +39,51 @@ def build_feature_table(
     a control, gets one with only the patient number and `CARRIER_COLUMNS`. That keeps every mutation
     in view, but overstates how common they are.
 
-    Naming `columns` skips the passes for the tertiles and scales that are not among them. The list
-    `variants` comes only if named: it has no bound, and would be repeated on each of a patient's rows.
+    Naming `columns` skips the passes for the tertiles and scales that are not among them. `busy` spares
+    the search of `analysis` for patients with very many rows, if they are known.
     """
     rows = analysis.drop("ch_status").withColumn("ethnicity_src_desc", null_if("ethnicity_src_desc", "UNKNOWN"))
     derived = (*COMPOSITION, *TERTILE_COLUMNS, *SCALED_COLUMNS, "ch_status", "patient_l_ch", *CARRIER_COLUMNS)
     columns = list(dict.fromkeys(columns or (*rows.columns, *derived)))
 
-    profiles = mutation_profiles(calls)
-    rows = with_composition(rows).join(profiles, "mrn", "left")
+    busy, row_key = busy or HotKeys(analysis, ["mrn"]), F.struct(*ROW_KEY)
+    with_variants = mutation_profiles(calls)
+    profiles = with_variants.drop("variants")
+    rows = busy.join(with_composition(rows), profiles, "left", row_key)
     if outside_carriers:
         carriers = profiles.where("n_mutations IS NOT NULL").join(analysis.select("mrn").distinct(), "mrn", "left_anti")
         rows = stack([rows, carriers.drop("patient_l_ch").withColumn("statuses", F.expr("array(string(NULL))"))])
-    features = _with_cohort_statistics(rows, columns).withColumn("ch_status", F.explode("statuses"))
+    if "variants" in columns:
+        # A patient's variants have no bound, so they join last, and are not stored with each row on the way.
+        rows = _with_cohort_statistics(rows, [*columns, "mrn", *ROW_KEY])
+        rows = busy.join(rows, with_variants.select("mrn", "variants"), "left", row_key)
+    else:
+        rows = _with_cohort_statistics(rows, columns)
+    features = rows.withColumn("ch_status", F.explode("statuses"))
     return annotate(features.select(*columns), FEATURE_LEVELS, FEATURE_LABELS)
 
 
-def read_analysis_and_calls(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of the feature table, derived from the raw extracts."""
+def read_features_and_calls(
+    spark: SparkSession, input_dir: str, columns: Iterable[str] | None, outside_carriers: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Some columns of the feature table, and the calls behind it, computed from the raw extracts."""
     extracts = read_analysis_inputs(spark, input_dir)
-    return build_analysis_table(**extracts), newest_calls(extracts["ch_calls"], extracts["manifest"])
+    busy = find_busy_patients(*map(extracts.get, ("manifest", "samples_selected", "registry", "vital_status")))
+    analysis = build_analysis_table(**extracts, busy=busy)
+    calls = newest_calls(extracts["ch_calls"], extracts["manifest"])
+    return build_feature_table(analysis, calls, columns, outside_carriers=outside_carriers, busy=busy), calls
 
 
-def read_features(spark: SparkSession, input_dir: str, columns: Iterable[str]) -> DataFrame:
+def read_features(
+    spark: SparkSession, input_dir: str, columns: Iterable[str] | None, outside_carriers: bool = False
+) -> DataFrame:
     """Some columns of the feature table, computed from the raw extracts."""
-    return build_feature_table(*read_analysis_and_calls(spark, input_dir), columns)
+    return read_features_and_calls(spark, input_dir, columns, outside_carriers)[0]
 
 
-def feature_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, input_dir: str, outside_carriers: bool = False) -> DataFrame:
     """Extend the analysis table by body composition, tertiles, per-SD scales and the newest mutations."""
-    return build_feature_table(*read_analysis_and_calls(spark, input_dir))
+    return read_features(spark, input_dir, None, outside_carriers)
 
 
 def _with_cohort_statistics(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -72,5 +93,5 @@ def _with_cohort_statistics(rows: DataFrame, columns: list[str]) -> DataFrame:
     needed = {"statuses", *columns, *scaled, *tiled, *(ROW_KEY if tiled else ())}
     rows = rows.select(*[name for name in rows.columns if name in needed])
     if tiled or scaled:
-        rows = checkpoint(rows)
+        rows = columnar_copy(rows) if tiled else checkpoint(rows)
     return scale_by_sd(with_tiles(rows, tiled, ROW_KEY), scaled)

@@ -11,26 +11,33 @@ from cohortloom.concurrency import run_together
 from cohortloom.functions.formatting import is_significant
 from cohortloom.models.design import columns_of
 from cohortloom.operators.reshape import literal_table, stack_tagged
-from cohortloom.plans.cleaning.analysis import ROW_KEY
+from cohortloom.plans.cleaning.analysis import ROW_KEY, build_analysis_table, read_analysis_inputs
 from cohortloom.plans.codebook import SLICE_MEASURES
 from cohortloom.plans.describe.boxes import composition_boxes
-from cohortloom.plans.describe.lymphoid import SHARED_WITH_CALLS, list_lymphoid_calls
-from cohortloom.plans.describe.prevalence import count_carriers, tabulate_mutation_counts
+from cohortloom.plans.describe.lymphoid import LISTED_COLUMNS, list_lymphoid_calls
+from cohortloom.plans.describe.prevalence import count_carriers, count_modelled_carriers, tabulate_mutation_counts
 from cohortloom.plans.describe.summaries import CATEGORICAL, CONTINUOUS
-from cohortloom.plans.describe.tables import CHARACTERISTICS, tabulate_characteristics, tabulate_composition
+from cohortloom.plans.describe.tables import (
+    CHARACTERISTICS,
+    group_sizes,
+    tabulate_characteristics,
+    tabulate_composition,
+    variable_labels,
+)
 from cohortloom.plans.features.mutations import CALL_INPUTS, newest_calls
-from cohortloom.plans.features.table import build_feature_table, read_analysis_and_calls
+from cohortloom.plans.features.table import build_feature_table
 from cohortloom.plans.regression.grid import GRID, estimate_odds_ratios
 from cohortloom.plans.regression.tables import compare_genes, gather_odds_forest
 from cohortloom.plans.survival.curves import cohort_curves, compare_curves
-from cohortloom.plans.survival.grid import ADJUSTED_MODELS, SCREENING_MODELS, estimate_hazard_ratios
+from cohortloom.plans.survival.grid import ADJUSTED_MODELS, SCREENING_MODELS, estimate_both_grids
 from cohortloom.plans.survival.tables import compare_models, format_bmi_models, gather_hazard_forest
+from cohortloom.scratch import columnar_copy
 from cohortloom.sources.extracts import read_extracts
 from cohortloom.sources.snapshots import Snapshots
 
 REQUIRED_ANALYSIS_COLUMNS = (*ROW_KEY, "mrn", *CHARACTERISTICS, *SLICE_MEASURES)
 REPORTED_COLUMNS = (
-    *SHARED_WITH_CALLS,
+    *LISTED_COLUMNS,
     *CONTINUOUS,
     *CATEGORICAL,
     *columns_of([*GRID, *SCREENING_MODELS, *ADJUSTED_MODELS.values()]),
@@ -41,11 +48,12 @@ def publish_report(features: DataFrame, calls: DataFrame, snapshots: Snapshots)
     """Save every result table, then their overview, which is returned. `features` should be a stored table.
 
     Sections do not depend on one another, so they run side by side. Each grid of models is fitted once.
+    What headings need (labels, group sizes, carriers of the modelled genes) is saved in side tables,
+    which the overview does not list.
     """
     sections = {
         "logistic models": lambda: _logistic_tables(features),
-        "adjusted survival models": lambda: _adjusted_survival_tables(features),
-        "screening": lambda: {"cox_univariable": estimate_hazard_ratios(features, SCREENING_MODELS)},
+        "survival models": lambda: _survival_tables(features),
         "characteristics": lambda: {"table_one": tabulate_characteristics(features)},
         "composition": lambda: {"body_composition_table": tabulate_composition(features)},
         "box plots": lambda: {"box_stats": composition_boxes(features).boxes},
@@ -53,28 +61,49 @@ def publish_report(features: DataFrame, calls: DataFrame, snapshots: Snapshots)
         "mutations": lambda: _mutation_tables(features, calls),
     }
     publications = {name: partial(_publish_section, build, snapshots) for name, build in sections.items()}
+    publications["headings"] = partial(_publish_headings, features, snapshots)
     published = {}
     for tables in run_together(snapshots.spark, publications).values():
         published |= tables
     return snapshots.save("study_report", _overview(published, features.count()))
 
 
-def report_on_snapshot(spark: SparkSession, input_dir: str, output_dir: str, snapshot_date: dt.date) -> DataFrame:
+def report_on_snapshot(
+    spark: SparkSession, input_dir: str, output_dir: str, snapshot_date: dt.date, outside_carriers: bool = False
+) -> DataFrame:
     """Publish the report from the analysis table saved on `snapshot_date` and the newest calls."""
     snapshots = Snapshots(spark, output_dir, snapshot_date)
     analysis = snapshots.load("analysis_table", required=REQUIRED_ANALYSIS_COLUMNS)
-    calls = newest_calls(**read_extracts(spark, input_dir, *CALL_INPUTS))
-    features = snapshots.save("report_features", build_feature_table(analysis, calls, REPORTED_COLUMNS))
-    return publish_report(features, calls, snapshots)
+    calls = columnar_copy(newest_calls(**read_extracts(spark, input_dir, *CALL_INPUTS)))
+    features = build_feature_table(analysis, calls, REPORTED_COLUMNS, outside_carriers=outside_carriers)
+    return publish_report(snapshots.save("report_features", features), calls, snapshots)
 
 
 def study_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: dt.date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: dt.date | None = None,
+    outside_carriers: bool = False,
 ) -> DataFrame:
-    """Snapshot the analysis table and publish all summary, regression and survival tables from it."""
+    """Publish all summary, regression and survival tables from the analysis table of the run date.
+
+    A given output folder must hold that snapshot, which is only read. Without one, it is first built in a new folder.
+    """
     snapshots = Snapshots(spark, output_dir, run_date)
-    snapshots.save("analysis_table", read_analysis_and_calls(spark, input_dir)[0])
-    return report_on_snapshot(spark, input_dir, snapshots.folder, snapshots.run_date)
+    if not output_dir:
+        snapshots.save("analysis_table", build_analysis_table(**read_analysis_inputs(spark, input_dir)))
+    return report_on_snapshot(spark, input_dir, snapshots.folder, snapshots.run_date, outside_carriers)
+
+
+def _publish_headings(features: DataFrame, snapshots: Snapshots) -> dict[str, DataFrame]:
+    side_tables = {
+        "report_labels": variable_labels(features.drop(*ROW_KEY)),
+        "report_group_sizes": group_sizes(features),
+        "report_gene_carriers": count_modelled_carriers(features),
+    }
+    snapshots.save_all(side_tables)
+    return {}
 
 
 def _publish_section(build: Callable[[], dict[str, DataFrame]], snapshots: Snapshots) -> dict[str, DataFrame]:
@@ -90,9 +119,10 @@ def _logistic_tables(features: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _adjusted_survival_tables(features: DataFrame) -> dict[str, DataFrame]:
-    adjusted = estimate_hazard_ratios(features, list(ADJUSTED_MODELS.values()))
+def _survival_tables(features: DataFrame) -> dict[str, DataFrame]:
+    screening, adjusted = estimate_both_grids(features)
     return {
+        "cox_univariable": screening,
         "cox_adjusted_grid": adjusted,
         "cox_model_comparison": compare_models(adjusted),
         "hazard_ratio_table": format_bmi_models(adjusted),

@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from cohortloom.plans.features.table import build_feature_table
 from cohortloom.plans.selection.cohorts import SELECTION_INPUTS, load_cohorts, publish_cohorts
 from cohortloom.plans.selection.profile import publish_profile
 from cohortloom.plans.study.report import publish_report
+from cohortloom.scratch import columnar_copy
 from cohortloom.sources import files
 from cohortloom.sources.extracts import read_extracts
 from cohortloom.sources.snapshots import Snapshots
@@ -31,15 +32,15 @@ def study_run(
     """Run the study from raw extracts to result tables, skipping the stages already complete for the date."""
     extracts = read_extracts(spark, input_dir, *SELECTION_INPUTS, *ANALYSIS_INPUTS)
     snapshots = Snapshots(spark, output_dir, run_date)
-    calls = newest_calls(extracts["ch_calls"], extracts["manifest"])
+    calls = cache(lambda: columnar_copy(newest_calls(extracts["ch_calls"], extracts["manifest"])))
     work = {
         "select_cohort": lambda: publish_cohorts(extracts, snapshots),
         "cohort_profile": lambda: publish_profile(load_cohorts(snapshots), snapshots),
         "analysis_table": lambda: publish_analysis_table(extracts, snapshots),
         "feature_table": lambda: snapshots.save(
-            "feature_table", build_feature_table(snapshots.load("analysis_table"), calls)
+            "feature_table", build_feature_table(snapshots.load("analysis_table"), calls())
         ),
-        "study_report": lambda: publish_report(snapshots.load("feature_table"), calls, snapshots),
+        "study_report": lambda: publish_report(snapshots.load("feature_table"), calls(), snapshots),
     }
     run_together(spark, {chain: partial(_run_chain, chain, work, snapshots) for chain in CHAINS})
     return stack(_stage_summary(number, stage, snapshots) for number, stage in enumerate(STAGES, 1))

@@ -66,6 +66,14 @@ def estimate_hazard_ratios(features: DataFrame, models: Sequence[Model]) -> Data
     return fitted.drop("model_n", "model_events", "deviance").withColumn("significant", is_significant())
 
 
+def estimate_both_grids(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hazard ratios of the screening models and of the adjusted ones, from one sort and shared passes."""
+    no_tags = {"section": "", "section_order": 0, "model": ""}
+    models = [Model(EVENT, one.terms, no_tags | one.tags) for one in (*SCREENING_MODELS, *ADJUSTED_MODELS.values())]
+    fitted = estimate_hazard_ratios(features, models)
+    return fitted.where("model = ''").drop("model"), fitted.where("model != ''").drop("section", "section_order")
+
+
 def fit_from_extracts(spark: SparkSession, input_dir: str, models: Sequence[Model]) -> DataFrame:
     """`estimate_hazard_ratios` on just the feature columns that the models read."""
     return estimate_hazard_ratios(read_features(spark, input_dir, [TIME, *columns_of(models)]), models)

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from cohortloom import cli
 from cohortloom.plans.cleaning.slices import approx_slice_tertiles
 from cohortloom.plans.describe.boxes import box_stats
-from cohortloom.plans.features.mutations import CALL_INPUTS, newest_calls, publish_gene_matrix
-from cohortloom.plans.features.table import build_feature_table, read_analysis_and_calls
+from cohortloom.plans.describe.prevalence import mutation_prevalence
+from cohortloom.plans.features.mutations import publish_gene_matrix
+from cohortloom.plans.features.table import feature_table
 from cohortloom.plans.monitoring.audit import extract_audit
 from cohortloom.plans.monitoring.trends import approx_gap_quartiles, approx_scanned_patients
 from cohortloom.plans.regression.risk import score_ch_risk
 from cohortloom.plans.selection.cohorts import build_base_cohort
 from cohortloom.plans.selection.profile import bin_gaps
 from cohortloom.plans.survival.risk import score_mortality_risk
-from cohortloom.sources.extracts import read_extracts
 from cohortloom.sources.snapshots import Snapshots
 from cohortloom.sqltext import statement
 from tests.support.compare import as_tuples, assert_rows, assert_same_table, run_sql, sql_result
@@ -78,12 +78,31 @@ def test_every_box_outlier_is_saved_with_its_patient(spark, small_dir, tmp_path)
     assert_rows(saved, boxes.where("n_outliers > 0").select(*key, "n_outliers"))
 
 
-def test_a_gene_matrix_in_several_panels_has_every_cell(spark, awkward_dir):
-    snapshots = Snapshots(spark)
-    cells = publish_gene_matrix(newest_calls(**read_extracts(spark, awkward_dir, *CALL_INPUTS)), snapshots, 4)
-    assert_same_table(cells, sql_result("gene_indicator_matrix", awkward_dir))
-    for gene in snapshots.load("gene_matrix_columns").collect():
-        assert gene.column_name in snapshots.load(gene.table_name).columns
+def test_the_gene_matrix_is_one_table_at_any_width_and_a_rerun_leaves_nothing_stale(spark, tmp_path):
+    snapshots = Snapshots(spark, str(tmp_path))
+    calls = spark.range(1001).selectExpr("string(id % 2) AS mrn", "concat('G', id) AS gene")
+    for n_genes in (1001, 3):
+        cells = publish_gene_matrix(calls.where(f"id < {n_genes}"), snapshots)
+        expected = [(str(mrn), f"G{gene}", int(gene % 2 == mrn)) for mrn in range(2) for gene in range(n_genes)]
+        assert_rows(cells, expected)
+        legend, matrix = snapshots.load("gene_matrix_columns").collect(), snapshots.load("gene_matrix").collect()
+        assert_rows([(row.mrn, gene.gene, row[gene.column_name]) for row in matrix for gene in legend], expected)
+        assert len(matrix[0]) == n_genes + 1
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["gene_matrix", "gene_matrix_columns"]
+
+
+def test_the_feature_table_lists_each_patients_distinct_variants(spark, tmp_path):
+    calls = [("1", "TET2", "p.B"), ("1", "TET2", "p.A"), ("1", "TET2", "p.A"), ("1", "ASXL1", None), ("2", None, "p.C")]
+    inputs = write_extracts(
+        tmp_path,
+        manifest=[{"mrn": mrn, "study_id": "Lymphoma_1", "source_sample_id": mrn} for mrn in "112"],
+        ch_calls=[
+            {"release_date": RELEASES[0], "source_sample_id": mrn, "gene": gene, "variant_p": change}
+            for mrn, gene, change in calls
+        ],
+    )
+    carrier = ("1", ["ASXL1_NA", "TET2_p.A", "TET2_p.B"])
+    assert_rows(feature_table(spark, inputs).select("mrn", "variants"), [carrier, carrier, ("2", [])])
 
 
 def test_carriers_outside_the_study_join_the_feature_table_on_request(spark, tmp_path):
@@ -96,11 +115,12 @@ def test_carriers_outside_the_study_join_the_feature_table_on_request(spark, tmp
             for mrn, _, gene in wells
         ],
     )
-    tables = read_analysis_and_calls(spark, inputs)
-    columns = ["mrn", "ch_status", "genes", "mutation_gene_tet2"]
-    in_study = [("1", "CH", [], 0)]
-    assert_rows(build_feature_table(*tables, columns), in_study)
-    assert_rows(build_feature_table(*tables, columns, outside_carriers=True), [*in_study, ("2", None, ["TET2"], 1)])
+    columns = ["mrn", "ch_status", "genes", "variants", "mutation_gene_tet2"]
+    in_study, outside = ("1", "CH", [], [], 0), ("2", None, ["TET2"], ["TET2_NA"], 1)
+    assert_rows(feature_table(spark, inputs).select(columns), [in_study])
+    assert_rows(feature_table(spark, inputs, outside_carriers=True).select(columns), [in_study, outside])
+    prevalence = mutation_prevalence(spark, inputs, outside_carriers=True)
+    assert_rows(prevalence.select("item", "percent"), [("TET2", 50.0), ("TET2_NA", 50.0)])
 
 
 def test_selection_can_be_limited_to_blood_and_to_a_shorter_grace(spark):

@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortloom.functions.levels import levels_of
+from cohortloom.plans.codebook import LABELS
 from cohortloom.plans.regression.grid import odds_ratios
 from cohortloom.plans.selection.cohorts import load_cohorts
 from cohortloom.plans.selection.profile import profile_saved_cohorts
 from cohortloom.plans.study.report import report_on_snapshot, study_report
 from cohortloom.plans.study.run import STAGES, completed_stages, study_run
-from cohortloom.plans.survival.grid import cox_adjusted_grid
+from cohortloom.plans.survival.grid import cox_adjusted_grid, cox_univariable
 from cohortloom.sources.csv_files import read_csv_copy
 from cohortloom.sources.schemas import SchemaError
 from cohortloom.sources.snapshots import MissingSnapshotError, Snapshots
@@ -72,7 +73,7 @@ def test_published_tables_match_their_statements(small_dir, published, table):
     assert_same_table(published.load(table), sql_result(table, small_dir))
 
 
-@pytest.mark.parametrize("job", [odds_ratios, cox_adjusted_grid])
+@pytest.mark.parametrize("job", [odds_ratios, cox_adjusted_grid, cox_univariable])
 def test_published_models_match_their_own_jobs(spark, small_dir, published, job):
     assert_rows(published.load(job.__name__), job(spark, small_dir), 1e-7)
 
@@ -84,6 +85,27 @@ def test_the_overview_counts_what_was_published(published):
         assert cohort_rows == pq.read_table(published.path("feature_table")).num_rows
 
 
+def test_labels_and_group_sizes_stand_beside_the_results(published):
+    features = published.load("feature_table").toPandas()
+    sizes = [int(features.ch_status.eq(level).sum()) for level in ("No CH", "CH")]
+    assert_rows(published.load("report_group_sizes").select("n_overall", "n_no_ch", "n_ch"), [(sum(sizes), *sizes)])
+    carriers = ("TET2", int(features.mutation_gene_tet2.sum()), len(features))
+    assert_rows(published.load("report_gene_carriers").where("gene = 'TET2'"), [carriers])
+    labels = dict(published.load("report_labels").collect())
+    assert labels["bmi"] == LABELS["bmi"]
+    for table in ("table_one", "body_composition_table", "cox_univariable"):
+        assert {row.variable for row in published.load(table).collect()} <= labels.keys()
+
+
+def test_the_report_only_reads_a_published_snapshot(spark, empty_dir, published, tmp_path):
+    with pytest.raises(MissingSnapshotError, match="analysis_table has no snapshot of 2025-01-31"):
+        study_report(spark, empty_dir, str(tmp_path), RUN_DATE)
+    Snapshots(spark, str(tmp_path), RUN_DATE).save("analysis_table", published.load("analysis_table"))
+    before = written_files(tmp_path / "analysis_table")
+    study_report(spark, empty_dir, str(tmp_path), RUN_DATE)
+    assert written_files(tmp_path / "analysis_table") == before
+
+
 def test_snapshots_keep_level_orders(published):
     assert levels_of(load_cohorts(published), "bmi_cat") == ("Underweight", "Healthy", "Overweight", "Obese")
     assert levels_of(published.load("analysis_table"), "ch_status") == ("No CH", "CH")
