@@ -132,7 +132,8 @@ def _prefixes(turns: DataFrame) -> DataFrame:
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """Both sides are made distinct before they meet, so a common conversation or first turn is one row."""
-    wholes = prefixes.where("is_whole").groupBy("prefix").agg(F.min("chat").alias("chat"), F.count("*").alias("n_copies"))
+    equal_chats = prefixes.where("is_whole").groupBy("prefix")
+    wholes = equal_chats.agg(F.min("chat").alias("chat"), F.count("*").alias("n_copies"))
     beginnings = prefixes.where("NOT is_whole").select("prefix").distinct()
     # Without the checkpoint, Spark would move the anti-join below the aggregate.
     maximal = checkpoint(wholes).join(beginnings.hint("merge"), "prefix", "left_anti")

@@ -32,7 +32,8 @@ MAX_PATTERN_BYTES = 8 * 2**20
 
 _ALPHABET = Alphabet.of(WORD_CHARACTER.encode(), lower=True)
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_HITS = "n_words long, item_ids array<string>, spans array<struct<start:long, end:long, first_word:long, end_word:long>>"
+_SPAN = "struct<start:long, end:long, first_word:long, end_word:long>"
+_HITS = f"n_words long, item_ids array<string>, spans array<{_SPAN}>"
 
 
 class BenchmarkIndex:

@@ -42,13 +42,23 @@ def attach(
     """Join `rows` to a checkpointed `lookup` that has one row per key, however many rows share a key.
 
     The lookup is broadcast if its measured size is within `spark.sql.autoBroadcastJoinThreshold`.
-    Otherwise hot keys are salted. They are sought in `census`, a table that is cheaper to scan than
-    `rows` and has the same keys about as often, or else in `rows`.
+    Otherwise this is `attach_by_shuffle`.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return attach_by_shuffle(rows, lookup, keys, how, census)
+
+
+def attach_by_shuffle(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", census: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows` to a `lookup` that has one row per key and grows with the corpus, salting hot keys.
+
+    They are sought in `census`, a table that is cheaper to scan than `rows` and has the same keys about
+    as often, or else in `rows`.
+    """
     hot_keys = HotKeys(rows if census is None else census, keys)
     return hot_keys.join(rows, lookup.hint("merge"), how, spread_by=F.spark_partition_id())
 

@@ -11,7 +11,6 @@ Tasks emit a spanning forest of their matches, so a group of near copies never y
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import combinations, pairwise
 from typing import NamedTuple
 

@@ -15,7 +15,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.frames import attach, document_key, packed, text_or_empty, unpacked, with_totals_before
+from cohortloom.llm.frames import (
+    attach,
+    attach_by_shuffle,
+    document_key,
+    packed,
+    text_or_empty,
+    unpacked,
+    with_totals_before,
+)
 from cohortloom.scratch import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,7 +59,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     are rounded as one document of their joint size. A source without words gets a target of 0.
     """
     rows, plan = _plan(docs, mixture)
-    planned = attach(rows.select("key", "doc_id"), plan, ["key"])
+    planned = attach_by_shuffle(rows.select("key", "doc_id"), plan, ["key"])
     return planned.select("doc_id", "origin.source", "size", "source_size", "target", "copies")
 
 
@@ -59,7 +67,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix itself: each row of `docs`, as many times as `plan_mix` says."""
     rows, plan = _plan(docs, mixture)
     taken = plan.where("copies > 0").select("key", "copies")
-    chosen = attach(packed(docs, key=document_key("source")), taken, ["key"], "inner", census=rows)
+    chosen = attach_by_shuffle(packed(docs, key=document_key("source")), taken, ["key"], "inner", census=rows)
     return unpacked(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 

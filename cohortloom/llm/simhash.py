@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from cohortloom.functions.columns import ColumnLike, nulls_last
 from cohortloom.llm.components import connected_components
-from cohortloom.llm.frames import attach, document_key, packed, text_or_empty, unpacked
+from cohortloom.llm.frames import attach, attach_by_shuffle, document_key, packed, text_or_empty, unpacked
 from cohortloom.llm.hamming import spanning_links
 from cohortloom.llm.kernels import expand
 from cohortloom.llm.words import BETWEEN_SPACES, Words, text_function
@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
         .where("NOT leads OR count > 1")
     )
     keyed = packed(docs, key=document_key())
-    kept = attach(keyed, surplus.select("key"), ["key"], "left_anti", census=rows)
+    kept = attach_by_shuffle(keyed, surplus.select("key"), ["key"], "left_anti", census=rows)
     repeated_leaders = surplus.where("leads").select("key")
     if repeated_leaders.isEmpty():
         return unpacked(kept)

@@ -58,7 +58,8 @@ def test_ties_copies_and_unusable_rows(spark, as_if_large):
     usable = {**dict.fromkeys(range(100, 300), [1, 1]), 1: [2, 0], 2: [0, 2], 3: [-1, -3], 4: [2.0**120, 0]}
     usable |= {5: [1, 2, 3], 6: [3, 2, 1], 7: [5]}
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, math.inf], [-math.inf, 1]]
-    rows = with_clashes(table(spark, [*usable.items(), (1, [2, 0]), (None, [9, 9]), *enumerate(unusable, 20)], EMBEDDINGS))
+    given = [*usable.items(), (1, [2, 0]), (None, [9, 9]), *enumerate(unusable, 20)]
+    rows = with_clashes(table(spark, given, EMBEDDINGS))
     assert_rows(build_neighbour_index(rows).search(rows, 6), nearest(usable, usable, 6))
 
 
