@@ -51,12 +51,15 @@ def cut_segments(max_distance: int, n_segments: int) -> list[Segment]:
 
 
 def cheapest_segments(max_distance: int, n_rows: int) -> list[Segment]:
-    """The cut with the least work. Longer segments need more lookups, but meet fewer unrelated fingerprints."""
+    """The cut with the least work among those with balls of radius 1 or 2.
+
+    Longer segments need more lookups, but meet fewer unrelated fingerprints.
+    """
 
     def cost(segments: list[Segment]) -> float:
         return sum(len(ball(width, radius)) * (_LOOKUP_COST + n_rows / 2**width) for _, width, radius in segments)
 
-    cuts = [cut_segments(max_distance, count) for count in range(2, max(2, max_distance + 1) + 1)]
+    cuts = [cut_segments(max_distance, count) for count in range(2, max(2, max_distance // 2 + 1) + 1)]
     return min((segments for segments in cuts if segments[0].radius <= _MAX_RADIUS), key=cost)
 
 

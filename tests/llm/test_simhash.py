@@ -64,7 +64,7 @@ def test_no_link_is_lost_however_the_search_is_divided(spark, distance, n_segmen
 
 
 def test_more_fingerprints_get_longer_segments():
-    assert [len(cheapest_segments(4, count)) for count in (10**3, 10**7, 10**11)] == [5, 3, 2]
+    assert [len(cheapest_segments(4, count)) for count in (10**3, 10**7, 10**11)] == [3, 3, 2]
 
 
 def test_components_of_a_path_and_a_star_over_many_tasks(spark):
