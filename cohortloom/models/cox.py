@@ -9,7 +9,7 @@ give each of them that time's totals, so that it can sum its own range of the ti
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -37,15 +37,45 @@ def fit_cox(
 
     `ridge` penalises the per-SD coefficients, for models meant to predict.
     """
-    design = Design(rows, models, levels, time)
-    climbs = {
-        number: _climb(prepared, ridge)
-        for number, prepared in enumerate(design.models)
-        if prepared.n_event and prepared.estimable
-    }
-    peaks = run_searches(climbs, partial(_evaluate, design, _time_blocks(design))) if climbs else {}
-    fits = [_fit(prepared, peaks.get(number, Failure.NO_PEAK)) for number, prepared in enumerate(design.models)]
-    return coefficient_table(design, fits, with_intercept=False)
+    problem = CoxProblem(rows, time, models, levels)
+    fits = list(map(_fit, problem.design.models, problem.find_peaks(ridge)))
+    return coefficient_table(problem.design, fits, with_intercept=False)
+
+
+class CoxProblem:
+    """Some models and their rows, which are sorted into blocks when first needed."""
+
+    def __init__(self, rows: DataFrame, time: str, models: Sequence[Model], levels: Levels | None):
+        self.design = Design(rows, models, levels, time)
+
+    def find_peaks(self, ridge: float = 0.0) -> list[Maximum | Failure]:
+        """The maximum of each model's partial likelihood."""
+        models = dict(enumerate(self.design.models))
+        climbs = {number: _climb(one, ridge) for number, one in models.items() if one.n_event and one.estimable}
+        peaks = run_searches(climbs, self._evaluate)
+        return [peaks.get(number, Failure.NO_PEAK) for number in models]
+
+    def scan(self, points: Mapping[int, np.ndarray], n_powers: int) -> dict[int, Sequence[np.ndarray]]:
+        """For each numbered model at the given coefficients, the `BlockScan` results in block order."""
+        jobs = [(self.design.models[number].layout, beta) for number, beta in points.items()]
+        contexts = [[BlockContext.first(len(beta))] for beta in points.values()]
+        if self._blocks.rdd.getNumPartitions() > 1:
+            outlines = zip(*scan_partitions(self._blocks, partial(_outline_block, jobs)), strict=True)
+            contexts = list(map(block_contexts, outlines, map(len, points.values())))
+        by_block = scan_partitions(self._blocks, partial(_scan_block, jobs, contexts, n_powers))
+        return dict(zip(points, zip(*by_block, strict=True), strict=True))
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        return _time_blocks(self.design)
+
+    def _evaluate(self, points: Mapping[int, np.ndarray]) -> dict[int, Surface]:
+        surfaces = {}
+        for number, blocks in self.scan(points, n_powers=1).items():
+            surface = Surface.unpack(sum(blocks)[:-1])
+            of_deaths = points[number] @ self.design.models[number].event_sums[1:]
+            surfaces[number] = surface._replace(loglik=surface.loglik + of_deaths)
+        return surfaces
 
 
 def _time_blocks(design: Design) -> DataFrame:
@@ -73,29 +103,14 @@ def _fit(prepared: PreparedModel, peak: Maximum | Failure) -> Fit | Failure:
     return Fit(dict(zip(prepared.estimable, estimates, strict=True)), peak.surface.loglik)
 
 
-def _evaluate(design: Design, blocks: DataFrame, points: Mapping[int, np.ndarray]) -> dict[int, Surface]:
-    jobs = [(design.models[number].layout, beta) for number, beta in points.items()]
-    contexts = [[BlockContext.first(len(beta))] for beta in points.values()]
-    if blocks.rdd.getNumPartitions() > 1:
-        outlines = zip(*scan_partitions(blocks, partial(_outline_block, jobs)), strict=True)
-        contexts = [block_contexts(outline, len(beta)) for outline, beta in zip(outlines, points.values(), strict=True)]
-    by_block = scan_partitions(blocks, partial(_scan_block, jobs, contexts))
-    surfaces = {}
-    for (number, beta), terms in zip(points.items(), zip(*by_block, strict=True), strict=True):
-        loglik, score, information = Surface.unpack(sum(terms))
-        of_deaths = design.models[number].event_sums[1:]
-        surfaces[number] = Surface(loglik + beta @ of_deaths, score + of_deaths, information)
-    return surfaces
-
-
 def _outline_block(jobs: Sequence[Job], _: int, batches: Iterator[np.ndarray]) -> list[np.ndarray]:
     return _feed([BlockOutline() for _ in jobs], jobs, batches)
 
 
 def _scan_block(
-    jobs: Sequence[Job], contexts: Sequence[Sequence[BlockContext]], block: int, batches: Iterator[np.ndarray]
+    jobs: Sequence[Job], contexts: list[list[BlockContext]], n_powers: int, block: int, batches: Iterator[np.ndarray]
 ) -> list[np.ndarray]:
-    return _feed([BlockScan(by_block[block]) for by_block in contexts], jobs, batches)
+    return _feed([BlockScan(by_block[block], n_powers) for by_block in contexts], jobs, batches)
 
 
 def _feed(

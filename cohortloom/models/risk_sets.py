@@ -5,6 +5,8 @@ relative hazard. So their first line holds the summed hazard and the hazard-weig
 *Terms* are contributions to log-likelihood, score and information, laid end to end.
 
 Hazards are always taken relative to the largest one so far, so no value overflows, however wild.
+The *clock* at a time is how much higher, as a share, Kaplan-Meier survival is just before that time than
+it is where the block begins.
 """
 
 import math
@@ -45,16 +47,24 @@ class Rows(NamedTuple):
 
 
 class Moments(NamedTuple):
-    """Moments as `exp(shift)` times `scaled`."""
+    """Moments as `exp(shift)` times `scaled`, and the rows' plain `sums`, of which the first is their number."""
 
     shift: float
+    sums: np.ndarray
     scaled: np.ndarray
 
     @classmethod
     def of(cls, rows: Rows) -> "Moments":
         """The moments of some rows."""
         shift = rows.log_hazards.max(initial=_NO_HAZARD)
-        return cls(shift, _cross_products(rows.predictors, np.exp(rows.log_hazards - shift)))
+        hazards = np.exp(rows.log_hazards - shift)
+        return cls(shift, rows.predictors.sum(axis=1), _cross_products(rows.predictors, hazards))
+
+    @classmethod
+    def unpack(cls, flat: np.ndarray) -> "Moments":
+        """From the three parts laid end to end."""
+        size = math.isqrt(len(flat) - 1)
+        return cls(flat[0], flat[1 : size + 1], flat[size + 1 :].reshape(size, size))
 
     def at(self, shift: float) -> np.ndarray:
         """These moments divided by `exp(shift)`, for a shift no less than their own."""
@@ -63,14 +73,13 @@ class Moments(NamedTuple):
     def plus(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows."""
         shift = max(self.shift, other.shift)
-        return Moments(shift, self.at(shift) + other.at(shift))
+        return Moments(shift, self.sums + other.sums, self.at(shift) + other.at(shift))
 
 
 class Run(NamedTuple):
     """The sums over consecutive rows. `time` is NaN if they have several times."""
 
     time: float
-    deaths: float
     of_deaths: Moments
     of_rows: Moments
 
@@ -78,42 +87,48 @@ class Run(NamedTuple):
     def of(cls, rows: Rows) -> "Run":
         """The sums over some rows."""
         time = rows.times[0] if rows.times[0] == rows.times[-1] else math.nan
-        return cls(time, rows.events.sum(), Moments.of(rows.part(rows.events > 0)), Moments.of(rows))
+        return cls(time, Moments.of(rows.part(rows.events > 0)), Moments.of(rows))
+
+    @property
+    def deaths(self) -> int:
+        """The number of deaths."""
+        return int(self.of_deaths.sums[0])
 
     def plus(self, other: "Run") -> "Run":
         """The sums over both runs."""
         time = self.time if self.time == other.time else math.nan
-        both = self.of_deaths.plus(other.of_deaths), self.of_rows.plus(other.of_rows)
-        return Run(time, self.deaths + other.deaths, *both)
+        return Run(time, self.of_deaths.plus(other.of_deaths), self.of_rows.plus(other.of_rows))
 
 
 class Tie(NamedTuple):
-    """One whole time: its deaths, their moments and those of everyone at risk."""
+    """One whole time as a block sees it: all its deaths, everyone at risk, and where the block's part of it lies."""
 
-    deaths: float
     of_deaths: Moments
     at_risk: Moments
-
-    def terms(self, first: int, count: int) -> Iterator[np.ndarray]:
-        """The terms of `count` of this time's steps from `first` on, in portions."""
-        shift, at_risk = self.at_risk
-        of_deaths = self.of_deaths.at(shift)
-        for start in range(first, first + count, STEPS_AT_ONCE):
-            gone = np.arange(start, min(start + STEPS_AT_ONCE, first + count)) / self.deaths
-            efron = _Efron(np.zeros(len(gone), int), gone, of_deaths[:, :1], at_risk[:, :1])
+    first_step: int = 0
+    began_earlier: bool = False
+
+    def terms(self, count: int) -> Iterator[np.ndarray]:
+        """The terms of `count` steps from the first, in portions."""
+        shift, _, at_risk = self.at_risk
+        of_deaths, end = self.of_deaths.at(shift), self.first_step + count
+        for start in range(self.first_step, end, STEPS_AT_ONCE):
+            gone = np.arange(start, min(start + STEPS_AT_ONCE, end)) / self.of_deaths.sums[0]
+            efron = _Efron(np.zeros(len(gone), int), gone, np.ones(1), of_deaths[:, :1], at_risk[:, :1])
             yield efron.terms(efron.per_row_at_risk * at_risk - efron.per_death * of_deaths, shift)
 
 
 class BlockContext(NamedTuple):
-    """What a block needs of the others: the rows before it, and each time it shares, with its first step there."""
+    """What a block needs of the others: the rows before it, and each time that it shares with them."""
 
     at_risk: Moments
-    shared: dict[float, tuple[Tie, int]]
+    shared: dict[float, Tie]
 
     @classmethod
     def first(cls, n_predictors: int) -> "BlockContext":
         """That of a block with nothing before it."""
-        return cls(Moments(_NO_HAZARD, np.zeros((n_predictors + 1, n_predictors + 1))), {})
+        size = n_predictors + 1
+        return cls(Moments(_NO_HAZARD, np.zeros(size), np.zeros((size, size))), {})
 
 
 class BlockOutline:
@@ -134,7 +149,7 @@ class BlockOutline:
 
     def result(self) -> np.ndarray:
         """The runs, laid end to end."""
-        numbers = [part for run in self._runs for part in (run.time, run.deaths, *run.of_deaths, *run.of_rows)]
+        numbers = [part for run in self._runs for part in (run.time, *run.of_deaths, *run.of_rows)]
         return np.concatenate([[], *map(np.ravel, numbers)])
 
     @staticmethod
@@ -150,8 +165,7 @@ def block_contexts(outlines: Sequence[np.ndarray], n_predictors: int) -> list[Bl
     for outline in outlines:
         contexts.append(BlockContext(at_risk, {}))
         for numbers in outline.reshape(-1, _run_size(n_predictors)):
-            moments = [Moments(half[0], half[1:].reshape(at_risk.scaled.shape)) for half in numbers[2:].reshape(2, -1)]
-            run = Run(*numbers[:2], *moments)
+            run = Run(numbers[0], *map(Moments.unpack, numbers[1:].reshape(2, -1)))
             at_risk = at_risk.plus(run.of_rows)
             pieces.append((run, contexts[-1], at_risk))
     for time, group in groupby(pieces, lambda piece: piece[0].time):
@@ -159,18 +173,23 @@ def block_contexts(outlines: Sequence[np.ndarray], n_predictors: int) -> list[Bl
         if len(runs) > 1:
             whole, first_step = reduce(Run.plus, runs), 0
             for run, context in zip(runs, sharers, strict=True):
-                context.shared[time] = Tie(whole.deaths, whole.of_deaths, at_risk_after[-1]), first_step
-                first_step += int(run.deaths)
+                context.shared[time] = Tie(whole.of_deaths, at_risk_after[-1], first_step, context is not sharers[0])
+                first_step += run.deaths
     return contexts
 
 
 class BlockScan:
-    """Adds up the terms of a block's own deaths over its batches."""
+    """Adds up the terms of a block's own deaths over its batches, weighted by `n_powers` powers of the clock.
 
-    def __init__(self, context: BlockContext):
+    A fit needs only the power 0. The log-likelihood still lacks the deaths' own log hazards.
+    """
+
+    def __init__(self, context: BlockContext, n_powers: int):
         self._at_risk, self._shared = context
         n_predictors = len(self._at_risk.scaled) - 1
-        self._terms = np.zeros(1 + n_predictors + n_predictors**2)
+        self._terms = np.zeros((n_powers, 1 + n_predictors + n_predictors**2))
+        self._scores = self._terms[:, 1 : 1 + n_predictors]
+        self._log_clock = 0.0
         self._open: Run | None = None
 
     def add(self, rows: Rows) -> None:
@@ -187,15 +206,25 @@ class BlockScan:
                     self._add_whole_times(stretch)
 
     def result(self) -> np.ndarray:
-        """The block's terms."""
+        """The block's terms for each power, followed by the clock at its end."""
         if self._open:
             self._close_time()
-        return self._terms
+        return np.append(self._terms, math.expm1(self._log_clock))
 
     def _close_time(self) -> None:
         run, self._open = self._open, None
-        tie, first_step = self._shared.get(run.time, (Tie(run.deaths, run.of_deaths, self._at_risk), 0))
-        self._terms += sum(tie.terms(first_step, int(run.deaths)))
+        tie = self._shared.get(run.time, Tie(run.of_deaths, self._at_risk))
+        uncounted_deaths = np.zeros(1) if tie.began_earlier else tie.of_deaths.sums[:1]
+        weights = self._advance_clock(uncounted_deaths, tie.at_risk.sums[:1])
+        self._terms += weights * sum(tie.terms(run.deaths))
+        self._scores += weights * run.of_deaths.sums[1:]
+
+    def _advance_clock(self, deaths: np.ndarray, n_at_risk: np.ndarray) -> np.ndarray:
+        """The powers of the clock at the next times. Only the latest time can lack survivors, and it is the start."""
+        ticks = -np.log1p(-np.where(deaths < n_at_risk, deaths / n_at_risk, 0))
+        clock = np.expm1(self._log_clock + ticks.cumsum())
+        self._log_clock += ticks.sum()
+        return np.stack([clock**power for power in range(len(self._terms))])
 
     def _by_scale(self, rows: Rows) -> list[Rows]:
         """Cut before each time at which the largest hazard so far outgrows the current scale."""
@@ -216,16 +245,20 @@ class BlockScan:
         at_risk = weighted.cumsum(axis=1).take(last_at_risk, axis=1) + earlier[:, :1]
         time = np.repeat(np.arange(len(deaths)), deaths)
         gone = (np.arange(len(died)) - starts[time]) / deaths[time]
-        efron = _Efron(time, gone, np.add.reduceat(weighted.take(died, axis=1), starts, axis=1), at_risk)
-
-        # Summing over the risk sets that each row is in spares a matrix of moments per time.
-        exposure = np.zeros(len(times))
-        exposure[last_at_risk] = efron.per_row_at_risk
-        exposure = exposure[::-1].cumsum()[::-1]
-        exposure[died] -= efron.per_death[time]
-        summed = efron.per_row_at_risk.sum() * earlier + _cross_products(predictors, hazards * exposure)
-        self._terms += efron.terms(summed, shift)
-        self._at_risk = Moments(shift, earlier + weighted @ predictors.T)
+        of_deaths = np.add.reduceat(weighted.take(died, axis=1), starts, axis=1)
+        powers = self._advance_clock(deaths, self._at_risk.sums[0] + last_at_risk + 1)
+
+        for terms, weights in zip(self._terms, powers, strict=True):
+            efron = _Efron(time, gone, weights, of_deaths, at_risk)
+            # Summing over the risk sets that each row is in spares a matrix of moments per time.
+            exposure = np.zeros(len(times))
+            exposure[last_at_risk] = efron.per_row_at_risk
+            exposure = exposure[::-1].cumsum()[::-1]
+            exposure[died] -= efron.per_death[time]
+            summed = efron.per_row_at_risk.sum() * earlier + _cross_products(predictors, hazards * exposure)
+            terms += efron.terms(summed, shift)
+        self._scores += powers[:, time] @ predictors[1:, died].T
+        self._at_risk = Moments(shift, self._at_risk.sums + predictors.sum(axis=1), earlier + weighted @ predictors.T)
 
 
 def _cross_products(columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -233,26 +266,28 @@ def _cross_products(columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _run_size(n_predictors: int) -> int:
-    return 4 + 2 * (n_predictors + 1) ** 2
+    return 3 + 2 * (n_predictors + 1) * (n_predictors + 2)
 
 
 class _Efron:
     """Steps of Efron's formula. Each has its `time`, and the share of that time's deaths that is `gone`.
 
-    The times are given by the first lines of their moments, one per column. The information is linear in
-    the full moments: `per_row_at_risk` and `per_death` are, for each time, the factors with which its
-    risk set adds to that sum and its deaths take from it.
+    The times are given by their `weights` and the first lines of their moments, one per column. The
+    information is linear in the full moments: `per_row_at_risk` and `per_death` are, for each time, the
+    factors with which its risk set adds to that sum and its deaths take from it.
     """
 
-    def __init__(self, time: np.ndarray, gone: np.ndarray, of_deaths: np.ndarray, at_risk: np.ndarray):
+    def __init__(
+        self, time: np.ndarray, gone: np.ndarray, weights: np.ndarray, of_deaths: np.ndarray, at_risk: np.ndarray
+    ):
         remaining = at_risk.take(time, axis=1) - gone * of_deaths.take(time, axis=1)
-        self._hazards = remaining[0]
+        self._weights, self._hazards = weights[time], remaining[0]
         self._means = remaining[1:] / remaining[0]
-        self.per_row_at_risk = np.bincount(time, 1 / self._hazards, at_risk.shape[1])
-        self.per_death = np.bincount(time, gone / self._hazards, at_risk.shape[1])
+        self.per_row_at_risk = np.bincount(time, self._weights / self._hazards, len(weights))
+        self.per_death = np.bincount(time, self._weights * gone / self._hazards, len(weights))
 
     def terms(self, summed_moments: np.ndarray, shift: float) -> np.ndarray:
-        """The terms of these steps, given the moments summed with those factors and the shift of all hazards."""
-        information = summed_moments[1:, 1:] - self._means @ self._means.T
-        loglik = -(np.log(self._hazards) + shift).sum()
-        return np.concatenate([[loglik], -self._means.sum(axis=1), information.ravel()])
+        """What the risk sets add to the terms, given the moments summed with those factors and the hazards' shift."""
+        information = summed_moments[1:, 1:] - _cross_products(self._means, self._weights)
+        loglik = -self._weights @ (np.log(self._hazards) + shift)
+        return np.concatenate([[loglik], -self._means @ self._weights, information.ravel()])

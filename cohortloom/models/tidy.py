@@ -55,7 +55,7 @@ def coefficient_table(design: Design, fits: Sequence[Fit | Failure], with_interc
         for row in _coefficient_rows(prepared, fit, with_intercept)
     ]
     numbers = ", ".join(f"{name} double" for name in _NUMBERS)
-    return _tagged_table(design, rows, f"{_COUNTS}, model_n bigint, model_events bigint, {numbers}, status string")
+    return tagged_table(design, rows, f"{_COUNTS}, model_n bigint, model_events bigint, {numbers}, status string")
 
 
 def count_levels(rows: DataFrame, models: Sequence[Model], levels: Levels | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def count_levels(rows: DataFrame, models: Sequence[Model], levels: Levels | None
         for prepared in design.models
         for coefficient, (n, n_event) in prepared.counts.items()
     ]
-    return _tagged_table(design, counts, f"{_COUNTS}, n_dropped bigint, has_empty_cell boolean")
+    return tagged_table(design, counts, f"{_COUNTS}, n_dropped bigint, has_empty_cell boolean")
 
 
 def _coefficient_rows(prepared: PreparedModel, fit: Fit | Failure, with_intercept: bool) -> Iterator[tuple]:
@@ -91,6 +91,7 @@ def _coefficient_rows(prepared: PreparedModel, fit: Fit | Failure, with_intercep
         yield (*prepared.model.tags.values(), *coefficient, *counts, *totals, *numbers, status)
 
 
-def _tagged_table(design: Design, rows: list[tuple], schema: str) -> DataFrame:
+def tagged_table(design: Design, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of rows that begin with their model's tags and go on as `schema` says."""
     tags = [f"{name} {_TAG_TYPES[type(value)]}" for name, value in design.models[0].model.tags.items()]
     return literal_table(design.table.sparkSession, rows, ", ".join([*tags, schema]))
