@@ -20,7 +20,10 @@ OPTIONS = {
     "snapshot_date": {"type": dt.date.fromisoformat, "help": "date of the snapshots to read"},
     "csv_destinations": {"nargs": "+", "help": "folders that each receive a CSV copy"},
     "grace_days": {"type": int, "help": "days after first treatment within which a specimen still counts"},
-    "outside_carriers": {"action": "store_true", "help": "also count mutation carriers who are not in the study"},
+    "outside_carriers": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "count mutation carriers who are not in the study (default: yes)",
+    },
     "blood_only": {"action": "store_true", "help": "take only blood samples that yield germline DNA"},
 }
 

@@ -1,14 +1,20 @@
 """How common mutations are in the cohort."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.formatting import cell
 from cohortloom.functions.numbers import percent
 from cohortloom.operators.columns import rename_by_pattern
+from cohortloom.operators.reshape import stack
 from cohortloom.operators.skew import HotKeys
+from cohortloom.operators.summaries import CONTINUOUS_MIN_VALUES, describe_continuous
 from cohortloom.plans.codebook import MODELLED_GENES
 from cohortloom.plans.features.table import read_features, read_features_and_calls
 from cohortloom.scratch import checkpoint
+from cohortloom.sources.snapshots import Snapshots
 
 
 def count_carriers(features: DataFrame, calls: DataFrame) -> DataFrame:
@@ -41,11 +47,59 @@ def tabulate_mutation_counts(features: DataFrame) -> DataFrame:
     return counts.dropna().withColumns({"percent": percent("n", n_carriers), "n_missing": n_missing})
 
 
-def mutation_prevalence(spark: SparkSession, input_dir: str, outside_carriers: bool = False) -> DataFrame:
+def format_mutation_counts(features: DataFrame, calls: DataFrame) -> DataFrame:
+    """The printed count tables: a 'gene' and a 'variant' section of indicators, and the number of mutations.
+
+    That number is shown value by value if it has few, and otherwise by its quartiles.
+    """
+    prefix = F.format_string("mutation_%s_", "kind")
+    indicators = count_carriers(features, calls).select(
+        F.col("kind").alias("section"),
+        F.concat(prefix, "item").alias("variable"),
+        F.replace(F.col("item"), prefix).alias("label"),
+        F.lit("dichotomous").alias("summary_type"),
+        F.lit("1").alias("level"),
+        "n",
+        F.lit(0).cast("bigint").alias("n_missing"),
+        "n_total",
+        _count_cell().alias("cell"),
+    )
+    by_value = tabulate_mutation_counts(features)
+    if by_value.count() < CONTINUOUS_MIN_VALUES:
+        kind, level, text, summary = "categorical", F.col("n_mutations").cast("string"), _count_cell(), by_value
+    else:
+        values = features.select(F.lit(1).alias("everyone"), F.col("n_mutations").cast("double").alias("value"))
+        kind, level, text = "continuous", F.lit(""), cell("{median} ({p25}, {p75})", 1)
+        summary = describe_continuous(values, ["everyone"])
+    constants = {"section": "gene", "variable": "n_mutations", "label": "n_mutations", "summary_type": kind}
+    columns = {name: F.lit(value) for name, value in constants.items()}
+    summary = summary.withColumns(columns | {"level": level, "n_total": F.lit(features.count()), "cell": text})
+    return summary.select(indicators.columns).union(indicators)
+
+
+def mutation_prevalence(spark: SparkSession, input_dir: str, outside_carriers: bool = True) -> DataFrame:
     """Count and give the percent of the cohort that carries each mutated gene and each variant."""
     return count_carriers(*read_features_and_calls(spark, input_dir, ["mrn"], outside_carriers))
 
 
-def mutation_count_distribution(spark: SparkSession, input_dir: str, outside_carriers: bool = False) -> DataFrame:
+def mutation_count_distribution(spark: SparkSession, input_dir: str, outside_carriers: bool = True) -> DataFrame:
     """Tabulate the number of mutations per patient."""
     return tabulate_mutation_counts(read_features(spark, input_dir, ["n_mutations"], outside_carriers))
+
+
+def mutation_count_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: dt.date | None = None,
+    outside_carriers: bool = True,
+) -> DataFrame:
+    """Publish the gene and the variant count table, with formatted cells and the size of the cohort."""
+    features, calls = read_features_and_calls(spark, input_dir, ["mrn", "n_mutations"], outside_carriers)
+    counts = checkpoint(format_mutation_counts(checkpoint(features), calls))
+    sections = {f"{name}_count_table": counts.where(F.col("section") == name) for name in ("gene", "variant")}
+    return stack(Snapshots(spark, output_dir, run_date).save_all(sections).values())
+
+
+def _count_cell() -> Column:
+    return F.concat(F.col("n").cast("string"), cell(" ({percent}%)", 1))

@@ -81,12 +81,6 @@ def tabulate_composition(features: DataFrame) -> DataFrame:
     return _in_reading_order(numbered, "section_order", "variable_order")
 
 
-def variable_labels(features: DataFrame) -> DataFrame:
-    """The `label` under which each `variable` is printed."""
-    labels = [(name, label_of(features, name)) for name in features.columns]
-    return literal_table(features.sparkSession, labels, "variable string, label string")
-
-
 def group_sizes(features: DataFrame) -> DataFrame:
     """One row with the number of patients under each heading of the tables by CH status."""
     in_groups = [F.count_if(F.col("ch_status") == level).alias(f"N {level}") for level in CH_LEVELS]

@@ -28,7 +28,7 @@ def build_feature_table(
     calls: DataFrame,
     columns: Iterable[str] | None = None,
     *,
-    outside_carriers: bool = False,
+    outside_carriers: bool = True,
     busy: HotKeys | None = None,
 ) -> DataFrame:
     """The analysis table with body composition, tertiles, per-SD scales and the mutations of `calls`.
@@ -47,18 +47,20 @@ def build_feature_table(
     columns = list(dict.fromkeys(columns or (*rows.columns, *derived)))
 
     busy, row_key = busy or HotKeys(analysis, ["mrn"]), F.struct(*ROW_KEY)
-    with_variants = mutation_profiles(calls)
-    profiles = with_variants.drop("variants")
-    rows = busy.join(with_composition(rows), profiles, "left", row_key)
-    if outside_carriers:
-        carriers = profiles.where("n_mutations IS NOT NULL").join(analysis.select("mrn").distinct(), "mrn", "left_anti")
-        rows = stack([rows, carriers.drop("patient_l_ch").withColumn("statuses", F.expr("array(string(NULL))"))])
+    profiles = mutation_profiles(calls)
+    rows = busy.join(with_composition(rows), profiles.drop("variants"), "left", row_key)
     if "variants" in columns:
         # A patient's variants have no bound, so they join last, and are not stored with each row on the way.
-        rows = _with_cohort_statistics(rows, [*columns, "mrn", *ROW_KEY])
-        rows = busy.join(rows, with_variants.select("mrn", "variants"), "left", row_key)
+        rows = _with_cohort_statistics(rows, [*columns, *ROW_KEY])
+        rows = busy.join(rows, profiles.select("mrn", "variants"), "left", row_key)
     else:
         rows = _with_cohort_statistics(rows, columns)
+    if outside_carriers:
+        carriers = profiles.where("n_mutations IS NOT NULL").selectExpr("mrn", *CARRIER_COLUMNS)
+        # Spark would move an anti-join below the aggregate, to where a patient may have any number of calls.
+        in_study = rows.groupBy("mrn").agg(F.count("*").alias("n_rows"))
+        outside = carriers.join(in_study, "mrn", "left").where("n_rows IS NULL")
+        rows = stack([rows, outside.withColumn("statuses", F.expr("array(string(NULL))"))])
     features = rows.withColumn("ch_status", F.explode("statuses"))
     return annotate(features.select(*columns), FEATURE_LEVELS, FEATURE_LABELS)
 
@@ -77,11 +79,14 @@ def read_features_and_calls(
 def read_features(
     spark: SparkSession, input_dir: str, columns: Iterable[str] | None, outside_carriers: bool = False
 ) -> DataFrame:
-    """Some columns of the feature table, computed from the raw extracts."""
+    """Some columns of the feature table, computed from the raw extracts.
+
+    Outside carriers have no status, outcome or exposure, so only callers that count all rows need ask for them.
+    """
     return read_features_and_calls(spark, input_dir, columns, outside_carriers)[0]
 
 
-def feature_table(spark: SparkSession, input_dir: str, outside_carriers: bool = False) -> DataFrame:
+def feature_table(spark: SparkSession, input_dir: str, outside_carriers: bool = True) -> DataFrame:
     """Extend the analysis table by body composition, tertiles, per-SD scales and the newest mutations."""
     return read_features(spark, input_dir, None, outside_carriers)
 
@@ -90,7 +95,7 @@ def _with_cohort_statistics(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Narrow `rows` to what `columns` need, and add the tertiles and scales among them."""
     tiled = [name for column, name in TERTILE_COLUMNS.items() if column in columns]
     scaled = [name for column, name in SCALED_COLUMNS.items() if column in columns]
-    needed = {"statuses", *columns, *scaled, *tiled, *(ROW_KEY if tiled else ())}
+    needed = {"mrn", "statuses", *columns, *scaled, *tiled, *(ROW_KEY if tiled else ())}
     rows = rows.select(*[name for name in rows.columns if name in needed])
     if tiled or scaled:
         rows = columnar_copy(rows) if tiled else checkpoint(rows)

@@ -87,7 +87,8 @@ def odds_ratios(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def level_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Before fitting, count each model's rows and events per level, to expose dropped rows and empty cells."""
-    return count_levels(read_features(spark, input_dir, columns_of(GRID)), GRID, MODEL_LEVELS)
+    features = read_features(spark, input_dir, columns_of(GRID), outside_carriers=True)
+    return count_levels(features, GRID, MODEL_LEVELS)
 
 
 def subgroup_sensitivity(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The statistical report: all sixteen published tables from one feature table."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,9 @@ from cohortloom.functions.formatting import is_significant
 from cohortloom.models.design import columns_of
 from cohortloom.operators.reshape import literal_table, stack_tagged
 from cohortloom.plans.cleaning.analysis import ROW_KEY, build_analysis_table, read_analysis_inputs
-from cohortloom.plans.codebook import SLICE_MEASURES
+from cohortloom.plans.codebook import MODELLED_GENES, SLICE_MEASURES
 from cohortloom.plans.describe.boxes import composition_boxes
+from cohortloom.plans.describe.headings import LABELLED_VARIABLES, list_headings
 from cohortloom.plans.describe.lymphoid import LISTED_COLUMNS, list_lymphoid_calls
 from cohortloom.plans.describe.prevalence import count_carriers, count_modelled_carriers, tabulate_mutation_counts
 from cohortloom.plans.describe.summaries import CATEGORICAL, CONTINUOUS
@@ -22,7 +23,6 @@ from cohortloom.plans.describe.tables import (
     group_sizes,
     tabulate_characteristics,
     tabulate_composition,
-    variable_labels,
 )
 from cohortloom.plans.features.mutations import CALL_INPUTS, newest_calls
 from cohortloom.plans.features.table import build_feature_table
@@ -36,7 +36,9 @@ from cohortloom.sources.extracts import read_extracts
 from cohortloom.sources.snapshots import Snapshots
 
 REQUIRED_ANALYSIS_COLUMNS = (*ROW_KEY, "mrn", *CHARACTERISTICS, *SLICE_MEASURES)
+HEADING_COLUMNS = (*LABELLED_VARIABLES, *MODELLED_GENES.values())
 REPORTED_COLUMNS = (
+    *HEADING_COLUMNS,
     *LISTED_COLUMNS,
     *CONTINUOUS,
     *CATEGORICAL,
@@ -62,20 +64,17 @@ def publish_report(features: DataFrame, calls: DataFrame, snapshots: Snapshots)
     }
     publications = {name: partial(_publish_section, build, snapshots) for name, build in sections.items()}
     publications["headings"] = partial(_publish_headings, features, snapshots)
-    published = {}
-    for tables in run_together(snapshots.spark, publications).values():
-        published |= tables
+    results = run_together(snapshots.spark, publications)
+    published = {table: stored for name in sections for table, stored in results[name].items()}
     return snapshots.save("study_report", _overview(published, features.count()))
 
 
 def report_on_snapshot(
-    spark: SparkSession, input_dir: str, output_dir: str, snapshot_date: dt.date, outside_carriers: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str, snapshot_date: dt.date, outside_carriers: bool = True
 ) -> DataFrame:
     """Publish the report from the analysis table saved on `snapshot_date` and the newest calls."""
     snapshots = Snapshots(spark, output_dir, snapshot_date)
-    analysis = snapshots.load("analysis_table", required=REQUIRED_ANALYSIS_COLUMNS)
-    calls = columnar_copy(newest_calls(**read_extracts(spark, input_dir, *CALL_INPUTS)))
-    features = build_feature_table(analysis, calls, REPORTED_COLUMNS, outside_carriers=outside_carriers)
+    features, calls = _features_and_calls(snapshots, input_dir, REPORTED_COLUMNS, outside_carriers)
     return publish_report(snapshots.save("report_features", features), calls, snapshots)
 
 
@@ -84,26 +83,49 @@ def study_report(
     input_dir: str,
     output_dir: str | None = None,
     run_date: dt.date | None = None,
-    outside_carriers: bool = False,
+    outside_carriers: bool = True,
 ) -> DataFrame:
     """Publish all summary, regression and survival tables from the analysis table of the run date.
 
     A given output folder must hold that snapshot, which is only read. Without one, it is first built in a new folder.
     """
+    snapshots = _with_analysis_table(spark, input_dir, output_dir, run_date)
+    return report_on_snapshot(spark, input_dir, snapshots.folder, snapshots.run_date, outside_carriers)
+
+
+def report_labels(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    """Publish only the report's side tables: the labels of its variables and the sizes of its groups."""
+    snapshots = _with_analysis_table(spark, input_dir, output_dir, run_date)
+    features, _ = _features_and_calls(snapshots, input_dir, HEADING_COLUMNS, outside_carriers=False)
+    return _publish_headings(features, snapshots)
+
+
+def _with_analysis_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None, run_date: dt.date | None
+) -> Snapshots:
     snapshots = Snapshots(spark, output_dir, run_date)
     if not output_dir:
         snapshots.save("analysis_table", build_analysis_table(**read_analysis_inputs(spark, input_dir)))
-    return report_on_snapshot(spark, input_dir, snapshots.folder, snapshots.run_date, outside_carriers)
+    return snapshots
+
+
+def _features_and_calls(
+    snapshots: Snapshots, input_dir: str, columns: Iterable[str], outside_carriers: bool
+) -> tuple[DataFrame, DataFrame]:
+    analysis = snapshots.load("analysis_table", required=REQUIRED_ANALYSIS_COLUMNS)
+    calls = columnar_copy(newest_calls(**read_extracts(snapshots.spark, input_dir, *CALL_INPUTS)))
+    return build_feature_table(analysis, calls, columns, outside_carriers=outside_carriers), calls
 
 
-def _publish_headings(features: DataFrame, snapshots: Snapshots) -> dict[str, DataFrame]:
+def _publish_headings(features: DataFrame, snapshots: Snapshots) -> DataFrame:
     side_tables = {
-        "report_labels": variable_labels(features.drop(*ROW_KEY)),
+        "report_labels": list_headings(features),
         "report_group_sizes": group_sizes(features),
-        "report_gene_carriers": count_modelled_carriers(features),
+        "report_gene_carriers": count_modelled_carriers(features.where("ch_status IS NOT NULL")),
     }
-    snapshots.save_all(side_tables)
-    return {}
+    return snapshots.save_all(side_tables)["report_labels"]
 
 
 def _publish_section(build: Callable[[], dict[str, DataFrame]], snapshots: Snapshots) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cohortloom import cli
 from cohortloom.plans.cleaning.slices import approx_slice_tertiles
 from cohortloom.plans.describe.boxes import box_stats
-from cohortloom.plans.describe.prevalence import mutation_prevalence
+from cohortloom.plans.describe.prevalence import mutation_count_table, mutation_prevalence
 from cohortloom.plans.features.mutations import publish_gene_matrix
 from cohortloom.plans.features.table import feature_table
 from cohortloom.plans.monitoring.audit import extract_audit
@@ -105,7 +105,7 @@ def test_the_feature_table_lists_each_patients_distinct_variants(spark, tmp_path
     assert_rows(feature_table(spark, inputs).select("mrn", "variants"), [carrier, carrier, ("2", [])])
 
 
-def test_carriers_outside_the_study_join_the_feature_table_on_request(spark, tmp_path):
+def test_carriers_outside_the_study_are_in_the_feature_table_unless_declined(spark, tmp_path):
     wells = [("1", "Lymphoma_1", None), ("2", "Control_2", "TET2"), ("3", "Control_3", None)]
     inputs = write_extracts(
         tmp_path,
@@ -117,10 +117,40 @@ def test_carriers_outside_the_study_join_the_feature_table_on_request(spark, tmp
     )
     columns = ["mrn", "ch_status", "genes", "variants", "mutation_gene_tet2"]
     in_study, outside = ("1", "CH", [], [], 0), ("2", None, ["TET2"], ["TET2_NA"], 1)
-    assert_rows(feature_table(spark, inputs).select(columns), [in_study])
-    assert_rows(feature_table(spark, inputs, outside_carriers=True).select(columns), [in_study, outside])
-    prevalence = mutation_prevalence(spark, inputs, outside_carriers=True)
+    assert_rows(feature_table(spark, inputs, outside_carriers=False).select(columns), [in_study])
+    assert_rows(feature_table(spark, inputs).select(columns), [in_study, outside])
+    prevalence = mutation_prevalence(spark, inputs)
     assert_rows(prevalence.select("item", "percent"), [("TET2", 50.0), ("TET2_NA", 50.0)])
+    assert_rows(mutation_prevalence(spark, inputs, outside_carriers=False), [])
+
+
+@pytest.mark.parametrize(
+    ("n_carriers", "share", "counts"),
+    [
+        (2, "2 (66.7%)", [("categorical", level, 1, "1 (50.0%)") for level in "12"]),
+        (10, "10 (90.9%)", [("continuous", "", 10, "5.5 (3.0, 8.0)")]),
+    ],
+)
+def test_the_count_table_shows_few_values_one_by_one(spark, tmp_path, n_carriers, share, counts):
+    call = {"release_date": RELEASES[0], "gene": "mutation_gene_Tet2", "variant_p": "p.A"}
+    inputs = write_extracts(
+        tmp_path,
+        manifest=[
+            {"mrn": str(n), "study_id": "Control" if n else "Lymphoma_1", "source_sample_id": str(n)}
+            for n in range(n_carriers + 1)
+        ],
+        ch_calls=[
+            {"release_date": RELEASES[0], "source_sample_id": "0"},
+            *[call | {"source_sample_id": str(n)} for n in range(n_carriers + 1) for _ in range(n)],
+        ],
+    )
+    total, variant = n_carriers + 1, "mutation_gene_Tet2_p.A"
+    expected = [
+        ("gene", "mutation_gene_mutation_gene_Tet2", "Tet2", "dichotomous", "1", n_carriers, 0, total, share),
+        ("variant", f"mutation_variant_{variant}", variant, "dichotomous", "1", n_carriers, 0, total, share),
+        *[("gene", "n_mutations", "n_mutations", kind, level, n, 1, total, text) for kind, level, n, text in counts],
+    ]
+    assert_rows(mutation_count_table(spark, inputs), expected)
 
 
 def test_selection_can_be_limited_to_blood_and_to_a_shorter_grace(spark):

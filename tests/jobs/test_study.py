@@ -11,7 +11,7 @@ from cohortloom.plans.codebook import LABELS
 from cohortloom.plans.regression.grid import odds_ratios
 from cohortloom.plans.selection.cohorts import load_cohorts
 from cohortloom.plans.selection.profile import profile_saved_cohorts
-from cohortloom.plans.study.report import report_on_snapshot, study_report
+from cohortloom.plans.study.report import report_labels, report_on_snapshot, study_report
 from cohortloom.plans.study.run import STAGES, completed_stages, study_run
 from cohortloom.plans.survival.grid import cox_adjusted_grid, cox_univariable
 from cohortloom.sources.csv_files import read_csv_copy
@@ -89,20 +89,21 @@ def test_labels_and_group_sizes_stand_beside_the_results(published):
     features = published.load("feature_table").toPandas()
     sizes = [int(features.ch_status.eq(level).sum()) for level in ("No CH", "CH")]
     assert_rows(published.load("report_group_sizes").select("n_overall", "n_no_ch", "n_ch"), [(sum(sizes), *sizes)])
-    carriers = ("TET2", int(features.mutation_gene_tet2.sum()), len(features))
+    carriers = ("TET2", int(features[features.ch_status.notna()].mutation_gene_tet2.sum()), sum(sizes))
     assert_rows(published.load("report_gene_carriers").where("gene = 'TET2'"), [carriers])
-    labels = dict(published.load("report_labels").collect())
-    assert labels["bmi"] == LABELS["bmi"]
-    for table in ("table_one", "body_composition_table", "cox_univariable"):
-        assert {row.variable for row in published.load(table).collect()} <= labels.keys()
+    headings = {row.name: row for row in published.load("report_labels").collect()}
+    assert len(headings) == 39 and headings["smi_sdhr"].label == LABELS["smi"]
+    assert headings["CH"] == ("group", "CH", f"CH, N = {sizes[1]}", sizes[1])
+    assert all(row.n == features[row.name].count() for row in headings.values() if row.kind == "variable")
 
 
-def test_the_report_only_reads_a_published_snapshot(spark, empty_dir, published, tmp_path):
+def test_the_report_only_reads_a_published_snapshot(spark, small_dir, empty_dir, published, tmp_path):
     with pytest.raises(MissingSnapshotError, match="analysis_table has no snapshot of 2025-01-31"):
         study_report(spark, empty_dir, str(tmp_path), RUN_DATE)
     Snapshots(spark, str(tmp_path), RUN_DATE).save("analysis_table", published.load("analysis_table"))
     before = written_files(tmp_path / "analysis_table")
     study_report(spark, empty_dir, str(tmp_path), RUN_DATE)
+    assert_rows(report_labels(spark, small_dir, str(tmp_path), RUN_DATE), published.load("report_labels"))
     assert written_files(tmp_path / "analysis_table") == before
 
 
