@@ -190,17 +190,14 @@ def _count_ngrams(vocabulary: HashArrays, order: int, batches: Iterable[pa.Recor
         yield Tally.of(ngrams, [np.ones(len(lasts), np.uint8)]).blocks(vocabulary.n_shards)
 
 
-def _store_ngrams(table: HashArrays, shard: int, ngrams: Tally) -> list[Tally]:
-    """Store a shard's n-grams, and tally what they add to their suffixes and their contexts."""
+def _store_ngrams(table: HashArrays, shard: int, ngrams: Tally) -> Iterator[Tally]:
+    """Store a shard's n-grams, and tally what they add to their suffixes and then to their contexts."""
     table.write_shard(shard, ngrams.hashes, ngrams.counts)
-    if len(ngrams.keys) == 1:
-        return []
-    count = ngrams.counts[0]
-    nothing = np.zeros(len(count), np.uint8)
-    suffixes = [*ngrams.keys[1:], count > 0, nothing, nothing, nothing, nothing]
-    contexts = [*ngrams.keys[:-1], nothing, count, count == 1, count == 2, count > 2]
-    columns = [np.concatenate(pair) for pair in zip(suffixes, contexts, strict=True)]
-    return [Tally.of(columns[:-_LOWER_ORDER_WIDTH], columns[-_LOWER_ORDER_WIDTH:])]
+    if len(ngrams.keys) > 1:
+        count = ngrams.counts[0]
+        nothing = np.zeros(len(count), np.uint8)
+        yield Tally.of(ngrams.keys[1:], [count > 0, nothing, nothing, nothing, nothing])
+        yield Tally.of(ngrams.keys[:-1], [nothing, count, count == 1, count == 2, count > 2])
 
 
 def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> tuple[dict[int, Counter], Counter]:
