@@ -87,9 +87,11 @@ def build_analysis_table(
     slices = pick_latest_slices(body_comp).drop("slice_rid")
     busy = busy or find_busy_patients(manifest, samples_selected, registry, vital_status)
 
+    # Without a busy patient, neither table need be searched for keys that crowd it.
+    tumour_row, status_row = ROW_KEY[3:] if busy.exist else (None, None)
     joined = link_shipments(manifest, ch_calls, samples_selected)
-    joined = busy.join(joined, tumours, "left", F.struct(*ROW_KEY[:3]), "registry_rid", also_on=["tumor_id"])
-    joined = busy.join(joined, statuses, "left", F.struct(*ROW_KEY[:4]), "status_rid")
+    joined = busy.join(joined, tumours, "left", F.struct(*ROW_KEY[:3]), tumour_row, also_on=["tumor_id"])
+    joined = busy.join(joined, statuses, "left", F.struct(*ROW_KEY[:4]), status_row)
     for per_patient in (slices, vitals_at_scan(manifest, body_comp, ht_wt)):
         joined = busy.join(joined, per_patient, "left", F.struct(*ROW_KEY))
     leading = [*ROW_KEY, *SAMPLE_COLUMNS]
