@@ -1,11 +1,13 @@
 """Cutting an ordered corpus into contiguous shards so that the largest is as small as it can be.
 
 Rows come in atomic groups, and a shard may end only where a group ends. A capacity is feasible if filling
-shard after shard greedily uses up the groups; a binary search finds the smallest such capacity.
+shard after shard greedily uses up the groups; a binary search finds the smallest such capacity. A group
+beyond the capacity takes a shard to itself. The largest shard could be no smaller than that group anyway,
+and the other shards then share the rest instead of being filled to its size or left empty.
 
 The groups' sizes are never collected. The search sees stretches of group ends, each known only by its first
-and last, and pretends that it may cut anywhere within one. That can only understate the capacity. So if all
-its cuts fall on known ends they are optimal, and otherwise Spark resolves just the stretches that were cut.
+and last, and pretends that it may cut anywhere within one. If all cuts fall on known ends, both at the capacity
+found and at the one below, that capacity is the least. Otherwise Spark resolves just the stretches that were cut.
 """
 
 from bisect import bisect_left, bisect_right
@@ -38,7 +40,7 @@ def assign_shards(rows: DataFrame, n_shards: int, size: ColumnLike, group: Colum
     Rows with the same `group`, null included, stay together. It is shuffled, so give a digest rather
     than a text. Groups are arranged by their least `order`, and rows within them by their own, nulls last.
     A `size` that is null or below 1 counts as 1. Shards are filled from the first, so the last may be
-    smaller, and may be empty when there are few groups or one is huge.
+    smaller, and may be empty when there are few groups. A huge group has a shard to itself.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -76,9 +78,9 @@ def minimax_cuts(ends: DataFrame, n_shards: int, resolution_bits: int = RESOLUTI
     origin, everything = _Stretch(0, 0, 0), _Stretch(0, total, total.bit_length())
     stretches = sorted([origin, *_resolve(ends, {everything}, resolution_bits)])
     while True:
-        capacity = bisect_left(range(total + 1), total, key=lambda tried: _fill(stretches, tried, n_shards)[-1])
-        cuts = _fill(stretches, capacity, n_shards)
-        vague = {held for cut in cuts if (held := _stretch_at(stretches, cut)).first < cut < held.last}
+        capacity = bisect_left(range(total + 1), total, lo=1, key=lambda tried: _fill(stretches, tried, n_shards)[-1])
+        cuts, too_tight = _fill(stretches, capacity, n_shards), _fill(stretches, max(capacity - 1, 1), n_shards)
+        vague = {held for cut in cuts + too_tight if (held := _stretch_at(stretches, cut)).first < cut < held.last}
         if not vague:
             return cuts
         stretches = sorted({*stretches, *_resolve(ends, vague, resolution_bits)} - vague)
@@ -86,14 +88,20 @@ def minimax_cuts(ends: DataFrame, n_shards: int, resolution_bits: int = RESOLUTI
 
 def _stretch_at(stretches: list[_Stretch], position: int) -> _Stretch:
     """The last stretch that begins at or before the position."""
-    return stretches[bisect_right(stretches, position, key=lambda stretch: stretch.first) - 1]
+    return stretches[_n_begun(stretches, position) - 1]
+
+
+def _n_begun(stretches: list[_Stretch], position: int) -> int:
+    return bisect_right(stretches, position, key=lambda stretch: stretch.first)
 
 
 def _fill(stretches: list[_Stretch], capacity: int, n_shards: int) -> list[int]:
-    """Where each shard ends if each takes as much as the capacity allows."""
+    """Where each shard ends if each takes as much as the capacity allows, and at least one group."""
 
     def end_of_shard(start: int, room: int) -> int:
-        return min(start + room, _stretch_at(stretches, start + room).last)
+        end = min(start + room, _stretch_at(stretches, start + room).last)
+        is_stuck = start == end < stretches[-1].last
+        return stretches[_n_begun(stretches, start)].first if is_stuck else end
 
     return list(accumulate([capacity] * n_shards, end_of_shard, initial=0))[1:]
 

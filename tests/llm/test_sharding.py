@@ -27,6 +27,20 @@ def test_no_contiguous_partition_has_a_smaller_largest_shard(spark, seed, n_grou
     assert max(end - start for start, end in pairwise([0, *cuts])) == plain.least_capacity(sizes, n_shards)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "expected"),
+    [
+        ([1400, *[10] * 280], [1400, *[400] * 7]),
+        ([*[10] * 120, 1400, *[10] * 160], [*[400] * 3, 1400, *[400] * 4]),
+        ([*[10] * 240, 5000, 1400], [*[400] * 6, 5000, 1400]),
+        ([3, 900, 2], [3, 900, 2, *[0] * 5]),
+    ],
+)
+def test_a_huge_group_stands_alone_and_the_other_shards_share_the_rest(spark, sizes, expected):
+    ends = table(spark, zip(accumulate(sizes)), pa.schema({"end": pa.int64()}))
+    assert minimax_cuts(ends, 8, resolution_bits=3) == list(accumulate(expected))
+
+
 def test_groups_stay_whole_and_in_order_and_slots_have_no_gaps(spark, tmp_path, as_if_large):
     rows = [*[(at, "hot" if at % 3 == 1 else prose(900, at % 110)) for at in range(180)], *odd_rows(), *[(5, "x")] * 40]
     sharded = by_length(with_clashes(table(spark, rows)), 6).select("doc_id", "text", "shard", "slot")
