@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.columns import nulls_last, sort_key
 from cohortloom.llm.arrays import running
-from cohortloom.llm.frames import attach, digest, text_or_empty
+from cohortloom.llm.frames import attach, text_or_empty
 from cohortloom.operators.ordered import OrderedGroups
 from cohortloom.scratch import checkpoint
 
@@ -76,9 +76,8 @@ def format_conversations(
     """
     template = template or ChatTemplate()
     turns = _turns(logs)
-    prefixes = _prefixes(turns)
-    part = F.floor((F.col("bytes_so_far") - F.col("bytes")) / part_bytes)
-    later_parts = prefixes.select("chat", "place", part.alias("part")).where("part > 0")
+    prefixes = _prefixes(turns, part_bytes)
+    later_parts = prefixes.select("chat", "place", "part").where("part > 0")
 
     parted = attach(turns, later_parts, ["chat", "place"], census=prefixes)
     entry = F.struct(
@@ -107,27 +106,32 @@ def format_conversations(
 def _turns(logs: DataFrame) -> DataFrame:
     """The rows without nulls. `chat` sorts and joins as the id, nulls last; `place` orders and identifies a turn."""
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("unknown")), text_or_empty()
-    content = F.lower(F.hex(digest(F.concat_ws(":", F.length(role), role, text))))
     precedence = -F.array_position(F.lit(list(reversed(ROLE_ORDER))), role)
+    place = sort_key([*nulls_last("turn"), precedence])
+    content = F.sha2(F.concat_ws(":", F.length(role), role, text), 256)
+    # Every shuffle carries 120 bits of the digest, and as numbers they take half the room that they would as text.
+    for lane, start in zip(_LANES, (1, 16), strict=True):
+        place = place.withField(lane, F.conv(F.substring(content, start, 15), 16, 10).cast("long"))
     return logs.select(
         sort_key(nulls_last("conv_id")).alias("chat"),
-        sort_key([*nulls_last("turn"), precedence]).withField("content", content).alias("place"),
+        place.alias("place"),
         role.alias("role"),
         text.alias("text"),
     )
 
 
-def _prefixes(turns: DataFrame) -> DataFrame:
-    """One narrow row per distinct turn, with the running turns, bytes and hashes of its conversation."""
+def _prefixes(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """One narrow row per distinct turn: the `prefix` that it ends, its `part` and, beyond part 0, its `place`."""
     n_bytes = (F.octet_length("text") + BYTES_PER_TURN).alias("bytes")
     distinct = checkpoint(turns.select("chat", "place", n_bytes, F.lit(1).alias("turns")).distinct())
     ordered = OrderedGroups(distinct, ["chat"], ["place"])
-    terms = {lane: F.xxhash64(F.lit(lane), "turns_so_far", "place.content").cast("decimal(28)") for lane in _LANES}
+    terms = {lane: F.xxhash64("turns_so_far", f"place.{lane}").cast("decimal(28)") for lane in _LANES}
     numbered = ordered.running_totals(distinct, ["turns", "bytes"]).withColumns(terms)
     prefix = F.struct(F.col("turns_so_far").alias("n_turns"), *[f"{lane}_so_far" for lane in _LANES])
     is_whole = F.col("turns_so_far") == F.col("turns_total")
-    hashed = ordered.running_totals(numbered, _LANES).withColumns({"prefix": prefix, "is_whole": is_whole})
-    return checkpoint(hashed.select("chat", "place", "bytes", "bytes_so_far", "prefix", "is_whole"))
+    part = F.floor((F.col("bytes_so_far") - F.col("bytes")) / part_bytes)
+    kept = {"prefix": prefix, "is_whole": is_whole, "part": part, "place": F.when(part > 0, F.col("place"))}
+    return checkpoint(ordered.running_totals(numbered, _LANES).withColumns(kept).select("chat", *kept))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
