@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.scratch import checkpoint, output_folder
-from cohortloom.sources.csv_files import default_destinations, parse_csv_files, read_csv_copy, write_csv_copies
-from cohortloom.sources.deliveries import read_request_files
+from cohortloom.sources.csv_files import default_destinations, read_csv_copy, write_csv_copies
+from cohortloom.sources.deliveries import read_requests
 from cohortloom.sources.extracts import read_extract
 from cohortloom.sources.schemas import data_columns
 from cohortloom.sources.snapshots import Snapshots
@@ -19,7 +19,7 @@ def request_csv_scan(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: dt.date | None = None
 ) -> DataFrame:
     """Read delivered files of sample requests under one schema; flag and quarantine malformed records."""
-    requests = checkpoint(parse_csv_files(read_request_files(spark, input_dir), REQUEST_COLUMNS))
+    requests = checkpoint(read_requests(spark, input_dir, REQUEST_COLUMNS))
     Snapshots(spark, output_dir, run_date).save("request_quarantine", requests.where("is_bad"))
     return requests
 

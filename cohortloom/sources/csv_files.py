@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from cohortloom.concurrency import run_together
 from cohortloom.functions.text import null_if
 from cohortloom.operators.columns import find_columns, map_columns, null_non_finite
+from cohortloom.operators.ordered import OrderedGroups
+from cohortloom.operators.skew import HotKeys
+from cohortloom.scratch import checkpoint
 from cohortloom.sources.schemas import Columns
 
 NULL_TOKEN = "NA"
@@ -61,7 +64,7 @@ def read_csv_copy(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 
 def parse_csv_files(files: DataFrame, columns: Columns) -> DataFrame:
-    """One typed row per record of each file: file_name, record_no, the declared columns and is_bad.
+    """One typed row per record of each file's `content`: file_name, record_no, the declared columns and is_bad.
 
     Spark's own reader matches columns by position under one header, whereas every delivery has its
     own header in its own order. So records are split here, and fields are found by header name.
@@ -71,19 +74,48 @@ def parse_csv_files(files: DataFrame, columns: Columns) -> DataFrame:
     text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
     records = (
         files.select("file_name", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-        .select("file_name", "records", _fields(F.get("records", 0)).alias("header"))
-        .withColumn("header", F.transform("header", _unquote))
-        .select(
-            "file_name",
-            "records",
-            F.size("header").alias("width"),
-            F.struct(*[F.array_position("header", name).cast("int").alias(name) for name in columns]).alias("at"),
-        )
+        .transform(_with_layout, F.get("records", 0), columns)
         .select("file_name", "width", "at", F.posexplode_outer("records").alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("fields", _fields(F.col("record")))
     )
-    texts = records.select(
+    return _typed(records.where("record_no > 0"), columns)
+
+
+def parse_csv_lines(lines: DataFrame, columns: Columns) -> DataFrame:
+    """`parse_csv_files` for files of any size, given as rows of file_name, an ascending `place` and a `line`.
+
+    A line continues the record before it if it begins between two quotes, which a running count of the
+    quotes tells. So a long file is parsed by many tasks, and none gathers more than one record's lines.
+    """
+    lines = checkpoint(lines.withColumn("quotes", F.regexp_count("line", F.lit('"'))))
+    in_order = OrderedGroups(lines, ["file_name"], ["place"])
+    quotes_before = F.col("quotes_so_far") - F.col("quotes")
+    continues = (quotes_before % 2 == 1) & (quotes_before < F.col("quotes_total"))
+    marked = checkpoint(
+        in_order.running_totals(lines, ["quotes"])
+        .where(continues | ~F.col("line").isin("", "\r"))
+        .select("file_name", "place", "line", (~continues).cast("int").alias("starts"))
+    )
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    records = (
+        in_order.running_totals(marked, ["starts"])
+        .withColumn("record_no", (F.col("starts_so_far") - 1).cast("int"))
+        .groupBy("file_name", "record_no")
+        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
+    )
+    layouts = _with_layout(records.where("record_no = 0"), F.col("record"), columns).select("file_name", "width", "at")
+    long_files = HotKeys(lines, ["file_name"])
+    return _typed(long_files.join(records.where("record_no > 0"), layouts, spread_by="record_no"), columns)
+
+
+def _with_layout(files: DataFrame, header: Column, columns: Columns) -> DataFrame:
+    """Add the header's `width` and, in the struct `at`, each declared column's place from 1, or 0 if it is missing."""
+    places = F.struct(*[F.array_position("header", name).cast("int").alias(name) for name in columns])
+    named = files.withColumn("header", F.transform(_fields(header), _unquote))
+    return named.withColumns({"width": F.size("header"), "at": places})
+
+
+def _typed(records: DataFrame, columns: Columns) -> DataFrame:
+    texts = records.withColumn("fields", _fields(F.col("record"))).select(
         "file_name",
         "record_no",
         (F.size("fields") != F.col("width")).alias("is_bad"),

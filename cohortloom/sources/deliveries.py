@@ -3,15 +3,18 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.columns import sort_key
 from cohortloom.functions.text import extract
 from cohortloom.operators.joins import broadcast_if_short
 from cohortloom.operators.reshape import literal_table
 from cohortloom.scratch import checkpoint
 from cohortloom.sources import files
+from cohortloom.sources.csv_files import parse_csv_files, parse_csv_lines
 from cohortloom.sources.extracts import read_extract
+from cohortloom.sources.schemas import Columns
 
 
 def read_workbooks(spark: SparkSession, folder: str, kinds: Sequence[str]) -> DataFrame:
@@ -25,11 +28,11 @@ def read_workbooks(spark: SparkSession, folder: str, kinds: Sequence[str]) -> Da
     return _loose_files(spark, folder, "xlsx").select("file_name", "delivered_on", kind.alias("kind"), "content")
 
 
-def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The extract `request_files` in `folder`, or else the CSV files in and below it."""
+def read_requests(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
+    """The typed records of the extract `request_files` in `folder`, or else of the CSV files in and below it."""
     if files.exists(spark, f"{folder}/request_files.parquet"):
-        return read_extract(spark, folder, "request_files")
-    return _loose_files(spark, folder, "csv").withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+        return parse_csv_files(read_extract(spark, folder, "request_files"), columns)
+    return parse_csv_lines(_loose_lines(spark, folder, "csv"), columns)
 
 
 def new_deliveries(deliveries: DataFrame, seen: DataFrame) -> DataFrame | None:
@@ -47,10 +50,25 @@ def new_deliveries(deliveries: DataFrame, seen: DataFrame) -> DataFrame | None:
     return recent.join(broadcast_if_short(new.select("file_name")), "file_name", "left_semi")
 
 
+def _loose_lines(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """Rows of file_name, a `place` that ascends within the file, and a `line`. Spark drops a byte-order mark."""
+    found = _reader(spark, extension).text(folder, lineSep="\n")
+    # The path is a URI, in which a plus sign does not stand for a space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return found.select(
+        F.substr(path, F.lit(len(files.qualified(spark, folder)) + 2)).alias("file_name"),
+        sort_key(["_metadata.file_block_start", F.monotonically_increasing_id()]).alias("place"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+
+
+def _reader(spark: SparkSession, extension: str) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter=f"*.{{{extension},{extension.upper()}}}", recursiveFileLookup="true")
+
+
 def _loose_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """Rows of file_name (relative to the folder), delivered_on (its last change) and content."""
-    pattern = f"*.{{{extension},{extension.upper()}}}"
-    found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup="true")
+    found = _reader(spark, extension).load(folder, "binaryFile")
     prefix = files.qualified(spark, folder) + "/"
     named = found.selectExpr(
         f"substr(path, {len(prefix) + 1}) AS file_name", "to_date(modificationTime) AS delivered_on", "content"

@@ -9,7 +9,9 @@ from pathlib import Path
 
 from cohortloom.operators.reshape import literal_table
 from cohortloom.sources.csv_files import parse_csv_files, read_csv_copy, write_csv_copies
+from cohortloom.sources.deliveries import read_requests
 from tests.support.compare import assert_rows
+from tests.support.settings import settings
 
 RUN_DATE = dt.date(2025, 1, 31)
 # Made-up texts: every short string over the characters that CSV treats specially.
@@ -49,6 +51,31 @@ def test_delivered_files_parse_as_a_standard_writer_wrote_them(spark):
     assert_rows(parse(spark, content.getvalue(), {"a": "string", "b": "string"}), expected)
 
 
+def test_a_loose_file_that_many_tasks_read_parses_as_it_does_whole(spark, tmp_path, any_segments):
+    written = io.StringIO()
+    csv.writer(written).writerows([("b", "x\ny", "a"), *[(text, "\n\n", text) for text in AWKWARD_TEXTS]])
+    # Made-up files, one with a deliberately unclosed quote.
+    contents = {
+        "site 1+1/100% long.csv": chr(0xFEFF) + written.getvalue(),
+        "blank lines.CSV": "\r\n\na,b\n\n1,2\r\n\r\n3,4",
+        "unclosed.csv": 'a,b\n1,"2\n3,4\n',
+        "header.csv": "a,b\n",
+        "empty.csv": "",
+    }
+    for name, content in contents.items():
+        path = tmp_path / "in box" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode())
+    columns = {"a": "string", "b": "string"}
+    whole = parse_csv_files(literal_table(spark, contents.items(), "file_name string, content string"), columns)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert_rows(read_requests(spark, str(tmp_path / "in box"), columns), whole)
+
+
+def test_a_folder_without_csv_files_has_no_records(spark, tmp_path):
+    assert read_requests(spark, str(tmp_path), {"a": "string"}).collect() == []
+
+
 def test_malformed_records_are_flagged_and_not_dropped(spark):
     # Deliberately damaged records, made up for this test.
     lines = [
