@@ -15,7 +15,7 @@ from cohortloom.operators.reshape import stack
 from cohortloom.operators.skew import HotKeys
 from cohortloom.plans.cleaning.readings import vitals_at_scan
 from cohortloom.plans.cleaning.samples import LINK_INPUTS, link_shipments, study_shipments
-from cohortloom.plans.cleaning.slices import pick_latest_slices
+from cohortloom.plans.cleaning.slices import patients_with_slices
 from cohortloom.plans.codebook import LEVELS
 from cohortloom.sources.csv_files import default_destinations, write_csv_copies
 from cohortloom.sources.extracts import read_extracts
@@ -84,7 +84,8 @@ def build_analysis_table(
     """
     tumours = clean_demographics(null_non_finite(registry)).withColumnRenamed("rid", "registry_rid")
     statuses = vital_status.withColumnRenamed("rid", "status_rid")
-    slices = pick_latest_slices(body_comp).drop("slice_rid")
+    patients = patients_with_slices(study_shipments(manifest), body_comp)
+    measurements = patients.join(vitals_at_scan(patients, ht_wt), "mrn", "left")
     busy = busy or find_busy_patients(manifest, samples_selected, registry, vital_status)
 
     # Without a busy patient, neither table need be searched for keys that crowd it.
@@ -92,8 +93,7 @@ def build_analysis_table(
     joined = link_shipments(manifest, ch_calls, samples_selected)
     joined = busy.join(joined, tumours, "left", F.struct(*ROW_KEY[:3]), tumour_row, also_on=["tumor_id"])
     joined = busy.join(joined, statuses, "left", F.struct(*ROW_KEY[:4]), status_row)
-    for per_patient in (slices, vitals_at_scan(manifest, body_comp, ht_wt)):
-        joined = busy.join(joined, per_patient, "left", F.struct(*ROW_KEY))
+    joined = busy.join(joined, measurements, "left", F.struct(*ROW_KEY))
     leading = [*ROW_KEY, *SAMPLE_COLUMNS]
     derived = (
         joined.select(*leading, *[name for name in joined.columns if name not in leading])

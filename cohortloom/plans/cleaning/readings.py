@@ -12,25 +12,19 @@ from cohortloom.functions.numbers import is_finite
 from cohortloom.operators.asof import asof_join
 from cohortloom.operators.joins import keep_containing
 from cohortloom.operators.ordered import fill_gaps
-from cohortloom.operators.reshape import stack
 from cohortloom.operators.skew import lookup_join
 from cohortloom.plans.cleaning.samples import study_shipments
-from cohortloom.plans.cleaning.slices import identify_slices
+from cohortloom.plans.cleaning.slices import patients_with_slices
 from cohortloom.plans.selection.vitals import VALUE_COLUMNS, closest_readings
 from cohortloom.sources.extracts import read_extract, read_extracts
 from cohortloom.sources.snapshots import Snapshots
 from cohortloom.sources.sorted_files import save_sorted
 
 
-def vitals_at_scan(manifest: DataFrame, body_comp: DataFrame, ht_wt: DataFrame) -> DataFrame:
-    """Each study patient's weight and height at the date of their latest CT slice, if both exist."""
-    patients = (
-        stack([study_shipments(manifest).selectExpr("mrn", "true AS in_study"), identify_slices(body_comp)])
-        .groupBy("mrn")
-        .agg(F.bool_or("in_study").alias("in_study"), F.max("scan_date").alias("scan_date"))
-        .where("in_study")
-    )
-    return closest_readings(lookup_join(ht_wt, patients, ["mrn"]), F.col("scan_date")).drop("same_start")
+def vitals_at_scan(patients: DataFrame, ht_wt: DataFrame) -> DataFrame:
+    """For `patients` with one row each, the weight and height at their `scan_date`, if both exist."""
+    readings = lookup_join(ht_wt, patients.select("mrn", "scan_date"), ["mrn"])
+    return closest_readings(readings, F.col("scan_date")).drop("same_start")
 
 
 def size_every_scan(scans: DataFrame, ht_wt: DataFrame) -> DataFrame:
@@ -68,7 +62,9 @@ def complete_heights(ht_wt: DataFrame) -> DataFrame:
 
 def scan_vitals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Choose each study patient's weight and height closest before the CT scan, or else closest after."""
-    return vitals_at_scan(**read_extracts(spark, input_dir, "manifest", "body_comp", "ht_wt"))
+    extracts = read_extracts(spark, input_dir, "manifest", "body_comp", "ht_wt")
+    patients = patients_with_slices(study_shipments(extracts["manifest"]), extracts["body_comp"])
+    return vitals_at_scan(patients, extracts["ht_wt"])
 
 
 def body_size_at_every_scan(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.columns import nulls_last, sort_key
 from cohortloom.functions.dates import parse_month_day_year
 from cohortloom.functions.numbers import is_finite
 from cohortloom.operators.columns import find_columns, null_non_finite
 from cohortloom.operators.joins import broadcast_if_short
 from cohortloom.operators.picks import first_per_key
 from cohortloom.operators.quantiles import SKETCH_ACCURACY, TERTILE_LEVELS
-from cohortloom.operators.reshape import records
+from cohortloom.operators.reshape import records, stack
 from cohortloom.plans.codebook import SLICE_MEASURES
 from cohortloom.sources.extracts import read_extract
 from cohortloom.sources.snapshots import Snapshots
@@ -35,10 +36,25 @@ def identify_slices(body_comp: DataFrame) -> DataFrame:
 
 def pick_latest_slices(body_comp: DataFrame) -> DataFrame:
     """Each patient's latest slice. An undated one is taken only if there is no other."""
-    latest = first_per_key(identify_slices(body_comp), ["mrn"], [F.desc_nulls_last("scan_date"), "rid"])
+    latest = first_per_key(identify_slices(body_comp), ["mrn"], _latest_first())
     return null_non_finite(latest.selectExpr("mrn", "scan_date", "rid AS slice_rid", "slice_name", *SLICE_MEASURES))
 
 
+def patients_with_slices(patients: DataFrame, body_comp: DataFrame) -> DataFrame:
+    """One row per `mrn` of `patients`, with the date, name and measures of their latest slice, or nulls.
+
+    The slice is picked as one struct, so all steps of a plan that use any of it share one scan and shuffle.
+    """
+    preference = F.when(F.isnotnull("slice_name"), sort_key(_latest_first()))
+    latest = F.min_by(F.struct("scan_date", "slice_name", *SLICE_MEASURES), preference)
+    picked = (
+        stack([patients.selectExpr("mrn", "true AS is_wanted"), identify_slices(body_comp)])
+        .groupBy("mrn")
+        .agg(F.bool_or("is_wanted").alias("is_wanted"), latest.alias("slice"))
+    )
+    return null_non_finite(picked.where("is_wanted AND mrn IS NOT NULL").select("mrn", "slice.*"))
+
+
 def measures_as_rows(body_comp: DataFrame) -> DataFrame:
     """One row per slice and finite measure, for every column that ends in _cm2 or _hu."""
     order = {name: place for place, name in enumerate(FACET_ORDER, 1)}
@@ -85,5 +101,9 @@ def approx_slice_tertiles(
     return apply_cut_points(body_comp, cut_points)
 
 
+def _latest_first() -> list[Column]:
+    return [*nulls_last(-F.unix_date("scan_date")), F.col("rid")]
+
+
 def _finite_measures(body_comp: DataFrame) -> DataFrame:
     return body_comp.unpivot("rid", list(SLICE_MEASURES), "measure", "value").where(is_finite("value"))
