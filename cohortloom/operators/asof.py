@@ -26,6 +26,7 @@ def asof_join(
     tie_break: Sequence[ColumnLike],
     direction: Direction = "before",
     grace_days: int = 0,
+    anchor_id: str | None = None,
 ) -> DataFrame:
     """Add to every anchor row one column per entry of `values`, taken from the nearest event.
 
@@ -35,7 +36,8 @@ def asof_join(
     matches nothing; anchors without a match keep their row, with nulls.
 
     Anchors and events are merged into one timeline per key rather than paired, so the work is
-    linear even when one key is frequent on both sides.
+    linear even when one key is frequent on both sides. Name a column `anchor_id` that tells the anchors
+    apart, if there is one, and their other columns are read only when the caller uses them.
     """
     anchor_time = add_days(anchor_time, grace_days) if grace_days else as_column(anchor_time)
     preferred = [
@@ -54,7 +56,7 @@ def asof_join(
     is_anchor = F.col("_is_anchor")
     order = ["_time", ~is_anchor if direction == "after" else is_anchor, "_spread"]
     # Anchors at one time need no order, but a hash of their content lets a crowd of them be cut.
-    timeline = timeline.withColumn("_spread", F.hash(*anchors.columns))
+    timeline = timeline.withColumn("_spread", F.hash(anchor_id) if anchor_id else F.hash(*anchors.columns))
     nearest = [
         F.when(F.isnotnull("_time"), F.coalesce(*[f"{name}_{side}" for side in _SIDES[direction]])).alias(name)
         for name in values

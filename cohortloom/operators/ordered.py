@@ -175,7 +175,9 @@ class OrderedGroups:
         )
 
     def _within_segment(self, order: Sequence[ColumnLike]) -> WindowSpec:
-        return Window.partitionBy(*self._keys, SEGMENT).orderBy(*order)
+        """Uncut groups are partitioned by their keys alone, so that later steps on those keys need no shuffle."""
+        segment = [SEGMENT] if self.has_long_groups else []
+        return Window.partitionBy(*self._keys, *segment).orderBy(*order)
 
     def _across_segments(self, order: Column) -> WindowSpec:
         return Window.partitionBy(*self._keys).orderBy(order)

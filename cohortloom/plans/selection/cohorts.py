@@ -36,21 +36,28 @@ def build_base_cohort(
         biobank = biobank.where(is_of_types(BLOOD_TISSUE_TYPES, BLOOD_SAMPLE_TYPES))
     tumours = eligible_tumours(registry)
     specimens = pick_specimens(biobank, tumours, grace_days).select("mrn", *GERMLINE_NAMES.values())
-    return _assemble_base(tumours, specimens, ht_wt)
+    base = lookup_join(tumours, specimens.join(vitals_at_treatment(ht_wt), "mrn", "left"), ["mrn"])
+    return _with_body_size(base.selectExpr("rid AS registry_rid", "* EXCEPT (rid)"))
 
 
 def build_scan_cohorts(base: DataFrame, scans: DataFrame, imaging_types: DataFrame) -> DataFrame:
     """One row per cohort and patient of the base cohort who has a scan of that type before treatment."""
-    return _with_tumour(closest_scans(base, scans, imaging_types), base)
+    # The wide rows are joined afterwards, so that they need not be sorted among the scans.
+    chosen = closest_scans(base.select("mrn", "registry_rid", "first_treatment_dt"), scans, imaging_types)
+    chosen, details = chosen.drop("first_treatment_dt"), base.drop("mrn")
+    return chosen.join(details, "registry_rid").select(*chosen.columns, *details.drop("registry_rid").columns)
 
 
 def outline_cohorts(
     registry: DataFrame, biobank: DataFrame, ht_wt: DataFrame, scans: DataFrame, imaging_types: DataFrame
 ) -> DataFrame:
-    """The scan cohorts without the four specimen columns, which counts and summaries do not need."""
-    tumours = eligible_tumours(registry)
-    base = _assemble_base(tumours, patients_with_specimen(biobank, tumours), ht_wt)
-    return _with_tumour(closest_scans(tumours.withColumnRenamed("rid", "registry_rid"), scans, imaging_types), base)
+    """The scan cohorts without the four specimen columns, which counts and summaries do not need.
+
+    Scans are chosen first. That leaves a patient one row per cohort, so the joins after it meet no hot key.
+    """
+    tumours = eligible_tumours(registry).withColumnRenamed("rid", "registry_rid")
+    selected = closest_scans(tumours, scans, imaging_types).join(patients_with_specimen(biobank, tumours), "mrn")
+    return _with_body_size(selected.join(vitals_at_treatment(ht_wt), "mrn", "left"))
 
 
 def count_bmi_categories(cohorts: DataFrame) -> DataFrame:
@@ -102,16 +109,6 @@ def select_cohort(
     return publish_cohorts(extracts, snapshots, grace_days=grace_days, blood_only=blood_only)
 
 
-def _assemble_base(tumours: DataFrame, specimens: DataFrame, ht_wt: DataFrame) -> DataFrame:
-    sized = (
-        lookup_join(tumours, specimens.join(vitals_at_treatment(ht_wt), "mrn", "left"), ["mrn"])
-        .withColumns(body_size("weight", "height"))
-        .withColumn("bmi_cat", weight_status("bmi"))
-        .selectExpr("rid AS registry_rid", "* EXCEPT (rid)")
-    )
+def _with_body_size(patients: DataFrame) -> DataFrame:
+    sized = patients.withColumns(body_size("weight", "height")).withColumn("bmi_cat", weight_status("bmi"))
     return annotate(sized, {"bmi_cat": WEIGHT_STATUS_LEVELS})
-
-
-def _with_tumour(chosen_scans: DataFrame, base: DataFrame) -> DataFrame:
-    details = [name for name in base.columns if name not in chosen_scans.columns]
-    return chosen_scans.join(base.drop("mrn"), "registry_rid").select(*chosen_scans.columns, *details)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.columns import all_present
 from cohortloom.functions.dates import elapsed_days
 from cohortloom.operators.asof import asof_join
 from cohortloom.operators.picks import first_per_key
+from cohortloom.operators.reshape import records
 from cohortloom.operators.skew import is_small
 from cohortloom.plans.codebook import COHORT_FLAGS, COHORTS
 from cohortloom.sources.extracts import read_extracts
@@ -37,23 +39,27 @@ def classify_scans(scans: DataFrame, imaging_types: DataFrame) -> DataFrame:
 def closest_scans(tumours: DataFrame, scans: DataFrame, imaging_types: DataFrame) -> DataFrame:
     """Per cohort and patient, the scan that most closely precedes the treatment of any of their tumours.
 
-    Ties go to the lowest `registry_rid` of `tumours`, then to the lowest scan rid.
+    Ties go to the lowest `registry_rid` of `tumours`, then to the lowest scan rid. The chosen tumour's
+    other columns follow the scan's.
     """
     scan = F.struct(F.col("rid").alias("scan_rid"), "service_dt", "charge_service_desc")
     matched = asof_join(
-        tumours.select("mrn", "registry_rid", "first_treatment_dt").dropna(),
+        tumours.where(all_present("mrn", "first_treatment_dt")),
         with_cohorts(scans, imaging_types),
         ["mrn"],
         anchor_time="first_treatment_dt",
         event_time="service_dt",
         values={cohort: F.when(F.array_contains("cohorts", cohort), scan) for cohort in COHORTS},
         tie_break=["rid"],
+        anchor_id="registry_rid",
     )
     gap = elapsed_days("scan.service_dt", "first_treatment_dt").alias("scan_gap_days")
+    # Unlike `unpivot`, `inline` keeps the rows partitioned by patient.
+    by_cohort = records([(cohort, F.col(cohort)) for cohort in COHORTS], ("cohort", "scan"))
     candidates = (
-        matched.unpivot(["mrn", "registry_rid", "first_treatment_dt"], list(COHORTS), "cohort", "scan")
+        matched.select(*tumours.columns, F.inline(by_cohort))
         .where("scan IS NOT NULL")
-        .select("cohort", "mrn", "registry_rid", "scan.*", gap)
+        .select("cohort", "mrn", "registry_rid", "scan.*", gap, *tumours.drop("mrn", "registry_rid").columns)
     )
     return first_per_key(candidates, ["cohort", "mrn"], ["scan_gap_days", "registry_rid"])
 

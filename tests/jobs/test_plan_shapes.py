@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cohortloom.cli import find_jobs
+from cohortloom.plans.cleaning.analysis import build_analysis_table, read_analysis_inputs
 from tests.support.settings import NO_BROADCAST, SHORT_SEGMENTS, settings
 
 JOBS = find_jobs()
@@ -42,6 +43,20 @@ def test_picks_are_reduced_before_their_only_shuffle(plan_of):
         assert re.search(partial_step, below_shuffle)
 
 
+def test_the_analysis_table_reads_the_slices_once(spark, awkward_dir, any_segments, capsys):
+    # An adaptive plan shows which shuffles it shares only once it has run.
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        build_analysis_table(**read_analysis_inputs(spark, awkward_dir)).explain()
+    assert len(re.findall(r"FileScan parquet \[[^]]*slice_name", capsys.readouterr().out)) == 1
+
+
+def test_without_a_long_group_selection_stays_partitioned_by_patient(spark, small_dir, capsys):
+    with settings(spark, NO_BROADCAST):
+        JOBS["combined_scan_cohort"](spark, small_dir).explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((?!charge_service_desc)([^)]*)", capsys.readouterr().out)
+    assert sorted(re.findall(r"(\w+)#", keys) for keys in shuffles) == [*[["mrn"]] * 4, ["mrn", "_time"]]
+
+
 def test_filters_and_column_choices_reach_the_scans(plan_of):
     assert "StringContains(study_id,Lymphoma_)" in plan_of("link_samples")
     read = "".join(re.findall("ReadSchema: .*", plan_of("bmi_category_counts")))
