@@ -1,9 +1,12 @@
 """From chat logs to training texts, in DataFrame functions only.
 
 A service that logs a conversation after every reply leaves many cumulative snapshots of it. Here each
-turn is hashed with its position, and the running sum of those hashes names every prefix. A conversation
-whose full hash is a proper prefix's hash anywhere is a snapshot, and an anti-join removes it. Only the
-conversations that remain are rendered, and only their texts are gathered.
+turn is hashed with its position, and the rolling XOR of those hashes names every prefix. A conversation
+whose full hash is a prefix's hash in a longer one is a snapshot, and an anti-join removes it. Only the
+conversations that remain are rendered.
+
+Turns are gathered in parts of bounded size. Nearly every conversation is one part, and its texts are shuffled
+once. Where a part ends depends only on the turns up to there, so a snapshot is cut as its continuation is.
 
 Logs have `conv_id`, `turn`, `role` and `text`. Turns go by `turn`, nulls last; only their order matters.
 Ties go to the system, the user, the assistant and then other roles, and after that by a hash. A repeated
@@ -13,11 +16,11 @@ row counts once. A null role reads as "unknown", a null text is empty, and a nul
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.columns import nulls_last, sort_key
-from cohortloom.llm.arrays import running
+from cohortloom.llm.arrays import let, running
 from cohortloom.llm.frames import attach, text_or_empty
 from cohortloom.operators.ordered import OrderedGroups
 from cohortloom.scratch import checkpoint
@@ -62,7 +65,8 @@ def maximal_conversations(logs: DataFrame) -> DataFrame:
 
     Of `n_copies` conversations with the same roles and texts, that with the smallest id stays.
     """
-    return _maximal(_prefixes(_turns(logs))).select(F.col("chat.k1").alias("conv_id"), "n_turns", "n_copies")
+    maximal = _maximal(_prefixes(_in_parts(logs, PART_BYTES)))
+    return maximal.select(F.col("chat.k1").alias("conv_id"), "n_turns", "n_copies")
 
 
 def format_conversations(
@@ -75,22 +79,25 @@ def format_conversations(
     rows, cut between turns, so that no row is unbounded; their texts in order are the whole.
     """
     template = template or ChatTemplate()
-    turns = _turns(logs)
-    prefixes = _prefixes(turns, part_bytes)
-    later_parts = prefixes.select("chat", "place", "part").where("part > 0")
-
-    parted = attach(turns, later_parts, ["chat", "place"], census=prefixes)
-    entry = F.struct(
-        "place",
-        template.heading(F.col("role")).alias("heading"),
-        template.body(F.col("text")).alias("body"),
-        F.col("role").isin(*template.trained_roles).alias("is_trained"),
-    )
+    turns = _in_parts(logs, part_bytes)
+    kept = _maximal(_prefixes(turns)).withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
+    # Spark neither folds nor casts a key that is one string, so the join reuses the aggregate's partitioning.
+    key = F.to_json(F.struct("chat", "part"))
+
+    def entry(turn: Column) -> Column:
+        return F.struct(
+            _place(turn).alias("place"),
+            template.heading(turn["role"]).alias("heading"),
+            template.body(turn["text"]).alias("body"),
+            turn["role"].isin(*template.trained_roles).alias("is_trained"),
+        )
+
     pieces = F.transform("entries", lambda turn: F.concat(turn["heading"], turn["body"], F.lit(template.after_turn)))
     return (
-        attach(parted, checkpoint(_maximal(prefixes)), ["chat"], "inner", census=turns)
-        .groupBy("chat", F.zeroifnull("part").alias("part"), "n_turns", "n_copies")
-        .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+        turns.groupBy(key.alias("key"))
+        .agg(F.collect_set("turn").alias("turns"))
+        .join(kept.withColumn("key", key).hint("shuffle_hash"), "key")
+        .withColumn("entries", F.sort_array(F.transform("turns", entry)))
         .withColumn("pieces", pieces)
         .select(
             F.col("chat.k1").alias("conv_id"),
@@ -103,45 +110,90 @@ def format_conversations(
     )
 
 
-def _turns(logs: DataFrame) -> DataFrame:
-    """The rows without nulls. `chat` sorts and joins as the id, nulls last; `place` orders and identifies a turn."""
-    role, text = F.coalesce(F.col("role").cast("string"), F.lit("unknown")), text_or_empty()
+def _place(turn: Column) -> Column:
+    """What orders and identifies a turn without its text. The last two fields are 120 bits of its content's digest."""
+    role = turn["role"]
     precedence = -F.array_position(F.lit(list(reversed(ROLE_ORDER))), role)
-    place = sort_key([*nulls_last("turn"), precedence])
-    content = F.sha2(F.concat_ws(":", F.length(role), role, text), 256)
-    # Every shuffle carries 120 bits of the digest, and as numbers they take half the room that they would as text.
-    for lane, start in zip(_LANES, (1, 16), strict=True):
-        place = place.withField(lane, F.conv(F.substring(content, start, 15), 16, 10).cast("long"))
-    return logs.select(
-        sort_key(nulls_last("conv_id")).alias("chat"),
-        place.alias("place"),
-        role.alias("role"),
-        text.alias("text"),
-    )
+    order = sort_key([*nulls_last(turn["number"]), precedence]).alias("order")
+
+    def with_lanes(content: Column) -> Column:
+        lanes = [F.conv(F.substring(content, start, 15), 16, 10).cast("long") for start in (1, 16)]
+        return F.struct(order, *[lane.alias(name) for lane, name in zip(lanes, _LANES, strict=True)])
 
+    return let(F.sha2(F.concat_ws(":", F.length(role), role, turn["text"]), 256), with_lanes)
 
-def _prefixes(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """One narrow row per distinct turn: the `prefix` that it ends, its `part` and, beyond part 0, its `place`."""
-    n_bytes = (F.octet_length("text") + BYTES_PER_TURN).alias("bytes")
-    distinct = checkpoint(turns.select("chat", "place", n_bytes, F.lit(1).alias("turns")).distinct())
-    ordered = OrderedGroups(distinct, ["chat"], ["place"])
-    terms = {lane: F.xxhash64("turns_so_far", f"place.{lane}").cast("decimal(28)") for lane in _LANES}
-    numbered = ordered.running_totals(distinct, ["turns", "bytes"]).withColumns(terms)
-    prefix = F.struct(F.col("turns_so_far").alias("n_turns"), *[f"{lane}_so_far" for lane in _LANES])
-    is_whole = F.col("turns_so_far") == F.col("turns_total")
+
+def _in_parts(logs: DataFrame, part_bytes: int) -> DataFrame:
+    """Each row as a `turn`, with its `part` and its `chat`, which sorts and joins as the id does, nulls last."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
+    turn = F.struct(F.col("turn").alias("number"), role.alias("role"), text_or_empty().alias("text"))
+    turns = logs.select(sort_key(nulls_last("conv_id")).alias("chat"), turn.alias("turn"))
+    n_bytes, first_part = F.octet_length("turn.text") + BYTES_PER_TURN, F.lit(0).cast("long")
+
+    sizes = turns.groupBy("chat").agg(F.sum(n_bytes).alias("bytes"))
+    long_chats = checkpoint(sizes.where(F.col("bytes") > part_bytes).select("chat"))
+    if long_chats.isEmpty():
+        return turns.withColumn("part", first_part)
+
+    long_turns = attach(turns, long_chats, ["chat"], "left_semi").withColumn("place", _place(F.col("turn")))
+    distinct = checkpoint(long_turns.select("chat", "place", n_bytes.alias("bytes")).distinct())
+    summed = OrderedGroups(distinct, ["chat"], ["place"]).running_totals(distinct, ["bytes"])
     part = F.floor((F.col("bytes_so_far") - F.col("bytes")) / part_bytes)
-    kept = {"prefix": prefix, "is_whole": is_whole, "part": part, "place": F.when(part > 0, F.col("place"))}
-    return checkpoint(ordered.running_totals(numbered, _LANES).withColumns(kept).select("chat", *kept))
-
-
-def _maximal(prefixes: DataFrame) -> DataFrame:
-    """Both sides are made distinct before they meet, so a common conversation or first turn is one row."""
-    equal_chats = prefixes.where("is_whole").groupBy("prefix")
-    wholes = equal_chats.agg(F.min("chat").alias("chat"), F.count("*").alias("n_copies"))
-    beginnings = prefixes.where("NOT is_whole").select("prefix").distinct()
-    # Without the checkpoint, Spark would move the anti-join below the aggregate.
-    maximal = checkpoint(wholes).join(beginnings.hint("merge"), "prefix", "left_anti")
-    return maximal.select("chat", "prefix.n_turns", "n_copies")
+    cut = attach(long_turns, checkpoint(summed.select("chat", "place", part.alias("part"))), ["chat", "place"], "inner")
+    uncut = attach(turns, long_chats, ["chat"], "left_anti").withColumn("part", first_part)
+    return uncut.unionByName(cut.drop("place"))
+
+
+def _prefixes(turns: DataFrame) -> DataFrame:
+    """One row per part: the `prefixes` that its turns end, its conversation's `n_turns`, and whether it `is_last`."""
+
+    def rolling(lane: str) -> Column:
+        return running(F.transform("places", lambda place, at: F.xxhash64("part", at, place[lane])), _combined)
+
+    def continued(lane: str) -> Column:
+        return F.transform(lane, lambda own: _combined(own, F.zeroifnull(f"earlier_{lane}"))).alias(lane)
+
+    parts = checkpoint(
+        turns.groupBy("chat", "part")
+        .agg(F.sort_array(F.collect_set(_place(F.col("turn")))).alias("places"))
+        .select("chat", "part", F.size("places").alias("own_turns"), *[rolling(lane).alias(lane) for lane in _LANES])
+    )
+    return attach(parts, _across_parts(parts), ["chat", "part"]).select(
+        "chat",
+        "part",
+        F.arrays_zip(*map(continued, _LANES)).alias("prefixes"),
+        F.coalesce("n_turns", "own_turns").alias("n_turns"),
+        (F.col("part") == F.zeroifnull("last_part")).alias("is_last"),
+    )
+
+
+def _across_parts(parts: DataFrame) -> DataFrame:
+    """For conversations of several parts, what each part needs to know of the others. No per-turn hash moves."""
+    whole = Window.partitionBy("chat")
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    across = parts.select(
+        "chat",
+        "part",
+        F.sum("own_turns").over(whole).alias("n_turns"),
+        F.max("part").over(whole).alias("last_part"),
+        *[F.bit_xor(F.element_at(lane, -1)).over(before).alias(f"earlier_{lane}") for lane in _LANES],
+    )
+    return checkpoint(across.where("last_part > 0"))
+
+
+def _combined(one: Column, other: Column) -> Column:
+    return one.bitwiseXOR(other)
+
+
+def _maximal(parts: DataFrame) -> DataFrame:
+    """Both sides are aggregated before they meet, so a common conversation or first turn is one row."""
+    equal_chats = parts.where("is_last").groupBy(F.element_at("prefixes", -1).alias("whole"))
+    firsts = [F.min(name).alias(name) for name in ("chat", "n_turns")]
+    wholes = equal_chats.agg(*firsts, F.max("part").alias("last_part"), F.count("*").alias("n_copies"))
+    prefixes = parts.select(F.explode_outer("prefixes").alias("prefix"), "n_turns")
+    beginnings = prefixes.groupBy("prefix").agg(F.max("n_turns").alias("longest"))
+    goes_on = (F.col("whole") == F.col("prefix")) & (F.col("n_turns") < F.col("longest"))
+    return wholes.join(beginnings.hint("merge"), goes_on, "left_anti").drop("whole")
 
 
 def _loss_spans(entries: Column, pieces: Column, trailing: int) -> Column:

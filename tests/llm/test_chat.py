@@ -1,6 +1,8 @@
 """Snapshot collapse against comparisons of all pairs, and rendering. All chat turns here are made up."""
 
 import random
+import re
+from collections import defaultdict
 
 import pyarrow as pa
 
@@ -65,5 +67,28 @@ def test_a_huge_conversation_comes_whole_in_bounded_parts(spark):
     assert len(parts) > 10 and max(len(part.text) for part in parts) < 2000
 
 
+def test_snapshots_are_found_wherever_the_parts_are_cut(spark, as_if_large):
+    draw = random.Random(1)
+    long = [("user", "x" * draw.choice([0, 1, 150, 900])) for _ in range(60)]
+    other_start, other_end = [("user", "y" * len(long[0][1]) or "y"), *long[1:]], [*long[:40], ("assistant", "")]
+    conversations = [long, other_start, other_end, [("user", "short")], long, *[long[:n] for n in range(1, 60)]]
+    rows = logged(conversations)
+    logs = table(spark, rows + [rows[30]] * 900, LOGS)
+    found = defaultdict(str)
+    for part in sorted(format_conversations(logs, BRACKETS, part_bytes=400).collect()):
+        found[part.conv_id, part.n_turns, part.n_copies] += part.text
+    assert found == {
+        (conv_id, len(turns), conversations.count(turns)): "".join(f"<<{role}:{text}>> " for role, text in turns)
+        for conv_id, turns in enumerate(conversations[:4])
+    }
+
+
+def test_the_texts_are_shuffled_once(spark, as_if_large, tmp_path, capsys):
+    table(spark, logged([[("user", "Hi")], [("user", "Bye")]]), LOGS).write.parquet(f"{tmp_path}/logs")
+    format_conversations(spark.read.parquet(f"{tmp_path}/logs")).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\n(Input .*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|turn|turns|buf)#", columns)) for columns in exchanges) == 1
+
+
 def test_an_empty_table(spark):
     assert format_conversations(table(spark, [], LOGS)).collect() == []
