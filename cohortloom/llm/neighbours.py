@@ -6,9 +6,11 @@ their own length. A repeated row counts once, and an id with several vectors kee
 
 Equal vectors are one node, named by their smallest id, so a group of copies of any size costs one insertion.
 Nodes are dealt by hash to shards of bounded size, each built and stored by one task. Queries visit every
-shard in blocks.
+shard in blocks. A task takes its block through many shards and merges their results as it goes, so neither
+queries nor results are shuffled once per shard.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import attach, work_units
-from cohortloom.llm.kernels import scramble
+from cohortloom.llm.kernels import expand, scramble
 from cohortloom.llm.shared import map_arrays, new_folder, read_manifest, write_arrays, write_manifest
 from cohortloom.llm.small_world import SEARCHES_AT_ONCE, SmallWorld
 from cohortloom.operators.picks import first_per_key
@@ -26,6 +28,8 @@ from cohortloom.scratch import checkpoint
 
 SHARD_VECTORS = 16_384
 QUERIES_PER_BLOCK = 4_096
+# Bounds the time of a task, and so the work that is lost with it.
+SHARDS_PER_TOUR = 256
 _HITS = pa.schema({"query_id": pa.int64(), "node": pa.int64(), "score": pa.float64()})
 
 
@@ -51,18 +55,26 @@ class NeighbourIndex:
         # One more than k, in case the query's own row is among them.
         n_best = k + 1
 
-        def search_block(block: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(self._search_shard(block, n_best, beam), _HITS)
+        def search_tour(block: pa.Table) -> pa.Table:
+            tour, n_shards, n_tours = (block[name][0].as_py() for name in ("tour", "n_shards", "n_tours"))
+            block, best = block.sort_by("vec_id"), _HITS.empty_table()
+            for shard in range(tour, n_shards, n_tours):
+                found = pa.Table.from_batches(self._search_shard(shard, block, n_best, beam), _HITS)
+                best = _best_hits(pa.concat_tables([best, found]), n_best)
+            return best
 
         queries = checkpoint(first_per_key(_usable(queries), ["vec_id"], ["content"]).drop("content"))
         n_blocks = queries.count() // QUERIES_PER_BLOCK + 1
+        # With few blocks, tours are shortened until every partition has one.
+        least_tours = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / n_blocks)
+        n_tours = F.greatest(F.ceil(F.col("n_shards") / SHARDS_PER_TOUR), F.least("n_shards", F.lit(least_tours)))
         visits = (
             attach(queries, spark.read.parquet(f"{self.folder}/shards"), ["length"], "inner")
-            .withColumn("shard", _every_shard())
-            .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
+            .withColumns({"n_tours": n_tours, "block": F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))})
+            .withColumn("tour", _each_below("n_tours"))
         )
-        blocks = work_units(visits, "length", "shard", "block")
-        hits = blocks.applyInArrow(search_block, "query_id long, node long, score double")
+        tours = work_units(visits, "length", "tour", "block")
+        hits = tours.applyInArrow(search_tour, "query_id long, node long, score double")
         best_nodes = checkpoint(_ranked(hits, "query_id", [F.desc("score"), "node"], n_best).drop("rank"))
 
         # Among copies, only those with the smallest ids can be returned.
@@ -74,8 +86,8 @@ class NeighbourIndex:
             found = found.where("vec_id != query_id")
         return _ranked(found, "query_id", [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
-    def _path(self, rows: pa.Table) -> str:
-        return f"{self.folder}/graphs/{rows['length'][0].as_py()}-{rows['shard'][0].as_py():06d}.arrow"
+    def _path(self, length: int, shard: int) -> str:
+        return f"{self.folder}/graphs/{length}-{shard:06d}.arrow"
 
     def _store_shard(self, rows: pa.Table, beam: int) -> None:
         nodes = rows.drop_null()
@@ -88,17 +100,17 @@ class NeighbourIndex:
             "layer_ends": np.cumsum([len(layer) for layer in graph.layers]),
             "neighbours": np.concatenate(graph.layers),
         }
-        write_arrays(self._path(rows), arrays)
+        write_arrays(self._path(originals.shape[1], rows["shard"][0].as_py()), arrays)
 
-    def _search_shard(self, block: pa.Table, n_best: int, beam: int | None) -> Iterator[pa.RecordBatch]:
+    def _search_shard(self, shard: int, block: pa.Table, n_best: int, beam: int | None) -> Iterator[pa.RecordBatch]:
         """The best nodes of one shard for one block of queries."""
-        arrays, length = map_arrays(self._path(block)), block["length"][0].as_py()
+        length = block["length"][0].as_py()
+        arrays = map_arrays(self._path(length, shard))
         nodes, originals = arrays["nodes"], arrays["vectors"].reshape(-1, length)
         if not len(nodes):
             return
         layers = np.split(arrays["neighbours"].reshape(-1, 2 * self.degree + 1), arrays["layer_ends"][:-1])
         graph = SmallWorld(_single_precision(originals, axis=None), layers)
-        block = block.sort_by("vec_id")
         for start in range(0, len(block), SEARCHES_AT_ONCE):
             wave = block.slice(start, SEARCHES_AT_ONCE)
             queries = _matrix(wave, length).astype(float)
@@ -144,7 +156,7 @@ def build_neighbour_index(
     dealt = (
         attach(nodes.drop("content"), lengths, ["length"])
         .withColumn("shard", F.pmod(F.xxhash64("node"), "n_shards"))
-        .unionByName(lengths.withColumn("shard", _every_shard()), allowMissingColumns=True)
+        .unionByName(lengths.withColumn("shard", _each_below("n_shards")), allowMissingColumns=True)
     )
     built = work_units(dealt, "length", "shard").applyInArrow(build_shard, "length int")
     built.groupBy("length").agg(F.count("*").alias("n_shards")).write.parquet(f"{index.folder}/shards")
@@ -170,8 +182,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _every_shard() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _best_hits(hits: pa.Table, count: int) -> pa.Table:
+    """Each query's `count` best hits, ties going to the smaller node."""
+    hits = hits.sort_by([("query_id", "ascending"), ("score", "descending"), ("node", "ascending")])
+    _, places = expand(np.unique_counts(hits["query_id"].to_numpy()).counts)
+    return hits.filter(pa.array(places < count))
 
 
 def _ranked(rows: DataFrame, key: str, order: list, count: int) -> DataFrame:

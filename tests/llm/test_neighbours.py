@@ -54,6 +54,13 @@ def test_merged_shards_reach_the_recall_and_the_exact_search_is_exact(spark, tmp
     assert len(list((tmp_path / "graphs").iterdir())) == 3
 
 
+def test_a_task_merges_the_shards_on_its_tour(spark):
+    # Small whole numbers give many tied scores, and there are more shards than vectors, so some are empty.
+    vectors = dict(enumerate(np.random.default_rng(0).integers(1, 4, (40, 4)).tolist()))
+    rows = table(spark, vectors.items(), EMBEDDINGS)
+    assert_rows(build_neighbour_index(rows, min_shards=50).search(rows, 2), nearest(vectors, vectors, 2))
+
+
 def test_ties_copies_and_unusable_rows(spark, as_if_large):
     usable = {**dict.fromkeys(range(100, 300), [1, 1]), 1: [2, 0], 2: [0, 2], 3: [-1, -3], 4: [2.0**120, 0]}
     usable |= {5: [1, 2, 3], 6: [3, 2, 1], 7: [5]}
