@@ -80,7 +80,12 @@ def with_totals_before(rows: DataFrame, order: Sequence[ColumnLike], **amounts:
     return ranges.join(F.broadcast(earlier_ranges), "_range").withColumns(totals).drop("_range")
 
 
-def work_units(rows: DataFrame, *keys: str) -> GroupedData:
-    """Groups that take far more time than their bytes suggest, so their partitions must not be merged by size."""
+def work_units(rows: DataFrame, number: Column, *keys: str) -> GroupedData:
+    """Groups that take far more time than their bytes suggest, so their partitions must not be merged by size.
+
+    They are dealt to the partitions in turn by `number`, which follows from the `keys`. A hash would give
+    some partitions several groups while others stand idle.
+    """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_partitions, *keys).groupBy(*keys)
+    dealt = rows.withColumn("_partition", F.pmod(number, F.lit(n_partitions)).cast("int"))
+    return dealt.repartitionById(n_partitions, "_partition").groupBy("_partition", *keys)

@@ -73,7 +73,7 @@ class NeighbourIndex:
             .withColumns({"n_tours": n_tours, "block": F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))})
             .withColumn("tour", _each_below("n_tours"))
         )
-        tours = work_units(visits, "length", "tour", "block")
+        tours = work_units(visits, F.expr("length + block * n_tours + tour"), "length", "tour", "block")
         hits = tours.applyInArrow(search_tour, "query_id long, node long, score double")
         best_nodes = checkpoint(_ranked(hits, "query_id", [F.desc("score"), "node"], n_best).drop("rank"))
 
@@ -158,7 +158,7 @@ def build_neighbour_index(
         .withColumn("shard", F.pmod(F.xxhash64("node"), "n_shards"))
         .unionByName(lengths.withColumn("shard", _each_below("n_shards")), allowMissingColumns=True)
     )
-    built = work_units(dealt, "length", "shard").applyInArrow(build_shard, "length int")
+    built = work_units(dealt, F.expr("length + shard"), "length", "shard").applyInArrow(build_shard, "length int")
     built.groupBy("length").agg(F.count("*").alias("n_shards")).write.parquet(f"{index.folder}/shards")
     write_manifest(index.folder, asdict(index))
     return index

@@ -5,7 +5,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from cohortloom.llm.frames import work_units
 from cohortloom.llm.neighbours import NeighbourIndex, build_neighbour_index, recall
 from cohortloom.llm.small_world import SmallWorld
 from tests.llm.support import table, with_clashes
@@ -61,6 +64,13 @@ def test_a_task_merges_the_shards_on_its_tour(spark):
     assert_rows(build_neighbour_index(rows, min_shards=50).search(rows, 2), nearest(vectors, vectors, 2))
 
 
+def test_units_of_work_are_dealt_evenly(spark):
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    units = work_units(spark.range(2 * n_partitions), F.col("id"), "id")
+    tasks = units.applyInArrow(lambda _: pa.table({"task": [TaskContext.get().partitionId()]}), "task long")
+    assert sorted(row.task for row in tasks.collect()) == sorted(2 * [*range(n_partitions)])
+
+
 def test_ties_copies_and_unusable_rows(spark, as_if_large):
     usable = {**dict.fromkeys(range(100, 300), [1, 1]), 1: [2, 0], 2: [0, 2], 3: [-1, -3], 4: [2.0**120, 0]}
     usable |= {5: [1, 2, 3], 6: [3, 2, 1], 7: [5]}
