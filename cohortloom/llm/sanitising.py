@@ -1,13 +1,16 @@
 """Information-theoretic sanitisation (Sanchez and Batet, 2016), in DataFrame functions only.
 
-Masking an address is of little use if a word beside it gives its owner away. So every identifier found is a
-protected entity c, and the corpus tells how much each term t near it reveals of it. With N documents, of which
-n(c) mention c, n(t) hold t, and n(c, t) hold t near c, the share of c's information that t discloses is
+Masking an address is of little use if another word gives its owner away. So every identifier found is a protected
+entity c, and the corpus tells how much each term t of the same document reveals of it. With N documents, of which
+n(c) mention c, n(t) hold t, and n(c, t) do both, the share of c's information that t discloses is
 
     PMI(c; t) / IC(c) = log(N n(c, t) / (n(c) n(t))) / log(N / n(c))
 
 which is 1 for a term that occurs nowhere else. A term that reaches the threshold is replaced by its
 generalisation, or removed if that reaches it too. Documents without a protected entity are never changed.
+
+As n(c, t) is at most n(c), a term with n(t) > n(c) (N / n(c)) ** (1 - threshold) cannot reach the threshold.
+Such pairs are not counted, which changes no result.
 """
 
 from collections.abc import Callable, Mapping
@@ -22,9 +25,12 @@ from cohortloom.llm.identifiers import IDENTIFIERS, WORD_CHARACTERS, Detector, f
 from cohortloom.scratch import checkpoint
 
 TERM = "term"
+_WORD = f"[{WORD_CHARACTERS}]+"
 _SPANS = "array<struct<kind:string, start:int, end:int, replacement:string>>"
-# Counted like a term that every document holds and that is near every entity, which gives N and n(c).
+# Counted like a term that every document holds, which gives N.
 _ANYTHING = "*"
+# Widens the bound on n(t), so that rounding cannot rule out a pair that lies right on the threshold.
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 def word_stem(term: Column) -> Column:
@@ -36,19 +42,17 @@ def word_stem(term: Column) -> Column:
 class Policy:
     """What to protect, and how strictly.
 
-    Terms are lower-cased runs of letters and digits. One is near an entity if it is among the `window`
-    terms and mentions on either side of a mention's start. `generalise` maps a term to a broader one,
-    for example through a taxonomy, or to null if there is none.
+    Terms are lower-cased runs of letters and digits. `generalise` maps a term to a broader one, for example
+    through a taxonomy, or to null if there is none.
     """
 
     detectors: Mapping[str, Detector] = field(default_factory=IDENTIFIERS.copy)
     threshold: float = 0.9
-    window: int = 8
     generalise: Callable[[Column], Column] = word_stem
 
     def __post_init__(self):
-        if not self.detectors or TERM in self.detectors or self.threshold <= 0 or self.window < 0:
-            raise ValueError(f"A policy needs detectors, none named {TERM!r}, a positive threshold and a window.")
+        if not self.detectors or TERM in self.detectors or self.threshold <= 0:
+            raise ValueError(f"A policy needs detectors, none named {TERM!r}, and a positive threshold.")
 
 
 def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
@@ -56,7 +60,7 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
 
     A span has a `kind` (its detector's name, or "term"), a `start` and an exclusive `end` in code points,
     and its `replacement`. They are sorted by start and then by detector, terms last. A revealing term is
-    hidden throughout each document in which it stands near the entity. A null text counts as empty, and
+    hidden throughout each document that mentions the entity. A null text counts as empty, and
     every row counts as a document, repeated or not. An entity that all documents mention has no
     information to disclose, so only its own spans are hidden.
     """
@@ -66,15 +70,21 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
     is_suspect = may_mention(text, policy.detectors)
     suspects = rows.where(is_suspect).withColumn("text_key", digest(text))
 
-    pairs = let(find_mentions(text, policy.detectors), lambda mentions: _nearby(text, mentions, policy))
-    nearby = checkpoint(suspects.select("text_key", F.inline_outer(pairs)).where("entity IS NOT NULL"))
+    entities = F.array_distinct(F.transform(find_mentions(text, policy.detectors), _entity))
+    mentioning = checkpoint(
+        suspects.select("text_key", "text", F.explode(F.array(entities)).alias("entities"))
+        .where(F.size("entities") > 0)
+        .groupBy("text_key")
+        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("text").alias("text"))
+        .select("text_key", "copies", "entities", _forms(text, policy).alias("forms"))
+    )
     revealing = checkpoint(
-        attach(nearby, _disclosures(rows, nearby, policy), ["entity", "form"], "left_semi")
+        _disclosures(rows, mentioning, policy)
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_set("form")).alias("revealing"))
     )
     treated = (
-        attach(suspects, revealing, ["text_key"], census=nearby.where(F.col("form") == _ANYTHING))
+        attach(suspects, revealing, ["text_key"])
         .withColumn("spans", _spans(text, F.col("revealing"), policy))
         .select("row", "spans", _rewritten(text, F.col("spans")).alias("sanitised"))
     )
@@ -82,62 +92,80 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
     return unpacked(treated.union(untouched), "spans", "sanitised")
 
 
-def _forms(terms: Column, policy: Policy) -> Column:
-    """The distinct things that some terms say: themselves, their generalisations, and that there is anything."""
+def _entity(mention: Column) -> Column:
+    return F.hex(digest(F.concat_ws(":", mention["kind"], F.lower(mention["value"]))))
+
+
+def _forms(text: Column, policy: Policy) -> Column:
+    """The distinct things that a text says: its terms, their generalisations, and that there is anything."""
 
     def with_broader(distinct: Column) -> Column:
         broader = F.transform(distinct, lambda term: F.coalesce(policy.generalise(term), F.lit(_ANYTHING)))
         return F.array_union(distinct, F.concat(broader, F.array(F.lit(_ANYTHING))))
 
-    return let(F.array_distinct(terms), with_broader)
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
+    return let(F.array_distinct(F.transform(words, lambda word: F.lower(word))), with_broader)
 
 
 def _located_terms(text: Column, policy: Policy) -> Column:
-    words = located_matches(text, f"[{WORD_CHARACTERS}]+")
+    words = located_matches(text, _WORD)
     return F.transform(words, lambda word: marked(word, len(policy.detectors), TERM, F.lower(word["value"])))
 
 
-def _nearby(text: Column, mentions: Column, policy: Policy) -> Column:
-    """A text's distinct pairs of an `entity` and a `form` near it; null if it mentions none."""
-
-    def pairs_in(tokens: Column) -> Column:
-        def around(token: Column, at: Column) -> Column:
-            before = F.least(at, F.lit(policy.window))
-            near = F.slice(tokens, at - before + 1, before + 1 + policy.window)
-            forms = _forms(F.filter(near, lambda other: other["kind"] == TERM)["value"], policy)
-            entity = F.lpad(F.hex(F.xxhash64(token["kind"], F.lower(token["value"]))), 16, "0")
-            pairs = F.transform(forms, lambda form: F.concat(entity, form))
-            return F.when(token["kind"] != TERM, pairs).otherwise(F.array())
-
-        # Spark makes strings distinct by hashing, but structs by comparing all pairs.
-        return F.transform(
-            F.array_distinct(F.flatten(F.transform(tokens, around))),
-            lambda pair: F.struct(F.left(pair, F.lit(16)).alias("entity"), F.substr(pair, F.lit(17)).alias("form")),
-        )
-
-    return F.when(F.size(mentions) > 0, let(F.sort_array(F.concat(mentions, _located_terms(text, policy))), pairs_in))
-
-
-def _disclosures(rows: DataFrame, nearby: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of `entity` and `form` whose disclosure reaches the threshold, by counts over all documents."""
-    together = checkpoint(nearby.groupBy("entity", "form").agg(F.count("*").alias("n_together")))
-    terms = F.split(F.lower("text"), f"[^{WORD_CHARACTERS}]+")
+def _disclosures(rows: DataFrame, mentioning: DataFrame, policy: Policy) -> DataFrame:
+    """Each `text_key` with every `form` in it that discloses one of its entities, by counts over all documents."""
+    held = mentioning.select("text_key", "copies", F.explode("forms").alias("form"))
     form_counts = checkpoint(
-        rows.select(F.explode_outer(_forms(terms, policy)).alias("form"))
+        rows.select(F.explode_outer(_forms(F.col("text"), policy)).alias("form"))
         .groupBy("form")
         .agg(F.count("*").alias("n_form"))
-        .join(together.select("form").distinct().hint("merge"), "form")
+        .join(held.select("form").distinct().hint("merge"), "form")
     )
     is_anything = F.col("form") == _ANYTHING
     n_documents = float(form_counts.where(is_anything).agg(F.max("n_form")).first()[0] or 1)
-    entity_counts = together.where(is_anything).select("entity", F.col("n_together").alias("n_entity"))
-
-    pairs = together.where(~is_anything)
-    counted = attach(attach(pairs, entity_counts, ["entity"]), form_counts, ["form"], census=pairs)
     information = F.log(n_documents / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_together") / F.greatest("n_form", "n_together"))
-    discloses = (information > 0) & (mutual_information >= policy.threshold * information)
-    return checkpoint(counted.where(discloses).select("entity", "form"))
+    bound = F.col("n_entity") * F.exp((1 - policy.threshold) * information) * _ROUNDING_MARGIN
+    protected = checkpoint(
+        _distinguishable_entities(mentioning)
+        .where(information > 0)
+        .groupBy("text_key")
+        .agg(F.collect_list(F.struct("entity", "n_entity", bound.alias("bound"))).alias("entities"))
+    )
+
+    highest_bound = protected.agg(F.max(F.array_max("entities.bound"))).first()[0] or 0
+    rare_forms = form_counts.where(~is_anything & (F.col("n_form") <= highest_bound))
+    candidates = checkpoint(attach(held, rare_forms, ["form"], "inner"))
+    pairs = (
+        attach(candidates, protected, ["text_key"], "inner")
+        .select("text_key", "copies", "form", "n_form", F.inline("entities"))
+        .where(F.col("n_form") <= F.col("bound"))
+    )
+    mutual_information = information + F.log(F.col("n_together") / F.col("n_form"))
+    disclosing = checkpoint(
+        pairs.groupBy("entity", "form", "n_entity", "n_form")
+        .agg(F.sum("copies").alias("n_together"))
+        .where(mutual_information >= policy.threshold * information)
+        .select("entity", "form")
+    )
+    return attach(pairs.select("text_key", "entity", "form"), disclosing, ["entity", "form"], "left_semi")
+
+
+def _distinguishable_entities(mentioning: DataFrame) -> DataFrame:
+    """Each `text_key` with every `entity` that it mentions, and that one's number of documents `n_entity`.
+
+    Entities that occur in exactly the same texts are disclosed by the same terms, so one stands for them all.
+    A directory of addresses then pairs its terms with one entity rather than with thousands.
+    """
+    mentions = mentioning.select("text_key", "copies", F.explode("entities").alias("entity"))
+    texts_digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "text_key")) for half in range(2)])
+    representatives = checkpoint(
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("n_entity"), texts_digest.alias("texts"))
+        .groupBy("texts", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("texts")
+    )
+    return attach(mentions.drop("copies"), representatives, ["entity"], "inner")
 
 
 def _spans(text: Column, revealing: Column, policy: Policy) -> Column:

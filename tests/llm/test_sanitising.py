@@ -1,7 +1,11 @@
 """Identifiers against plain patterns, and the terms that give them away. All personal data here is made up."""
 
+import math
 import random
+import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.llm.identifiers import Detector
@@ -40,10 +44,62 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     ordinary = ["please write to the manager at the market or the marina"] * 50
     padding = " to the" * 10
     texts = [f"Please write to Marlowby Zyx at mz@example.org{padding} ZYX Faraway", "Qwertz at the market", *ordinary]
-    expected = [f"Please write to mar* [TERM] at [EMAIL]{padding} [TERM] Faraway", *texts[1:]]
+    expected = [f"Please write to mar* [TERM] at [EMAIL]{padding} [TERM] [TERM]", *texts[1:]]
     assert sanitised(spark, texts) == expected
 
 
+def test_a_revealing_term_is_hidden_at_any_distance(spark):
+    # The names, the address and the card number are made up for the test.
+    padding = " to the" * 10_000
+    texts = [f"Quorra{padding} j.s@mail.example.org{padding} Vexley", " ".join("4111111111111111") + " Zyx"]
+    expected = [f"[TERM]{padding} [EMAIL]{padding} [TERM]", "[CARD] [TERM]"]
+    assert sanitised(spark, [*texts, *["to the"] * 20]) == [*expected, *["to the"] * 20]
+
+
+@pytest.mark.parametrize("threshold", [0.55, 0.9, 1.0])
+def test_hidden_terms_equal_those_of_counting_every_pair(spark, as_if_large, threshold):
+    # Made-up texts, some repeated, in which words go with addresses more or less closely.
+    draw, texts = random.Random(1), []
+    for _ in range(150):
+        hosts = draw.sample(range(40), draw.choice([0, 0, 1, 1, 2]))
+        words = [f"w{draw.randrange(10 ** draw.randint(1, 3))}x" for _ in range(25)]
+        words += [f"h{host}name" for host in hosts if draw.random() < 0.8]
+        words += [f"10.0.{net}.{host}" for host in hosts for net in range(1 + host % 2)]
+        texts += [", ".join(draw.sample(words, len(words)))] * draw.choice([1, 1, 3])
+
+    def stem(term):
+        return term[:3] + "*" if len(term) > 3 else term
+
+    entities = [{text[start:end] for _, start, end in plain.identifiers(text)} for text in texts]
+    forms = [{form for term in re.findall(r"\w+", text) for form in (term, stem(term))} for text in texts]
+    n = Counter(item for items in [*entities, *forms] for item in items)
+    n.update((entity, form) for named, held in zip(entities, forms, strict=True) for entity in named for form in held)
+
+    def discloses(form, entity):
+        information = math.log(len(texts) / n[entity])
+        return information + math.log(n[entity, form] / n[form]) >= threshold * information
+
+    def rewritten(word, named):
+        if word in named:
+            return "[IP]"
+        safe = [form for form in (word, stem(word)) if not any(discloses(form, entity) for entity in named)]
+        return safe[0] if safe else "[TERM]"
+
+    assert sanitised(spark, texts, Policy(threshold=threshold)) == [
+        ", ".join(rewritten(word, named) for word in text.split(", "))
+        for text, named in zip(texts, entities, strict=True)
+    ]
+
+
+def test_long_lists_of_distinct_identifiers_and_names(spark):
+    # Two versions of a made-up directory, each with a hundred million pairs of an address and a name.
+    names = " ".join(f"n{number}" for number in range(10_000))
+    addresses = " ".join(f"u{number}@example.org" for number in range(10_000))
+    hidden = " ".join(["[TERM]"] * 10_000 + ["[EMAIL]"] * 10_000)
+    texts = [f"{names} {addresses}", f"{names} {addresses} end", *["end"] * 20]
+    assert sanitised(spark, texts) == [hidden, f"{hidden} end", *texts[2:]]
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # Of 64 documents 4 name the disease (4 bits). Half of those with "tremor" do (3 bits), and a quarter with "ache".
     texts = [*["Fumblitis tremor ache"] * 4, *["tremor ache"] * 4, *["ache"] * 8, *["well"] * 48]
