@@ -3,6 +3,9 @@
 A score depends on the text alone. Word vectors are learnt from every text; labels reach only the network.
 """
 
+import os
+import posixpath
+import uuid
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -21,21 +24,25 @@ MAX_EXAMPLES = 20_000
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A trained classifier. Its size is fixed by its settings: 17 MB by default."""
+    """A trained classifier. Its word vectors grow with the vocabulary, and stay in files that all executors reach."""
 
     vectors: WordVectors
     network: Network
 
     @classmethod
     def load(cls, path: str) -> "QualityClassifier":
-        """The classifier that was saved at `path`."""
+        """The classifier that was saved at `path`, in a folder that all executors must be able to reach."""
+        parent = posixpath.dirname(path if "://" in path else os.path.abspath(path.removeprefix("file:")))
         with seekable(path) as file, np.load(file) as arrays:
-            return cls(WordVectors(arrays["table"]), Network(*[arrays[part.name] for part in fields(Network)]))
+            vectors = WordVectors(posixpath.join(parent, arrays["folder"].item()), *arrays["shape"].tolist())
+            return cls(vectors, Network(*[arrays[part.name] for part in fields(Network)]))
 
     def save(self, path: str) -> None:
-        """Store the classifier as one NumPy archive."""
+        """Store the classifier as a NumPy archive, and its word vectors in a new folder beside it."""
+        name = f"word-vectors-{uuid.uuid4().hex}"
+        copy = self.vectors.copy_to(posixpath.join(posixpath.dirname(path), name))
         with publishing(path) as stream:
-            np.savez(stream, table=self.vectors.table, **vars(self.network))
+            np.savez(stream, folder=name, shape=[copy.n_shards, copy.dimensions], **vars(self.network))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the row's whole `text` has label 1.

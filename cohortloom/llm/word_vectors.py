@@ -3,42 +3,64 @@
 Every token has a sparse index vector of a few +1s and -1s, read off its hash. A token's word vector is
 the sum of the index vectors of its neighbours throughout the corpus, at unit length. Tokens keep their case,
 and runs of symbols and of line breaks are tokens too, since all of these tell prose from junk.
+
+Each token has its own sums, found by its whole 64-bit hash. They are kept in shard files that tasks write and
+workers memory-map, so the vocabulary is never collected or broadcast.
 """
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortloom.llm.frames import text_or_empty
-from cohortloom.llm.kernels import scramble
+from cohortloom.llm.frames import text_or_empty, work_units
+from cohortloom.llm.hash_arrays import shard_ranges
+from cohortloom.llm.kernels import group_hashes, scramble
+from cohortloom.llm.shared import map_arrays, new_folder, write_arrays
 from cohortloom.llm.words import Alphabet, Words, text_chunks
 
 WORDS_AND_SYMBOLS = Alphabet.of(rb"[0-9A-Za-z\x80-\xFF]", rb"[\r\n]", rb"[^\x20\x09-\x0D]", lower=False)
 _INDEX_SIGNS = (1, -1, 1, -1)
 _TOKENS_AT_ONCE = 384
-# The tasks' tables are added in bands of this many numbers: first within teams of tasks, then across teams.
-_BAND_CELLS = 2**15
-_TASKS_PER_TEAM = 1024
-_BANDS = "band long, team long, sums binary"
+_TOKENS_PER_RUN = 2**21
+_SHARD_TEXT_BYTES = 2**25
+# Most tokens are rare, so a byte holds each of their sums. The few `wide_rows` have theirs in `wide` instead.
+_ARRAY_TYPES = {"hashes": np.uint64, "narrow": np.int8, "wide_rows": np.int64, "wide": np.int64}
+_BLOCKS = "shard long, " + ", ".join(f"{name} binary" for name in _ARRAY_TYPES)
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A unit vector for each hash bucket of tokens; zero for a bucket that the corpus never used."""
+    """A unit vector for each token, in `n_shards` files of `folder`; zero for a token that the corpus never used."""
 
-    table: np.ndarray
+    folder: str
+    n_shards: int
+    dimensions: int
+    _mapped: dict = field(default_factory=dict, init=False, compare=False, repr=False)
 
     @property
     def n_features(self) -> int:
         """The length of a pooled vector."""
-        return 3 * self.table.shape[1]
+        return 3 * self.dimensions
+
+    @property
+    def table(self) -> np.ndarray:
+        """All vectors in the order of their tokens' hashes, read into memory for inspection."""
+        return self._find(np.concatenate([self._arrays(shard)["hashes"] for shard in range(self.n_shards)]))
+
+    def copy_to(self, folder: str) -> "WordVectors":
+        """The same vectors in another folder."""
+        copy = replace(self, folder=folder)
+        for shard in range(self.n_shards):
+            write_arrays(copy._path(shard), self._arrays(shard))
+        return copy
 
     def pool(self, texts: list[bytes]) -> np.ndarray:
         """Per text and dimension: the mean of all its tokens' vectors, their standard deviation, and their stickiness.
@@ -47,12 +69,13 @@ class WordVectors:
         (one less half of von Neumann's ratio). A text without tokens pools to zeros.
         """
         words = Words(texts, WORDS_AND_SYMBOLS)
-        buckets, bounds = _buckets(words.hashes(), len(self.table)), words.bounds.tolist()
-        sums = np.zeros((3, len(texts), self.table.shape[1]))
+        distinct, rows = _numbered(words.hashes())
+        table, bounds = self._find(distinct), words.bounds.tolist()
+        sums = np.zeros((3, len(texts), self.dimensions))
         ones = np.ones(_TOKENS_AT_ONCE, np.float32)
         for text, (first, end) in enumerate(pairwise(bounds)):
             for start in range(first, end, _TOKENS_AT_ONCE):
-                with_next = self.table.take(buckets[start : min(start + _TOKENS_AT_ONCE + 1, end)], axis=0)
+                with_next = table.take(rows[start : min(start + _TOKENS_AT_ONCE + 1, end)], axis=0)
                 vectors, steps = with_next[:_TOKENS_AT_ONCE], with_next[1:] - with_next[:-1]
                 for total, terms in zip(sums, (vectors, vectors**2, steps**2), strict=True):
                     total[text] += ones[: len(terms)] @ terms
@@ -61,63 +84,126 @@ class WordVectors:
         stickiness = (variances - squared_steps / 2) / (variances + 1e-6)
         return np.hstack([means, np.sqrt(variances), stickiness]).astype(np.float32)
 
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "_mapped": {}}
+
+    def _find(self, ascending: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(ascending), self.dimensions))
+        for shard, start, end in shard_ranges(ascending, self.n_shards):
+            arrays = self._arrays(shard)
+            known, rows = _matches(arrays["hashes"], ascending[start:end])
+            sums[start + known] = _sums_at(arrays, rows, self.dimensions)
+        sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+        return sums.astype(np.float32)
+
+    def _arrays(self, shard: int) -> dict[str, np.ndarray]:
+        if shard not in self._mapped:
+            self._mapped[shard] = map_arrays(self._path(shard))
+        return self._mapped[shard]
 
-def learn_word_vectors(docs: DataFrame, dimensions: int = 64, window: int = 2, n_buckets: int = 2**16) -> WordVectors:
-    """Sum up the neighbours within `window` of every token of every `text`.
+    def _path(self, shard: int) -> str:
+        return f"{self.folder}/{shard:06d}.arrow"
 
-    Tokens are hashed into `n_buckets`, so the table that is collected, and later broadcast, has the same
-    size for any corpus. The sums are integers, and so do not depend on the partitioning.
+
+def learn_word_vectors(docs: DataFrame, dimensions: int = 64, window: int = 2) -> WordVectors:
+    """Sum up the neighbours within `window` of every token of every `text`, into a new shared folder.
+
+    The sums are integers, and so do not depend on the partitioning.
     """
-    bands = (
-        docs.select(text_or_empty().alias("text"))
-        .mapInArrow(partial(_sum_contexts, n_buckets, dimensions, window), _BANDS)
-        .groupBy("band", "team")
-        .applyInArrow(_add_bands, _BANDS)
-        .groupBy("band")
-        .applyInArrow(_add_bands, _BANDS)
-    )
-    sums = np.zeros((n_buckets, dimensions))
-    for band, _, content in bands.collect():
-        sums.ravel()[band * _BAND_CELLS : (band + 1) * _BAND_CELLS] = _unpack(content)
-    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-    return WordVectors((sums / np.maximum(lengths, 1)).astype(np.float32))
+    spark = docs.sparkSession
+    texts = docs.select(text_or_empty().alias("text"))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_shards = max(math.ceil(n_bytes / _SHARD_TEXT_BYTES), spark.sparkContext.defaultParallelism)
+    vectors = WordVectors(new_folder(spark, None), n_shards, dimensions)
 
+    def store_shard(group: pa.Table) -> pa.Table:
+        return _store_shard(vectors, group)
 
-def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    return ((hashes >> 32) * n_buckets >> 32).view(np.int64)
+    blocks = texts.mapInArrow(partial(_sum_contexts, n_shards, dimensions, window), _BLOCKS)
+    every_shard = spark.range(n_shards, numPartitions=1).toDF("shard")
+    shards = work_units(blocks.unionByName(every_shard, allowMissingColumns=True), F.col("shard"), "shard")
+    shards.applyInArrow(store_shard, "shard long").collect()
+    return vectors
 
 
-def _sum_contexts(
-    n_buckets: int, dimensions: int, window: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One task's sums. Texts are parted by edge tokens, whose own sums go to a spare bucket."""
-    n_cells = n_buckets * dimensions
-    sums = np.zeros(n_cells + dimensions, np.int64)
-    for texts in text_chunks(batch["text"] for batch in batches):
-        words = Words(texts, WORDS_AND_SYMBOLS)
-        hashes, edges = words.hashes(), np.repeat(words.bounds, window)
-        rows = np.insert(_buckets(hashes, n_buckets), edges, n_buckets) * dimensions
-        draws = scramble(np.insert(hashes, edges, 0)).view(np.uint16).reshape(-1, len(_INDEX_SIGNS))
-        for sign, draw in zip(_INDEX_SIGNS, draws.T, strict=True):
-            columns = draw.astype(np.int64) * dimensions >> 16
-            for distance in range(1, window + 1):
-                np.add.at(sums, rows[distance:] + columns[:-distance], sign)
-                np.add.at(sums, rows[:-distance] + columns[distance:], sign)
-    bands = np.split(sums[:n_cells], range(_BAND_CELLS, n_cells, _BAND_CELLS))
-    team = TaskContext.get().partitionId() // _TASKS_PER_TEAM
-    yield pa.record_batch({"band": range(len(bands)), "team": [team] * len(bands), "sums": list(map(_pack, bands))})
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each given one among them."""
+    distinct, order, firsts = group_hashes(hashes)
+    rows = np.empty(len(hashes), np.int64)
+    rows[order] = np.repeat(np.arange(len(distinct)), np.diff(firsts, append=len(hashes)))
+    return distinct, rows
 
 
-def _add_bands(group: pa.Table) -> pa.Table:
-    total = sum(_unpack(content.as_py()) for content in group["sums"])
-    return group.select(["band", "team"]).slice(0, 1).append_column("sums", pa.array([_pack(total)]))
+def _matches(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the values that both arrays hold: in `wanted`, and in `ascending`."""
+    places = np.searchsorted(ascending, wanted)
+    found = np.flatnonzero(places < len(ascending))
+    found = found[ascending[places[found]] == wanted[found]]
+    return found, places[found]
 
 
-def _pack(sums: np.ndarray) -> bytes:
-    """Signs go to the lowest bit and bytes are sorted by significance, so that small sums compress well."""
-    return zstandard.compress((sums << 1 ^ sums >> 63).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _token_runs(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The token hashes of many whole texts at a time. Texts are parted by edge tokens, whose hash is 0."""
+    pieces = []
+    for texts in text_chunks(batch["text"] for batch in batches):
+        words = Words(texts, WORDS_AND_SYMBOLS)
+        pieces.append(np.insert(words.hashes(), np.repeat(words.bounds, window), 0))
+        if sum(map(len, pieces)) >= _TOKENS_PER_RUN:
+            yield np.concatenate(pieces)
+            pieces = []
+    if pieces:
+        yield np.concatenate(pieces)
 
 
-def _unpack(content: bytes) -> np.ndarray:
-    folded = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
-    return folded >> 1 ^ -(folded & 1)
+def _sum_contexts(
+    n_shards: int, dimensions: int, window: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each run's sums, as one block per shard. A block holds a token once, so a frequent one overloads no task."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    for hashes in _token_runs(window, batches):
+        distinct, rows = _numbered(hashes)
+        rows *= dimensions
+        greatest_sum = 2 * window * len(_INDEX_SIGNS) * len(hashes)
+        sums = np.zeros(len(distinct) * dimensions, np.min_scalar_type(-greatest_sum - 1))
+        draws = scramble(hashes).view(np.uint16).reshape(-1, len(_INDEX_SIGNS))
+        for sign, draw in zip(np.array(_INDEX_SIGNS, sums.dtype), draws.T, strict=True):
+            columns = draw.astype(np.int64) * dimensions >> 16
+            for distance in range(1, window + 1):
+                np.add.at(sums, rows[distance:] + columns[:-distance], sign)
+                np.add.at(sums, rows[:-distance] + columns[distance:], sign)
+        n_edges = np.count_nonzero(distinct[:1] == 0)
+        distinct, sums = distinct[n_edges:], sums.reshape(-1, dimensions)[n_edges:]
+        for shard, start, end in shard_ranges(distinct, n_shards):
+            arrays = _as_arrays(distinct[start:end], sums[start:end])
+            block = {name: [compressor.compress(array.tobytes())] for name, array in arrays.items()}
+            yield pa.record_batch({"shard": [shard], **block})
+
+
+def _store_shard(vectors: WordVectors, group: pa.Table) -> pa.Table:
+    """Add up a shard's blocks, of which there may be none, and write its file."""
+
+    def read(name: str) -> Iterator[np.ndarray]:
+        for content in group[name].drop_null():
+            yield np.frombuffer(zstandard.decompress(content.as_py()), _ARRAY_TYPES[name])
+
+    distinct, _, _ = group_hashes(np.concatenate([np.empty(0, np.uint64), *read("hashes")]))
+    sums = np.zeros((len(distinct), vectors.dimensions), np.int64)
+    for parts in zip(*map(read, _ARRAY_TYPES), strict=True):
+        arrays = dict(zip(_ARRAY_TYPES, parts, strict=True))
+        rows = np.searchsorted(distinct, arrays["hashes"])
+        sums[rows] += _sums_at(arrays, np.arange(len(rows)), vectors.dimensions)
+    write_arrays(vectors._path(group["shard"][0].as_py()), _as_arrays(distinct, sums))
+    return group.select(["shard"]).slice(0, 1)
+
+
+def _as_arrays(hashes: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
+    narrow = sums.astype(np.int8)
+    wide_rows = np.flatnonzero((narrow != sums).any(axis=1))
+    return {"hashes": hashes, "narrow": narrow, "wide_rows": wide_rows, "wide": sums[wide_rows].astype(np.int64)}
+
+
+def _sums_at(arrays: dict[str, np.ndarray], rows: np.ndarray, dimensions: int) -> np.ndarray:
+    sums = arrays["narrow"].reshape(-1, dimensions)[rows].astype(np.int64)
+    widened, places = _matches(arrays["wide_rows"], rows)
+    sums[widened] = arrays["wide"].reshape(-1, dimensions)[places]
+    return sums

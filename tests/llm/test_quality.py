@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortloom.llm.kernels import scramble
 from cohortloom.llm.network import best_temperature, fit_network
 from cohortloom.llm.quality import QualityClassifier, train_quality_classifier
-from cohortloom.llm.word_vectors import learn_word_vectors
+from cohortloom.llm.word_vectors import WORDS_AND_SYMBOLS, learn_word_vectors
+from cohortloom.llm.words import Words
 from tests.llm.support import odd_rows, prose, table, with_clashes
 
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
@@ -65,6 +67,23 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     assert (learn_word_vectors(table(spark, rows, partitions=1)).table == vectors.table).all()
 
 
+def test_tokens_of_a_large_vocabulary_do_not_share_vectors(spark):
+    # Made-up tokens: a hundred thousand rare ones between a few that are frequent.
+    texts = [" ".join(f"r{text}x{place} f{place % 7}" for place in range(1000)) for text in range(100)]
+    vectors = learn_word_vectors(table(spark, enumerate(texts)))
+    assert not vectors.pool([f"unseen{number}".encode() for number in range(1000)]).any()
+
+    sums = {token: np.zeros(64) for token in texts[0].split()}
+    for text in texts:
+        columns = scramble(np.pad(Words([text.encode()], WORDS_AND_SYMBOLS).hashes(), 2)).view(np.uint16) >> 10
+        for place, token in enumerate(text.split()):
+            if token in sums:
+                neighbours = columns.reshape(-1, 4)[[place, place + 1, place + 3, place + 4]]
+                sums[token] += np.bincount(neighbours.ravel(), [1, -1] * 8, 64)
+    expected = [total / np.linalg.norm(total) for total in sums.values()]
+    assert np.allclose(vectors.pool([token.encode() for token in sums])[:, :64], expected, atol=1e-6)
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(float)
