@@ -41,6 +41,23 @@ def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return ascending[firsts], order, firsts
 
 
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each given one among them."""
+    distinct, order, firsts = group_hashes(hashes)
+    places = np.empty(len(hashes), np.int64)
+    places[order] = np.repeat(np.arange(len(distinct)), np.diff(firsts, append=len(hashes)))
+    return distinct, places
+
+
+def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends, ascending, of the intervals that remain when those that overlap or touch are joined."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > reach[:-1]
+    return starts[opens], reach[np.roll(opens, -1)]
+
+
 def starts_run(values: np.ndarray) -> np.ndarray:
     """True at the first value and wherever a value differs from the one before it."""
     starts = np.ones(len(values), bool)

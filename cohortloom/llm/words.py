@@ -60,6 +60,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def owners(self, words: np.ndarray) -> np.ndarray:
+        """The text to which each of the numbered words belongs."""
+        return np.searchsorted(self.bounds, words, side="right") - 1
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))

@@ -1,18 +1,28 @@
 """Brute-force versions of the corpus operators, written straight from their definitions."""
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import xxhash
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 START, END = " start", " end"
 
 
+def lowered(text):
+    return text and text.translate(_LOWER)
+
+
+def cased_words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def words(text):
-    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
+    return cased_words(lowered(text))
 
 
 class KneserNey:
@@ -135,3 +145,56 @@ def least_capacity(sizes, n_shards):
     for _ in range(n_shards - 1):
         best = [min(max(best[cut], end - ends[cut]) for cut in range(count + 1)) for count, end in enumerate(ends)]
     return best[-1]
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def leaf(values):
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(nodes, fan_out):
+    """The top, and for each node the (slot, siblings) on its way there."""
+    paths, places = [[] for _ in nodes], range(len(nodes))
+    while len(nodes) > 1:
+        runs = [nodes[start : start + fan_out] for start in range(0, len(nodes), fan_out)]
+        for path, (run, slot) in zip(paths, (divmod(place, fan_out) for place in places), strict=True):
+            path.append((slot, runs[run][:slot] + runs[run][slot + 1 :]))
+        nodes, places = [sha256("".join(run)) for run in runs], [place // fan_out for place in places]
+    return nodes[0], paths
+
+
+def merkle_proofs(rows, fan_out):
+    """(key, leaf, subroot, root, path) for rows of (group, key, leaf)."""
+    groups = defaultdict(list)
+    for group, *entry in sorted(rows, key=lambda row: (row[1] is None, row[1], row[2])):
+        groups[group].append(entry)
+    in_order = [groups[name] for name in sorted(groups, key=lambda name: (name is not None, (name or "").encode()))]
+    trees = [merkle_tree([digest for _, digest in entries], fan_out) for entries in in_order]
+    root, onward = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    for entries, (subroot, paths), above in zip(in_order, trees, onward, strict=True):
+        for entry, path in zip(entries, paths, strict=True):
+            yield *entry, subroot, root, path + above
+
+
+def folded(digest, path):
+    for slot, siblings in path:
+        digest = sha256("".join([*siblings[:slot], digest, *siblings[slot:]]))
+    return digest
+
+
+def runs(tokens, min_words=24, min_repeats=3):
+    """(start, length, period) by trying every period at every word."""
+    ids, found = np.unique([token.encode().hex() for token in tokens], return_inverse=True)[1], {}
+    for period in range(1, len(ids) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(ids[period:] == ids[:-period], prepend=False, append=False)).reshape(-1, 2)
+        for start, end in edges[edges[:, 1] - edges[:, 0] + period >= max(min_words, min_repeats * period)].tolist():
+            found.setdefault((start, end + period - start), period)
+    return sorted(((*stretch, period) for stretch, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_runs(tokens, found):
+    dropped = {at for start, length, period in found for at in range(start + period, start + length)}
+    return [token for at, token in enumerate(tokens) if at not in dropped]
