@@ -9,8 +9,10 @@ from cohortloom.llm.decontamination import BenchmarkIndex
 from cohortloom.llm.frames import digest, text_or_empty
 from cohortloom.llm.identifiers import IDENTIFIERS
 from cohortloom.llm.language_model import train_kneser_ney
+from cohortloom.llm.merkle import MerkleManifest, build_manifest
 from cohortloom.llm.mixing import plan_mix
 from cohortloom.llm.neighbours import build_neighbour_index
+from cohortloom.llm.periodic_runs import WORD, most_repeated
 from cohortloom.llm.quality import train_quality_classifier
 from cohortloom.llm.recipe import is_held_out, read_table
 from cohortloom.llm.sanitising import TERM, sanitise
@@ -112,6 +114,59 @@ def hnsw_neighbours(spark: SparkSession, input_dir: str, output_dir: str | None
     return build_neighbour_index(vectors, output_dir).search(queries, recipe.N_NEIGHBOURS)
 
 
+def merkle_manifest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a Merkle manifest of the documents, by language, and prove each of them against its root."""
+    docs = read_table(spark, input_dir, "documents")
+    return audit_copy(build_manifest(docs, recipe.MANIFEST_SHAPE, output_dir), docs)
+
+
+def audit_copy(manifest: MerkleManifest, copy: DataFrame) -> DataFrame:
+    """What `MerkleManifest.verify` finds in a copy of the documents, with a digest in place of each proof."""
+    return manifest.verify(copy).select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join("proof.siblings", ""), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("status") == "intact").alias("verified"),
+    )
+
+
+def periodic_runs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the loops in each document's words, and give the one that repeats most often."""
+    return summarise_runs(_documents(spark, input_dir))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Per row: how many runs it has, the most repeated one, and digests of all runs and of the words that stay."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    kept_words = F.regexp_extract_all("collapsed", F.lit(WORD), 0)
+    found = recipe.RUN_FINDER.find(docs.select("doc_id", "text")).withColumn("best", most_repeated("runs"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(kept_words, " "), 256).alias("collapsed_sha256"),
+    )
+
+
+def sentence_piece_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Encode every document to SentencePiece ids with an end id, decode those, and give digests of both."""
+    pieces = recipe.sentence_pieces()
+    encoded = pieces.encode(_documents(spark, input_dir), add_end=True).drop("text")
+    return pieces.decode(encoded).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "documents").select("doc_id", "text")
 

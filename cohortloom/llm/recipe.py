@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm.encoding import Vocabulary
+from cohortloom.llm.merkle import TreeShape
 from cohortloom.llm.mixing import Mixture
+from cohortloom.llm.periodic_runs import RunFinder
+from cohortloom.llm.sentence_pieces import SentencePieces
 
 NGRAM_ORDER = 3
 LANGUAGE_MODEL_FOLDS = 5
@@ -19,6 +22,8 @@ MIXTURE = Mixture(weights=(5, 2, 1), total_ratio=1.5, max_copies=2)
 N_SHARDS = 8
 N_NEIGHBOURS = 20
 QUERY_ID_STEP = 20
+MANIFEST_SHAPE = TreeShape(("doc_id", "source", "lang", "n_chars", "text"), key="doc_id", group="lang", fan_out=8)
+RUN_FINDER = RunFinder(min_words=24, min_repeats=3)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -38,5 +43,13 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary(folder: str | None = None) -> Vocabulary:
     """The word-level BPE vocabulary in `folder`, or else in the one that `TOKENIZER_DIR` names."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return Vocabulary(path, end_id=1, drops_spaces=True)
+    return Vocabulary(_tokenizer_file(folder, "word_bpe_49k.json"), end_id=1, drops_spaces=True)
+
+
+def sentence_pieces(folder: str | None = None) -> SentencePieces:
+    """The SentencePiece vocabulary in `folder`, or else in the one that `TOKENIZER_DIR` names."""
+    return SentencePieces(_tokenizer_file(folder, "piece_bpe_32k.model"))
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
