@@ -1,100 +1,95 @@
-"""A read-only map from 64-bit hashes to rows of counts, as sorted arrays that workers memory-map.
+"""Read-only maps from 64-bit hashes, as sorted arrays that workers memory-map.
 
-The hashes ascend within and across the shard files. A directory over their leading bits replaces the
-binary search, so only each hash's tail need be stored. Few rows of counts are distinct; each is
-stored once, and the hashes carry its number.
+The hashes ascend within and across the shards. A directory over their leading bits replaces the binary search,
+so only each hash's tail need be stored.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from cohortloom.llm.kernels import group_hashes, hash_rows, narrowed, offsets_of, starts_run
-from cohortloom.llm.shared import map_arrays, write_arrays
+from cohortloom.llm.kernels import hash_rows, narrowed, number_hashes, offsets_of
+from cohortloom.llm.shard_files import PackedFile, ShardFiles
 
 HASHES_PER_BUCKET = 4
 
 
-def shard_ranges(ascending: np.ndarray, n_shards: int) -> Iterator[tuple[int, int, int]]:
-    """(shard, start, end) for each shard that some of the ascending hashes belong to."""
-    shards = (ascending >> 32) * n_shards >> 32
-    starts = np.flatnonzero(starts_run(shards)).tolist()
-    return zip(shards[starts].tolist(), starts, [*starts[1:], len(shards)], strict=False)
+class Entries(NamedTuple):
+    """The hashes that one file holds: which of those `asked` they are, and their `places` within their `shards`."""
+
+    file: PackedFile
+    asked: np.ndarray
+    shards: np.ndarray
+    places: np.ndarray
+
+    def take(self, name: str, offset: int = 0) -> np.ndarray:
+        """Their elements, or those `offset` further on, of an unsigned array that runs alongside the hashes."""
+        return self.file.take(name, self.shards, self.places + offset)
 
 
 @dataclass(frozen=True)
-class HashArrays:
-    """A map in `n_shards` files of `folder`, whose rows have `width` counts.
+class HashIndex(ShardFiles):
+    """Shards that each hold distinct hashes, and any arrays beside them.
 
     With four `tail_bytes`, about one absent hash in a billion is taken for a present one; with eight, none is.
     """
 
-    folder: str
-    n_shards: int
-    width: int
-    tail_bytes: int = 4
-    _mapped: dict = field(default_factory=dict, compare=False, repr=False)
+    tail_bytes: int = field(default=8, kw_only=True)
 
-    def write_shard(self, shard: int, ascending: np.ndarray, counts: list[np.ndarray]) -> None:
-        """Store all of one shard's distinct hashes with their columns of counts."""
+    def index_arrays(self, ascending: np.ndarray) -> dict[str, np.ndarray]:
+        """What to store for all of one shard's hashes."""
         n_buckets = len(ascending) // HASHES_PER_BUCKET + 1
+        directory = offsets_of(np.bincount(self._buckets(ascending, n_buckets), minlength=n_buckets))
+        return {"directory": narrowed(directory), "tails": ascending.astype(f"<u{self.tail_bytes}")}
+
+    def locate(self, hashes: np.ndarray) -> Iterator[Entries]:
+        """The hashes that are present, file by file."""
+        for file, asked, shards in self.by_file(hashes):
+            tails, firsts = file.flat("tails", shards, f"<u{self.tail_bytes}")
+            buckets = self._buckets(hashes[asked], file.lengths["directory"][shards] - 1)
+            places, ends = firsts + file.take("directory", shards, buckets + np.arange(2)[:, None])
+            wanted, pending = hashes[asked].astype(tails.dtype), np.flatnonzero(places < ends)
+            while len(pending):
+                pending = pending[tails[places[pending]] != wanted[pending]]
+                places[pending] = onward = places[pending] + 1
+                pending = pending[onward < ends[pending]]
+            if len(found := np.flatnonzero(places < ends)):
+                yield Entries(file, asked[found], shards[found], (places - firsts)[found])
+
+    def _buckets(self, hashes: np.ndarray, n_buckets: np.ndarray | int) -> np.ndarray:
+        within_shard = (hashes * self.n_shards >> 32).view(np.int64)
+        return within_shard * n_buckets >> 32
+
+
+@dataclass(frozen=True)
+class HashArrays(HashIndex):
+    """A map to rows of `width` counts. Few rows are distinct; each is stored once, and the hashes carry its number."""
+
+    width: int
+
+    def shard_arrays(self, ascending: np.ndarray, counts: list[np.ndarray]) -> dict[str, np.ndarray]:
+        """What to store for all of one shard's distinct hashes and their columns of counts."""
         numbered = pa.array(hash_rows(counts)).dictionary_encode()
-        numbers = numbered.indices.to_numpy() + 1
-        # Row 0 stays zero, for absent hashes.
-        rows = np.zeros((self.width, len(numbered.dictionary) + 1), np.int64)
-        for row, column in zip(rows, counts, strict=True):
-            row[numbers] = column
-        arrays = {
-            "directory": narrowed(offsets_of(np.bincount(self._buckets(ascending, n_buckets), minlength=n_buckets))),
-            "tails": ascending.astype(f"u{self.tail_bytes}"),
-            "numbers": narrowed(numbers),
-            "rows": narrowed(rows),
-        }
-        write_arrays(self._path(shard), arrays)
+        numbers = numbered.indices.to_numpy()
+        rows = np.zeros((len(numbered.dictionary), self.width), np.int64)
+        for place, column in enumerate(counts):
+            rows[numbers, place] = column
+        return self.index_arrays(ascending) | {"numbers": narrowed(numbers), "rows": narrowed(rows)}
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The counts of each hash, as a matrix of `width` rows. An absent hash has zeros."""
-        distinct, order, firsts = group_hashes(hashes)
-        counts = np.empty((self.width, len(distinct)), np.int64)
-        for shard, start, end in shard_ranges(distinct, self.n_shards):
-            counts[:, start:end] = self._find_in(self._arrays(shard), distinct[start:end])
-        which = np.empty(len(hashes), np.int64)
-        which[order] = np.repeat(np.arange(len(distinct)), np.diff(firsts, append=len(hashes)))
+        distinct, which = number_hashes(hashes)
+        counts, within_row = np.zeros((self.width, len(distinct)), np.int64), np.arange(self.width)[:, None]
+        for entries in self.locate(distinct):
+            places = entries.take("numbers") * self.width + within_row
+            counts[:, entries.asked] = entries.file.take("rows", entries.shards, places)
         return counts.take(which, axis=1)
 
     def histogram(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The first count of each distinct row in a shard, and how many hashes have that row."""
-        arrays = self._arrays(shard)
-        counts = arrays["rows"].reshape(self.width, -1)[0]
-        return counts.astype(np.int64), np.bincount(arrays["numbers"], minlength=len(counts))
-
-    def __getstate__(self) -> dict:
-        return {**self.__dict__, "_mapped": {}}
-
-    def _find_in(self, arrays: dict[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
-        directory, tails = arrays["directory"], arrays["tails"]
-        buckets = self._buckets(hashes, len(directory) - 1)
-        places, ends, wanted = directory[buckets].astype(np.int64), directory[buckets + 1], hashes.astype(tails.dtype)
-        pending = np.flatnonzero(places < ends)
-        while len(pending):
-            pending = pending[tails[places[pending]] != wanted[pending]]
-            places[pending] = onward = places[pending] + 1
-            pending = pending[onward < ends[pending]]
-        found = np.flatnonzero(places < ends)
-        numbers = np.zeros(len(hashes), np.int64)
-        numbers[found] = arrays["numbers"][places[found]]
-        return arrays["rows"].reshape(self.width, -1).take(numbers, axis=1)
-
-    def _buckets(self, hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-        within_shard = (hashes >> 32) * self.n_shards & 0xFFFFFFFF
-        return (within_shard * n_buckets >> 32).view(np.int64)
-
-    def _arrays(self, shard: int) -> dict[str, np.ndarray]:
-        if shard not in self._mapped:
-            self._mapped[shard] = map_arrays(self._path(shard))
-        return self._mapped[shard]
-
-    def _path(self, shard: int) -> str:
-        return f"{self.folder}/{shard:06d}.arrow"
+        number, shard = divmod(shard, self.shards_per_file)
+        counts = self.file(number).array("rows", shard)[:: self.width]
+        return counts.astype(np.int64), np.bincount(self.file(number).array("numbers", shard), minlength=len(counts))

@@ -1,9 +1,11 @@
 """Small NumPy building blocks for code that runs inside tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+# For each count up to eight, the mask that keeps so many bytes of a little-endian 64-bit integer.
+FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -65,6 +67,12 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def spans_of_runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(value, start, end) for each run of equal values."""
+    starts = np.flatnonzero(starts_run(values)).tolist()
+    return zip(values[starts].tolist(), starts, [*starts[1:], len(values)], strict=False)
+
+
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where each of consecutive pieces begins, followed by where the last one ends."""
     return np.cumulative_sum(np.asarray(lengths, np.int64), include_initial=True)

@@ -4,9 +4,9 @@ Tokens are the words between ASCII white space, with A-Z lower-cased, followed b
 null or empty text is just its end token. Nothing is pruned: every n-gram of every training text counts,
 and a repeated row counts each time.
 
-Training takes one shuffle for the vocabulary and one per order. The highest order is counted from the
-texts, and each lower one from the distinct n-grams above it. Scoring needs no shuffle: workers
-memory-map the stored arrays.
+Training sends `blocks` to the shards once for the vocabulary and once per order. The highest order is
+counted from the texts, and each lower one from the distinct n-grams above it. Scoring needs no shuffle:
+workers memory-map the stored arrays.
 """
 
 import math
@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.llm.blocks import BLOCKS, cut, run, store_shards
 from cohortloom.llm.frames import packed, text_or_empty, unpacked
 from cohortloom.llm.hash_arrays import HashArrays
 from cohortloom.llm.kernels import hash_rows, narrowed, offsets_of, scramble
+from cohortloom.llm.shard_files import FAN_OUT, ShardWriter
 from cohortloom.llm.shared import PerWorker, new_folder, read_manifest, write_manifest
-from cohortloom.llm.tallies import BLOCKS, Tally, sum_shards
+from cohortloom.llm.tallies import Tally
 from cohortloom.llm.words import BETWEEN_SPACES, Words, struct_array, text_chunks, text_function
 
 # Text per shard of the model, and text that a task sums up before it sends blocks. Both bound a task's memory.
@@ -48,6 +50,7 @@ class KneserNeyModel:
 
     folder: str
     n_shards: int
+    fan_out: int
     n_tokens: int
     n_types: int
     discounts: list[list[float]]
@@ -75,7 +78,7 @@ class KneserNeyModel:
 
     @cached_property
     def _tables(self) -> list[HashArrays]:
-        return _tables_in(self.folder, self.n_shards, len(self.discounts))
+        return _tables_in(self.folder, self.n_shards, self.fan_out, len(self.discounts))
 
     def _measure(self, texts: list[bytes]) -> pa.StructArray:
         hashes, bounds = _tokens(texts)
@@ -107,9 +110,17 @@ class KneserNeyModel:
 
 
 def train_kneser_ney(
-    docs: DataFrame, order: int = 3, folder: str | None = None, shard_text_bytes: int = SHARD_TEXT_BYTES
+    docs: DataFrame,
+    order: int = 3,
+    folder: str | None = None,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> KneserNeyModel:
-    """Count every `text` of `docs` into a model in `folder`, which all executors must be able to reach."""
+    """Count every `text` of `docs` into a model in `folder`, which all executors must be able to reach.
+
+    Each table of the model is written by at most `fan_out` tasks, to as many files. No score depends on that
+    or on the size of the shards.
+    """
     if order < 1:
         raise ValueError("The order must be at least 1.")
     spark = docs.sparkSession
@@ -117,20 +128,22 @@ def train_kneser_ney(
     texts = docs.select(text_or_empty().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     n_shards = max(math.ceil(n_bytes / shard_text_bytes), spark.sparkContext.defaultParallelism)
-    tables = _tables_in(folder, n_shards, order)
+    vocabulary, *_ = tables = _tables_in(folder, n_shards, fan_out, order)
 
-    blocks = texts.mapInArrow(partial(_count_words, n_shards), BLOCKS)
-    _run(sum_shards(blocks, n_shards, 1, 1, partial(_store_words, tables[0])))
-    blocks = texts.mapInArrow(partial(_count_ngrams, tables[0], order), BLOCKS)
+    blocks = texts.mapInArrow(partial(_count_words, vocabulary), BLOCKS)
+    run(store_shards(blocks, vocabulary, partial(Tally.of_blocks, 1, 1), partial(_store_words, vocabulary)))
+    blocks = texts.mapInArrow(partial(_count_ngrams, vocabulary, order), BLOCKS)
     for length in range(order, 0, -1):
-        blocks = sum_shards(blocks, n_shards, length, tables[length].width, partial(_store_ngrams, tables[length]))
-    _run(blocks)
+        merge = partial(Tally.of_blocks, length, tables[length].width)
+        blocks = store_shards(blocks, tables[length], merge, partial(_store_ngrams, tables[length]))
+    run(blocks)
 
     spectra, totals = _counts_of_counts(spark, tables)
     unigrams = spectra[1]
     model = KneserNeyModel(
         folder,
         n_shards,
+        fan_out,
         n_tokens=totals[0],
         n_types=spectra[0].total(),
         discounts=[estimate_discounts(spectra[length]) for length in range(1, order + 1)],
@@ -149,11 +162,11 @@ def estimate_discounts(spectrum: Mapping[int, int]) -> list[float]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _tables_in(folder: str, n_shards: int, order: int) -> list[HashArrays]:
+def _tables_in(folder: str, n_shards: int, fan_out: int, order: int) -> list[HashArrays]:
     """The vocabulary, with each word's count and id, followed by the n-grams of each length."""
-    widths = [*[_LOWER_ORDER_WIDTH] * (order - 1), 1]
-    ngrams = [HashArrays(f"{folder}/{length}-grams", n_shards, width) for length, width in enumerate(widths, 1)]
-    return [HashArrays(f"{folder}/vocabulary", n_shards, width=2, tail_bytes=8), *ngrams]
+    widths, table = [*[_LOWER_ORDER_WIDTH] * (order - 1), 1], partial(HashArrays, n_shards=n_shards, fan_out=fan_out)
+    ngrams = [table(f"{folder}/{length}-grams", width=width, tail_bytes=4) for length, width in enumerate(widths, 1)]
+    return [table(f"{folder}/vocabulary", width=2, tail_bytes=8), *ngrams]
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -166,19 +179,18 @@ def _padded(ids: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     return np.insert(narrowed(ids), np.repeat(bounds[:-1], order - 1), _START_ID)
 
 
-def _count_words(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(vocabulary: HashArrays, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in text_chunks((batch["text"] for batch in batches), COUNTING_CHUNK_BYTES):
         hashes, _ = _tokens(texts)
-        yield Tally.of([hashes], [np.ones(len(hashes), np.uint8)]).blocks(n_shards)
+        yield cut(Tally.of([hashes], [np.ones(len(hashes), np.uint8)]), vocabulary)
 
 
-def _store_words(vocabulary: HashArrays, shard: int, words: Tally) -> list[Tally]:
+def _store_words(vocabulary: HashArrays, shard: int, words: Tally, write: ShardWriter) -> None:
     """Number a shard's words by falling count, in turns with the other shards: small ids compress best."""
     (counts,) = words.counts
     ids = np.empty(len(counts), np.uint64)
     ids[np.argsort(~counts, kind="stable")] = np.arange(len(counts)) * vocabulary.n_shards + shard + _FIRST_WORD_ID
-    vocabulary.write_shard(shard, words.hashes, [counts, ids])
-    return []
+    write(vocabulary.shard_arrays(words.hashes, [counts, ids]))
 
 
 def _count_ngrams(vocabulary: HashArrays, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,12 +199,12 @@ def _count_ngrams(vocabulary: HashArrays, order: int, batches: Iterable[pa.Recor
         ids = _padded(vocabulary.find(hash_rows([hashes]))[1], bounds, order)
         lasts = np.flatnonzero(ids != _START_ID)
         ngrams = [ids[lasts - back] for back in reversed(range(order))]
-        yield Tally.of(ngrams, [np.ones(len(lasts), np.uint8)]).blocks(vocabulary.n_shards)
+        yield cut(Tally.of(ngrams, [np.ones(len(lasts), np.uint8)]), vocabulary)
 
 
-def _store_ngrams(table: HashArrays, shard: int, ngrams: Tally) -> Iterator[Tally]:
+def _store_ngrams(table: HashArrays, _: int, ngrams: Tally, write: ShardWriter) -> Iterator[Tally]:
     """Store a shard's n-grams, and tally what they add to their suffixes and then to their contexts."""
-    table.write_shard(shard, ngrams.hashes, ngrams.counts)
+    write(table.shard_arrays(ngrams.hashes, ngrams.counts))
     if len(ngrams.keys) > 1:
         count = ngrams.counts[0]
         nothing = np.zeros(len(count), np.uint8)
@@ -221,8 +233,3 @@ def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> tuple[di
         spectra[number][count] = entries
         totals[number] += total
     return spectra, totals
-
-
-def _run(steps: DataFrame) -> None:
-    """Run a plan for the files that its tasks write."""
-    steps.write.format("noop").mode("append").save()

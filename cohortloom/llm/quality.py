@@ -34,7 +34,8 @@ class QualityClassifier:
         """The classifier that was saved at `path`, in a folder that all executors must be able to reach."""
         parent = posixpath.dirname(path if "://" in path else os.path.abspath(path.removeprefix("file:")))
         with seekable(path) as file, np.load(file) as arrays:
-            vectors = WordVectors(posixpath.join(parent, arrays["folder"].item()), *arrays["shape"].tolist())
+            fan_out, *shape = arrays["shape"].tolist()
+            vectors = WordVectors(posixpath.join(parent, arrays["folder"].item()), *shape, fan_out=fan_out)
             return cls(vectors, Network(*[arrays[part.name] for part in fields(Network)]))
 
     def save(self, path: str) -> None:
@@ -42,12 +43,13 @@ class QualityClassifier:
         name = f"word-vectors-{uuid.uuid4().hex}"
         copy = self.vectors.copy_to(posixpath.join(posixpath.dirname(path), name))
         with publishing(path) as stream:
-            np.savez(stream, folder=name, shape=[copy.n_shards, copy.dimensions], **vars(self.network))
+            np.savez(stream, folder=name, shape=[copy.fan_out, copy.n_shards, copy.dimensions], **vars(self.network))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the row's whole `text` has label 1.
 
-        A text that is null, empty or blank is scored as the zero vector. Equal texts get equal scores.
+        A text that is null, empty or blank is scored as the zero vector. Equal texts get equal scores,
+        and no rows give none.
         """
         return unpacked(packed(docs, score=self._probability(docs.sparkSession)), "score")
 

@@ -42,10 +42,15 @@ class PerWorker(Generic[T]):
         return slot["value"]
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds a whole model or data set."""
+    return exists(spark, f"{folder}/{MANIFEST}")
+
+
 def new_folder(spark: SparkSession, given: str | None) -> str:
     """The full name of the folder for a model or data set: the given one, or an unused one in the shared folder."""
     folder = qualified(spark, output_folder(spark, given))
-    if exists(spark, f"{folder}/{MANIFEST}"):
+    if is_finished(spark, folder):
         raise FileExistsError(f"{folder} already holds a finished output.")
     return folder
 
@@ -62,6 +67,12 @@ def publishing(path: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, location)
 
 
+def is_published(path: str) -> bool:
+    """Whether `publishing` has completed a file at `path`."""
+    file_system, location = _locate(path)
+    return file_system.get_file_info(location).is_file
+
+
 def mapped(path: str) -> pa.Buffer:
     """A file's bytes, memory-mapped. One in a remote store is first cached among the executor's Spark files."""
     file_system, location = _locate(path)

@@ -1,26 +1,13 @@
-"""Counting by integer keys through a shuffle of compressed blocks.
+"""Counts by integer keys, in a form that travels as `blocks`."""
 
-A Spark row per n-gram would take several times the bytes of the corpus. Here each task sums what it
-has seen and sends every shard one block of columns. Shards go by the hash of the whole key, and a
-block holds a key once, so no frequent key can overload a task.
-"""
-
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortloom.llm.hash_arrays import shard_ranges
+from cohortloom.llm.blocks import Block, joined
 from cohortloom.llm.kernels import group_hashes, hash_rows, narrowed
 
-BLOCKS = "shard int, keys array<array<binary>>, counts array<array<binary>>"
-_COLUMNS = pa.list_(pa.list_(pa.binary()))
-_BLOCK_SCHEMA = pa.schema({"shard": pa.int32(), "keys": _COLUMNS, "counts": _COLUMNS})
-
 
 @dataclass(frozen=True)
 class Tally:
@@ -38,48 +25,16 @@ class Tally:
         sums = [narrowed(np.diff(np.cumsum(column[order], dtype=np.int64)[lasts], prepend=0)) for column in counts]
         return cls(hashes, [narrowed(column[examples]) for column in keys], sums)
 
-    def blocks(self, n_shards: int) -> pa.RecordBatch:
-        """One row per shard. A block is sorted by its first key, of which only the steps are stored."""
-        compressor = zstandard.ZstdCompressor(level=1)
-        rows = []
-        for shard, start, end in shard_ranges(self.hashes, n_shards):
-            order = start + np.argsort(self.keys[0][start:end])
-            keys, counts = [column[order] for column in self.keys], [column[order] for column in self.counts]
-            keys[0][1:] = np.diff(keys[0])
-            rows.append({"shard": shard, "keys": _compress(keys, compressor), "counts": _compress(counts, compressor)})
-        return pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
-
-
-def sum_shards(
-    blocks: DataFrame, n_shards: int, n_keys: int, n_counts: int, finish: Callable[[int, Tally], Iterable[Tally]]
-) -> DataFrame:
-    """Call `finish` on the total of every shard, empty ones included; return the blocks of the tallies it gives."""
-
-    def sum_shard(group: pa.Table) -> pa.Table:
-        keys = _decompress(group["keys"], n_keys, first_as_steps=True)
-        total = Tally.of(keys, _decompress(group["counts"], n_counts))
-        derived = finish(group["shard"][0].as_py(), total)
-        return pa.Table.from_batches([tally.blocks(n_shards) for tally in derived], _BLOCK_SCHEMA)
-
-    every_shard = blocks.sparkSession.range(n_shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
-    return blocks.unionByName(every_shard, allowMissingColumns=True).groupBy("shard").applyInArrow(sum_shard, BLOCKS)
-
-
-def _compress(columns: list[np.ndarray], compressor: zstandard.ZstdCompressor) -> list[list[bytes]]:
-    """Each column as planes: all its lowest bytes, all its second bytes and so on. High planes shrink to little."""
-    return [
-        [compressor.compress((column >> 8 * plane).astype(np.uint8)) for plane in range(column.itemsize)]
-        for column in map(narrowed, columns)
-    ]
-
-
-def _decompress(blocks: pa.ChunkedArray, n_columns: int, first_as_steps: bool = False) -> list[np.ndarray]:
-    """The columns of all blocks, end to end."""
-    decompressor = zstandard.ZstdDecompressor()
-    pieces = [[np.empty(0, np.uint8)] for _ in range(n_columns)]
-    for block in blocks.drop_null():
-        for number, planes in enumerate(block.as_py()):
-            interleaved = np.stack([np.frombuffer(decompressor.decompress(plane), np.uint8) for plane in planes], 1)
-            column = interleaved.view(f"<u{len(planes)}").ravel()
-            pieces[number].append(narrowed(np.cumsum(column)) if first_as_steps and number == 0 else column)
-    return [np.concatenate(column) for column in pieces]
+    @classmethod
+    def of_blocks(cls, n_keys: int, n_counts: int, blocks: Sequence[Block]) -> "Tally":
+        """Sum the blocks of tallies that have this many columns."""
+        first_key = np.concatenate([np.empty(0, np.uint8), *[narrowed(np.cumsum(block[0])) for block in blocks]])
+        keys = [first_key, *[joined(blocks, column) for column in range(1, n_keys)]]
+        return cls.of(keys, (joined(blocks, n_keys + column) for column in range(n_counts)))
+
+    def block(self, start: int, end: int) -> list[np.ndarray]:
+        """The keys and then the counts of some rows, sorted by the first key, of which only the steps are given."""
+        order = start + np.argsort(self.keys[0][start:end])
+        columns = [column[order] for column in (*self.keys, *self.counts)]
+        columns[0][1:] = np.diff(columns[0])
+        return columns

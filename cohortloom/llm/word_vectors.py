@@ -9,41 +9,37 @@ workers memory-map, so the vocabulary is never collected or broadcast.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.frames import text_or_empty, work_units
-from cohortloom.llm.hash_arrays import shard_ranges
-from cohortloom.llm.kernels import group_hashes, scramble
-from cohortloom.llm.shared import map_arrays, new_folder, write_arrays
+from cohortloom.llm.blocks import BLOCKS, Block, cut, joined, run, store_shards
+from cohortloom.llm.frames import text_or_empty
+from cohortloom.llm.hash_arrays import HashIndex
+from cohortloom.llm.kernels import group_hashes, narrowed, number_hashes, scramble
+from cohortloom.llm.shard_files import FAN_OUT, PackedFile, ShardWriter
+from cohortloom.llm.shared import new_folder, publishing
 from cohortloom.llm.words import Alphabet, Words, text_chunks
 
 WORDS_AND_SYMBOLS = Alphabet.of(rb"[0-9A-Za-z\x80-\xFF]", rb"[\r\n]", rb"[^\x20\x09-\x0D]", lower=False)
 _INDEX_SIGNS = (1, -1, 1, -1)
 _TOKENS_AT_ONCE = 384
 _TOKENS_PER_RUN = 2**21
-_SHARD_TEXT_BYTES = 2**25
-# Most tokens are rare, so a byte holds each of their sums. The few `wide_rows` have theirs in `wide` instead.
-_ARRAY_TYPES = {"hashes": np.uint64, "narrow": np.int8, "wide_rows": np.int64, "wide": np.int64}
-_BLOCKS = "shard long, " + ", ".join(f"{name} binary" for name in _ARRAY_TYPES)
+SHARD_TEXT_BYTES = 2**25
 
 
 @dataclass(frozen=True)
-class WordVectors:
-    """A unit vector for each token, in `n_shards` files of `folder`; zero for a token that the corpus never used."""
+class WordVectors(HashIndex):
+    """A unit vector for each token; zero for a token that the corpus never used."""
 
-    folder: str
-    n_shards: int
     dimensions: int
-    _mapped: dict = field(default_factory=dict, init=False, compare=False, repr=False)
 
     @property
     def n_features(self) -> int:
@@ -53,13 +49,16 @@ class WordVectors:
     @property
     def table(self) -> np.ndarray:
         """All vectors in the order of their tokens' hashes, read into memory for inspection."""
-        return self._find(np.concatenate([self._arrays(shard)["hashes"] for shard in range(self.n_shards)]))
+        files = map(self.file, range(self.n_files))
+        hashes = [file.array("tails", shard) for file in files for shard in range(len(file.lengths["tails"]))]
+        return self._find(np.concatenate(hashes))
 
     def copy_to(self, folder: str) -> "WordVectors":
         """The same vectors in another folder."""
         copy = replace(self, folder=folder)
-        for shard in range(self.n_shards):
-            write_arrays(copy._path(shard), self._arrays(shard))
+        for number in range(self.n_files):
+            with publishing(copy.path(number)) as stream:
+                stream.write(self.file(number).content)
         return copy
 
     def pool(self, texts: list[bytes]) -> np.ndarray:
@@ -69,7 +68,7 @@ class WordVectors:
         (one less half of von Neumann's ratio). A text without tokens pools to zeros.
         """
         words = Words(texts, WORDS_AND_SYMBOLS)
-        distinct, rows = _numbered(words.hashes())
+        distinct, rows = number_hashes(words.hashes())
         table, bounds = self._find(distinct), words.bounds.tolist()
         sums = np.zeros((3, len(texts), self.dimensions))
         ones = np.ones(_TOKENS_AT_ONCE, np.float32)
@@ -84,62 +83,71 @@ class WordVectors:
         stickiness = (variances - squared_steps / 2) / (variances + 1e-6)
         return np.hstack([means, np.sqrt(variances), stickiness]).astype(np.float32)
 
-    def __getstate__(self) -> dict:
-        return {**self.__dict__, "_mapped": {}}
-
-    def _find(self, ascending: np.ndarray) -> np.ndarray:
-        sums = np.zeros((len(ascending), self.dimensions))
-        for shard, start, end in shard_ranges(ascending, self.n_shards):
-            arrays = self._arrays(shard)
-            known, rows = _matches(arrays["hashes"], ascending[start:end])
-            sums[start + known] = _sums_at(arrays, rows, self.dimensions)
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(hashes), self.dimensions))
+        for entries in self.locate(hashes):
+            file, asked, shards, places = entries
+            sums[asked] = self._rows(file, "narrow", "i1", shards, places)
+            if len(wide := np.flatnonzero(numbers := entries.take("wide_numbers"))):
+                sums[asked[wide]] = self._rows(file, "wide", "<i8", shards[wide], numbers[wide] - 1)
         sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
         return sums.astype(np.float32)
 
-    def _arrays(self, shard: int) -> dict[str, np.ndarray]:
-        if shard not in self._mapped:
-            self._mapped[shard] = map_arrays(self._path(shard))
-        return self._mapped[shard]
-
-    def _path(self, shard: int) -> str:
-        return f"{self.folder}/{shard:06d}.arrow"
+    def _rows(self, file: PackedFile, name: str, dtype: str, shards: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        values, firsts = file.flat(name, shards, dtype)
+        return sliding_window_view(values, self.dimensions)[firsts + rows * self.dimensions]
 
 
-def learn_word_vectors(docs: DataFrame, dimensions: int = 64, window: int = 2) -> WordVectors:
+def learn_word_vectors(
+    docs: DataFrame,
+    dimensions: int = 64,
+    window: int = 2,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
+    fan_out: int = FAN_OUT,
+) -> WordVectors:
     """Sum up the neighbours within `window` of every token of every `text`, into a new shared folder.
 
-    The sums are integers, and so do not depend on the partitioning.
+    The sums are integers, and so depend neither on the partitioning nor on the layout of the shards.
     """
     spark = docs.sparkSession
     texts = docs.select(text_or_empty().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(math.ceil(n_bytes / _SHARD_TEXT_BYTES), spark.sparkContext.defaultParallelism)
-    vectors = WordVectors(new_folder(spark, None), n_shards, dimensions)
+    n_shards = max(math.ceil(n_bytes / shard_text_bytes), spark.sparkContext.defaultParallelism)
+    vectors = WordVectors(new_folder(spark, None), n_shards, dimensions, fan_out=fan_out)
 
-    def store_shard(group: pa.Table) -> pa.Table:
-        return _store_shard(vectors, group)
+    def store(_: int, contexts: _Contexts, write: ShardWriter) -> None:
+        hashes, narrow, is_wide, wide = contexts.block(0, len(contexts.hashes))
+        sums = {"narrow": narrow, "wide_numbers": narrowed(np.cumsum(is_wide) * is_wide), "wide": wide}
+        write(vectors.index_arrays(hashes) | sums)
 
-    blocks = texts.mapInArrow(partial(_sum_contexts, n_shards, dimensions, window), _BLOCKS)
-    every_shard = spark.range(n_shards, numPartitions=1).toDF("shard")
-    shards = work_units(blocks.unionByName(every_shard, allowMissingColumns=True), F.col("shard"), "shard")
-    shards.applyInArrow(store_shard, "shard long").collect()
+    blocks = texts.mapInArrow(partial(_sum_contexts, vectors, window), BLOCKS)
+    run(store_shards(blocks, vectors, partial(_Contexts.of_blocks, dimensions), store))
     return vectors
 
 
-def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes in ascending order, and the place of each given one among them."""
-    distinct, order, firsts = group_hashes(hashes)
-    rows = np.empty(len(hashes), np.int64)
-    rows[order] = np.repeat(np.arange(len(distinct)), np.diff(firsts, append=len(hashes)))
-    return distinct, rows
-
-
-def _matches(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the values that both arrays hold: in `wanted`, and in `ascending`."""
-    places = np.searchsorted(ascending, wanted)
-    found = np.flatnonzero(places < len(ascending))
-    found = found[ascending[places[found]] == wanted[found]]
-    return found, places[found]
+@dataclass(frozen=True)
+class _Contexts:
+    """A row of `sums` for each of the ascending token `hashes`."""
+
+    hashes: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of_blocks(cls, dimensions: int, blocks: Sequence[Block]) -> "_Contexts":
+        distinct, _, _ = group_hashes(joined(blocks, 0).astype(np.uint64))
+        totals = np.zeros((len(distinct), dimensions), np.int64)
+        for hashes, narrow, is_wide, wide in blocks:
+            sums = narrow.view(np.int8).reshape(-1, dimensions).astype(np.int64)
+            sums[is_wide > 0] = wide.astype(np.int64).reshape(-1, dimensions)
+            totals[np.searchsorted(distinct, hashes)] += sums
+        return cls(distinct, totals)
+
+    def block(self, start: int, end: int) -> list[np.ndarray]:
+        """Most tokens are rare, so a byte holds each of their sums. The few wide rows follow in full."""
+        sums = self.sums[start:end]
+        narrow = sums.astype(np.int8)
+        is_wide = (narrow != sums).any(axis=1)
+        return [self.hashes[start:end], narrow.view(np.uint8), is_wide, sums[is_wide].astype(np.uint64)]
 
 
 def _token_runs(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -155,13 +163,11 @@ def _token_runs(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.n
         yield np.concatenate(pieces)
 
 
-def _sum_contexts(
-    n_shards: int, dimensions: int, window: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each run's sums, as one block per shard. A block holds a token once, so a frequent one overloads no task."""
-    compressor = zstandard.ZstdCompressor(level=1)
+def _sum_contexts(vectors: WordVectors, window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run's sums, as blocks."""
+    dimensions = vectors.dimensions
     for hashes in _token_runs(window, batches):
-        distinct, rows = _numbered(hashes)
+        distinct, rows = number_hashes(hashes)
         rows *= dimensions
         greatest_sum = 2 * window * len(_INDEX_SIGNS) * len(hashes)
         sums = np.zeros(len(distinct) * dimensions, np.min_scalar_type(-greatest_sum - 1))
@@ -172,38 +178,4 @@ def _sum_contexts(
                 np.add.at(sums, rows[distance:] + columns[:-distance], sign)
                 np.add.at(sums, rows[:-distance] + columns[distance:], sign)
         n_edges = np.count_nonzero(distinct[:1] == 0)
-        distinct, sums = distinct[n_edges:], sums.reshape(-1, dimensions)[n_edges:]
-        for shard, start, end in shard_ranges(distinct, n_shards):
-            arrays = _as_arrays(distinct[start:end], sums[start:end])
-            block = {name: [compressor.compress(array.tobytes())] for name, array in arrays.items()}
-            yield pa.record_batch({"shard": [shard], **block})
-
-
-def _store_shard(vectors: WordVectors, group: pa.Table) -> pa.Table:
-    """Add up a shard's blocks, of which there may be none, and write its file."""
-
-    def read(name: str) -> Iterator[np.ndarray]:
-        for content in group[name].drop_null():
-            yield np.frombuffer(zstandard.decompress(content.as_py()), _ARRAY_TYPES[name])
-
-    distinct, _, _ = group_hashes(np.concatenate([np.empty(0, np.uint64), *read("hashes")]))
-    sums = np.zeros((len(distinct), vectors.dimensions), np.int64)
-    for parts in zip(*map(read, _ARRAY_TYPES), strict=True):
-        arrays = dict(zip(_ARRAY_TYPES, parts, strict=True))
-        rows = np.searchsorted(distinct, arrays["hashes"])
-        sums[rows] += _sums_at(arrays, np.arange(len(rows)), vectors.dimensions)
-    write_arrays(vectors._path(group["shard"][0].as_py()), _as_arrays(distinct, sums))
-    return group.select(["shard"]).slice(0, 1)
-
-
-def _as_arrays(hashes: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
-    narrow = sums.astype(np.int8)
-    wide_rows = np.flatnonzero((narrow != sums).any(axis=1))
-    return {"hashes": hashes, "narrow": narrow, "wide_rows": wide_rows, "wide": sums[wide_rows].astype(np.int64)}
-
-
-def _sums_at(arrays: dict[str, np.ndarray], rows: np.ndarray, dimensions: int) -> np.ndarray:
-    sums = arrays["narrow"].reshape(-1, dimensions)[rows].astype(np.int64)
-    widened, places = _matches(arrays["wide_rows"], rows)
-    sums[widened] = arrays["wide"].reshape(-1, dimensions)[places]
-    return sums
+        yield cut(_Contexts(distinct[n_edges:], sums.reshape(-1, dimensions)[n_edges:]), vectors)

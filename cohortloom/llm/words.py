@@ -13,12 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortloom.functions.columns import ColumnLike
-from cohortloom.llm.kernels import expand, offsets_of, scramble
+from cohortloom.llm.kernels import FIRST_BYTES, expand, offsets_of, scramble
 
 CHUNK_BYTES = 2**20
 # What a text counts for beyond its length, so that empty texts fill a chunk too.
 _BYTES_PER_TEXT = 64
-_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Alphabet(NamedTuple):
@@ -68,11 +67,11 @@ class Words:
         """A 64-bit hash of each whole word, read eight bytes at a time."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         lengths = self.ends - self.starts
-        hashes = scramble(eights[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
+        hashes = scramble(eights[self.starts] & FIRST_BYTES[np.minimum(lengths, 8)])
         longer = np.flatnonzero(lengths > 8)
         owners, places = expand((lengths[longer] - 1) // 8)
         owners, skipped = longer[owners], 8 * (places + 1)
-        rest = eights[self.starts[owners] + skipped] & _FIRST_BYTES[np.minimum(lengths[owners] - skipped, 8)]
+        rest = eights[self.starts[owners] + skipped] & FIRST_BYTES[np.minimum(lengths[owners] - skipped, 8)]
         np.add.at(hashes, owners, scramble(rest ^ scramble(skipped)))
         return hashes + lengths.view(np.uint64)
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortloom.llm.hash_arrays import HashArrays, shard_ranges
+from cohortloom.llm.hash_arrays import HashArrays
 from cohortloom.llm.kernels import group_hashes, scramble
 from cohortloom.llm.language_model import FALLBACK_DISCOUNTS, KneserNeyModel, estimate_discounts, train_kneser_ney
 from tests.llm import plain
@@ -15,9 +15,9 @@ UNSEEN = [(seed, prose(60, seed, vocabulary=1500)) for seed in range(100, 110)]
 MEASURES = "doc_id", "n_tokens", "n_known", "base_score", "score"
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_textbook_model(spark, tmp_path, order):
-    train_kneser_ney(with_clashes(table(spark, TRAINING)), order, tmp_path, shard_text_bytes=20_000)
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 256), (3, 3), (4, 256)])
+def test_scores_equal_the_textbook_model(spark, tmp_path, order, fan_out):
+    train_kneser_ney(with_clashes(table(spark, TRAINING)), order, tmp_path, shard_text_bytes=20_000, fan_out=fan_out)
     model = KneserNeyModel.load(str(tmp_path))
     textbook = plain.KneserNey([text for _, text in TRAINING], order)
     rows = [*TRAINING[-30:], *UNSEEN]
@@ -48,12 +48,17 @@ def test_odd_counts_of_counts_fall_back():
     assert estimate_discounts({1: 100, 2: 1, 3: 90, 4: 5}) == FALLBACK_DISCOUNTS
 
 
-def test_hash_arrays_find_exactly_what_was_stored(tmp_path):
+@pytest.mark.parametrize(("n_shards", "n_files"), [(3, 3), (20_000, 254)])
+def test_hash_arrays_find_exactly_what_was_stored_in_a_bounded_number_of_files(tmp_path, n_shards, n_files):
     hashes = np.sort(scramble(np.arange(5000)))
-    counts = np.stack([hashes % 7 + 1, hashes >> 24])
-    stored = HashArrays(str(tmp_path), n_shards=3, width=2)
-    for shard, start, end in shard_ranges(hashes, 3):
-        stored.write_shard(shard, hashes[start:end], list(counts[:, start:end]))
+    counts = np.stack([hashes % 7 + 1, hashes >> 24 + hashes % 40])
+    stored = HashArrays(str(tmp_path), n_shards, width=2, tail_bytes=4)
+    bounds = np.searchsorted(stored.shards_of(hashes), np.arange(n_shards + 1))
+    for number in range(stored.n_files):
+        with stored.writing(number) as write:
+            for own in (slice(*bounds[shard : shard + 2]) for shard in stored.shards_in(number)):
+                write(stored.shard_arrays(hashes[own], list(counts[:, own])))
+    assert len(list(tmp_path.iterdir())) == n_files
     asked = np.random.default_rng(0).integers(5000, size=9000)
     assert (stored.find(hashes[asked]) == counts[:, asked]).all()
     assert not stored.find(scramble(np.arange(5000, 9000))).any()

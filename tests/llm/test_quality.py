@@ -1,5 +1,9 @@
 """Word vectors, the network and the classifier made of them."""
 
+import re
+from collections import defaultdict
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -84,6 +88,38 @@ def test_tokens_of_a_large_vocabulary_do_not_share_vectors(spark):
     assert np.allclose(vectors.pool([token.encode() for token in sums])[:, :64], expected, atol=1e-6)
 
 
+def test_vectors_do_not_depend_on_the_shards_or_on_the_relays_between(docs, classifier):
+    relayed = learn_word_vectors(docs, shard_text_bytes=20_000, fan_out=3)
+    assert relayed.n_shards > 9 and relayed.n_files == 3 and (relayed.table == classifier.vectors.table).all()
+
+
+def test_scores_equal_a_plain_indexing_pooling_and_forward_pass(docs, classifier):
+    def tokens(text):
+        return re.findall(rb"[0-9A-Za-z\x80-\xFF]+|[\r\n]+|[^0-9A-Za-z\x80-\xFF\x20\x09-\x0D]+", (text or "").encode())
+
+    @cache
+    def index_vector(token):
+        hashes = Words([token], WORDS_AND_SYMBOLS).hashes() if token else np.zeros(1, np.uint64)
+        return np.bincount(scramble(hashes).view(np.uint16) >> 10, [1, -1, 1, -1], 64)
+
+    rows, sums = classifier.score(docs).collect(), defaultdict(lambda: np.zeros(64))
+    for padded in ([None, None, *tokens(row.text), None, None] for row in rows):
+        for at in range(2, len(padded) - 2):
+            sums[padded[at]] += sum(index_vector(padded[at + step]) for step in (-2, -1, 1, 2))
+
+    network = classifier.network
+    for row in rows:
+        vectors = np.array([sums[t] / max(np.linalg.norm(sums[t]), 1) for t in tokens(row.text)] or [np.zeros(64)])
+        steps, variance = (np.diff(vectors, axis=0) ** 2).sum(axis=0) / len(vectors), vectors.var(axis=0)
+        pooled = np.concatenate([vectors.mean(axis=0), variance**0.5, (variance - steps / 2) / (variance + 1e-6)])
+        inputs = (pooled - network.centre) / network.spread
+        hidden = np.maximum(inputs @ network.hidden_weights + network.hidden_bias, 0)
+        (logit,) = (hidden @ network.output_weights + network.output_bias) / network.temperature
+        # Where one token repeats, the variance is rounding noise in the library's single precision.
+        tolerance = 1e-4 if len(set(tokens(row.text))) != 1 else 0.05
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)), abs=tolerance)
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(float)
