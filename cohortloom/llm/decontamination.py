@@ -1,63 +1,49 @@
-"""Finding benchmark passages in a corpus with an Aho-Corasick automaton.
+"""Finding benchmark passages in a corpus with one Aho-Corasick automaton.
 
 Items and documents are normalised alike: A-Z is lower-cased, and words are the runs of digits, letters
 and non-ASCII characters. Every `window` consecutive words of an item are a pattern, and a shorter item is
-one pattern. One automaton holds all patterns, each text passes through it once, and the matches are mapped
-back to offsets in the original text. The corpus is not shuffled.
-
-An automaton takes about 50 bytes per byte of patterns. Patterns beyond `max_pattern_bytes` are divided among
-several automata, at one scan of the corpus each, with the same result.
+one pattern. One automaton holds all patterns, however many there are (see `automaton`). The corpus is scanned
+once and is not shuffled, and the matches are mapped back to offsets in the original text.
 """
 
-import math
 from collections.abc import Sequence
-from functools import partial, reduce
-from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.arrays import let, running
-from cohortloom.llm.frames import attach, digest, packed, text_or_empty, unpacked
-from cohortloom.llm.kernels import starts_run
-from cohortloom.llm.shared import PerWorker
+from cohortloom.llm.automaton import SHARD_BYTES, Automaton, build_automaton
+from cohortloom.llm.frames import packed, text_or_empty, unpacked
+from cohortloom.llm.kernels import merge_intervals, number_hashes
+from cohortloom.llm.shared import PerWorker, new_folder
 from cohortloom.llm.words import Alphabet, Words, struct_array, text_function
-from cohortloom.scratch import checkpoint
 
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
-MAX_PATTERN_BYTES = 8 * 2**20
+SCANNING_CHUNK_BYTES = 4 * 2**20
 
 _ALPHABET = Alphabet.of(WORD_CHARACTER.encode(), lower=True)
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SPAN = "struct<start:long, end:long, first_word:long, end_word:long>"
 _HITS = f"n_words long, item_ids array<string>, spans array<{_SPAN}>"
 
 
 class BenchmarkIndex:
-    """The patterns of a benchmark, ready to be sought in any number of corpora.
+    """The patterns of a benchmark, stored in the shared folder and ready to be sought in any number of corpora.
 
     `items` has `item_id` and the text columns `fields`, such as a question and its answer; no pattern spans
-    two fields. A null or wordless text gives no pattern. Rows with the same id are one item. The passages
-    of an item with a null id are found, but it is not listed.
+    two fields. A null or wordless text gives no pattern, and without any, every document is clean. Rows with
+    the same id are one item. The passages of an item with a null id are found, but it is not listed.
     """
 
     def __init__(
-        self,
-        items: DataFrame,
-        fields: Sequence[str] = ("text",),
-        window: int = 10,
-        max_pattern_bytes: int = MAX_PATTERN_BYTES,
+        self, items: DataFrame, fields: Sequence[str] = ("text",), window: int = 10, shard_bytes: int = SHARD_BYTES
     ):
         if window < 1:
             raise ValueError("A window has at least one word.")
-        patterns = checkpoint(_patterns(items, fields, window))
-        size = patterns.agg(F.sum(F.octet_length(F.concat_ws(" ", "pattern", "item_id")))).first()[0] or 1
-        n_parts = math.ceil(size / max_pattern_bytes)
-        part = F.pmod(F.xxhash64("pattern", "item_id"), F.lit(n_parts))
-        self._scans = [_scan(patterns.where(part == number)) for number in range(n_parts)]
+        spark = items.sparkSession
+        texts = items.select(F.col("item_id").cast("string").alias("label"), F.explode(F.array(*fields)).alias("text"))
+        automaton = build_automaton(texts, _ALPHABET, window, new_folder(spark, None), shard_bytes)
+        self._automaton = PerWorker(spark, lambda: automaton)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add what each row's whole `text` has in common with the benchmark.
@@ -65,116 +51,40 @@ class BenchmarkIndex:
         `n_words` counts its words (none if null), and `n_hit` those inside any occurrence of a pattern.
         `item_ids` lists the items concerned, as sorted strings. `spans` has each maximal run of hit words:
         its `start` and `end` in code points of the original text, and its `first_word` and `end_word`.
-        Ends are exclusive.
+        Ends are exclusive. Each row is searched alone, repeated or not, and no rows give none.
         """
         lengths = F.transform("spans", lambda span: span["end_word"] - span["first_word"])
         n_hit = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
-        return unpacked(self._with_hits(docs).withColumn("n_hit", n_hit), "n_words", "n_hit", "item_ids", "spans")
+        found = packed(docs, hits=self._hits()).select("row", "hits.*").withColumn("n_hit", n_hit)
+        return unpacked(found, "n_words", "n_hit", "item_ids", "spans")
 
     def keep_clean(self, docs: DataFrame) -> DataFrame:
         """The rows in whose `text` no pattern occurs."""
-        return unpacked(self._with_hits(docs).where(F.size("spans") == 0))
-
-    def _with_hits(self, docs: DataFrame) -> DataFrame:
-        first, *others = [
-            packed(docs, text_key=digest(text_or_empty()), hits=scan).select("row", "text_key", "hits.*")
-            for scan in self._scans
-        ]
-        if not others:
-            return first
-        # Storing each scan's hits before the next begins keeps one automaton in a worker at a time.
-        stored = [checkpoint(hits.select("text_key", "item_ids", "spans")) for hits in others]
-        more = (
-            reduce(DataFrame.union, stored)
-            .where(F.size("spans") > 0)
-            .groupBy("text_key")
-            .agg(*[F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in ("item_ids", "spans")])
-        )
-        merged = {
-            "item_ids": F.sort_array(F.array_union("item_ids", "more_item_ids")),
-            "spans": let(F.sort_array(F.concat("spans", "more_spans")), _maximal_runs),
-        }
-        joined = attach(first, checkpoint(more), ["text_key"], census=stored[0])
-        return joined.withColumns({name: F.coalesce(value, name) for name, value in merged.items()})
-
-
-class _Scanner:
-    """An automaton over rows of (pattern, item_id). It reads UTF-8 as Latin-1, so its offsets are in bytes."""
-
-    def __init__(self, patterns: pa.Table):
-        items_of: dict[str, set[str]] = {}
-        for pattern, item_id in zip(patterns["pattern"].to_pylist(), patterns["item_id"].to_pylist(), strict=True):
-            items_of.setdefault(pattern, set()).update({item_id} - {None})
-        self._items = list(items_of.values())
-        self._lengths = np.array([pattern.count(" ") + 1 for pattern in items_of], np.int64)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(items_of):
-            self._automaton.add_word(f" {pattern} ".encode().decode("latin-1"), number)
-        self._automaton.make_automaton()
-
-    def scan(self, texts: list[bytes]) -> pa.StructArray:
-        """The words, items and spans of each text."""
-        words = Words(texts, _ALPHABET)
-        owners, firsts, ends, numbers = self._matches(words)
-        items = [set() for _ in texts]
-        for owner, number in set(zip(owners.tolist(), numbers.tolist(), strict=True)):
-            items[owner] |= self._items[number]
-
-        reach = np.maximum.accumulate(ends)
-        opens = np.flatnonzero(starts_run(owners) | (firsts > np.roll(reach, 1)))
-        owners, firsts, ends = owners[opens], firsts[opens], reach[np.roll(opens, -1) - 1]
-        start, end = words.character_offsets(owners, np.stack([words.starts[firsts], words.ends[ends - 1]]))
-        before = words.bounds[owners]
-        spans = struct_array(start=start, end=end, first_word=firsts - before, end_word=ends - before)
-        return struct_array(
-            n_words=words.counts,
-            item_ids=pa.array(map(sorted, items), pa.list_(pa.string())),
-            spans=pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), spans),
-        )
-
-    def _matches(self, words: Words) -> np.ndarray:
-        """The text, first word, end word and pattern of each occurrence within one text, by first word."""
-        spaced, offsets = words.spaced()
-        found = self._automaton.iter(" " + str(spaced, "latin-1")) if self._items else ()
-        last_places, numbers = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
-        ends = np.searchsorted(offsets, last_places)
-        firsts = ends - self._lengths[numbers]
-        owners = np.searchsorted(words.bounds, firsts, side="right") - 1
-        matches = np.stack([owners, firsts, ends, numbers])[:, ends <= words.bounds[owners + 1]]
-        return matches[:, np.argsort(matches[1])]
-
-
-def _patterns(items: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
-    """The distinct pairs of an `item_id` and a `pattern`: normalised words joined by single spaces."""
-    words = F.regexp_extract_all(F.translate("text", _CAPITALS, _CAPITALS.lower()), F.lit(f"{WORD_CHARACTER}+"), 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
-    return (
-        items.select(F.col("item_id").cast("string").alias("item_id"), F.explode(F.array(*fields)).alias("text"))
-        .select("item_id", words.alias("words"))
-        .select("item_id", F.explode(windows).alias("pattern"))
-        .where(F.col("pattern") != "")
-        .distinct()
+        return docs.where(F.size(self._hits()["spans"]) == 0)
+
+    def _hits(self) -> Column:
+        automaton = self._automaton
+        search = text_function(lambda texts: _search(automaton.get(), texts), _HITS, SCANNING_CHUNK_BYTES)
+        return search(text_or_empty())
+
+
+def _search(automaton: Automaton, texts: list[bytes]) -> pa.StructArray:
+    """The words, items and spans of each text."""
+    words = Words(texts, _ALPHABET)
+    firsts, ends, states = automaton.scan(words)
+    owners, (distinct, numbers) = words.owners(firsts), number_hashes(states)
+    labels, items = automaton.labels_of(distinct), [set() for _ in texts]
+    for owner, number in set(zip(owners.tolist(), numbers.tolist(), strict=True)):
+        items[owner] |= labels[number]
+
+    # A gap after each text keeps a run that ends it apart from one that opens the next.
+    firsts, ends = merge_intervals(firsts + owners, ends + owners)
+    owners = np.searchsorted(words.bounds + np.arange(len(words.bounds)), firsts, side="right") - 1
+    firsts, ends, before = firsts - owners, ends - owners, words.bounds[owners]
+    start, end = words.character_offsets(owners, np.stack([words.starts[firsts], words.ends[ends - 1]]))
+    spans = struct_array(start=start, end=end, first_word=firsts - before, end_word=ends - before)
+    return struct_array(
+        n_words=words.counts,
+        item_ids=pa.array(map(sorted, items), pa.list_(pa.string())),
+        spans=pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), spans),
     )
-
-
-def _scan(patterns: DataFrame) -> Column:
-    """The hits in `text` of a set of patterns whose size has been checked."""
-    scanner = PerWorker(patterns.sparkSession, partial(_Scanner, patterns.toArrow()))
-    return text_function(lambda texts: scanner.get().scan(texts), _HITS)(text_or_empty())
-
-
-def _maximal_runs(spans: Column) -> Column:
-    """Join sorted spans that overlap or touch."""
-
-    def join(reach: Column) -> Column:
-        def is_apart(at: Column) -> Column:
-            return F.coalesce(F.get(spans, at)["first_word"] > F.get(reach, at - 1)["end_word"], F.lit(True))
-
-        return F.zip_with(
-            F.filter(spans, lambda _, at: is_apart(at)),
-            F.filter(reach, lambda _, at: is_apart(at + 1)),
-            lambda first, last: first.withField("end", last["end"]).withField("end_word", last["end_word"]),
-        )
-
-    return let(running(spans, lambda one, other: F.when(one["end"] > other["end"], one).otherwise(other)), join)
