@@ -5,12 +5,13 @@ turn is hashed with its position, and the rolling XOR of those hashes names ever
 whose full hash is a prefix's hash in a longer one is a snapshot, and an anti-join removes it. Only the
 conversations that remain are rendered.
 
-Turns are gathered in parts of bounded size. Nearly every conversation is one part, and its texts are shuffled
-once. Where a part ends depends only on the turns up to there, so a snapshot is cut as its continuation is.
+For the hashing, turns are gathered without their texts, in parts of bounded size. Where a part ends depends only
+on the turns up to there, so a snapshot is cut as its continuation is, and no result shows the parts.
 
 Logs have `conv_id`, `turn`, `role` and `text`. Turns go by `turn`, nulls last; only their order matters.
 Ties go to the system, the user, the assistant and then other roles, and after that by a hash. A repeated
 row counts once. A null role reads as "unknown", a null text is empty, and a null id is an id like any other.
+Other columns are ignored, and no rows give none.
 """
 
 import re
@@ -72,44 +73,71 @@ def maximal_conversations(logs: DataFrame) -> DataFrame:
 def format_conversations(
     logs: DataFrame, template: ChatTemplate | None = None, part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """The maximal conversations, rendered: `conv_id`, `part`, `n_turns`, `n_copies`, `text` and `loss_spans`.
+    """One row per maximal conversation, however long: `conv_id`, `n_turns`, `n_copies`, `text` and `loss_spans`.
 
-    `loss_spans` has the `start` and exclusive `end`, in code points, of each body that is trained on.
-    A conversation is one row, part 0, unless its turns exceed `part_bytes`. It then goes on in further
-    rows, cut between turns, so that no row is unbounded; their texts in order are the whole.
+    `loss_spans` has the `start` and exclusive `end`, in code points, of each body that is trained on. The texts
+    are shuffled once. For logs in which a conversation may be too long for any row, use `format_turns`.
     """
     template = template or ChatTemplate()
-    turns = _in_parts(logs, part_bytes)
-    kept = _maximal(_prefixes(turns)).withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
+    kept = _maximal(_prefixes(_in_parts(logs, part_bytes)))
     # Spark neither folds nor casts a key that is one string, so the join reuses the aggregate's partitioning.
-    key = F.to_json(F.struct("chat", "part"))
-
-    def entry(turn: Column) -> Column:
-        return F.struct(
-            _place(turn).alias("place"),
-            template.heading(turn["role"]).alias("heading"),
-            template.body(turn["text"]).alias("body"),
-            turn["role"].isin(*template.trained_roles).alias("is_trained"),
-        )
-
-    pieces = F.transform("entries", lambda turn: F.concat(turn["heading"], turn["body"], F.lit(template.after_turn)))
+    key = F.to_json("chat")
     return (
-        turns.groupBy(key.alias("key"))
+        _turns(logs)
+        .groupBy(key.alias("key"))
         .agg(F.collect_set("turn").alias("turns"))
         .join(kept.withColumn("key", key).hint("shuffle_hash"), "key")
-        .withColumn("entries", F.sort_array(F.transform("turns", entry)))
-        .withColumn("pieces", pieces)
+        .withColumn("entries", F.sort_array(F.transform("turns", lambda turn: _rendered(turn, template))))
         .select(
             F.col("chat.k1").alias("conv_id"),
-            "part",
             "n_turns",
             "n_copies",
-            F.array_join("pieces", "").alias("text"),
-            _loss_spans(F.col("entries"), F.col("pieces"), len(template.after_turn)).alias("loss_spans"),
+            F.array_join("entries.text", "").alias("text"),
+            _loss_spans(F.col("entries"), template).alias("loss_spans"),
         )
     )
 
 
+def format_turns(logs: DataFrame, template: ChatTemplate | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
+    """What `format_conversations` gives, as one row per turn: `conv_id`, `start`, `text` and `loss_span`.
+
+    `start` and `loss_span`, which is null for a turn that is not trained on, are offsets into the whole rendered
+    conversation. No task gathers a conversation, so one may hold any share of the logs.
+    """
+    template = template or ChatTemplate()
+    kept = checkpoint(_maximal(_prefixes(_in_parts(logs, part_bytes))).select("chat"))
+    entries = attach(_turns(logs), kept, ["chat"], "left_semi").distinct()
+    entries = entries.withColumn("entry", _rendered(F.col("turn"), template))
+    entries = checkpoint(entries.select("chat", "entry", F.length("entry.text").alias("length")))
+    end = F.col("length_so_far")
+    return (
+        OrderedGroups(entries, ["chat"], ["entry.place"])
+        .running_totals(entries, ["length"])
+        .withColumns({"start": end - F.col("length"), "loss_span": _loss_span(F.col("entry"), end, template)})
+        .select(F.col("chat.k1").alias("conv_id"), "start", "entry.text", "loss_span")
+    )
+
+
+def _turns(logs: DataFrame) -> DataFrame:
+    """Each row as a `turn`, with its `chat`, which sorts and joins as the id does, nulls last."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
+    turn = F.struct(F.col("turn").alias("number"), role.alias("role"), text_or_empty().alias("text"))
+    return logs.select(sort_key(nulls_last("conv_id")).alias("chat"), turn.alias("turn"))
+
+
+def _rendered(turn: Column, template: ChatTemplate) -> Column:
+    """A turn's `place`, its whole `text`, and the length of its body if that is `trained` on."""
+
+    def entry(body: Column) -> Column:
+        return F.struct(
+            _place(turn).alias("place"),
+            F.concat(template.heading(turn["role"]), body, F.lit(template.after_turn)).alias("text"),
+            F.when(turn["role"].isin(*template.trained_roles), F.length(body)).alias("trained"),
+        )
+
+    return let(template.body(turn["text"]), entry)
+
+
 def _place(turn: Column) -> Column:
     """What orders and identifies a turn without its text. The last two fields are 120 bits of its content's digest."""
     role = turn["role"]
@@ -124,10 +152,8 @@ def _place(turn: Column) -> Column:
 
 
 def _in_parts(logs: DataFrame, part_bytes: int) -> DataFrame:
-    """Each row as a `turn`, with its `part` and its `chat`, which sorts and joins as the id does, nulls last."""
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    turn = F.struct(F.col("turn").alias("number"), role.alias("role"), text_or_empty().alias("text"))
-    turns = logs.select(sort_key(nulls_last("conv_id")).alias("chat"), turn.alias("turn"))
+    """`_turns`, each with its `part`."""
+    turns = _turns(logs)
     n_bytes, first_part = F.octet_length("turn.text") + BYTES_PER_TURN, F.lit(0).cast("long")
 
     sizes = turns.groupBy("chat").agg(F.sum(n_bytes).alias("bytes"))
@@ -189,17 +215,18 @@ def _maximal(parts: DataFrame) -> DataFrame:
     """Both sides are aggregated before they meet, so a common conversation or first turn is one row."""
     equal_chats = parts.where("is_last").groupBy(F.element_at("prefixes", -1).alias("whole"))
     firsts = [F.min(name).alias(name) for name in ("chat", "n_turns")]
-    wholes = equal_chats.agg(*firsts, F.max("part").alias("last_part"), F.count("*").alias("n_copies"))
+    wholes = equal_chats.agg(*firsts, F.count("*").alias("n_copies"))
     prefixes = parts.select(F.explode_outer("prefixes").alias("prefix"), "n_turns")
     beginnings = prefixes.groupBy("prefix").agg(F.max("n_turns").alias("longest"))
     goes_on = (F.col("whole") == F.col("prefix")) & (F.col("n_turns") < F.col("longest"))
     return wholes.join(beginnings.hint("merge"), goes_on, "left_anti").drop("whole")
 
 
-def _loss_spans(entries: Column, pieces: Column, trailing: int) -> Column:
-    def span(turn: Column, piece_end: Column) -> Column:
-        end = piece_end - trailing
-        return F.when(turn["is_trained"], F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end")))
+def _loss_spans(entries: Column, template: ChatTemplate) -> Column:
+    ends = running(F.transform(entries, lambda entry: F.length(entry["text"])), lambda a, b: a + b)
+    return F.array_compact(F.zip_with(entries, ends, lambda entry, end: _loss_span(entry, end, template)))
+
 
-    piece_ends = running(F.transform(pieces, lambda piece: F.length(piece)), lambda a, b: a + b)
-    return F.array_compact(F.zip_with(entries, piece_ends, span))
+def _loss_span(entry: Column, text_end: Column, template: ChatTemplate) -> Column:
+    end = text_end - len(template.after_turn)
+    return F.when(entry["trained"].isNotNull(), F.struct((end - entry["trained"]).alias("start"), end.alias("end")))

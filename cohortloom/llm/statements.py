@@ -33,7 +33,7 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesc
 FROM numbered LEFT JOIN hits USING (row_no) WHERE NOT is_item
 """
 
-# For logs without tied turns, template markers in their texts, or conversations of several parts.
+# For logs without tied turns or template markers in their texts.
 MAXIMAL_CHATS = """
 WITH turns AS (
     SELECT DISTINCT conv_id, turn, role, coalesce(text, '') || '<|im_end|>' AS body,
@@ -47,8 +47,7 @@ WITH turns AS (
                FILTER (role = 'assistant') AS spans
     FROM placed GROUP BY conv_id
 )
-SELECT min(conv_id) AS conv_id, 0::BIGINT AS part, n_turns, count(*) AS n_copies, text,
-       coalesce(spans, '') AS loss_spans
+SELECT min(conv_id) AS conv_id, n_turns, count(*) AS n_copies, text, coalesce(spans, '') AS loss_spans
 FROM rendered chat
 WHERE NOT EXISTS (
     SELECT 1 FROM rendered longer WHERE longer.n_turns > chat.n_turns AND starts_with(longer.text, chat.text)

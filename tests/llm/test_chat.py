@@ -2,11 +2,10 @@
 
 import random
 import re
-from collections import defaultdict
 
 import pyarrow as pa
 
-from cohortloom.llm.chat import ChatTemplate, format_conversations, maximal_conversations
+from cohortloom.llm.chat import ChatTemplate, format_conversations, format_turns, maximal_conversations
 from tests.llm.support import table, with_clashes
 from tests.support.compare import assert_rows
 
@@ -40,7 +39,7 @@ def test_only_maximal_conversations_stay(spark, as_if_large):
 def test_rendering_marks_what_the_assistant_says(spark):
     whole = [("system", "Be brief 😀"), ("user", "Hi"), ("assistant", "Grüß"), ("user", "Bye"), ("assistant", "")]
     (chat,) = format_conversations(table(spark, logged([whole[:3], whole, whole[:1], whole]), LOGS)).collect()
-    assert chat[:4] == (1, 0, 5, 2)
+    assert chat[:3] == (1, 5, 2)
     assert chat.text == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in whole)
     assert [chat.text[start:end] for start, end in chat.loss_spans] == ["Grüß<|im_end|>", "<|im_end|>"]
 
@@ -59,12 +58,25 @@ def test_odd_rows(spark):
     }
 
 
-def test_a_huge_conversation_comes_whole_in_bounded_parts(spark):
-    turns = [("user", f"turn {at}") for at in range(400)]
-    logs = table(spark, logged([turns, turns[:250]]), LOGS)
-    parts = format_conversations(logs, BRACKETS, part_bytes=2000).orderBy("part").collect()
-    assert "".join(part.text for part in parts) == "".join(f"<<user:{text}>> " for _, text in turns)
-    assert len(parts) > 10 and max(len(part.text) for part in parts) < 2000
+def test_a_conversation_of_ten_megabytes_has_the_shape_of_a_short_one(spark):
+    turns = [(("user", "assistant")[at % 2], f"é{at}" * 350_000) for at in range(10)]
+    (chat,) = format_conversations(table(spark, logged([turns[:9], turns]), LOGS), BRACKETS).collect()
+    assert chat[:3] == (1, 10, 1) and chat.text == "".join(f"<<{role}:{text}>> " for role, text in turns)
+    assert [chat.text[start:end] for start, end in chat.loss_spans] == [f"{text}>>" for _, text in turns[1::2]]
+
+
+def test_turn_by_turn_a_huge_conversation_comes_whole_with_the_same_offsets(spark, as_if_large):
+    turns = [(("user", "assistant")[at % 2], f"turn 😀{at}") for at in range(400)]
+    rows = logged([turns, turns[:250], [("assistant", "")]])
+    logs = with_clashes(table(spark, rows + rows[::9], LOGS))
+    pieces = format_turns(logs, BRACKETS, part_bytes=2000).orderBy("start").collect()
+    chats = format_conversations(logs, BRACKETS).orderBy("conv_id").collect()
+    assert len(pieces) == 401 and chats[0].text == "".join(f"<<{role}:{text}>> " for role, text in turns)
+    for chat in chats:
+        own = [piece for piece in pieces if piece.conv_id == chat.conv_id]
+        assert "".join(piece.text for piece in own) == chat.text
+        assert all(chat.text.startswith(piece.text, piece.start) for piece in own)
+        assert [piece.loss_span for piece in own if piece.loss_span] == chat.loss_spans
 
 
 def test_snapshots_are_found_wherever_the_parts_are_cut(spark, as_if_large):
@@ -74,9 +86,7 @@ def test_snapshots_are_found_wherever_the_parts_are_cut(spark, as_if_large):
     conversations = [long, other_start, other_end, [("user", "short")], long, *[long[:n] for n in range(1, 60)]]
     rows = logged(conversations)
     logs = table(spark, rows + [rows[30]] * 900, LOGS)
-    found = defaultdict(str)
-    for part in sorted(format_conversations(logs, BRACKETS, part_bytes=400).collect()):
-        found[part.conv_id, part.n_turns, part.n_copies] += part.text
+    found = {chat[:3]: chat.text for chat in format_conversations(logs, BRACKETS, part_bytes=400).collect()}
     assert found == {
         (conv_id, len(turns), conversations.count(turns)): "".join(f"<<{role}:{text}>> " for role, text in turns)
         for conv_id, turns in enumerate(conversations[:4])
