@@ -3,7 +3,8 @@
 Rows come in atomic groups, and a shard may end only where a group ends. A capacity is feasible if filling
 shard after shard greedily uses up the groups; a binary search finds the smallest such capacity. A group
 beyond the capacity takes a shard to itself. The largest shard could be no smaller than that group anyway,
-and the other shards then share the rest instead of being filled to its size or left empty.
+and the other shards then share the rest instead of being filled to its size or left empty. Once the shards
+filled so far leave a rest that needs less capacity, the search is repeated for that rest, which evens them out.
 
 The groups' sizes are never collected. The search sees stretches of group ends, each known only by its first
 and last, and pretends that it may cut anywhere within one. If all cuts fall on known ends, both at the capacity
@@ -39,8 +40,8 @@ def assign_shards(rows: DataFrame, n_shards: int, size: ColumnLike, group: Colum
 
     Rows with the same `group`, null included, stay together. It is shuffled, so give a digest rather
     than a text. Groups are arranged by their least `order`, and rows within them by their own, nulls last.
-    A `size` that is null or below 1 counts as 1. Shards are filled from the first, so the last may be
-    smaller, and may be empty when there are few groups. A huge group has a shard to itself.
+    A `size` that is null or below 1 counts as 1. A huge group has a shard to itself. The last shards
+    are empty only if there are fewer groups than shards, and no rows give none.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -78,14 +79,31 @@ def minimax_cuts(ends: DataFrame, n_shards: int, resolution_bits: int = RESOLUTI
     origin, everything = _Stretch(0, 0, 0), _Stretch(0, total, total.bit_length())
     stretches = sorted([origin, *_resolve(ends, {everything}, resolution_bits)])
     while True:
-        capacity = bisect_left(range(total + 1), total, lo=1, key=lambda tried: _fill(stretches, tried, n_shards)[-1])
-        cuts, too_tight = _fill(stretches, capacity, n_shards), _fill(stretches, max(capacity - 1, 1), n_shards)
-        vague = {held for cut in cuts + too_tight if (held := _stretch_at(stretches, cut)).first < cut < held.last}
+        cuts, tried = _even_cuts(stretches, n_shards)
+        vague = {held for cut in tried if (held := _stretch_at(stretches, cut)).first < cut < held.last}
         if not vague:
             return cuts
         stretches = sorted({*stretches, *_resolve(ends, vague, resolution_bits)} - vague)
 
 
+def _even_cuts(stretches: list[_Stretch], n_shards: int) -> tuple[list[int], set[int]]:
+    """Where each shard ends, and all cuts on which that choice rests."""
+    total, cuts, tried = stretches[-1].last, [0], set()
+
+    def fill(capacity: int, settled: list[int]) -> list[int]:
+        return settled + _fill(stretches, capacity, n_shards + 1 - len(settled), settled[-1])
+
+    while len(cuts) <= n_shards:
+        capacity = bisect_left(range(total + 1), total, lo=1, key=lambda room: fill(room, cuts)[-1])
+        filled, less = fill(capacity, cuts), max(capacity - 1, 1)
+        n_settled = len(filled)
+        if capacity > 1:
+            n_settled = bisect_left(range(n_settled), total, len(cuts) + 1, key=lambda n: fill(less, filled[:n])[-1])
+        tried.update(filled, fill(less, cuts), fill(less, filled[: n_settled - 1]))
+        cuts = filled[:n_settled]
+    return cuts[1:], tried
+
+
 def _stretch_at(stretches: list[_Stretch], position: int) -> _Stretch:
     """The last stretch that begins at or before the position."""
     return stretches[_n_begun(stretches, position) - 1]
@@ -95,15 +113,15 @@ def _n_begun(stretches: list[_Stretch], position: int) -> int:
     return bisect_right(stretches, position, key=lambda stretch: stretch.first)
 
 
-def _fill(stretches: list[_Stretch], capacity: int, n_shards: int) -> list[int]:
-    """Where each shard ends if each takes as much as the capacity allows, and at least one group."""
+def _fill(stretches: list[_Stretch], capacity: int, n_shards: int, origin: int) -> list[int]:
+    """Where each shard after `origin` ends if each takes as much as the capacity allows, and at least one group."""
 
     def end_of_shard(start: int, room: int) -> int:
         end = min(start + room, _stretch_at(stretches, start + room).last)
         is_stuck = start == end < stretches[-1].last
         return stretches[_n_begun(stretches, start)].first if is_stuck else end
 
-    return list(accumulate([capacity] * n_shards, end_of_shard, initial=0))[1:]
+    return list(accumulate([capacity] * n_shards, end_of_shard, initial=origin))[1:]
 
 
 def _resolve(ends: DataFrame, stretches: set[_Stretch], resolution_bits: int) -> list[_Stretch]:

@@ -41,6 +41,12 @@ def test_a_huge_group_stands_alone_and_the_other_shards_share_the_rest(spark, si
     assert minimax_cuts(ends, 8, resolution_bits=3) == list(accumulate(expected))
 
 
+@pytest.mark.parametrize(("n_groups", "counts"), [(17, [3, *[2] * 7]), (11, [*[2] * 3, *[1] * 5])])
+def test_few_equal_groups_fill_every_shard(spark, n_groups, counts):
+    ends = table(spark, zip(accumulate([700] * n_groups)), pa.schema({"end": pa.int64()}))
+    assert minimax_cuts(ends, 8, resolution_bits=3) == [700 * total for total in accumulate(counts)]
+
+
 def test_groups_stay_whole_and_in_order_and_slots_have_no_gaps(spark, tmp_path, as_if_large):
     rows = [*[(at, "hot" if at % 3 == 1 else prose(900, at % 110)) for at in range(180)], *odd_rows(), *[(5, "x")] * 40]
     sharded = by_length(with_clashes(table(spark, rows)), 6).select("doc_id", "text", "shard", "slot")
