@@ -1,28 +1,81 @@
-"""Byte-pair encoding as SentencePiece does it: adjacent symbols merge in the order of the merged piece's score."""
+"""Byte-pair encoding as SentencePiece does it: adjacent symbols merge in the order of the merged piece's score.
+
+Each segment of text has an agenda of its adjacent pairs that spell a piece, the best score first and then the
+leftmost. The first pair merges, its two new neighbouring pairs join the agenda, and so on until that is empty.
+A short agenda is simply searched, for all segments in step. A long one is a heap. Both give the same order.
+"""
 
 from collections.abc import Mapping
-from heapq import heapify, heappop, heappush
-
-
-def merge_symbols(text: str, ranks: Mapping[str, int]) -> list[str]:
-    """Cut a text into pieces. `ranks` numbers the pieces' scores from 1, best first; equal scores share a rank.
-
-    Symbols begin as characters. The agenda holds every adjacent pair that spells a piece, the best first
-    and then the leftmost. A pair whose symbols have meanwhile merged otherwise is skipped when its turn comes.
-    """
-    length, rank_of = len(text), ranks.get
-    # Where the symbol that starts at each place ends (0 once it is swallowed), and where the one ending there starts.
-    end_of, start_of = list(range(1, length + 2)), list(range(-1, length))
-    agenda = [(rank, start, start + 2) for start in range(length - 1) if (rank := rank_of(text[start : start + 2]))]
-    heapify(agenda)
-    while agenda:
-        _, start, end = heappop(agenda)
-        middle = end_of[start]
-        if not middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_of[end] = end, 0, start
-        if start and (rank := rank_of(text[start_of[start] : end])):
-            heappush(agenda, (rank, start_of[start], end))
-        if end < length and (rank := rank_of(text[start : end_of[end]])):
-            heappush(agenda, (rank, start, end_of[end]))
-    return [text[start:end] for start, end in enumerate(end_of[:length]) if end]
+from heapq import heappop, heappush
+
+import numpy as np
+import pandas as pd
+
+from cohortloom.llm.kernels import offsets_of
+
+# Stands in the place of a symbol that has merged into the one before it.
+SWALLOWED = -1
+LONGEST_SEARCHED = 64
+_NO_RANK = 2**31 - 1
+
+
+class PairAgenda:
+    """The merges of a vocabulary, given each piece's id, and the `scores` by id."""
+
+    def __init__(self, ids: Mapping[str, int], scores: np.ndarray):
+        ranks = np.unique(np.negative(scores), return_inverse=True)[1].tolist()
+        self._merges = {
+            ids[piece[:cut]] << 32 | ids[piece[cut:]]: (ranks[number], number)
+            for piece, number in ids.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in ids and piece[cut:] in ids
+        }
+        # A pair that spells no piece is found at -1, which is the added last entry.
+        self._pairs = pd.Index(list(self._merges), dtype="int64")
+        self._ranks, self._pieces = np.array([*self._merges.values(), (_NO_RANK, SWALLOWED)]).T.copy()
+
+    def merge(self, symbols: np.ndarray, lengths: np.ndarray, longest_searched: int = LONGEST_SEARCHED) -> np.ndarray:
+        """Merge within consecutive, non-empty segments. Each piece's id takes the place of its first symbol."""
+        symbols, bounds, is_short = symbols.astype(np.int64), offsets_of(lengths), lengths <= longest_searched
+        self._merge_in_step(symbols, np.flatnonzero(np.repeat(is_short, lengths)), lengths[is_short])
+        for start, end in zip(bounds[:-1][~is_short], bounds[1:][~is_short], strict=True):
+            symbols[start:end] = self._merge_by_heap(symbols[start:end].tolist())
+        return symbols
+
+    def _merge_in_step(self, symbols: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> None:
+        """`places` are those of the symbols still in play, and `agenda` has the pair that each of them begins."""
+        agenda, changed = np.empty(len(places), np.int64), np.arange(len(places))
+        while len(places):
+            bounds = offsets_of(lengths)
+            pairs = symbols[places[changed]] << 32 | symbols[places.take(changed + 1, mode="clip")]
+            agenda[changed] = self._pairs.get_indexer(pairs)
+            agenda[bounds[1:] - 1] = -1
+            best = np.minimum.reduceat(self._ranks[agenda] << 32 | np.arange(len(places)), bounds[:-1])
+            goes_on = best >> 32 != _NO_RANK
+            lefts = best[goes_on] & 0xFFFFFFFF
+            symbols[places[lefts]], symbols[places[lefts + 1]] = self._pieces[agenda[lefts]], SWALLOWED
+
+            in_play = np.repeat(goes_on, lengths)
+            in_play[lefts + 1] = False
+            places, agenda, lengths = places[in_play], agenda[in_play], lengths[goes_on] - 1
+            lefts += offsets_of(lengths)[:-1] - bounds[:-1][goes_on]
+            changed = np.concatenate([lefts - 1, lefts])
+
+    def _merge_by_heap(self, symbols: list[int]) -> list[int]:
+        """A pair whose symbols have meanwhile merged otherwise is skipped when its turn comes."""
+        length, agenda = len(symbols), []
+        following, preceding = list(range(1, length + 1)), list(range(-1, length))
+
+        def consider(left: int, right: int) -> None:
+            if left >= 0 and right < length and (merge := self._merges.get(symbols[left] << 32 | symbols[right])):
+                heappush(agenda, (merge[0], left, right, following[right], merge[1]))
+
+        for place in range(length):
+            consider(place, place + 1)
+        while agenda:
+            _, left, right, end, piece = heappop(agenda)
+            if symbols[left] != SWALLOWED and following[left] == right and following[right] == end:
+                symbols[left], symbols[right], following[left], preceding[end] = piece, SWALLOWED, end, left
+                consider(preceding[left], left)
+                consider(left, end)
+        return symbols

@@ -2,12 +2,12 @@
 
 The merging is done here (see `agenda`), and the `sentencepiece` library is the referee. No piece has a space
 after another character, so a text falls into segments, each of some spaces and the word after them, that merge
-independently. A worker merges each distinct segment once. In every Arrow batch, the library encodes the new
-segments too, and any difference stops the job. Nothing is shuffled.
+independently. The distinct segments of each Arrow batch are merged once. The library encodes all of them too,
+and any difference stops the job. Nothing is shuffled.
 """
 
 import re
-from array import array
+import sys
 from functools import partial
 from itertools import compress
 from pathlib import Path
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cohortloom.llm.agenda import merge_symbols
+from cohortloom.llm.agenda import SWALLOWED, PairAgenda
 from cohortloom.llm.frames import packed, text_or_empty, unpacked
 from cohortloom.llm.kernels import offsets_of
 from cohortloom.llm.shared import PerWorker
@@ -27,12 +27,9 @@ from cohortloom.llm.words import text_function
 
 # How a vocabulary writes a space.
 SPACE_MARK = "▁"
-ENCODING_CHUNK_BYTES = 4 * 2**20
+ENCODING_CHUNK_BYTES = 16 * 2**20
 DECODING_CHUNK_ROWS = 1_024
-# What a worker may spend on remembered segments, and what a dictionary entry costs beyond its contents.
-CACHE_BYTES = 192 * 2**20
-_ENTRY_BYTES = 120
-_SEGMENTS_PER_CHECK = 512
+_SEGMENTS_AT_ONCE = 8_192
 # Texts that show how a model treats spaces, compatibility characters and characters that it has no piece for.
 _PROBES = ["", " ", "One", "  two  spaces\tand\r\na tab ", f"ﬁ Ａ{SPACE_MARK} é \U0001fae8\x00"]
 
@@ -46,7 +43,7 @@ class SentencePieces:
 
     It must be of the merge type, fall back to bytes, put a space before the text and normalise nothing else.
     Any other is refused. With `check_whole_texts`, the library also encodes and decodes every whole row, which
-    more than doubles the cost.
+    costs several times as much.
     """
 
     def __init__(self, path: str, check_whole_texts: bool = False):
@@ -65,7 +62,8 @@ class SentencePieces:
         codec = PerWorker(docs.sparkSession, self._build)
         encode = text_function(lambda texts: codec.get().encode(texts), "array<int>", ENCODING_CHUNK_BYTES)
         before, after = ([F.lit(special)] for special in (self.begin_id, self.end_id))
-        ids = F.concat(F.array(*before * add_begin), encode(text_or_empty()), F.array(*after * add_end))
+        own = encode(F.make_valid_utf8(text_or_empty()))
+        ids = F.concat(F.array(*before * add_begin), own, F.array(*after * add_end))
         return unpacked(packed(docs, ids=ids), "ids")
 
     def decode(self, rows: DataFrame) -> DataFrame:
@@ -87,22 +85,22 @@ class SentencePieces:
 class PieceCodec:
     """One worker's encoder and decoder for a serialised model."""
 
-    def __init__(self, model: bytes, check_whole_texts: bool = False, cache_bytes: int = CACHE_BYTES):
+    def __init__(self, model: bytes, check_whole_texts: bool = False):
         self.library = library = SentencePieceProcessor(model_proto=model, num_threads=1)
-        self._check_whole_texts, self._cache_bytes = check_whole_texts, cache_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._check_whole_texts = check_whole_texts
 
         numbers = list(range(library.vocab_size()))
         pieces = [piece.replace(SPACE_MARK, " ") for piece in library.id_to_piece(numbers)]
         self._is_control, is_byte = np.array(library.is_control(numbers)), np.array(library.is_byte(numbers))
         is_ordinary = ~(self._is_control | is_byte | library.is_unknown(numbers))
-        self._ids = {pieces[number]: number for number in compress(numbers, is_ordinary)}
-        if is_byte.sum() != 256 or any(" " in piece.lstrip(" ") for piece in self._ids):
+        ids = {pieces[number]: number for number in compress(numbers, is_ordinary)}
+        if is_byte.sum() != 256 or any(" " in piece.lstrip(" ") for piece in ids):
             raise PieceMismatchError("The vocabulary must fall back to bytes, and no piece may span two words.")
-        _, ranks = np.unique(np.negative(library.get_score(list(self._ids.values()))), return_inverse=True)
-        self._ranks = dict(zip(self._ids, (ranks + 1).tolist(), strict=True))
-        self._byte_ids = library.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
+        self._agenda = PairAgenda(ids, library.get_score(numbers))
+        self._byte_ids = np.array(library.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)]))
+        self._character_ids = np.full(sys.maxunicode + 1, library.unk_id(), np.int32)
+        for character in (piece for piece in ids if len(piece) == 1):
+            self._character_ids[ord(character)] = ids[character]
 
         surfaces = [piece.encode() if ordinary else b"" for piece, ordinary in zip(pieces, is_ordinary, strict=True)]
         self._has_space = np.array([surface.startswith(b" ") for surface in surfaces])
@@ -116,12 +114,12 @@ class PieceCodec:
         """The ids of each UTF-8 text."""
         segments, bounds = _segments(texts)
         numbered = segments.dictionary_encode()
-        packed_ids = pa.array(self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        joined = _joined(packed_ids.take(numbered.indices), bounds)
-        offsets = np.frombuffer(joined.buffers()[1], np.int32, len(texts) + 1) // 4
-        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(joined.buffers()[2], np.int32, offsets[-1]))
+        starts = range(0, len(numbered.dictionary) + 1, _SEGMENTS_AT_ONCE)
+        merged = [self._merge(numbered.dictionary.slice(start, _SEGMENTS_AT_ONCE)) for start in starts]
+        by_segment = pa.concat_arrays(merged).take(numbered.indices)
+        ids = pa.ListArray.from_arrays(by_segment.offsets.take(bounds), by_segment.values)
         if self._check_whole_texts:
-            _compare(ids.to_pylist(), self.library.encode([text.decode(errors="replace") for text in texts]))
+            _compare(ids, self.library.encode([text.decode() for text in texts]))
         return ids
 
     def decode(self, rows: pa.ListArray) -> pa.StringArray:
@@ -145,41 +143,30 @@ class PieceCodec:
         texts = _joined(pa.array(stretches, pa.string()), np.searchsorted(cuts, bounds))
         if self._check_whole_texts:
             lists = pa.ListArray.from_arrays(bounds, ids).to_pylist()
-            _compare(texts.to_pylist(), [self.library.decode(row) if row else "" for row in lists])
+            _compare(texts, [self.library.decode(row) if row else "" for row in lists])
         return texts
 
-    def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        """The ids of distinct segments, as packed 32-bit integers."""
-        if self._known_bytes > self._cache_bytes:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, segments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _SEGMENTS_PER_CHECK):
-            places = missing[start : start + _SEGMENTS_PER_CHECK]
-            for place, ids in zip(places, self._merge_and_check([segments[place] for place in places]), strict=True):
-                found[place] = self._known[segments[place]] = array("i", ids).tobytes()
-                self._known_bytes += _ENTRY_BYTES + len(segments[place]) + len(found[place])
-        return found
-
-    def _merge_and_check(self, segments: list[bytes]) -> list[list[int]]:
-        strings = [segment.decode(errors="replace") for segment in segments]
-        merged = list(map(self._merge, strings))
+    def _merge(self, segments: pa.LargeStringArray) -> pa.ListArray:
+        """The ids of each segment, checked. A character that no piece spells gets an id for each of its bytes."""
+        strings = segments.to_numpy(zero_copy_only=False).tolist()
+        text, lengths = "".join(strings), pc.utf8_length(segments).to_numpy()
+        pieces = self._agenda.merge(self._character_ids[np.frombuffer(text.encode("utf-32-le"), "<u4")], lengths)
+
+        content = np.frombuffer(text.encode(), np.uint8)
+        opens_character = content & 0xC0 != 0x80
+        pieces = pieces[np.cumsum(opens_character) - 1]
+        is_unknown = pieces == self.library.unk_id()
+        kept = np.flatnonzero(is_unknown | (opens_character & (pieces != SWALLOWED)))
+        ids = np.where(is_unknown[kept], self._byte_ids[content[kept]], pieces[kept]).astype(np.int32)
+        merged = pa.ListArray.from_arrays(np.searchsorted(kept, offsets_of(pc.binary_length(segments))), ids)
+
         # The library supplies a segment's first space itself, and so has nothing to say about a lone one.
-        expected = self.library.encode([string[1:] for string in strings])
-        _compare(merged, [theirs or ours for ours, theirs in zip(merged, expected, strict=True)])
+        if words := [string[1:] for string in strings if string != " "]:
+            _compare(merged.filter(lengths > 1), self.library.encode(words))
         return merged
 
-    def _merge(self, segment: str) -> list[int]:
-        ids = []
-        for piece in merge_symbols(segment, self._ranks):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids += [self._byte_ids[byte] for byte in piece.encode()]
-        return ids
-
 
-def _segments(texts: list[bytes]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+def _segments(texts: list[bytes]) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The segments of all texts, each text led by one more space, and the offsets of each text's."""
     spaced = [text and b" " + text.replace(SPACE_MARK.encode(), b" ") for text in texts]
     content, text_starts = b"".join(spaced), offsets_of(list(map(len, spaced)))
@@ -188,7 +175,7 @@ def _segments(texts: list[bytes]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, text_starts)
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers), np.searchsorted(cuts, text_starts)
 
 
 def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
@@ -203,7 +190,7 @@ def _mended(content: bytes) -> str:
         return re.sub("[\udc80-\udcff]", "�", content.decode(errors="surrogateescape"))
 
 
-def _compare(ours: list, theirs: list) -> None:
-    if ours != theirs:
-        own, other = next(pair for pair in zip(ours, theirs, strict=True) if pair[0] != pair[1])
+def _compare(ours: pa.Array, theirs: list) -> None:
+    if not ours.equals(pa.array(theirs, ours.type)):
+        own, other = next(pair for pair in zip(ours.to_pylist(), theirs, strict=True) if pair[0] != pair[1])
         raise PieceMismatchError(f"The sentencepiece library gives {other!r:.200} instead of {own!r:.200}.")

@@ -4,13 +4,14 @@ import os
 import random
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from cohortloom.llm.agenda import merge_symbols
+from cohortloom.llm.agenda import SWALLOWED, PairAgenda
 from cohortloom.llm.sentence_pieces import PieceCodec, PieceMismatchError, SentencePieces
 from tests.llm.support import odd_rows, prose, table, with_clashes
 from tests.support.compare import assert_rows
@@ -31,14 +32,27 @@ def library(model_file):
 
 @pytest.fixture(scope="module")
 def codec(model_file):
-    return PieceCodec(model_file.read_bytes(), cache_bytes=20_000)
+    return PieceCodec(model_file.read_bytes())
 
 
-def test_the_best_pair_merges_first_and_ties_go_left():
-    assert merge_symbols("abcd", {"ab": 2, "bc": 1, "cd": 2, "bcd": 3}) == ["a", "bcd"]
-    assert merge_symbols("aaaaa", {"aa": 1}) == ["aa", "aa", "a"]
-    assert merge_symbols("aaaaa", {"aa": 1, "aaa": 1}) == ["aaa", "aa"]
-    assert merge_symbols("", {}) == []
+def merged(text, scores, longest_searched):
+    pieces = [*"abcd", *scores]
+    agenda = PairAgenda({piece: number for number, piece in enumerate(pieces)}, [0, 0, 0, 0, *scores.values()])
+    ids = agenda.merge(np.array([*map(pieces.index, text)]), np.array([len(text)]), longest_searched)
+    return [pieces[number] for number in ids if number != SWALLOWED]
+
+
+@pytest.mark.parametrize("longest_searched", [0, 64])
+def test_the_best_pair_merges_first_and_ties_go_left(longest_searched):
+    assert merged("abcd", {"ab": -2, "bc": -1, "cd": -2, "bcd": -3}, longest_searched) == ["a", "bcd"]
+    assert merged("aaaaa", {"aa": -1}, longest_searched) == ["aa", "aa", "a"]
+    assert merged("aaaaa", {"aa": -1, "aaa": -1}, longest_searched) == ["aaa", "aa"]
+
+
+@settings(deadline=None)
+@given(st.text("ab", min_size=1), st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-3, 0)))
+def test_the_heap_and_the_search_give_the_same_order(text, scores):
+    assert merged(text, scores, 0) == merged(text, scores, len(text))
 
 
 @settings(max_examples=300, deadline=None)
@@ -76,7 +90,7 @@ def test_null_ids_spell_nothing_and_foreign_ones_are_refused(spark, model_file,
 
 def test_a_difference_from_the_library_stops_the_batch(model_file):
     faulty = PieceCodec(model_file.read_bytes())
-    del faulty._ranks[" the"]
+    faulty._character_ids[ord("t")] = faulty._character_ids[ord("s")]
     with pytest.raises(PieceMismatchError):
         faulty.encode([b"in the end"])
 
