@@ -59,7 +59,8 @@ def _is_phone_number(value: Column) -> Column:
 
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
-_HINT = "[0-9@]"
+# An @, a digit after a plus, four dotted numbers or twelve close digits. One leading class keeps the search quick.
+_HINT = r"[0-9@](?:(?<=@|\+[0-9])|(?:\.[0-9]++){3}|(?:[\x20-]?[0-9]){11})"
 IDENTIFIERS = {
     "email": Detector(rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", _HINT),
     "ip": Detector(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _HINT, _is_ip_address),

@@ -1,16 +1,9 @@
 """Information-theoretic sanitisation (Sanchez and Batet, 2016), in DataFrame functions only.
 
 Masking an address is of little use if another word gives its owner away. So every identifier found is a protected
-entity c, and the corpus tells how much each term t of the same document reveals of it. With N documents, of which
-n(c) mention c, n(t) hold t, and n(c, t) do both, the share of c's information that t discloses is
-
-    PMI(c; t) / IC(c) = log(N n(c, t) / (n(c) n(t))) / log(N / n(c))
-
-which is 1 for a term that occurs nowhere else. A term that reaches the threshold is replaced by its
-generalisation, or removed if that reaches it too. Documents without a protected entity are never changed.
-
-As n(c, t) is at most n(c), a term with n(t) > n(c) (N / n(c)) ** (1 - threshold) cannot reach the threshold.
-Such pairs are not counted, which changes no result.
+entity, and the corpus tells how much each term of the same document reveals of it (see `disclosure`). A term that
+reaches the threshold is replaced by its generalisation, or removed if that reaches it too. Documents without a
+protected entity are never changed.
 """
 
 from collections.abc import Callable, Mapping
@@ -20,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.arrays import let, located_matches, running, sorted_contains
+from cohortloom.llm.disclosure import Disclosure
 from cohortloom.llm.frames import attach, digest, packed, text_or_empty, unpacked
 from cohortloom.llm.identifiers import IDENTIFIERS, WORD_CHARACTERS, Detector, find_mentions, marked, may_mention
 from cohortloom.scratch import checkpoint
@@ -29,8 +23,6 @@ _WORD = f"[{WORD_CHARACTERS}]+"
 _SPANS = "array<struct<kind:string, start:int, end:int, replacement:string>>"
 # Counted like a term that every document holds, which gives N.
 _ANYTHING = "*"
-# Widens the bound on n(t), so that rounding cannot rule out a pair that lies right on the threshold.
-_ROUNDING_MARGIN = 1 + 1e-9
 
 
 def word_stem(term: Column) -> Column:
@@ -62,7 +54,7 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
     and its `replacement`. They are sorted by start and then by detector, terms last. A revealing term is
     hidden throughout each document that mentions the entity. A null text counts as empty, and
     every row counts as a document, repeated or not. An entity that all documents mention has no
-    information to disclose, so only its own spans are hidden.
+    information to disclose, so only its own spans are hidden. No rows give none.
     """
     policy = policy or Policy()
     text = F.col("text")
@@ -114,58 +106,16 @@ def _located_terms(text: Column, policy: Policy) -> Column:
 
 def _disclosures(rows: DataFrame, mentioning: DataFrame, policy: Policy) -> DataFrame:
     """Each `text_key` with every `form` in it that discloses one of its entities, by counts over all documents."""
-    held = mentioning.select("text_key", "copies", F.explode("forms").alias("form"))
+    held = mentioning.select(F.explode("forms").alias("form")).distinct()
     form_counts = checkpoint(
         rows.select(F.explode_outer(_forms(F.col("text"), policy)).alias("form"))
         .groupBy("form")
         .agg(F.count("*").alias("n_form"))
-        .join(held.select("form").distinct().hint("merge"), "form")
+        .join(held.hint("merge"), "form")
     )
     is_anything = F.col("form") == _ANYTHING
-    n_documents = float(form_counts.where(is_anything).agg(F.max("n_form")).first()[0] or 1)
-    information = F.log(n_documents / F.col("n_entity"))
-    bound = F.col("n_entity") * F.exp((1 - policy.threshold) * information) * _ROUNDING_MARGIN
-    protected = checkpoint(
-        _distinguishable_entities(mentioning)
-        .where(information > 0)
-        .groupBy("text_key")
-        .agg(F.collect_list(F.struct("entity", "n_entity", bound.alias("bound"))).alias("entities"))
-    )
-
-    highest_bound = protected.agg(F.max(F.array_max("entities.bound"))).first()[0] or 0
-    rare_forms = form_counts.where(~is_anything & (F.col("n_form") <= highest_bound))
-    candidates = checkpoint(attach(held, rare_forms, ["form"], "inner"))
-    pairs = (
-        attach(candidates, protected, ["text_key"], "inner")
-        .select("text_key", "copies", "form", "n_form", F.inline("entities"))
-        .where(F.col("n_form") <= F.col("bound"))
-    )
-    mutual_information = information + F.log(F.col("n_together") / F.col("n_form"))
-    disclosing = checkpoint(
-        pairs.groupBy("entity", "form", "n_entity", "n_form")
-        .agg(F.sum("copies").alias("n_together"))
-        .where(mutual_information >= policy.threshold * information)
-        .select("entity", "form")
-    )
-    return attach(pairs.select("text_key", "entity", "form"), disclosing, ["entity", "form"], "left_semi")
-
-
-def _distinguishable_entities(mentioning: DataFrame) -> DataFrame:
-    """Each `text_key` with every `entity` that it mentions, and that one's number of documents `n_entity`.
-
-    Entities that occur in exactly the same texts are disclosed by the same terms, so one stands for them all.
-    A directory of addresses then pairs its terms with one entity rather than with thousands.
-    """
-    mentions = mentioning.select("text_key", "copies", F.explode("entities").alias("entity"))
-    texts_digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "text_key")) for half in range(2)])
-    representatives = checkpoint(
-        mentions.groupBy("entity")
-        .agg(F.sum("copies").alias("n_entity"), texts_digest.alias("texts"))
-        .groupBy("texts", "n_entity")
-        .agg(F.min("entity").alias("entity"))
-        .drop("texts")
-    )
-    return attach(mentions.drop("copies"), representatives, ["entity"], "inner")
+    n_documents = form_counts.where(is_anything).agg(F.max("n_form")).first()[0] or 1
+    return Disclosure(n_documents, policy.threshold).find(mentioning, form_counts.where(~is_anything))
 
 
 def _spans(text: Column, revealing: Column, policy: Policy) -> Column:

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohortloom.llm.identifiers import Detector
+from cohortloom.llm import disclosure
+from cohortloom.llm.identifiers import IDENTIFIERS, Detector, may_mention
 from cohortloom.llm.sanitising import Policy, sanitise
 from tests.llm import plain
 from tests.llm.support import odd_rows, table, with_clashes
@@ -40,6 +41,11 @@ def test_identifiers_equal_those_of_the_plain_patterns(spark, as_if_large):
         assert row.sanitised == "".join(pieces) + text[covered:]
 
 
+def test_ordinary_numbers_do_not_make_a_text_suspect(spark):
+    texts = table(spark, enumerate(["In 2019, 3.5% of 1,200,000 paid 12.50 on 1.2.2020", "v10.4.1 of 2021-06-30"]))
+    assert texts.where(may_mention(F.col("text"), IDENTIFIERS)).isEmpty()
+
+
 def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     ordinary = ["please write to the manager at the market or the marina"] * 50
     padding = " to the" * 10
@@ -56,16 +62,8 @@ def test_a_revealing_term_is_hidden_at_any_distance(spark):
     assert sanitised(spark, [*texts, *["to the"] * 20]) == [*expected, *["to the"] * 20]
 
 
-@pytest.mark.parametrize("threshold", [0.55, 0.9, 1.0])
-def test_hidden_terms_equal_those_of_counting_every_pair(spark, as_if_large, threshold):
-    # Made-up texts, some repeated, in which words go with addresses more or less closely.
-    draw, texts = random.Random(1), []
-    for _ in range(150):
-        hosts = draw.sample(range(40), draw.choice([0, 0, 1, 1, 2]))
-        words = [f"w{draw.randrange(10 ** draw.randint(1, 3))}x" for _ in range(25)]
-        words += [f"h{host}name" for host in hosts if draw.random() < 0.8]
-        words += [f"10.0.{net}.{host}" for host in hosts for net in range(1 + host % 2)]
-        texts += [", ".join(draw.sample(words, len(words)))] * draw.choice([1, 1, 3])
+def by_counting_every_pair(texts, threshold):
+    """For texts that are words and IP addresses with commas between them."""
 
     def stem(term):
         return term[:3] + "*" if len(term) > 3 else term
@@ -85,12 +83,51 @@ def test_hidden_terms_equal_those_of_counting_every_pair(spark, as_if_large, thr
         safe = [form for form in (word, stem(word)) if not any(discloses(form, entity) for entity in named)]
         return safe[0] if safe else "[TERM]"
 
-    assert sanitised(spark, texts, Policy(threshold=threshold)) == [
+    return [
         ", ".join(rewritten(word, named) for word in text.split(", "))
         for text, named in zip(texts, entities, strict=True)
     ]
 
 
+@pytest.mark.parametrize("threshold", [0.55, 0.9, 1.0])
+def test_hidden_terms_equal_those_of_counting_every_pair(spark, as_if_large, threshold):
+    # Made-up texts, some repeated, in which words go with addresses more or less closely.
+    draw, texts = random.Random(1), []
+    for _ in range(150):
+        hosts = draw.sample(range(40), draw.choice([0, 0, 1, 1, 2]))
+        words = [f"w{draw.randrange(10 ** draw.randint(1, 3))}x" for _ in range(25)]
+        words += [f"h{host}name" for host in hosts if draw.random() < 0.8]
+        words += [f"10.0.{net}.{host}" for host in hosts for net in range(1 + host % 2)]
+        texts += [", ".join(draw.sample(words, len(words)))] * draw.choice([1, 1, 3])
+
+    assert sanitised(spark, texts, Policy(threshold=threshold)) == by_counting_every_pair(texts, threshold)
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.9])
+def test_overlapping_directories_equal_counting_every_pair(spark, as_if_large, threshold):
+    # Made-up directories of different lengths, short notes on their entries, and uses of the names elsewhere.
+    draw = random.Random(2)
+    entries = [(f"n{number}x", f"10.0.0.{number}") for number in range(60)]
+    listed = [[part for entry in draw.sample(entries, size) for part in entry] for size in (50, 40, 30, 3, 2)]
+    notes = [[draw.choice(entries)[0], draw.choice([name, "note"]), address] for name, address in entries]
+    others = [[name] for name, _ in entries for _ in range(draw.randrange(6))]
+    texts = [", ".join(words) for words in [*listed, *notes] for _ in range(draw.choice([1, 1, 2]))]
+    texts += map(", ".join, others)
+    assert sanitised(spark, texts, Policy(threshold=threshold)) == by_counting_every_pair(texts, threshold)
+
+
+def test_a_directory_whose_entries_each_occur_elsewhere_makes_no_pairs_of_its_own(spark, monkeypatch):
+    # A made-up directory. Each name is also in a note with its address; every second one is in two further texts.
+    entries = [f"n{number}x u{number}@example.org" for number in range(20_000)]
+    texts = [" ".join(entries), *entries, *[f"n{number}x" for number in range(0, 20_000, 2)] * 2]
+    made, join = [], disclosure.tiled_join
+    monkeypatch.setattr(disclosure, "tiled_join", lambda *sides: made.append(join(*sides)) or made[-1])
+    policy = Policy(generalise=lambda term: F.lit(None).cast("string"))
+    hidden = ["[TERM] [EMAIL]"] * len(entries)
+    assert sanitised(spark, texts, policy) == [" ".join(hidden), *hidden, *texts[1 + len(entries) :]]
+    assert [pairs.count() for pairs in made] == [10_000]
+
+
 def test_long_lists_of_distinct_identifiers_and_names(spark):
     # Two versions of a made-up directory, each with a hundred million pairs of an address and a name.
     names = " ".join(f"n{number}" for number in range(10_000))
