@@ -3,82 +3,98 @@
 Tables have `vec_id` and `embedding`. A row takes no part, as a candidate or as a query, if its id is null
 or its vector is null, empty or zero or holds a null or non-finite component. Vectors meet only those of
 their own length. A repeated row counts once, and an id with several vectors keeps one, chosen by hash.
+Other columns are ignored. An index of no rows finds nothing.
 
 Equal vectors are one node, named by their smallest id, so a group of copies of any size costs one insertion.
-Nodes are dealt by hash to shards of bounded size, each built and stored by one task. Queries visit every
-shard in blocks. A task takes its block through many shards and merges their results as it goes, so neither
-queries nor results are shuffled once per shard.
+Nodes fall into cells around centroids (see `routing`), and a crowded cell is dealt into several shards, each built
+and stored by one task. A query visits only its most promising cells. How many, and with how wide a beam, depends
+on the data, so both are calibrated against an exact search for a bounded sample of the queries.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import attach, work_units
-from cohortloom.llm.kernels import expand, scramble
-from cohortloom.llm.shared import map_arrays, new_folder, read_manifest, write_arrays, write_manifest
-from cohortloom.llm.small_world import SEARCHES_AT_ONCE, SmallWorld
+from cohortloom.llm.graph_shards import GraphShard
+from cohortloom.llm.kernels import expand, offsets_of, scramble, spans_of_runs, starts_run
+from cohortloom.llm.resuming import StagedFolder, checksum
+from cohortloom.llm.routing import Router, fit_centroids, nearest_cells
+from cohortloom.llm.shared import is_published, map_arrays, new_folder, read_manifest, write_arrays, write_manifest
+from cohortloom.llm.small_world import SEARCHES_AT_ONCE
 from cohortloom.operators.picks import first_per_key
 from cohortloom.scratch import checkpoint
 
 SHARD_VECTORS = 16_384
-QUERIES_PER_BLOCK = 4_096
-# Bounds the time of a task, and so the work that is lost with it.
-SHARDS_PER_TOUR = 256
-_HITS = pa.schema({"query_id": pa.int64(), "node": pa.int64(), "score": pa.float64()})
+MAX_EXAMPLES = 131_072
+# The fewest and the most examples on which a centroid is fitted.
+EXAMPLES_PER_CELL = (16, 512)
+TARGET_RECALL = 0.97
+TRIAL_QUERIES = 256
+# Skipping cells saves nothing worth a lost neighbour until a query has met this many vectors.
+LEAST_REACH = 1_024
+# A query travels once to a tour of this many shards, whichever of them it visits, and one list of hits comes back.
+SHARDS_PER_TOUR = 32
+_HITS = "query_id long, node long, score double, shard long"
+
+
+class Effort(NamedTuple):
+    """A query visits cells until they hold `reach` vectors, and searches their graphs with a `beam` this wide.
+
+    Without a beam, it is compared with every vector there.
+    """
+
+    reach: float
+    beam: int | None
+
+
+EXACT = Effort(math.inf, None)
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """A stored index: a graph file per shard, a table of the `shards`, and a table of all nodes' `members`."""
+    """A stored index: a router per vector length, a graph for each of `n_shards`, and all nodes' `members`."""
 
     folder: str
     degree: int
+    n_shards: int = 0
 
     @classmethod
     def load(cls, folder: str) -> "NeighbourIndex":
         """The index that was built in `folder`."""
         return cls(**read_manifest(folder) | {"folder": folder})
 
-    def search(self, queries: DataFrame, k: int, beam: int | None = 128, skip_own_id: bool = True) -> DataFrame:
+    def search(
+        self,
+        queries: DataFrame,
+        k: int,
+        beam: int | Literal["calibrated"] | None = "calibrated",
+        reach: float = math.inf,
+        skip_own_id: bool = True,
+    ) -> DataFrame:
         """Each query's `k` nearest found, or all if fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-        Scores are exact, in double precision on the original vectors, and ties go to the smaller id. A wider
-        `beam` finds more of the true nearest; None compares with every vector, to measure `recall` against.
+        Scores are exact, in double precision on the original vectors, and ties go to the smaller id. `beam` and
+        `reach` are those of an `Effort`; unless a beam is given, both are calibrated on these queries. A beam of
+        None compares with every vector, to measure `recall` against.
         """
-        spark = queries.sparkSession
+        queries = _distinct_queries(queries)
+        if beam == "calibrated":
+            reach, beam = self.calibrate(queries, k)
         # One more than k, in case the query's own row is among them.
         n_best = k + 1
-
-        def search_tour(block: pa.Table) -> pa.Table:
-            tour, n_shards, n_tours = (block[name][0].as_py() for name in ("tour", "n_shards", "n_tours"))
-            block, best = block.sort_by("vec_id"), _HITS.empty_table()
-            for shard in range(tour, n_shards, n_tours):
-                found = pa.Table.from_batches(self._search_shard(shard, block, n_best, beam), _HITS)
-                best = _best_hits(pa.concat_tables([best, found]), n_best)
-            return best
-
-        queries = checkpoint(first_per_key(_usable(queries), ["vec_id"], ["content"]).drop("content"))
-        n_blocks = queries.count() // QUERIES_PER_BLOCK + 1
-        # With few blocks, tours are shortened until every partition has one.
-        least_tours = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / n_blocks)
-        n_tours = F.greatest(F.ceil(F.col("n_shards") / SHARDS_PER_TOUR), F.least("n_shards", F.lit(least_tours)))
-        visits = (
-            attach(queries, spark.read.parquet(f"{self.folder}/shards"), ["length"], "inner")
-            .withColumns({"n_tours": n_tours, "block": F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))})
-            .withColumn("tour", _each_below("n_tours"))
-        )
-        tours = work_units(visits, F.expr("length + block * n_tours + tour"), "length", "tour", "block")
-        hits = tours.applyInArrow(search_tour, "query_id long, node long, score double")
-        best_nodes = checkpoint(_ranked(hits, "query_id", [F.desc("score"), "node"], n_best).drop("rank"))
+        best_nodes = checkpoint(self._best_nodes(queries, n_best, Effort(max(reach, n_best), beam)).drop("shard"))
 
         # Among copies, only those with the smallest ids can be returned.
-        members = _ranked(spark.read.parquet(f"{self.folder}/members"), "content", ["vec_id"], n_best)
+        members = _ranked(queries.sparkSession.read.parquet(f"{self.folder}/members"), "content", ["vec_id"], n_best)
         ids = members.groupBy("content").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("ids"))
         copies = checkpoint(ids.where(F.size("ids") > 1).drop("content"))
         found = attach(best_nodes, copies, ["node"]).withColumn("vec_id", F.explode(F.coalesce("ids", F.array("node"))))
@@ -86,44 +102,74 @@ class NeighbourIndex:
             found = found.where("vec_id != query_id")
         return _ranked(found, "query_id", [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
-    def _path(self, length: int, shard: int) -> str:
-        return f"{self.folder}/graphs/{length}-{shard:06d}.arrow"
-
-    def _store_shard(self, rows: pa.Table, beam: int) -> None:
-        nodes = rows.drop_null()
-        nodes = nodes.take(np.argsort(scramble(nodes["node"].to_numpy())))
-        originals = _matrix(nodes, rows["length"][0].as_py())
-        graph = SmallWorld.build(_single_precision(originals, axis=None), self.degree, beam)
-        arrays = {
-            "nodes": nodes["node"].to_numpy(),
-            "vectors": originals,
-            "layer_ends": np.cumsum([len(layer) for layer in graph.layers]),
-            "neighbours": np.concatenate(graph.layers),
-        }
-        write_arrays(self._path(originals.shape[1], rows["shard"][0].as_py()), arrays)
-
-    def _search_shard(self, shard: int, block: pa.Table, n_best: int, beam: int | None) -> Iterator[pa.RecordBatch]:
-        """The best nodes of one shard for one block of queries."""
-        length = block["length"][0].as_py()
-        arrays = map_arrays(self._path(length, shard))
-        nodes, originals = arrays["nodes"], arrays["vectors"].reshape(-1, length)
-        if not len(nodes):
-            return
-        layers = np.split(arrays["neighbours"].reshape(-1, 2 * self.degree + 1), arrays["layer_ends"][:-1])
-        graph = SmallWorld(_single_precision(originals, axis=None), layers)
-        for start in range(0, len(block), SEARCHES_AT_ONCE):
-            wave = block.slice(start, SEARCHES_AT_ONCE)
-            queries = _matrix(wave, length).astype(float)
-            if beam:
-                found = graph.search(_single_precision(queries, axis=1), max(beam, n_best))
-            else:
-                found = np.broadcast_to(np.arange(len(nodes)), (len(queries), len(nodes)))
-            # Adding the products in order gives the very bits that a plain loop gives.
-            scores = sum(originals[:, axis][found] * queries[:, axis, None] for axis in range(length))
-            order = np.lexsort((nodes[found], -scores, found < 0))[:, :n_best]
-            rows, places = np.nonzero(np.take_along_axis(found, order, axis=1) >= 0)
-            best = rows, order[rows, places]
-            yield pa.record_batch([wave["vec_id"].to_numpy()[rows], nodes[found[best]], scores[best]], schema=_HITS)
+    def calibrate(
+        self, queries: DataFrame, k: int, target: float = TARGET_RECALL, n_trials: int = TRIAL_QUERIES
+    ) -> Effort:
+        """The least effort with which `n_trials` queries, chosen by hash, find the `target` share of their nearest."""
+        trials = _distinct_queries(_usable(queries).orderBy(F.xxhash64("vec_id")).limit(n_trials))
+        nearest = self._best_nodes(trials, k + 1, EXACT).where("node != query_id")
+        pairs = nearest.join(F.broadcast(trials), F.col("query_id") == F.col("vec_id"))
+
+        def needs_in_shard(group: pa.Table) -> pa.Table:
+            length, shard, vectors = group["length"][0].as_py(), group["shard"][0].as_py(), _matrix(group)
+            router = self._router(length)
+            beams = self._graph(length, shard).least_beams(vectors, group["node"].to_numpy(), k + 1)
+            return pa.table({"reach": router.vectors_before(vectors)[:, router.cell_of(shard)] + 1, "beam": beams})
+
+        by_shard = work_units(pairs, F.expr("length + shard"), "length", "shard")
+        needs = by_shard.applyInArrow(needs_in_shard, "reach long, beam long").collect()
+        return cheapest_effort([Effort(max(reach, LEAST_REACH), beam) for reach, beam in needs], target)
+
+    def _best_nodes(self, queries: DataFrame, n_best: int, effort: Effort) -> DataFrame:
+        """Ranges of the visits, in the order of their tours, go to the tasks, so a much-visited tour gets several."""
+        visit = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, length int, tour long, shards array<long>"
+        visits = queries.mapInArrow(partial(self._route, effort.reach), visit)
+        most_waves = math.ceil(queries.count() / SEARCHES_AT_ONCE) * math.ceil(self.n_shards / SHARDS_PER_TOUR)
+        n_tasks = max(min(most_waves, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1)
+        in_order = visits.repartitionByRange(n_tasks, "length", "tour", "vec_id").sortWithinPartitions("length", "tour")
+        hits = in_order.mapInArrow(partial(self._search_tours, n_best, effort.beam), _HITS)
+        return _ranked(hits, "query_id", [F.desc("score"), "node"], n_best).drop("rank")
+
+    def _route(self, reach: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, queries in _by_length(batches):
+            if not is_published(self._path("cell_sizes", length)):
+                continue
+            router = self._router(length)
+            for start in range(0, len(queries), SEARCHES_AT_ONCE):
+                wave = queries.slice(start, SEARCHES_AT_ONCE)
+                rows, shards = router.visits(_matrix(wave), reach)
+                tours = shards // SHARDS_PER_TOUR
+                firsts = np.flatnonzero(starts_run(rows) | starts_run(tours))
+                visits = wave.take(rows[firsts]).append_column("tour", pa.array(tours[firsts]))
+                yield visits.append_column("shards", pa.ListArray.from_arrays(np.append(firsts, len(rows)), shards))
+
+    def _search_tours(
+        self, n_best: int, beam: int | None, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for length, visits in _by_length(batches):
+            ids, queries, shards = visits["vec_id"].to_numpy(), _matrix(visits), visits["shards"].flatten().to_numpy()
+            order, (rows, _) = np.argsort(shards), expand(visits["shards"].value_lengths().to_numpy())
+            hits = []
+            for shard, start, end in spans_of_runs(shards[order]):
+                visitors = rows[order[start:end]]
+                places, nodes, scores = self._graph(length, shard).search(queries[visitors], n_best, beam)
+                found = {"query_id": ids[visitors[places]], "node": nodes, "score": scores}
+                hits.append(pa.table(found | {"shard": np.full(len(nodes), shard)}))
+                if sum(map(len, hits)) > 4 * n_best * len(ids):
+                    hits = [_best_hits(pa.concat_tables(hits), n_best)]
+            yield from _best_hits(pa.concat_tables(hits), n_best).to_batches()
+
+    def _path(self, kind: str, length: int, shard: int | None = None) -> str:
+        return f"{self.folder}/{kind}/{length}{'' if shard is None else f'-{shard:06d}'}.arrow"
+
+    def _centroids(self, length: int) -> np.ndarray:
+        return map_arrays(self._path("centroids", length))["centroids"].reshape(-1, length)
+
+    def _router(self, length: int) -> Router:
+        return Router(self._centroids(length), **map_arrays(self._path("cell_sizes", length)))
+
+    def _graph(self, length: int, shard: int) -> GraphShard:
+        return GraphShard(self._path("graphs", length, shard), length, self.degree)
 
 
 def build_neighbour_index(
@@ -133,37 +179,49 @@ def build_neighbour_index(
     beam: int = 64,
     shard_vectors: int = SHARD_VECTORS,
     min_shards: int = 8,
+    max_examples: int = MAX_EXAMPLES,
 ) -> NeighbourIndex:
     """Index every usable row in `folder`, which all executors must be able to reach.
 
-    A new node gets `degree` links out of `beam` candidates. Shards hold about `shard_vectors` at most.
+    A new node gets `degree` links out of `beam` candidates. Shards hold about `shard_vectors` at most. The centroids
+    for each vector length are fitted on about `max_examples` nodes at most, which also bounds their number.
+    A build that was stopped goes on, for the same rows and settings, from the tables and graphs that it finished.
     """
     if not 2 <= degree <= beam:
         raise ValueError("The degree must be at least 2, and no more than the beam.")
-    index = NeighbourIndex(new_folder(vectors.sparkSession, folder), degree)
-    rows = _usable(vectors)
-    members = checkpoint(rows.groupBy("vec_id").agg(F.min("content").alias("content")))
-    members.write.parquet(f"{index.folder}/members")
-    names = members.groupBy("content").agg(F.min("vec_id").alias("node"))
-    nodes = checkpoint(rows.drop("vec_id").dropDuplicates(["content"]).join(names.hint("merge"), "content"))
-
-    def build_shard(shard: pa.Table) -> pa.Table:
-        index._store_shard(shard, beam)
-        return shard.select(["length"]).slice(0, 1)
-
-    n_shards = F.greatest(F.ceil(F.count("*") / shard_vectors), F.lit(min_shards))
-    lengths = checkpoint(nodes.groupBy("length").agg(n_shards.alias("n_shards")))
-    dealt = (
-        attach(nodes.drop("content"), lengths, ["length"])
-        .withColumn("shard", F.pmod(F.xxhash64("node"), "n_shards"))
-        .unionByName(lengths.withColumn("shard", _each_below("n_shards")), allowMissingColumns=True)
-    )
-    built = work_units(dealt, F.expr("length + shard"), "length", "shard").applyInArrow(build_shard, "length int")
-    built.groupBy("length").agg(F.count("*").alias("n_shards")).write.parquet(f"{index.folder}/shards")
+    spark, rows = vectors.sparkSession, _usable(vectors)
+    index = NeighbourIndex(new_folder(spark, folder), degree)
+    identity = checksum(rows.select("vec_id", "content")), degree, beam, shard_vectors, min_shards, max_examples
+    stages = StagedFolder(spark, index.folder, identity)
+
+    members = stages.table("members", lambda: rows.groupBy("vec_id").agg(F.min("content").alias("content")))
+    names = members.groupBy("content").agg(F.min("vec_id").alias("node")).hint("merge")
+    distinct = rows.drop("vec_id").dropDuplicates(["content"])
+    nodes = stages.table("nodes", lambda: distinct.join(names, "content").drop("content"))
+    # Cells come out uneven, so they are aimed at half a shard.
+    n_cells = F.greatest(F.ceil(2 * F.col("n_nodes") / shard_vectors), F.lit(min_shards))
+    stages.table("lengths", partial(_fit_cells, index, nodes, n_cells, max_examples))
+
+    def place_in_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, part in _by_length(batches):
+            yield part.append_column("cell", pa.array(nearest_cells(index._centroids(length), _matrix(part))))
+
+    placed = stages.table("placed", lambda: nodes.mapInArrow(place_in_cells, f"{nodes.schema.toDDL()}, cell long"))
+    cells = stages.table("cells", partial(_divide_cells, index, placed, shard_vectors))
+    index = replace(index, n_shards=_build_graphs(index, placed, cells, beam).count())
     write_manifest(index.folder, asdict(index))
     return index
 
 
+def cheapest_effort(needs: list[Effort], target: float) -> Effort:
+    """The effort of least reach times beam that meets the `target` share of the needs; `EXACT` if there are none."""
+    n_met, sufficient = max(math.ceil(target * len(needs)), 1), []
+    for beam in sorted({need.beam for need in needs}):
+        reaches = sorted(need.reach for need in needs if need.beam <= beam)
+        sufficient += [Effort(reach, beam) for reach in reaches[n_met - 1 : n_met]]
+    return min(sufficient, key=math.prod, default=EXACT)
+
+
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of an exact search's pairs that another search found too; 1 if there are none."""
     marked = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("is_found")), ["query_id", "vec_id"], "left")
@@ -171,6 +229,55 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
+def _fit_cells(index: NeighbourIndex, nodes: DataFrame, n_cells: Column, max_examples: int) -> DataFrame:
+    """Store the centroids for each vector length. Its first node is always an example, so that there is one."""
+    fewest, most = EXAMPLES_PER_CELL
+    lengths = nodes.groupBy("length").agg(F.count("*").alias("n_nodes"), F.min("node").alias("first"))
+    lengths = checkpoint(lengths.withColumn("n_cells", F.least(n_cells, F.lit(math.ceil(max_examples / fewest)))))
+    is_drawn = F.pmod(F.xxhash64("node"), "n_nodes") < F.least(most * F.col("n_cells"), F.lit(max_examples))
+
+    def fit(examples: pa.Table) -> pa.Table:
+        centroids = fit_centroids(_matrix(_shuffled(examples)), examples["n_cells"][0].as_py())
+        write_arrays(index._path("centroids", examples["length"][0].as_py()), {"centroids": centroids})
+        return examples.select(["length"]).slice(0, 1)
+
+    drawn = attach(nodes, lengths, ["length"]).where(is_drawn | (F.col("node") == F.col("first")))
+    return drawn.groupBy("length").applyInArrow(fit, "length int")
+
+
+def _divide_cells(index: NeighbourIndex, placed: DataFrame, shard_vectors: int) -> DataFrame:
+    """Store the cells' sizes, and give each cell's `first_shard` and `n_shards`."""
+
+    def divide(counts: pa.Table) -> pa.Table:
+        length, cells = counts["length"][0].as_py(), counts["cell"].to_numpy()
+        sizes = np.zeros(len(index._centroids(length)), np.int64)
+        sizes[cells] = counts["count"].to_numpy()
+        n_shards = -(-sizes // shard_vectors)
+        write_arrays(index._path("cell_sizes", length), {"sizes": sizes, "n_shards": n_shards})
+        shards = {"first_shard": offsets_of(n_shards)[cells], "n_shards": n_shards[cells]}
+        return pa.table({"length": counts["length"], "cell": cells, **shards})
+
+    by_length = placed.groupBy("length", "cell").count().groupBy("length")
+    return by_length.applyInArrow(divide, "length int, cell long, first_shard long, n_shards long")
+
+
+def _build_graphs(index: NeighbourIndex, placed: DataFrame, cells: DataFrame, beam: int) -> DataFrame:
+    """Store the graph of each shard that has none yet, and give a row per shard."""
+
+    def build_shard(rows: pa.Table) -> pa.Table:
+        graph = index._graph(rows["length"][0].as_py(), rows["shard"][0].as_py())
+        if not is_published(graph.path):
+            nodes = _shuffled(rows.drop_null())
+            graph.build(nodes["node"].to_numpy(), _matrix(nodes, graph.length), beam)
+        return rows.select(["length"]).slice(0, 1)
+
+    shard = F.col("first_shard") + F.pmod(F.xxhash64("cell", "node"), "n_shards")
+    dealt = attach(placed, cells, ["length", "cell"]).select("length", shard.alias("shard"), "node", "embedding")
+    every_shard = cells.selectExpr("length", "explode(sequence(first_shard, first_shard + n_shards - 1)) AS shard")
+    shards = dealt.unionByName(every_shard, allowMissingColumns=True)
+    return work_units(shards, F.expr("length + shard"), "length", "shard").applyInArrow(build_shard, "length int")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """The rows that take part, with their vector's `length` and 96 bits that stand for its `content`."""
     is_finite = F.forall("embedding", lambda part: F.abs(part) < float("inf"))
@@ -182,8 +289,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _distinct_queries(queries: DataFrame) -> DataFrame:
+    return checkpoint(first_per_key(_usable(queries), ["vec_id"], ["content"]).drop("content"))
+
+
+def _ranked(rows: DataFrame, key: str, order: list, count: int) -> DataFrame:
+    """Each key's first `count` rows, with their `rank`. Spark applies the limit before the shuffle too."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        lengths = batch["length"].to_numpy()
+        for length in np.unique(lengths).tolist():
+            yield length, batch.filter(pa.array(lengths == length))
 
 
 def _best_hits(hits: pa.Table, count: int) -> pa.Table:
@@ -193,16 +313,10 @@ def _best_hits(hits: pa.Table, count: int) -> pa.Table:
     return hits.filter(pa.array(places < count))
 
 
-def _ranked(rows: DataFrame, key: str, order: list, count: int) -> DataFrame:
-    """Each key's first `count` rows, with their `rank`. Spark applies the limit before the shuffle too."""
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
-
-def _matrix(rows: pa.Table, length: int) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length)
+def _shuffled(nodes: pa.Table) -> pa.Table:
+    """In an order that looks random but is the same however the rows arrived."""
+    return nodes.take(np.argsort(scramble(nodes["node"].to_numpy())))
 
 
-def _single_precision(vectors: np.ndarray, axis: int | None) -> np.ndarray:
-    """Vectors for finding the way: scaled, together or each alone, so that no product overflows."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True, initial=0)).astype(np.float32)
+def _matrix(rows: pa.Table | pa.RecordBatch, length: int | None = None) -> np.ndarray:
+    return np.asarray(pc.list_flatten(rows["embedding"])).reshape(len(rows), length or -1)

@@ -8,11 +8,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from cohortloom.llm import neighbours
 from cohortloom.llm.frames import work_units
-from cohortloom.llm.neighbours import NeighbourIndex, build_neighbour_index, recall
+from cohortloom.llm.neighbours import Effort, NeighbourIndex, build_neighbour_index, cheapest_effort, recall
+from cohortloom.llm.shared import map_arrays
 from cohortloom.llm.small_world import SmallWorld
 from tests.llm.support import table, with_clashes
 from tests.support.compare import assert_rows
+from tests.support.faults import stopping_at, written_files
 
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
@@ -54,7 +57,50 @@ def test_merged_shards_reach_the_recall_and_the_exact_search_is_exact(spark, tmp
     exact = index.search(queries, 10, beam=None)
     assert_rows(exact, nearest(vectors, range(0, 2400, 50), 10))
     assert recall(index.search(queries, 10), exact) >= 0.95
-    assert len(list((tmp_path / "graphs").iterdir())) == 3
+    sizes = [len(map_arrays(str(path))["nodes"]) for path in (tmp_path / "graphs").iterdir()]
+    assert sum(sizes) == 2400 and max(sizes) <= 800
+
+
+def test_the_beam_widens_where_a_narrow_one_would_miss(spark):
+    # Random directions in many dimensions are the hardest case for a graph. One cell makes two full shards.
+    vectors = np.random.default_rng(0).normal(size=(8000, 128)).astype(np.float32)
+    rows = table(spark, enumerate(vectors), EMBEDDINGS)
+    index = build_neighbour_index(rows, shard_vectors=4000, min_shards=1, max_examples=16)
+    queries = rows.where("vec_id % 16 = 0")
+    exact = index.search(queries, 20, beam=None)
+    assert index.n_shards == 2 and recall(index.search(queries, 20, beam=21), exact) < 0.9
+    assert recall(index.search(queries, 20), exact) >= 0.95
+
+
+def test_queries_visit_few_shards_of_clustered_vectors(spark):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(100, 32))[random.integers(100, size=12_000)] + 0.4 * random.normal(size=(12_000, 32))
+    rows = table(spark, enumerate(vectors.astype(np.float32)), EMBEDDINGS)
+    index, queries = build_neighbour_index(rows, shard_vectors=400), rows.where("vec_id % 20 = 0")
+    effort = index.calibrate(queries, 10)
+    assert index.n_shards >= 60 and effort.reach <= len(vectors) / 10
+    assert recall(index.search(queries, 10, effort.beam, effort.reach), index.search(queries, 10, beam=None)) >= 0.95
+
+
+def test_the_cheapest_effort_that_meets_enough_needs_is_chosen():
+    needs = [*[Effort(10, 32)] * 7, Effort(10, 128), Effort(30, 32), Effort(900, 512)]
+    assert [cheapest_effort(needs, target) for target in (0.7, 0.8, 0.9)] == [(10, 32), (30, 32), (30, 128)]
+
+
+def test_a_stopped_build_goes_on_from_what_it_finished(spark, tmp_path, monkeypatch):
+    vectors = dict(enumerate(points("scattered", 200)))
+    rows = table(spark, vectors.items(), EMBEDDINGS)
+    with stopping_at("placed"):
+        build_neighbour_index(rows, tmp_path)
+    with pytest.raises(FileExistsError, match="other inputs"):
+        build_neighbour_index(rows.where("vec_id > 0"), tmp_path)
+    finished = written_files(tmp_path / "nodes") | written_files(tmp_path / "centroids")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(neighbours, "write_manifest", lambda *_: 1 / 0)
+        build_neighbour_index(rows, tmp_path)
+    finished |= written_files(tmp_path / "graphs")
+    assert_rows(build_neighbour_index(rows, tmp_path).search(rows, 3), nearest(vectors, vectors, 3))
+    assert finished.items() <= written_files(tmp_path).items()
 
 
 def test_a_task_merges_the_shards_on_its_tour(spark):
