@@ -56,7 +56,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """For each row: `doc_id`, `source`, `size` in words, its source's `source_size` and `target`, and `copies`.
 
     Null is a source like any other, and a null text has no words. Rows that agree in id, source and text
-    are rounded as one document of their joint size. A source without words gets a target of 0.
+    are rounded as one document of their joint size. A source without words gets a target of 0,
+    and no rows give none.
     """
     rows, plan = _plan(docs, mixture)
     planned = attach_by_shuffle(rows.select("key", "doc_id"), plan, ["key"])

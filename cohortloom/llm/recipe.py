@@ -19,6 +19,7 @@ SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 BENCHMARK_WINDOW = 10
 MIXTURE = Mixture(weights=(5, 2, 1), total_ratio=1.5, max_copies=2)
+PIPELINE_SETTINGS = QUALITY_FOLDS, QUALITY_THRESHOLD, SHINGLE_WORDS, MAX_BIT_DISTANCE, BENCHMARK_WINDOW, MIXTURE
 N_SHARDS = 8
 N_NEIGHBOURS = 20
 QUERY_ID_STEP = 20

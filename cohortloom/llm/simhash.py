@@ -38,6 +38,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     """For each row: `doc_id`, `fingerprint` and `component_id`, the smallest `doc_id` in its group.
 
     Rows with a null id are linked like others; a group of only such rows has a null `component_id`.
+    A null text is empty, repeated rows share a group, and no rows give none.
     """
     rows = checkpoint(docs.select("doc_id", simhash(text_or_empty(), shingle_words).alias("fingerprint")))
     grouped = attach(rows, _group_leaders(rows, F.col("doc_id"), max_distance), ["fingerprint"])

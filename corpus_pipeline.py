@@ -1,13 +1,17 @@
 """From raw documents to token files for training: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept and the folder of input tables.
+Every stage reads whole texts of any length, takes a null text as empty and gives no rows for none. All but the
+last pass any further columns through, whatever their names.
+
 The token files go to the folder that the setting `spark.cohortloom.tokenDir` names, or else to a new one
-under `spark.checkpoint.dir`.
+under `spark.checkpoint.dir`. A run that was given a work folder resumes from it after a stop.
 
-    spark-submit --conf spark.cohortloom.tokenDir=tokens corpus_pipeline.py tables
+    spark-submit --conf spark.cohortloom.tokenDir=tokens corpus_pipeline.py tables --work-dir stages
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,39 +19,54 @@ from cohortloom.llm import recipe
 from cohortloom.llm.decontamination import BenchmarkIndex
 from cohortloom.llm.mixing import mix_sources
 from cohortloom.llm.quality import train_quality_classifier
+from cohortloom.llm.resuming import StagedFolder, checksum
+from cohortloom.llm.shared import is_finished
 from cohortloom.llm.simhash import drop_near_duplicates
-from cohortloom.llm.token_files import write_token_files
+from cohortloom.llm.token_files import TokenFiles, write_token_files
 from cohortloom.scratch import output_folder
 from cohortloom.session import build_session
-from cohortloom.sources.files import write_table
+from cohortloom.sources.files import qualified
 
 TOKEN_FOLDER_SETTING = "spark.cohortloom.tokenDir"
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Equal texts stay or go together, and a score right on the threshold stays. Without labels, all stay.
+    """
     classifier = train_quality_classifier(docs, recipe.training_labels(spark, sf_dir))
     return classifier.keep_good(docs, recipe.QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null ids come last, and a hash settles ties. Repeated rows are duplicates, as are all texts without words.
+    """
     return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Repeated rows go alike, and empty texts stay."""
     benchmark = BenchmarkIndex(recipe.read_table(spark, sf_dir, "benchmark"), window=recipe.BENCHMARK_WINDOW)
     return benchmark.keep_clean(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that each source reaches its target. Copies keep their document's id."""
+    """Repeat or drop documents so that each source reaches its target. Copies keep their document's id.
+
+    Null is a source like any other, and repeated rows are taken equally often.
+    """
     return mix_sources(docs, recipe.MIXTURE)
 
 
 def encode_as_token_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write one token record per row, and list the records as they read back."""
+    """Write one token record per row, and list the records as they read back.
+
+    An empty text is just the end id. Null ids come last, and rows with the same id go by a hash of their text.
+    """
     folder = spark.conf.get(TOKEN_FOLDER_SETTING, None)
     return write_token_files(docs, recipe.vocabulary(), folder).audit(spark)
 
@@ -61,17 +80,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` in `sf_dir`. Each one's result is written as Parquet and read back."""
-    folder = output_folder(spark, None)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` in `sf_dir`. Each one's result is written as Parquet and read back.
+
+    Stages that an earlier run completed in `work_dir` are not repeated. That folder is refused if the input
+    files or the settings have changed since, and a token folder if it was finished by some other run.
+    """
+    token_dir = spark.conf.get(TOKEN_FOLDER_SETTING, None)
+    inputs = [_file_checksum(recipe.read_table(spark, sf_dir, table)) for table in INPUT_TABLES]
+    stages = StagedFolder(spark, output_folder(spark, work_dir), (inputs, recipe.PIPELINE_SETTINGS, token_dir))
+    *selecting, (last_name, last_stage) = STAGES
+    are_tokens_written = bool(token_dir) and is_finished(spark, token_dir)
+    if are_tokens_written and not all(stages.has(name) for name, _ in selecting):
+        raise FileExistsError(f"{token_dir} already holds a finished output.")
+
     docs = recipe.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
-    return docs
+    for name, stage in selecting:
+        docs = stages.table(name, partial(stage, spark, docs, sf_dir))
+    if are_tokens_written:
+        return stages.table(last_name, partial(TokenFiles.load(qualified(spark, token_dir)).audit, spark))
+    return stages.table(last_name, partial(last_stage, spark, docs, sf_dir))
+
+
+def _file_checksum(table: DataFrame) -> tuple[int, int]:
+    """Stands for the names, sizes and modification times of a table's files. None of its columns is read."""
+    file = table.metadataColumn("_metadata")
+    return checksum(table.select(file["file_name"], file["file_size"], file["file_modification_time"]).distinct())
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
     parser.add_argument("input_dir", help="folder with the tables documents, labels and benchmark")
-    input_dir = parser.parse_args().input_dir
-    run(build_session("corpus pipeline"), input_dir).show()
+    parser.add_argument("--work-dir", help="folder for the stages' results, from which a stopped run resumes")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.input_dir, options.work_dir).show()

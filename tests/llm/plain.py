@@ -3,11 +3,16 @@
 import hashlib
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
-from itertools import combinations
+from fractions import Fraction
+from itertools import combinations, cycle
 
 import numpy as np
 import xxhash
+from tokenizers import Tokenizer
+
+from cohortloom.llm import recipe
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 START, END = " start", " end"
@@ -198,3 +203,48 @@ def runs(tokens, min_words=24, min_repeats=3):
 def without_runs(tokens, found):
     dropped = {at for start, length, period in found for at in range(start + period, start + length)}
     return [token for at, token in enumerate(tokens) if at not in dropped]
+
+
+def run_summary(tokens):
+    """The number of runs, the most repeated one with its exponent, and the digests of all and of the kept words."""
+    found = runs(tokens)
+    best = min(found, key=lambda run: (-Fraction(*run[1:]), run[0], run[2]), default=None)
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in found)
+    described = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
+    return len(found), *described, sha256(listed), sha256(" ".join(without_runs(tokens, found)))
+
+
+def mix_targets(sizes, weights, total_ratio, max_copies):
+    """By sharing out, stopping the sources that exceed their limit, and sharing out again."""
+    weight_of = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle(weights)))
+    full = {}
+    while True:
+        rest, others = total_ratio * sum(sizes.values()) - sum(full.values()), sizes.keys() - full.keys()
+        shares = {source: rest * weight_of[source] / sum(map(weight_of.get, others)) for source in others}
+        over = {s: float(max_copies * sizes[s]) for s in others if shares[s] > max_copies * sizes[s]}
+        if not over:
+            return full | shares
+        full |= over
+
+
+def pivotal_winners(entries, last_chance):
+    """The keys that are rounded up when entries of [key, room, mass, chance] meet one after the other."""
+    holder, winners = entries[0], []
+    for challenger in entries[1:]:
+        gain, loss = min(holder[1] - holder[2], challenger[2]), min(holder[2], challenger[1] - challenger[2])
+        taker, giver = (holder, challenger) if challenger[3] * (gain + loss) < loss else (challenger, holder)
+        mass = taker[2] + giver[2]
+        if mass >= taker[1]:
+            winners.append(taker[0])
+            holder = [giver[0], giver[1], mass - taker[1]]
+        else:
+            holder = [taker[0], taker[1], mass]
+    return winners + [holder[0]] * (last_chance[holder[0]] * holder[1] < holder[2])
+
+
+def token_digests(rows):
+    tokenizer, start = Tokenizer.from_file(recipe.vocabulary().path), 0
+    for doc_id, text in sorted(rows):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        yield doc_id, start, len(ids), zlib.crc32(ids.tobytes())
+        start += len(ids)

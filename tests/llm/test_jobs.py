@@ -7,7 +7,6 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortloom.llm import jobs, recipe, statements
@@ -15,6 +14,8 @@ from cohortloom.sources.files import write_table
 from tests.llm import plain
 from tests.llm.support import odd_rows, table, with_clashes
 from tests.support.compare import assert_rows, assert_same_table, run_sql
+from tests.support.faults import stopping_at, written_files
+from tests.support.settings import settings
 
 
 def column_by_id(folder, name, column):
@@ -22,14 +23,6 @@ def column_by_id(folder, name, column):
     return dict(zip(rows.column(0).to_pylist(), rows[column].to_pylist(), strict=True))
 
 
-def token_digests(rows):
-    tokenizer, start = Tokenizer.from_file(recipe.vocabulary().path), 0
-    for doc_id, text in sorted(rows):
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        yield doc_id, start, len(ids), zlib.crc32(ids.tobytes())
-        start += len(ids)
-
-
 def through_all_stages(spark, docs, input_dir, folder):
     stored = [docs]
     for name, stage in corpus_pipeline.STAGES:
@@ -96,7 +89,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, medium_dir, tmp_path):
     assert Counter(clean) == Counter(row for row in distinct if row.doc_id not in leaks)
     before, after = (sum(len(plain.words(row.text)) for row in rows) for rows in (clean, mixed))
     assert after == pytest.approx(1.5 * before, rel=0.02) and max(Counter(mixed).values()) == 2
-    assert_rows(records, list(token_digests((row.doc_id, row.text) for row in mixed)))
+    assert_rows(records, list(plain.token_digests((row.doc_id, row.text) for row in mixed)))
 
 
 def test_the_pipeline_takes_odd_rows_and_extra_columns(spark, small_dir, tmp_path):
@@ -113,3 +106,21 @@ def test_the_pipeline_takes_empty_tables(spark, small_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         recipe.read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_pipeline_resumes_from_its_finished_stages(spark, small_dir, medium_dir, tmp_path):
+    work, tokens = tmp_path / "work", tmp_path / "tokens"
+    with settings(spark, {corpus_pipeline.TOKEN_FOLDER_SETTING: str(tokens)}):
+        with stopping_at("benchmark_decontamination"):
+            corpus_pipeline.run(spark, small_dir, work)
+        finished = written_files(work / "quality_classifier") | written_files(work / "simhash_near_dedup")
+        with stopping_at("token_records"):
+            corpus_pipeline.run(spark, small_dir, work)
+        finished |= written_files(work / "source_mixing") | written_files(tokens)
+        resumed = corpus_pipeline.run(spark, small_dir, work)
+        assert finished.items() <= written_files(tmp_path).items()
+        with pytest.raises(FileExistsError, match="other inputs"):
+            corpus_pipeline.run(spark, medium_dir, work)
+        with pytest.raises(FileExistsError, match="finished output"):
+            corpus_pipeline.run(spark, small_dir)
+    assert_rows(resumed, corpus_pipeline.run(spark, small_dir))
