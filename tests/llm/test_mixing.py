@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cohortloom.llm import mixing
+from cohortloom.llm.frames import document_key
 from cohortloom.llm.mixing import Mixture, mix_sources, plan_mix
 from tests.llm import plain
 from tests.llm.support import odd_rows, table, with_clashes
@@ -37,6 +39,16 @@ def test_every_source_ends_within_one_document_of_its_target(spark, as_if_large)
     assert as_tuples(plan_mix(table(spark, rows[::-1], partitions=5), mixture)) == as_tuples(plan)
 
 
+def test_the_rounding_equals_plain_duels_with_the_same_draws(spark):
+    docs = table(spark, sized({"a": [1 + at * at % 41 for at in range(120)]}))
+    keyed = docs.select(document_key("source").alias("key"), "doc_id", F.length("text") / 2)
+    drawn = sorted(keyed.select("*", mixing._chance(0, 0), mixing._chance(0, 1)).collect())
+    plan = plan_mix(docs, Mixture([1], total_ratio=1.375)).collect()
+    entries = [[doc_id, size, 0.375 * size, chance] for _, doc_id, size, chance, _ in drawn]
+    winners = plain.pivotal_winners(entries, {row[1]: row[-1] for row in drawn})
+    assert {row.doc_id: row.copies for row in plan} == {doc_id: 1 + (doc_id in winners) for doc_id in range(120)}
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     docs = table(spark, sized({"a": [0, 1, 40] * 2000}))
     chances = plan_mix(docs, Mixture([1], total_ratio=0.3)).groupBy("size").agg(F.avg("copies"))
