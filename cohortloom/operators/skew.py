@@ -5,12 +5,12 @@ step relies on the join's partitioning. Salting depends on neither.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.columns import ColumnLike, all_present
+from cohortloom.functions.columns import ColumnLike
 
 SEGMENT_ROWS_SETTING = "spark.cohortloom.segmentRows"
 DEFAULT_SEGMENT_ROWS = 100_000
@@ -50,6 +50,14 @@ class HotKeys:
             hottest = draws.where(F.col("count") > DRAWS_PER_SEGMENT).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
             self._draws = dict(hottest.collect())
 
+    @classmethod
+    def of_sizes(cls, keys: Sequence[str], sizes: Mapping[int, int], segment_size: int) -> "HotKeys":
+        """Keys that are known to be hot, given their numbers of rows by `xxhash64` of the key."""
+        known = cls.__new__(cls)
+        known._keys = list(keys)
+        known._draws = {key: DRAWS_PER_SEGMENT * size / segment_size for key, size in sizes.items()}
+        return known
+
     @property
     def exist(self) -> bool:
         """Whether any key is hot."""
@@ -76,31 +84,15 @@ class HotKeys:
         dealt = rows.withColumn(salt, F.pmod(F.hash(spread_by), shares))
         return dealt, others.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1))), [salt]
 
-    def join(
-        self,
-        rows: DataFrame,
-        lookup: DataFrame,
-        how: str = "inner",
-        spread_by: ColumnLike = "rid",
-        lookup_id: str | None = None,
-        also_on: Sequence[str] = (),
-    ) -> DataFrame:
-        """An inner, left, semi or anti join on the keys and `also_on`, in which the hot keys' rows are dealt out.
-
-        If a key may have many rows in `lookup` too, name a column `lookup_id` that tells those apart and is
-        never null. They are then dealt out as well, in an inner or left join.
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: ColumnLike = "rid") -> DataFrame:
+        """An inner, left, semi or anti join on the keys, in which the hot keys' rows are dealt out.
+
+        A key should have few rows in `lookup`. Where it may have many on both sides, use `fan_out.tiled_join`.
         """
-        if how not in (("inner", "left") if lookup_id else ("inner", "left", "left_semi", "left_anti")):
+        if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A {how} join cannot be salted.")
-        keys = [*self._keys, *also_on]
-        crowded = HotKeys(lookup.where(all_present(*keys)), keys) if lookup_id else None
         rows, lookup, salts = self.deal(rows, lookup, spread_by)
-        if not crowded or not crowded.exist:
-            return rows.join(lookup, [*keys, *salts], how).drop(*salts)
-        lookup, rows, more_salts = crowded.deal(lookup, rows, lookup_id, "_lookup_salt")
-        joined = rows.join(lookup, [*keys, *salts, *more_salts], how).drop(*salts, *more_salts)
-        # A key that is crowded in the lookup has matches, even if none of them fell to this share.
-        return joined.where(F.isnotnull(lookup_id) | ~crowded.is_hot)
+        return rows.join(lookup, [*self._keys, *salts], how).drop(*salts)
 
 
 def lookup_join(

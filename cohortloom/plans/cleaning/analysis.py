@@ -11,7 +11,7 @@ from cohortloom.functions.dates import elapsed_months
 from cohortloom.functions.levels import annotate, recode, two_level
 from cohortloom.functions.text import sentence_case
 from cohortloom.operators.columns import null_non_finite
-from cohortloom.operators.reshape import stack
+from cohortloom.operators.fan_out import multiplying_keys, tiled_join
 from cohortloom.operators.skew import HotKeys
 from cohortloom.plans.cleaning.readings import vitals_at_scan
 from cohortloom.plans.cleaning.samples import LINK_INPUTS, link_shipments, study_shipments
@@ -62,9 +62,8 @@ def clean_demographics(registry: DataFrame) -> DataFrame:
 def find_busy_patients(
     manifest: DataFrame, samples_selected: DataFrame, registry: DataFrame, vital_status: DataFrame
 ) -> HotKeys:
-    """The patients with very many rows in any extract whose rows the analysis table repeats."""
-    tables = study_shipments(manifest), samples_selected, registry, vital_status
-    return HotKeys(stack(table.select("mrn") for table in tables), ["mrn"])
+    """The patients whose rows in these extracts may multiply to very many analysis rows."""
+    return multiplying_keys([study_shipments(manifest), samples_selected, registry, vital_status], ["mrn"])
 
 
 def build_analysis_table(
@@ -88,15 +87,14 @@ def build_analysis_table(
     measurements = patients.join(vitals_at_scan(patients, ht_wt), "mrn", "left")
     busy = busy or find_busy_patients(manifest, samples_selected, registry, vital_status)
 
-    # Without a busy patient, neither table need be searched for keys that crowd it.
-    tumour_row, status_row = ROW_KEY[3:] if busy.exist else (None, None)
-    joined = link_shipments(manifest, ch_calls, samples_selected)
-    joined = busy.join(joined, tumours, "left", F.struct(*ROW_KEY[:3]), tumour_row, also_on=["tumor_id"])
-    joined = busy.join(joined, statuses, "left", F.struct(*ROW_KEY[:4]), status_row)
-    joined = busy.join(joined, measurements, "left", F.struct(*ROW_KEY))
-    leading = [*ROW_KEY, *SAMPLE_COLUMNS]
+    # The measurements join first, so that no shuffle follows the joins that multiply rows.
+    joined = link_shipments(manifest, ch_calls, samples_selected, busy)
+    joined = busy.join(joined, measurements, "left", F.struct(*ROW_KEY[:3]))
+    joined = tiled_join(joined, tumours, ["mrn", "tumor_id"], "left", F.struct(*ROW_KEY[:3]), "registry_rid", busy)
+    joined = tiled_join(joined, statuses, ["mrn"], "left", F.struct(*ROW_KEY[:4]), "status_rid", busy)
+    columns = dict.fromkeys([*ROW_KEY, *SAMPLE_COLUMNS, *tumours.columns, *statuses.columns, *measurements.columns])
     derived = (
-        joined.select(*leading, *[name for name in joined.columns if name not in leading])
+        joined.select(*columns)
         .withColumns(body.body_size("weight", "height"))
         .withColumns({"bmi_cat": body.bmi_category("bmi"), "bsa_du_bois": body.body_surface_area("weight", "height")})
         .withColumns({"bsa_cat": body.bsa_category("bsa_du_bois", "sex"), **survival_endpoint()})
@@ -120,6 +118,14 @@ def publish_analysis_table(
     return stored
 
 
+def with_analysis_table(spark: SparkSession, input_dir: str, output_dir: str | None, date: dt.date | None) -> Snapshots:
+    """The snapshots in `output_dir`, left as they are; or, without one, new ones that hold a fresh analysis table."""
+    snapshots = Snapshots(spark, output_dir, date)
+    if not output_dir:
+        snapshots.save("analysis_table", build_analysis_table(**read_analysis_inputs(spark, input_dir)))
+    return snapshots
+
+
 def analysis_table(
     spark: SparkSession,
     input_dir: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.levels import restrict_to
 from cohortloom.functions.text import replace_first
+from cohortloom.operators.fan_out import multiplying_keys, tiled_join
 from cohortloom.operators.reshape import explode_list, split_columns, stack
 from cohortloom.operators.skew import HotKeys, lookup_join
 from cohortloom.plans.codebook import CH_LEVELS, STUDY_ID_MARK
@@ -34,10 +35,13 @@ def sample_owners(manifest: DataFrame) -> DataFrame:
     return manifest.select("source_sample_id", "mrn").dropna().distinct()
 
 
-def link_shipments(manifest: DataFrame, ch_calls: DataFrame, samples_selected: DataFrame) -> DataFrame:
+def link_shipments(
+    manifest: DataFrame, ch_calls: DataFrame, samples_selected: DataFrame, busy: HotKeys | None = None
+) -> DataFrame:
     """Give each shipped study sample its first CH status and the request, and so the tumour, it answers.
 
-    A sample with two statuses or two requests gets a row for each; a missing side is null.
+    A sample with two statuses or two requests gets a row for each; a missing side is null. If the `busy`
+    patients are known, only their samples are searched for those that multiply.
     """
     shipped = study_shipments(manifest).selectExpr(
         "rid AS manifest_rid",
@@ -59,8 +63,9 @@ def link_shipments(manifest: DataFrame, ch_calls: DataFrame, samples_selected: D
         F.col("rid").alias("request_rid"), "mrn", F.explode(listed_ids).alias("sample_id_requested"), *REQUEST_DETAILS
     )
     linked = lookup_join(shipped, statuses, ["sample_id_requested"], "left", "manifest_rid")
-    much_shipped = HotKeys(shipped, ["mrn", "sample_id_requested"])
-    linked = much_shipped.join(linked, requests, "left", "manifest_rid", lookup_id="request_rid")
+    busy = busy or multiplying_keys([shipped, samples_selected], ["mrn"])
+    shipment = F.struct("call_rid", "manifest_rid")
+    linked = tiled_join(linked, requests, ["mrn", "sample_id_requested"], "left", shipment, "request_rid", busy)
     sample = ("mrn", "study_id", "ch_status", "sample_id_requested", "sample_id_germline")
     return linked.select("call_rid", "manifest_rid", "request_rid", *sample, *REQUEST_DETAILS)
 

@@ -11,7 +11,7 @@ from cohortloom.concurrency import run_together
 from cohortloom.functions.formatting import is_significant
 from cohortloom.models.design import columns_of
 from cohortloom.operators.reshape import literal_table, stack_tagged
-from cohortloom.plans.cleaning.analysis import ROW_KEY, build_analysis_table, read_analysis_inputs
+from cohortloom.plans.cleaning.analysis import ROW_KEY, with_analysis_table
 from cohortloom.plans.codebook import MODELLED_GENES, SLICE_MEASURES
 from cohortloom.plans.describe.boxes import composition_boxes
 from cohortloom.plans.describe.headings import LABELLED_VARIABLES, list_headings
@@ -89,7 +89,7 @@ def study_report(
 
     A given output folder must hold that snapshot, which is only read. Without one, it is first built in a new folder.
     """
-    snapshots = _with_analysis_table(spark, input_dir, output_dir, run_date)
+    snapshots = with_analysis_table(spark, input_dir, output_dir, run_date)
     return report_on_snapshot(spark, input_dir, snapshots.folder, snapshots.run_date, outside_carriers)
 
 
@@ -97,20 +97,11 @@ def report_labels(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: dt.date | None = None
 ) -> DataFrame:
     """Publish only the report's side tables: the labels of its variables and the sizes of its groups."""
-    snapshots = _with_analysis_table(spark, input_dir, output_dir, run_date)
+    snapshots = with_analysis_table(spark, input_dir, output_dir, run_date)
     features, _ = _features_and_calls(snapshots, input_dir, HEADING_COLUMNS, outside_carriers=False)
     return _publish_headings(features, snapshots)
 
 
-def _with_analysis_table(
-    spark: SparkSession, input_dir: str, output_dir: str | None, run_date: dt.date | None
-) -> Snapshots:
-    snapshots = Snapshots(spark, output_dir, run_date)
-    if not output_dir:
-        snapshots.save("analysis_table", build_analysis_table(**read_analysis_inputs(spark, input_dir)))
-    return snapshots
-
-
 def _features_and_calls(
     snapshots: Snapshots, input_dir: str, columns: Iterable[str], outside_carriers: bool
 ) -> tuple[DataFrame, DataFrame]:

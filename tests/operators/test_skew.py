@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortloom.operators.skew import HotKeys, lookup_join
+from cohortloom.operators.fan_out import multiplying_keys, tiled_join
+from cohortloom.operators.skew import lookup_join
 from tests.support.compare import assert_rows
 from tests.support.settings import NO_BROADCAST, settings
 
@@ -27,7 +28,16 @@ def test_salting_changes_no_row(rows, lookup, short_segments, how):
 def test_keys_that_are_hot_in_the_lookup_or_on_both_sides_change_no_row(spark, rows, short_segments, how):
     keys = "CASE WHEN id < 20 THEN 0 WHEN id < 900 THEN 1500 WHEN id < 920 THEN 1501 WHEN id < 1100 THEN id END AS key"
     crowded = spark.range(1200).selectExpr(keys, "id AS value")
-    assert_rows(HotKeys(rows, ["key"]).join(rows, crowded, how, lookup_id="value"), rows.join(crowded, "key", how))
+    assert_rows(tiled_join(rows, crowded, ["key"], how, "rid", "value"), rows.join(crowded, "key", how))
+
+
+def test_a_key_is_judged_by_the_product_of_its_counts_in_all_tables(spark):
+    # Key 0 has 20 rows in each table, and key 1 has 5,000 in just one. Nulls in later tables match nothing.
+    few = spark.range(40).selectExpr("if(id < 20, 0, NULL) AS key")
+    many = spark.range(5020).selectExpr("if(id < 20, 0, 1) AS key")
+    assert not multiplying_keys([few, many, few], ["key"]).exist
+    hot = multiplying_keys([few, many, few, few, few], ["key"])
+    assert_rows(few.union(many).where(hot.is_hot).distinct(), [(0,)])
 
 
 def test_a_hot_key_and_the_null_key_reach_every_task(spark, rows, lookup, short_segments):
@@ -40,3 +50,5 @@ def test_a_hot_key_and_the_null_key_reach_every_task(spark, rows, lookup, short_
 def test_keys_that_would_hash_differently_are_refused(rows, lookup, short_segments):
     with pytest.raises(ValueError, match="same types"):
         lookup_join(rows, lookup.selectExpr("int(key) AS key"), ["key"])
+    with pytest.raises(ValueError, match="same types"):
+        tiled_join(rows, lookup.selectExpr("int(key) AS key", "value"), ["key"], "left", "rid", "value")
