@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.concurrency import run_together
+from cohortloom.functions.columns import ColumnLike
 from cohortloom.functions.text import null_if
 from cohortloom.operators.columns import find_columns, map_columns, null_non_finite
 from cohortloom.operators.ordered import OrderedGroups
@@ -17,6 +18,8 @@ from cohortloom.scratch import checkpoint
 from cohortloom.sources.schemas import Columns
 
 NULL_TOKEN = "NA"
+LONG_FILE_BYTES = 2**20
+RECORDS_PER_PIECE = 256
 
 # Standard quoting, with nothing trimmed, no line break rewritten and no digit dropped.
 DIALECT = {
@@ -32,6 +35,7 @@ DIALECT = {
 
 # RFC 4180. The quantifiers are possessive so that a very long field cannot exhaust the stack.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
+_PIECE = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_PIECE}}}+"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 _WHOLE_NUMBER = r"^[0-9]{1,18}\z"
@@ -63,19 +67,25 @@ def read_csv_copy(spark: SparkSession, folder: str, schema: StructType | str) ->
     return map_columns(rows, find_columns(rows, dtype="string"), lambda text: null_if(text, ""))
 
 
-def parse_csv_files(files: DataFrame, columns: Columns) -> DataFrame:
+def parse_csv_files(files: DataFrame, columns: Columns, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
     """One typed row per record of each file's `content`: file_name, record_no, the declared columns and is_bad.
 
     Spark's own reader matches columns by position under one header, whereas every delivery has its
     own header in its own order. So records are split here, and fields are found by header name.
     Fields are trimmed; '' and NA are null. A record is bad if a value does not convert, which
     leaves it null, or if it has another number of fields than the header.
+
+    The task that reads a file only cuts it into pieces of whole records, in one quick pass. The pieces of a file
+    beyond `long_file_bytes` are dealt to all tasks, which split and type them. Other files are not shuffled.
     """
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
+    is_long = F.octet_length("content") > long_file_bytes
+    n_partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _pieces(files.where(is_long), columns).repartitionById(n_partitions, _turn(n_partitions))
     records = (
-        files.select("file_name", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-        .transform(_with_layout, F.get("records", 0), columns)
-        .select("file_name", "width", "at", F.posexplode_outer("records").alias("record_no", "record"))
+        _pieces(files.where(~is_long), columns)
+        .union(dealt)
+        .select("file_name", "width", "at", "piece_no", F.posexplode_outer(_matches("piece", _RECORD)))
+        .withColumns({"record_no": F.col("piece_no") * RECORDS_PER_PIECE + F.col("pos"), "record": F.col("col")})
     )
     return _typed(records.where("record_no > 0"), columns)
 
@@ -107,6 +117,24 @@ def parse_csv_lines(lines: DataFrame, columns: Columns) -> DataFrame:
     return _typed(long_files.join(records.where("record_no > 0"), layouts, spread_by="record_no"), columns)
 
 
+def _pieces(files: DataFrame, columns: Columns) -> DataFrame:
+    """Each numbered `piece` of each file, with the file's layout."""
+    return (
+        files.select("file_name", _matches(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), _PIECE).alias("pieces"))
+        .transform(_with_layout, F.regexp_extract(F.get("pieces", 0), _RECORD, 0), columns)
+        .select("file_name", "width", "at", F.posexplode_outer("pieces").alias("piece_no", "piece"))
+    )
+
+
+def _turn(n_partitions: int) -> Column:
+    """A file's pieces go round the partitions, starting from one that its name picks."""
+    return F.pmod(F.hash("file_name").cast("long") + F.col("piece_no"), F.lit(n_partitions)).cast("int")
+
+
+def _matches(text: ColumnLike, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
 def _with_layout(files: DataFrame, header: Column, columns: Columns) -> DataFrame:
     """Add the header's `width` and, in the struct `at`, each declared column's place from 1, or 0 if it is missing."""
     places = F.struct(*[F.array_position("header", name).cast("int").alias(name) for name in columns])

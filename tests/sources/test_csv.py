@@ -5,8 +5,11 @@ import datetime as dt
 import io
 import itertools
 import math
+from collections import Counter
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from cohortloom.operators.reshape import literal_table
 from cohortloom.sources.csv_files import parse_csv_files, read_csv_copy, write_csv_copies
 from cohortloom.sources.deliveries import read_requests
@@ -51,6 +54,21 @@ def test_delivered_files_parse_as_a_standard_writer_wrote_them(spark):
     assert_rows(parse(spark, content.getvalue(), {"a": "string", "b": "string"}), expected)
 
 
+def test_one_long_file_in_a_cell_is_typed_by_all_tasks_and_short_ones_stay_put(spark):
+    texts = AWKWARD_TEXTS * 20
+    long = io.StringIO()
+    csv.writer(long, lineterminator="\r\n\n").writerows([("a", "n"), *[(text, n) for n, text in enumerate(texts, 1)]])
+    contents = [("long", long.getvalue()), ("short", "n\n" + "7\n" * 1000)]
+    files = literal_table(spark, contents, "file_name string, content string").repartition(1)
+    records = parse_csv_files(files, {"n": "int", "a": "string"}, long_file_bytes=10_000)
+    expected = [("long", n, n, text.strip(" ") or None, False) for n, text in enumerate(texts, 1)]
+    assert_rows(records, [*expected, *[("short", n, 7, None, False) for n in range(1, 1001)]])
+
+    made = Counter(records.select("file_name", F.spark_partition_id()).collect())
+    shares = {name: [count for (file_name, _), count in made.items() if file_name == name] for name, _ in contents}
+    assert len(shares["long"]) == 8 and max(shares["long"]) < 1.2 * len(texts) / 8 and shares["short"] == [1000]
+
+
 def test_a_loose_file_that_many_tasks_read_parses_as_it_does_whole(spark, tmp_path, any_segments):
     written = io.StringIO()
     csv.writer(written).writerows([("b", "x\ny", "a"), *[(text, "\n\n", text) for text in AWKWARD_TEXTS]])
