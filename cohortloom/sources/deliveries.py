@@ -3,19 +3,21 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.columns import sort_key
 from cohortloom.functions.text import extract
 from cohortloom.operators.joins import broadcast_if_short
-from cohortloom.operators.reshape import literal_table
 from cohortloom.scratch import checkpoint
 from cohortloom.sources import files
 from cohortloom.sources.csv_files import parse_csv_files, parse_csv_lines
 from cohortloom.sources.extracts import read_extract
 from cohortloom.sources.schemas import Columns
 
+# The scheme and authority of a URI, which Spark does not always spell alike.
+_STORE = "^[^:/]+:(//[^/]*)?"
+
 
 def read_workbooks(spark: SparkSession, folder: str, kinds: Sequence[str]) -> DataFrame:
     """The extract `workbooks` in `folder`, or else the xlsx files in and below it.
@@ -35,6 +37,13 @@ def read_requests(spark: SparkSession, folder: str, columns: Columns) -> DataFra
     return parse_csv_lines(_loose_lines(spark, folder, "csv"), columns)
 
 
+def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` and `delivered_on` of the files that `read_requests` reads."""
+    is_gathered = files.exists(spark, f"{folder}/request_files.parquet")
+    found = read_extract(spark, folder, "request_files") if is_gathered else _loose_files(spark, folder, "csv")
+    return found.select("file_name", "delivered_on")
+
+
 def new_deliveries(deliveries: DataFrame, seen: DataFrame) -> DataFrame | None:
     """The deliveries whose `file_name` is not in `seen`, or None if there are none.
 
@@ -53,10 +62,8 @@ def new_deliveries(deliveries: DataFrame, seen: DataFrame) -> DataFrame | None:
 def _loose_lines(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """Rows of file_name, a `place` that ascends within the file, and a `line`. Spark drops a byte-order mark."""
     found = _reader(spark, extension).text(folder, lineSep="\n")
-    # The path is a URI, in which a plus sign does not stand for a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return found.select(
-        F.substr(path, F.lit(len(files.qualified(spark, folder)) + 2)).alias("file_name"),
+        _name_within(spark, folder, F.col("_metadata.file_path")),
         sort_key(["_metadata.file_block_start", F.monotonically_increasing_id()]).alias("place"),
         F.make_valid_utf8("value").alias("line"),
     )
@@ -67,14 +74,18 @@ def _reader(spark: SparkSession, extension: str) -> DataFrameReader:
 
 
 def _loose_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """Rows of file_name (relative to the folder), delivered_on (its last change) and content."""
+    """Rows of file_name (relative to the folder), delivered_on (its last change; null if it is empty) and content."""
     found = _reader(spark, extension).load(folder, "binaryFile")
-    prefix = files.qualified(spark, folder) + "/"
-    named = found.selectExpr(
-        f"substr(path, {len(prefix) + 1}) AS file_name", "to_date(modificationTime) AS delivered_on", "content"
-    )
-    # Spark gives no row for a file of no bytes, and an empty delivery must be reported. Hidden files are none.
-    is_delivery = re.compile(rf"([^._/][^/]*/)*[^._/][^/]*\.({extension}|{extension.upper()})").fullmatch
-    names = filter(is_delivery, (path.removeprefix(prefix) for path in files.empty_files(spark, folder)))
-    empty = literal_table(spark, [(name, b"") for name in names], "file_name string, content binary")
-    return named.unionByName(empty, allowMissingColumns=True)
+    file_name = _name_within(spark, folder, F.col("_metadata.file_path"))
+    filled = found.select(file_name, F.to_date("modificationTime").alias("delivered_on"), "content")
+    # An empty delivery must be reported too. Finding those opens no file.
+    listed = files.listed_files(found).select(_name_within(spark, folder, F.col("uri")))
+    empty = checkpoint(listed.join(filled.select("file_name"), "file_name", "left_anti"))
+    return filled.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+
+
+def _name_within(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """A file's URI as its `file_name`, relative to the folder. A plus sign in a URI does not stand for a space."""
+    path = F.url_decode(F.replace(F.regexp_replace(uri, _STORE, ""), F.lit("+"), F.lit("%2B")))
+    folder_path = re.sub(_STORE, "", files.qualified(spark, folder)).rstrip("/")
+    return F.substr(path, F.lit(len(folder_path) + 2)).alias("file_name")

@@ -1,7 +1,5 @@
 """Folders on whatever file system Spark writes to, and tables that say when they are complete."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -44,14 +42,17 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getName() for child in children if file_system.exists(child.suffix(f"/{COMPLETE_MARKER}")))
 
 
-def empty_files(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The full names of the files of no bytes in and below `folder`. The listing is streamed, not kept."""
-    file_system, location = _locate(spark, folder)
-    listing = file_system.listFiles(location, True)
-    while listing.hasNext():
-        status = listing.next()
-        if not status.getLen():
-            yield status.getPath().toString()
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file behind a scan, even of the empty ones, for which Spark gives no row.
+
+    Spark has listed them for the scan already, in tasks where there are many folders. That listing is
+    handed to tasks within the JVM, so the store is not asked again and no name passes through Python.
+    """
+    spark, context = scan.sparkSession, scan.sparkSession.sparkContext
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    dealt = context._jsc.sc().parallelize(uris, context.defaultParallelism, as_text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(dealt, as_text).toDF(), spark).toDF("uri")
 
 
 def write_table(frame: DataFrame, parent: str, name: str) -> DataFrame:

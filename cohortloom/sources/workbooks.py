@@ -53,8 +53,8 @@ def decode_rows(files: DataFrame, only: Sheet | None = None, last_row: int = LAS
     empty. `lookup_name` is the sheet's trimmed name, on the one sheet that the name selects: an exact
     match, else the first. An unreadable file gives a single row, with the reason in `error`.
 
-    `only` and `last_row` spare the work of handing over rows that are not wanted. Damage anywhere in a
-    file still makes it unreadable.
+    `only` and `last_row` spare the work of decoding cells that are not wanted. A wrong checksum or broken
+    XML in any sheet still makes the file unreadable.
     """
     slots = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < slots:
@@ -132,20 +132,13 @@ def _decode_batches(
 
 def _decode_file(only: Sheet | None, last_row: int, content: bytes) -> Iterator[tuple]:
     try:
-        workbook = decode_workbook(content)
+        workbook = decode_workbook(content, only and only.matches, last_row)
     except DECODING_ERRORS as error:
         yield f"{type(error).__name__}: {error}" if content else "The file is empty", *[None] * 6
         return
-    taken = {name for name, _ in workbook.sheets}
-    for sheet_no, (name, rows) in enumerate(workbook.sheets, 1):
-        trimmed = name.strip(" ")
-        lookup_name = trimmed if trimmed == name or trimmed not in taken else None
-        taken.add(trimmed)
-        if only and not only.matches(lookup_name, sheet_no):
-            continue
+    for *sheet, rows in workbook.sheets:
         headers = {cell.column_no: cell.text_value for cell in rows.setdefault(1, []) if cell.cell_type == "text"}
         names = dict(zip(headers, clean_names(headers.values()), strict=True))
         for row_no, cells in rows.items():
-            if row_no <= last_row:
-                named_cells = [(*cell, names.get(cell.column_no)) for cell in cells]
-                yield None, workbook.counts_from_1904, sheet_no, name, lookup_name, row_no, named_cells
+            named_cells = [(*cell, names.get(cell.column_no)) for cell in cells]
+            yield None, workbook.counts_from_1904, *sheet, row_no, named_cells

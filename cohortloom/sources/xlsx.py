@@ -6,15 +6,17 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 # What a damaged archive, damaged XML or a dangling pointer between their parts can raise.
 DECODING_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    expat.ExpatError,
     EOFError,
     LookupError,
     OSError,
@@ -35,15 +37,33 @@ class Cell(NamedTuple):
     number_value: float | None
 
 
+class Worksheet(NamedTuple):
+    """A sheet's place from 1, its name, and its cells by row number.
+
+    `lookup_name` is the trimmed name, on the one sheet that this selects: an exact match, else the first.
+    """
+
+    sheet_no: int
+    name: str
+    lookup_name: str | None
+    rows: dict[int, list[Cell]]
+
+
 class Workbook(NamedTuple):
-    """The sheets in tab order, each a name and its cells by row number, and the date system."""
+    """The wanted sheets in tab order, and the date system."""
 
-    sheets: list[tuple[str, dict[int, list[Cell]]]]
+    sheets: list[Worksheet]
     counts_from_1904: bool
 
 
-def decode_workbook(content: bytes) -> Workbook:
-    """Read a whole file, or raise one of `DECODING_ERRORS`."""
+def decode_workbook(
+    content: bytes, is_wanted: Callable[[str | None, int], bool] | None = None, last_row: int = LAST_ROW
+) -> Workbook:
+    """Read a file, or raise one of `DECODING_ERRORS`.
+
+    Cells are built only up to `last_row`, and for the sheets that `is_wanted` accepts by lookup name and number.
+    The rest is still checked for checksum errors and broken XML, which takes a fraction of the time.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         main_part = _related_parts(archive, "")["officeDocument"]
         parts = _related_parts(archive, main_part)
@@ -52,14 +72,27 @@ def decode_workbook(content: bytes) -> Workbook:
         if "sharedStrings" in parts:
             shared = [_rich_text(item) for item in ElementTree.fromstring(archive.read(parts["sharedStrings"]))]
         sheets = []
-        for sheet in book.iterfind("{*}sheets/{*}sheet"):
-            attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-            with archive.open(parts[attributes["id"]]) as source:
-                sheets.append((attributes["name"], dict(_rows(source, shared))))
+        for sheet_no, (name, lookup_name, part_id) in enumerate(_tabs(book), 1):
+            with archive.open(parts[part_id]) as source:
+                if is_wanted is None or is_wanted(lookup_name, sheet_no):
+                    sheets.append(Worksheet(sheet_no, name, lookup_name, dict(_rows(source, shared, last_row))))
+                else:
+                    expat.ParserCreate(namespace_separator="}").ParseFile(source)
     is_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
     return Workbook(sheets, is_1904)
 
 
+def _tabs(book: ElementTree.Element) -> Iterator[tuple[str, str | None, str]]:
+    """Each sheet's name, lookup name and relationship id."""
+    sheets = book.findall("{*}sheets/{*}sheet")
+    taken = {sheet.get("name") for sheet in sheets}
+    for sheet in sheets:
+        attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
+        name, trimmed = attributes["name"], attributes["name"].strip(" ")
+        yield name, trimmed if trimmed == name or trimmed not in taken else None, attributes["id"]
+        taken.add(trimmed)
+
+
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The paths of the parts that `part` points to, by relationship id and by kind."""
     folder, name = posixpath.split(part)
@@ -70,7 +103,7 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _rows(source: IO[bytes], shared: list[str]) -> Iterator[tuple[int, list[Cell]]]:
+def _rows(source: IO[bytes], shared: list[str], last_row: int) -> Iterator[tuple[int, list[Cell]]]:
     """Rows and cells without an address follow the one before them."""
     row_no = 0
     for _, row in ElementTree.iterparse(source):
@@ -78,11 +111,13 @@ def _rows(source: IO[bytes], shared: list[str]) -> Iterator[tuple[int, list[Cell
             continue
         namespace = row.tag[:-3]
         row_no = int(row.get("r", row_no + 1))
+        if not 0 < row_no <= LAST_ROW:
+            raise ValueError(f"Row {row_no} is out of range")
         column_no = 0
         cells = []
-        for cell in row.findall(f"{namespace}c"):
+        for cell in row.findall(f"{namespace}c") if row_no <= last_row else ():
             column_no = _column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
-            if not (0 < row_no <= LAST_ROW and 0 < column_no <= LAST_COLUMN):
+            if not 0 < column_no <= LAST_COLUMN:
                 raise ValueError(f"Cell address out of range in row {row_no}")
             if value := _value(cell, namespace, shared):
                 cells.append(Cell(column_no, *value))

@@ -3,7 +3,11 @@
 import datetime as dt
 import random
 
+import pytest
+
 from cohortloom.operators.reshape import literal_table
+from cohortloom.sources import xlsx
+from cohortloom.sources.deliveries import read_workbooks
 from cohortloom.sources.workbooks import Sheet, cell_values, decode_rows, header_names, typed_rows, unreadable_files
 from tests.support.compare import assert_rows
 from tests.support.workbooks import build_workbook
@@ -47,6 +51,30 @@ def test_a_damaged_file_gives_a_reason_and_no_cells(spark):
     assert_rows(cell_values(rows).select("file_name"), [("sound",)])
 
 
+def test_unwanted_sheets_and_rows_are_checked_but_not_decoded(monkeypatch):
+    decoded, value = [], xlsx._value
+    monkeypatch.setattr(xlsx, "_value", lambda *cell: decoded.append(cell) or value(*cell))
+    sheets = {"Other": [["a", "b"]] * 50, " Data": [["c"]] * 50}
+    (sheet,) = xlsx.decode_workbook(build_workbook(sheets), Sheet({}, "Data").matches, last_row=3).sheets
+    assert sheet[:3] == (2, " Data", "Data") and list(sheet.rows) == [1, 2, 3] and len(decoded) == 3
+    with pytest.raises(xlsx.DECODING_ERRORS):
+        xlsx.decode_workbook(build_workbook(sheets | {"Torn": "<row>"}), Sheet({}, "Data").matches)
+
+
+def test_empty_loose_files_are_reported_without_a_call_to_the_jvm_per_file(spark, tmp_path, monkeypatch):
+    contents = {f"site {n % 40}+é/100% {n}.xlsx": b"x" * (n % 2) for n in range(2000)}
+    for name, content in (contents | {"_hidden.xlsx": b"", "notes.txt": b""}).items():
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_bytes(content)
+    calls, client = [], spark.sparkContext._gateway._gateway_client
+    send = client.send_command
+    with monkeypatch.context() as patch:
+        patch.setattr(client, "send_command", lambda *command, **options: calls.append(1) or send(*command, **options))
+        workbooks = read_workbooks(spark, str(tmp_path / "in box"), ["calls"])
+    assert 0 < len(calls) < len(contents)
+    assert_rows(workbooks.select("file_name", "content"), list(contents.items()))
+
+
 def test_no_flipped_byte_stops_the_job(spark):
     rng = random.Random(1)
     sound = build_workbook({"Data": [["a", 1]]})
