@@ -47,19 +47,24 @@ def build_feature_table(
     columns = list(dict.fromkeys(columns or (*rows.columns, *derived)))
 
     busy, row_key = busy or HotKeys(analysis, ["mrn"]), F.struct(*ROW_KEY)
-    profiles = mutation_profiles(calls)
+    profiles = _narrowed(mutation_profiles(calls), ["mrn", "statuses", "n_mutations", *columns])
+    if outside_carriers or "variants" in columns:
+        profiles = columnar_copy(profiles)
     rows = busy.join(with_composition(rows), profiles.drop("variants"), "left", row_key)
+
+    tiled = [name for column, name in TERTILE_COLUMNS.items() if column in columns]
+    scaled = [name for column, name in SCALED_COLUMNS.items() if column in columns]
+    keys = ROW_KEY if tiled or "variants" in columns else ()
+    cohort = _narrowed(rows, ["mrn", "statuses", *columns, *scaled, *tiled, *keys])
+    if tiled or scaled:
+        cohort = columnar_copy(cohort) if tiled else checkpoint(cohort)
+    rows = scale_by_sd(with_tiles(cohort, tiled, ROW_KEY), scaled)
     if "variants" in columns:
         # A patient's variants have no bound, so they join last, and are not stored with each row on the way.
-        rows = _with_cohort_statistics(rows, [*columns, *ROW_KEY])
         rows = busy.join(rows, profiles.select("mrn", "variants"), "left", row_key)
-    else:
-        rows = _with_cohort_statistics(rows, columns)
     if outside_carriers:
-        carriers = profiles.where("n_mutations IS NOT NULL").selectExpr("mrn", *CARRIER_COLUMNS)
-        # Spark would move an anti-join below the aggregate, to where a patient may have any number of calls.
-        in_study = rows.groupBy("mrn").agg(F.count("*").alias("n_rows"))
-        outside = carriers.join(in_study, "mrn", "left").where("n_rows IS NULL")
+        carriers = _narrowed(profiles.where("n_mutations IS NOT NULL"), ["mrn", *CARRIER_COLUMNS])
+        outside = carriers.join(cohort.select("mrn").distinct(), "mrn", "left_anti")
         rows = stack([rows, outside.withColumn("statuses", F.expr("array(string(NULL))"))])
     features = rows.withColumn("ch_status", F.explode("statuses"))
     return annotate(features.select(*columns), FEATURE_LEVELS, FEATURE_LABELS)
@@ -91,12 +96,5 @@ def feature_table(spark: SparkSession, input_dir: str, outside_carriers: bool =
     return read_features(spark, input_dir, None, outside_carriers)
 
 
-def _with_cohort_statistics(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Narrow `rows` to what `columns` need, and add the tertiles and scales among them."""
-    tiled = [name for column, name in TERTILE_COLUMNS.items() if column in columns]
-    scaled = [name for column, name in SCALED_COLUMNS.items() if column in columns]
-    needed = {"mrn", "statuses", *columns, *scaled, *tiled, *(ROW_KEY if tiled else ())}
-    rows = rows.select(*[name for name in rows.columns if name in needed])
-    if tiled or scaled:
-        rows = columnar_copy(rows) if tiled else checkpoint(rows)
-    return scale_by_sd(with_tiles(rows, tiled, ROW_KEY), scaled)
+def _narrowed(rows: DataFrame, needed: list[str]) -> DataFrame:
+    return rows.select(*[name for name in rows.columns if name in needed])
