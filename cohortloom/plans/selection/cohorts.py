@@ -48,6 +48,12 @@ def build_scan_cohorts(base: DataFrame, scans: DataFrame, imaging_types: DataFra
     return chosen.join(details, "registry_rid").select(*chosen.columns, *details.drop("registry_rid").columns)
 
 
+def build_cohorts(extracts: dict[str, DataFrame]) -> DataFrame:
+    """Both scan cohorts, computed from the extracts at once and without publishing anything."""
+    base = checkpoint(build_base_cohort(*[extracts[table] for table in BASE_INPUTS]))
+    return checkpoint(build_scan_cohorts(base, extracts["scans"], extracts["imaging_types"]))
+
+
 def outline_cohorts(
     registry: DataFrame, biobank: DataFrame, ht_wt: DataFrame, scans: DataFrame, imaging_types: DataFrame
 ) -> DataFrame:
