@@ -88,6 +88,16 @@ class OrderedGroups:
         segments = self._summarise_segments(rows, {name: F.sum(name) for name in amounts}, outside)
         return self._attach(local, segments).withColumns(corrected).drop(SEGMENT, *outside)
 
+    def running_minimum(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add, under `name`, the least non-null `value` up to and including each row."""
+        window = self._within_segment(self._order).rowsBetween(*_UP_TO_HERE)
+        local = self.with_segments(rows).withColumn(name, F.min(value).over(window))
+        if not self.has_long_groups:
+            return local.drop(SEGMENT)
+        before = F.min(value).over(self._across_segments(F.asc(SEGMENT)).rowsBetween(*_BEFORE_HERE))
+        segments = self._summarise_segments(rows, {value: F.min(value)}, {"_before": before})
+        return self._attach(local, segments).withColumn(name, F.least(name, "_before")).drop(SEGMENT, "_before")
+
     def neighbours(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
         """For each value, add `<name>_previous` and `<name>_next`: the nearest non-null one each way.
 

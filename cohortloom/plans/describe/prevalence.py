@@ -17,14 +17,18 @@ from cohortloom.scratch import checkpoint
 from cohortloom.sources.snapshots import Snapshots
 
 
+def with_carried_items(patients: DataFrame, calls: DataFrame) -> DataFrame:
+    """Repeat each patient's one row for every distinct `item` that they carry, of `kind` 'gene' or 'variant'."""
+    carried = calls.unpivot("mrn", ["gene", "variant"], "kind", "item").where("item IS NOT NULL").distinct()
+    return HotKeys(calls, ["mrn"]).join(carried, patients, spread_by="item")
+
+
 def count_carriers(features: DataFrame, calls: DataFrame) -> DataFrame:
     """Per gene and per variant: the feature rows and the distinct patients that carry it."""
     rows_per_patient = checkpoint(features.groupBy("mrn").agg(F.count("*").alias("n_rows")))
     n_total = F.lit(rows_per_patient.agg(F.sum("n_rows")).first()[0]).cast("bigint")
-    carried = calls.unpivot("mrn", ["gene", "variant"], "kind", "item").where("item IS NOT NULL").distinct()
     return (
-        HotKeys(calls, ["mrn"])
-        .join(carried, rows_per_patient, spread_by="item")
+        with_carried_items(rows_per_patient, calls)
         .groupBy("kind", "item")
         .agg(F.sum("n_rows").alias("n"), F.count("*").alias("n_patients"))
         .withColumns({"n_total": n_total, "percent": percent("n", n_total)})
