@@ -27,8 +27,13 @@ CALL_INPUTS = ("ch_calls", "manifest")
 
 
 def newest_calls(ch_calls: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The newest release with one row per call and patient, and `variant` named as <gene>_<change>."""
-    return lookup_join(release(ch_calls, "newest"), sample_owners(manifest), ["source_sample_id"]).select(
+    """`link_calls` for the lab's newest release."""
+    return link_calls(release(ch_calls, "newest"), manifest)
+
+
+def link_calls(calls: DataFrame, manifest: DataFrame) -> DataFrame:
+    """One row per call and patient, with `variant` named as <gene>_<change>."""
+    return lookup_join(calls, sample_owners(manifest), ["source_sample_id"]).select(
         "rid",
         "mrn",
         "source_sample_id",

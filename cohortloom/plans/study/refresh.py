@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.concurrency import run_together
-from cohortloom.operators.ordered import OrderedGroups
 from cohortloom.operators.reshape import stack
-from cohortloom.operators.skew import lookup_join
 from cohortloom.plans.codebook import COHORTS
-from cohortloom.plans.ingest.landing import land, read_landed
+from cohortloom.plans.ingest.appending import LandedWorkbooks
 from cohortloom.plans.ingest.workbooks import KINDS
-from cohortloom.plans.selection.cohorts import BASE_INPUTS, SELECTION_INPUTS, build_base_cohort, build_scan_cohorts
-from cohortloom.scratch import checkpoint, output_folder
+from cohortloom.plans.selection.cohorts import SELECTION_INPUTS, build_cohorts
+from cohortloom.scratch import checkpoint
 from cohortloom.sources.deliveries import read_workbooks
 from cohortloom.sources.extracts import read_extracts
 from cohortloom.sources.snapshots import Snapshots
-from cohortloom.sources.xlsx import LAST_ROW
 
 EXTENDED_TABLES = ("registry", "biobank", "ht_wt", "scans")
 MEMBER = ("cohort", "mrn")
@@ -33,30 +30,6 @@ COMPARED_COLUMNS = (
 )
 
 
-def extend_extracts(extracts: dict[str, DataFrame], workbooks: DataFrame, landed: str) -> dict[str, DataFrame]:
-    """The extracts with the rows that were landed from the workbooks in the folder `landed`.
-
-    Landed rows get a `rid` after all others, by delivery date, file name and sheet row, so the order of
-    loading does not matter. A landed tumour replaces all earlier rows of its patient and tumour id.
-    """
-    files = workbooks.select("file_name", "delivered_on", F.lit(1).alias("files"), F.lit(True).alias("is_delivery"))
-    in_order = OrderedGroups(files, ["is_delivery"], ["delivered_on", "file_name"]).running_totals(files, ["files"])
-    numbered = checkpoint(in_order.select("file_name", (F.col("files_so_far") * LAST_ROW).alias("first_row")))
-
-    additions = {}
-    for table in EXTENDED_TABLES:
-        last_rid = extracts[table].agg(F.zeroifnull(F.max("rid"))).scalar()
-        rows = read_landed(workbooks.sparkSession, landed, table).join(numbered, "file_name")
-        rid = last_rid + F.col("first_row") + F.col("row_no")
-        additions[table] = rows.withColumn("rid", rid).select(extracts[table].columns)
-    extended = extracts | {table: extracts[table].union(rows) for table, rows in additions.items()}
-
-    tumour = ["mrn", "tumor_id"]
-    latest = additions["registry"].groupBy(*tumour).agg(F.max("rid").alias("latest_rid"))
-    registry = lookup_join(extended["registry"], latest, tumour, "left").where("rid = coalesce(latest_rid, rid)")
-    return extended | {"registry": checkpoint(registry.select(extracts["registry"].columns))}
-
-
 def compare_cohorts(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each member of either, as 'added', 'dropped', 'changed' or 'same', with their newest details."""
     details = F.struct(*COMPARED_COLUMNS)
@@ -76,17 +49,12 @@ def cohort_refresh(
     snapshots = Snapshots(spark, output_dir, run_date)
 
     def refresh() -> DataFrame:
-        landed = output_folder(spark, None)
-        problems = land(workbooks, landed).where("status != 'loaded'").select("file_name", "target", "status")
-        cohorts = _select(extend_extracts(extracts, workbooks, landed))
+        landed = LandedWorkbooks(workbooks)
+        extended = landed.extend(extracts, EXTENDED_TABLES)
+        cohorts = build_cohorts(extended | {"registry": checkpoint(extended["registry"])})
         by_type = {f"refreshed_{cohort}_cohort": cohorts.where(F.col("cohort") == cohort) for cohort in COHORTS}
-        stored = snapshots.save_all(by_type | {"refresh_problems": problems})
+        stored = snapshots.save_all(by_type | {"refresh_problems": landed.problems})
         return stack(stored[table] for table in by_type)
 
-    cohorts = run_together(spark, {"old": lambda: _select(extracts), "new": refresh})
+    cohorts = run_together(spark, {"old": lambda: build_cohorts(extracts), "new": refresh})
     return snapshots.save("cohort_changes", compare_cohorts(**cohorts))
-
-
-def _select(extracts: dict[str, DataFrame]) -> DataFrame:
-    base = checkpoint(build_base_cohort(*[extracts[table] for table in BASE_INPUTS]))
-    return checkpoint(build_scan_cohorts(base, extracts["scans"], extracts["imaging_types"]))
