@@ -157,9 +157,7 @@ def summarise_runs(docs: DataFrame) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Encode every document to SentencePiece ids with an end id, decode those, and give digests of both."""
-    pieces = recipe.sentence_pieces()
-    encoded = pieces.encode(_documents(spark, input_dir), add_end=True).drop("text")
-    return pieces.decode(encoded).select(
+    return recipe.sentence_pieces().round_trip(_documents(spark, input_dir), add_end=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -8,6 +8,7 @@ and any difference stops the job. Nothing is shuffled.
 
 import re
 import sys
+from collections.abc import Callable
 from functools import partial
 from itertools import compress
 from pathlib import Path
@@ -15,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -23,11 +24,11 @@ from cohortloom.llm.agenda import SWALLOWED, PairAgenda
 from cohortloom.llm.frames import packed, text_or_empty, unpacked
 from cohortloom.llm.kernels import offsets_of
 from cohortloom.llm.shared import PerWorker
-from cohortloom.llm.words import text_function
+from cohortloom.llm.words import struct_array, text_function
 
 # How a vocabulary writes a space.
 SPACE_MARK = "▁"
-ENCODING_CHUNK_BYTES = 16 * 2**20
+ENCODING_CHUNK_BYTES = 8 * 2**20
 DECODING_CHUNK_ROWS = 1_024
 _SEGMENTS_AT_ONCE = 8_192
 # Texts that show how a model treats spaces, compatibility characters and characters that it has no piece for.
@@ -50,7 +51,6 @@ class SentencePieces:
         model = Path(path).read_bytes()
         strict = PieceCodec(model, check_whole_texts=True)
         strict.decode(strict.encode([probe.encode() for probe in _PROBES]))
-        self.begin_id, self.end_id = strict.library.bos_id(), strict.library.eos_id()
         self._build = partial(PieceCodec, model, check_whole_texts)
 
     def encode(self, docs: DataFrame, add_begin: bool = False, add_end: bool = False) -> DataFrame:
@@ -60,11 +60,22 @@ class SentencePieces:
         Each row is encoded alone, repeated or not, and no rows give none.
         """
         codec = PerWorker(docs.sparkSession, self._build)
-        encode = text_function(lambda texts: codec.get().encode(texts), "array<int>", ENCODING_CHUNK_BYTES)
-        before, after = ([F.lit(special)] for special in (self.begin_id, self.end_id))
-        own = encode(F.make_valid_utf8(text_or_empty()))
-        ids = F.concat(F.array(*before * add_begin), own, F.array(*after * add_end))
-        return unpacked(packed(docs, ids=ids), "ids")
+
+        def encode_texts(texts: list[bytes]) -> pa.Array:
+            return codec.get().encode(texts, add_begin, add_end)
+
+        return unpacked(packed(docs, ids=_of_text(encode_texts, "array<int>")), "ids")
+
+    def round_trip(self, docs: DataFrame, add_begin: bool = False, add_end: bool = False) -> DataFrame:
+        """`encode` and then `decode`, in one Python worker per task instead of two."""
+        codec = PerWorker(docs.sparkSession, self._build)
+
+        def there_and_back(texts: list[bytes]) -> pa.Array:
+            ids = codec.get().encode(texts, add_begin, add_end)
+            return struct_array(ids=ids, decoded=codec.get().decode(ids))
+
+        both = packed(docs, both=_of_text(there_and_back, "ids array<int>, decoded string"))
+        return unpacked(both.select("row", "both.*"), "ids", "decoded")
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the text that each row's `ids` spell, as `decoded`.
@@ -110,16 +121,21 @@ class PieceCodec:
         # The second half has each piece as it is spelt at the start of a text, less the space that encoding put there.
         self._surfaces = pa.array([*surfaces, *[surface[1:] for surface in surfaces]], pa.binary())
 
-    def encode(self, texts: list[bytes]) -> pa.ListArray:
-        """The ids of each UTF-8 text."""
+    def encode(self, texts: list[bytes], add_begin: bool = False, add_end: bool = False) -> pa.ListArray:
+        """The ids of each UTF-8 text, between the begin and end ids if asked."""
         segments, bounds = _segments(texts)
         numbered = segments.dictionary_encode()
         starts = range(0, len(numbered.dictionary) + 1, _SEGMENTS_AT_ONCE)
         merged = [self._merge(numbered.dictionary.slice(start, _SEGMENTS_AT_ONCE)) for start in starts]
         by_segment = pa.concat_arrays(merged).take(numbered.indices)
-        ids = pa.ListArray.from_arrays(by_segment.offsets.take(bounds), by_segment.values)
+        values, offsets = by_segment.values.to_numpy(), by_segment.offsets.to_numpy()[bounds]
+        if add_begin:
+            values, offsets = np.insert(values, offsets[:-1], self.library.bos_id()), offsets + np.arange(len(offsets))
+        if add_end:
+            values, offsets = np.insert(values, offsets[1:], self.library.eos_id()), offsets + np.arange(len(offsets))
+        ids = pa.ListArray.from_arrays(offsets, values)
         if self._check_whole_texts:
-            _compare(ids, self.library.encode([text.decode() for text in texts]))
+            _compare(ids, self.library.encode([text.decode() for text in texts], add_bos=add_begin, add_eos=add_end))
         return ids
 
     def decode(self, rows: pa.ListArray) -> pa.StringArray:
@@ -166,6 +182,10 @@ class PieceCodec:
         return merged
 
 
+def _of_text(measure: Callable[[list[bytes]], pa.Array], data_type: str) -> Column:
+    return text_function(measure, data_type, ENCODING_CHUNK_BYTES)(F.make_valid_utf8(text_or_empty()))
+
+
 def _segments(texts: list[bytes]) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The segments of all texts, each text led by one more space, and the offsets of each text's."""
     spaced = [text and b" " + text.replace(SPACE_MARK.encode(), b" ") for text in texts]

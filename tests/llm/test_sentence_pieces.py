@@ -74,9 +74,9 @@ def test_odd_rows_make_the_round_trip(spark, model_file, library, check_whole_te
     rows = [*[(seed, prose(200, seed)) for seed in range(20)], *odd_rows()]
     pieces = SentencePieces(model_file, check_whole_texts)
     docs = with_clashes(table(spark, rows)).withColumnsRenamed({"size": "ids", "key": "decoded"})
-    found = pieces.decode(pieces.encode(docs, add_begin=True, add_end=True))
     expected = [(doc_id, library.encode(text or "", add_bos=True, add_eos=True), text or "") for doc_id, text in rows]
-    assert_rows(found.select("doc_id", "ids", "decoded"), expected)
+    for found in (pieces.decode(pieces.encode(docs, True, True)), pieces.round_trip(docs, True, True)):
+        assert_rows(found.select("doc_id", "ids", "decoded"), expected)
 
 
 def test_null_ids_spell_nothing_and_foreign_ones_are_refused(spark, model_file, codec, library):
