@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, where none is set, `_scratch` in the session's warehouse."""
+    """The session's checkpoint folder or, where none is set, `_scratch` in the session's warehouse.
+
+    On a cluster, a warehouse on the local file system is refused, since the executors would not share it.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
+        if folder.startswith("file:") and not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

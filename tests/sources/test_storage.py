@@ -107,3 +107,9 @@ def test_scratch_goes_to_the_named_folder_or_else_to_the_warehouse():
     shared_folder(SimpleNamespace(sparkContext=context, conf=warehouse))
     shared_folder(SimpleNamespace(sparkContext=context, conf=warehouse | {"spark.checkpoint.dir": "hdfs:///shared"}))
     assert chosen == ["hdfs:///warehouse/_scratch", "hdfs:///shared"]
+
+
+def test_a_cluster_gets_no_scratch_on_one_machines_disk():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    with pytest.raises(ValueError, match="all executors share"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/home/warehouse"}))
