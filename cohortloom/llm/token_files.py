@@ -7,7 +7,7 @@ files in order. Every task writes its own pair of files, and only their sizes ar
 
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -25,6 +25,7 @@ from cohortloom.llm.words import text_chunks
 
 ENCODING_CHUNK_BYTES = 4 * 2**20
 READING_CHUNK_BYTES = 2 * 2**20
+MAX_OPEN_FILES = 256
 
 
 @dataclass(frozen=True)
@@ -65,11 +66,12 @@ class TokenFiles:
         places = range(reader, len(self.files), n_readers)
         indexes = [self._index(place) for place in places]
         firsts = offsets_of([len(index) - 1 for index in indexes])
+        opened = lru_cache(MAX_OPEN_FILES)(seekable)
         for record in np.random.default_rng([seed, reader]).permutation(firsts[-1]):
             which = np.searchsorted(firsts, record, side="right") - 1
             start, end = indexes[which][record - firsts[which] :][:2]
-            with seekable(_path(self.folder, self.files[places[which]][0], "records")) as file:
-                doc_id, ids = unframe(file.read_at(end - start, start))
+            file = opened(_path(self.folder, self.files[places[which]][0], "records"))
+            doc_id, ids = unframe(file.read_at(end - start, start))
             yield doc_id, np.frombuffer(ids, self.id_type)
 
     def _index(self, place: int) -> np.ndarray:
