@@ -2,10 +2,12 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.concurrency import run_together
 from cohortloom.functions import body
 from cohortloom.functions.dates import elapsed_months
 from cohortloom.functions.levels import annotate, recode, two_level
@@ -59,14 +61,14 @@ def clean_demographics(registry: DataFrame) -> DataFrame:
     return registry.select(*[column for name in registry.columns for column in replacements.get(name, [name])])
 
 
-def find_busy_patients(
-    manifest: DataFrame, samples_selected: DataFrame, registry: DataFrame, vital_status: DataFrame
-) -> HotKeys:
-    """The patients whose rows in these extracts may multiply to very many analysis rows."""
-    return multiplying_keys([study_shipments(manifest), samples_selected, registry, vital_status], ["mrn"])
+class Analysis(NamedTuple):
+    """The analysis `table`, and the `busy` patients, whose rows in it may be very many."""
 
+    table: DataFrame
+    busy: HotKeys
 
-def build_analysis_table(
+
+def assemble_analysis(
     manifest: DataFrame,
     ch_calls: DataFrame,
     samples_selected: DataFrame,
@@ -74,18 +76,20 @@ def build_analysis_table(
     vital_status: DataFrame,
     body_comp: DataFrame,
     ht_wt: DataFrame,
-    busy: HotKeys | None = None,
-) -> DataFrame:
+) -> Analysis:
     """Join each shipped sample to its tumour, follow-up, CT slice and readings; derive size and survival.
 
     Nothing is filtered or deduplicated: a repeated source row repeats the sample, and `ROW_KEY`
-    tells such rows apart. `busy` spares the search for busy patients if they are known.
+    tells such rows apart.
     """
-    tumours = clean_demographics(null_non_finite(registry)).withColumnRenamed("rid", "registry_rid")
+    shipments = study_shipments(manifest)
+    preparations = {
+        "busy": lambda: multiplying_keys([shipments, samples_selected, registry, vital_status], ["mrn"]),
+        "measurements": lambda: _measure_patients(shipments, body_comp, ht_wt),
+        "tumours": lambda: clean_demographics(null_non_finite(registry)).withColumnRenamed("rid", "registry_rid"),
+    }
+    busy, measurements, tumours = run_together(manifest.sparkSession, preparations).values()
     statuses = vital_status.withColumnRenamed("rid", "status_rid")
-    patients = patients_with_slices(study_shipments(manifest), body_comp)
-    measurements = patients.join(vitals_at_scan(patients, ht_wt), "mrn", "left")
-    busy = busy or find_busy_patients(manifest, samples_selected, registry, vital_status)
 
     # The measurements join first, so that no shuffle follows the joins that multiply rows.
     joined = link_shipments(manifest, ch_calls, samples_selected, busy)
@@ -99,7 +103,12 @@ def build_analysis_table(
         .withColumns({"bmi_cat": body.bmi_category("bmi"), "bsa_du_bois": body.body_surface_area("weight", "height")})
         .withColumns({"bsa_cat": body.bsa_category("bsa_du_bois", "sex"), **survival_endpoint()})
     )
-    return annotate(derived, LEVELS)
+    return Analysis(annotate(derived, LEVELS), busy)
+
+
+def build_analysis_table(**extracts: DataFrame) -> DataFrame:
+    """Just the table of `assemble_analysis`."""
+    return assemble_analysis(**extracts).table
 
 
 def read_analysis_inputs(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
@@ -136,3 +145,8 @@ def analysis_table(
     """Publish the dated analysis table, as a typed snapshot and as CSV in two places."""
     extracts = read_analysis_inputs(spark, input_dir)
     return publish_analysis_table(extracts, Snapshots(spark, output_dir, run_date), csv_destinations)
+
+
+def _measure_patients(shipments: DataFrame, body_comp: DataFrame, ht_wt: DataFrame) -> DataFrame:
+    patients = patients_with_slices(shipments, body_comp)
+    return patients.join(vitals_at_scan(patients, ht_wt), "mrn", "left")

@@ -10,7 +10,7 @@ from cohortloom.functions.text import null_if
 from cohortloom.operators.quantiles import TERTILE_LEVELS, scale_by_sd, with_tiles
 from cohortloom.operators.reshape import stack
 from cohortloom.operators.skew import HotKeys
-from cohortloom.plans.cleaning.analysis import ROW_KEY, build_analysis_table, find_busy_patients, read_analysis_inputs
+from cohortloom.plans.cleaning.analysis import ROW_KEY, assemble_analysis, read_analysis_inputs
 from cohortloom.plans.codebook import LABELS, LEVELS, MODELLED_GENES
 from cohortloom.plans.features.composition import COMPOSITION, SCALED, TILED, with_composition
 from cohortloom.plans.features.mutations import mutation_profiles, newest_calls
@@ -75,8 +75,7 @@ def read_features_and_calls(
 ) -> tuple[DataFrame, DataFrame]:
     """Some columns of the feature table, and the calls behind it, computed from the raw extracts."""
     extracts = read_analysis_inputs(spark, input_dir)
-    busy = find_busy_patients(*map(extracts.get, ("manifest", "samples_selected", "registry", "vital_status")))
-    analysis = build_analysis_table(**extracts, busy=busy)
+    analysis, busy = assemble_analysis(**extracts)
     calls = newest_calls(extracts["ch_calls"], extracts["manifest"])
     return build_feature_table(analysis, calls, columns, outside_carriers=outside_carriers, busy=busy), calls
 
