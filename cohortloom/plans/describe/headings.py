@@ -1,12 +1,15 @@
 """What a reader needs beside the result tables: the variables' labels and the sizes of the groups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.reshape import OVERALL, aggregate_to_rows
-from cohortloom.plans.codebook import CH_LEVELS
+from cohortloom.operators.columns import clean_column_names, rename_by_pattern
+from cohortloom.operators.reshape import OVERALL, records
+from cohortloom.plans.codebook import CH_LEVELS, MODELLED_GENES
+from cohortloom.plans.describe.tables import group_size_columns
 from cohortloom.plans.features.composition import INDEX_OF, PROPORTIONS
 from cohortloom.plans.features.table import FEATURE_LABELS
+from cohortloom.scratch import checkpoint
 
 _ALSO_PER_SD = tuple(dict.fromkeys((*INDEX_OF.values(), "tat_cm2_index", *PROPORTIONS)))
 LABELLED_VARIABLES = (
@@ -18,9 +21,33 @@ LABELLED_VARIABLES = (
 )
 
 
-def list_headings(features: DataFrame) -> DataFrame:
-    """A row of kind 'group' per CH group and for both, with its size; one per labelled 'variable', with its values."""
+def tabulate_headings(features: DataFrame) -> dict[str, DataFrame]:
+    """The report's three side tables, by name, from one scan of the features.
+
+    `report_labels` has a row of kind 'group' per CH group and for both, with its size, and one per labelled
+    'variable', with the number of its values. `report_group_sizes` has the same sizes in one row.
+    `report_gene_carriers` counts, among the rows with a CH status, those that carry each modelled gene.
+    """
+    has_status = F.isnotnull("ch_status")
+    carriers = [F.sum(F.when(has_status, F.col(name))).alias(name) for name in MODELLED_GENES.values()]
+    totals = checkpoint(
+        features.agg(
+            _labels().alias("labels"),
+            F.struct(*group_size_columns()).alias("sizes"),
+            F.struct(F.count("ch_status").alias("n_total"), *carriers).alias("carriers"),
+        )
+    )
+    by_gene = rename_by_pattern(totals.select("carriers.*").where("n_total > 0"), "^mutation_gene_")
+    by_gene = by_gene.unpivot("n_total", None, "gene", "n")
+    return {
+        "report_labels": totals.select(F.inline("labels")),
+        "report_group_sizes": clean_column_names(totals.select("sizes.*")),
+        "report_gene_carriers": by_gene.select(F.upper("gene").alias("gene"), "n", "n_total"),
+    }
+
+
+def _labels() -> Column:
     sizes = {level: F.count_if(F.col("ch_status") == level) for level in CH_LEVELS} | {OVERALL: F.count("ch_status")}
     groups = [("group", name, F.concat(F.lit(f"{name}, N = "), n.cast("string")), n) for name, n in sizes.items()]
     variables = [("variable", name, FEATURE_LABELS[name], F.count(name)) for name in LABELLED_VARIABLES]
-    return aggregate_to_rows(features, [*groups, *variables], ("kind", "name", "label", "n"))
+    return records([*groups, *variables], ("kind", "name", "label", "n"))

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.formatting import cell
 from cohortloom.functions.numbers import percent
-from cohortloom.operators.columns import rename_by_pattern
 from cohortloom.operators.reshape import stack
 from cohortloom.operators.skew import HotKeys
 from cohortloom.operators.summaries import CONTINUOUS_MIN_VALUES, describe_continuous
-from cohortloom.plans.codebook import MODELLED_GENES
 from cohortloom.plans.features.table import read_features, read_features_and_calls
 from cohortloom.scratch import checkpoint
 from cohortloom.sources.snapshots import Snapshots
@@ -35,14 +33,6 @@ def count_carriers(features: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def count_modelled_carriers(features: DataFrame) -> DataFrame:
-    """Per gene that is an outcome of the logistic models: the feature rows that carry it, and all of them."""
-    indicators = rename_by_pattern(features.select(*MODELLED_GENES.values()), "^mutation_gene_")
-    cells = indicators.unpivot([], indicators.columns, "gene", "is_carrier")
-    counts = F.sum("is_carrier").alias("n"), F.count("*").alias("n_total")
-    return cells.groupBy(F.upper("gene").alias("gene")).agg(*counts)
-
-
 def tabulate_mutation_counts(features: DataFrame) -> DataFrame:
     """Feature rows by number of mutations. Patients without any count as missing, not as zero."""
     counts = checkpoint(features.groupBy("n_mutations").agg(F.count("*").alias("n")))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.levels import label_of, level_position, recode
@@ -81,10 +81,15 @@ def tabulate_composition(features: DataFrame) -> DataFrame:
     return _in_reading_order(numbered, "section_order", "variable_order")
 
 
-def group_sizes(features: DataFrame) -> DataFrame:
-    """One row with the number of patients under each heading of the tables by CH status."""
+def group_size_columns() -> list[Column]:
+    """Aggregates that count the patients under each heading of the tables by CH status."""
     in_groups = [F.count_if(F.col("ch_status") == level).alias(f"N {level}") for level in CH_LEVELS]
-    return clean_column_names(features.agg(F.count("ch_status").alias("N overall"), *in_groups))
+    return [F.count("ch_status").alias("N overall"), *in_groups]
+
+
+def group_sizes(features: DataFrame) -> DataFrame:
+    """One row with the number of patients under each heading."""
+    return clean_column_names(features.agg(*group_size_columns()))
 
 
 def with_headings(table: DataFrame, features: DataFrame) -> DataFrame:

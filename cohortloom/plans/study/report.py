@@ -14,16 +14,11 @@ from cohortloom.operators.reshape import literal_table, stack_tagged
 from cohortloom.plans.cleaning.analysis import ROW_KEY, with_analysis_table
 from cohortloom.plans.codebook import MODELLED_GENES, SLICE_MEASURES
 from cohortloom.plans.describe.boxes import composition_boxes
-from cohortloom.plans.describe.headings import LABELLED_VARIABLES, list_headings
+from cohortloom.plans.describe.headings import LABELLED_VARIABLES, tabulate_headings
 from cohortloom.plans.describe.lymphoid import LISTED_COLUMNS, list_lymphoid_calls
-from cohortloom.plans.describe.prevalence import count_carriers, count_modelled_carriers, tabulate_mutation_counts
+from cohortloom.plans.describe.prevalence import count_carriers, tabulate_mutation_counts
 from cohortloom.plans.describe.summaries import CATEGORICAL, CONTINUOUS
-from cohortloom.plans.describe.tables import (
-    CHARACTERISTICS,
-    group_sizes,
-    tabulate_characteristics,
-    tabulate_composition,
-)
+from cohortloom.plans.describe.tables import CHARACTERISTICS, tabulate_characteristics, tabulate_composition
 from cohortloom.plans.features.mutations import CALL_INPUTS, newest_calls
 from cohortloom.plans.features.table import build_feature_table
 from cohortloom.plans.regression.grid import GRID, estimate_odds_ratios
@@ -111,12 +106,7 @@ def _features_and_calls(
 
 
 def _publish_headings(features: DataFrame, snapshots: Snapshots) -> DataFrame:
-    side_tables = {
-        "report_labels": list_headings(features),
-        "report_group_sizes": group_sizes(features),
-        "report_gene_carriers": count_modelled_carriers(features.where("ch_status IS NOT NULL")),
-    }
-    return snapshots.save_all(side_tables)["report_labels"]
+    return snapshots.save_all(tabulate_headings(features))["report_labels"]
 
 
 def _publish_section(build: Callable[[], dict[str, DataFrame]], snapshots: Snapshots) -> dict[str, DataFrame]:
