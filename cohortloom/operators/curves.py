@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.tails import chi_square_upper
@@ -25,10 +25,20 @@ def survival_curves(rows: DataFrame, keys: Sequence[str], time: str, event: str)
     `event` is 1 or 0; rows without a time or event are left out. A row censored at a time is still
     at risk then.
     """
+    return life_table(rows, keys, time, event).drop("survival_before", "greenwood", "greenwood_so_far")
+
+
+def life_table(rows: DataFrame, keys: Sequence[str], time: str, event: str, **tallies: Column) -> DataFrame:
+    """`survival_curves` with what other estimates build on.
+
+    That is the `survival_before` each time, the time's `greenwood` term, the sum `greenwood_so_far` of those, and
+    each of the `tallies`, which are aggregates over the time's rows.
+    """
+    tallied = [tally.alias(name) for name, tally in tallies.items()]
     counts = (
         rows.where(F.isnotnull(time) & F.isnotnull(event))
         .groupBy(*keys, time)
-        .agg(F.count("*").alias("leaving"), F.count_if(F.col(event) == 1).alias("n_event"))
+        .agg(F.count("*").alias("leaving"), F.count_if(F.col(event) == 1).alias("n_event"), *tallied)
     )
     timeline = OrderedGroups(counts, keys, [time])
     at_risk = F.col("n_risk").cast("double")
@@ -53,6 +63,10 @@ def survival_curves(rows: DataFrame, keys: Sequence[str], time: str, event: str)
         (F.col("leaving") - deaths).alias("n_censored"),
         survival.otherwise(0.0).alias("survival"),
         (survival * F.sqrt("greenwood_so_far")).alias("std_error"),
+        F.exp(F.expr("log_step_so_far - log_step") * LOG_UNIT).alias("survival_before"),
+        "greenwood",
+        "greenwood_so_far",
+        *tallies,
     )
 
 

@@ -22,6 +22,16 @@ LYMPHOID_CH = "L-CH"
 # The genes that are mutated often enough to model, and the name of each one's 0/1 column.
 MODELLED_GENES = {gene: f"mutation_gene_{gene.lower()}" for gene in ("DNMT3A", "PPM1D", "TET2")}
 
+# The registry's descriptions of a cause of death, and the study's name for each.
+RECORDED_CAUSES = {
+    "THIS CANCER": "This cancer",
+    "ANOTHER CANCER": "Another cancer",
+    "HEART OR VESSELS": "Cardiovascular",
+    "INFECTION": "Infection",
+}
+OTHER_CAUSE = "Other or unknown"
+CAUSES_OF_DEATH = (*RECORDED_CAUSES.values(), OTHER_CAUSE)
+
 # Ordered levels of the analysis variables. The first is the baseline in models.
 LEVELS = {
     "race": ("White", "Other"),

@@ -18,13 +18,18 @@ TIME = "os_months"
 EVENT = "os_event"
 ENDPOINT = (TIME, EVENT)
 BY_VARIABLES = ("bmi_cat", "ch_status")
+CURVE_KEYS = ("by_variable", "level")
 LANDMARK_MONTHS = (12, 60)
 
 
+def in_curve_groups(features: DataFrame, *carried: str) -> DataFrame:
+    """Each row's endpoint and `carried` columns, once under its BMI category and once under its CH status."""
+    return features.unpivot([*ENDPOINT, *carried], list(BY_VARIABLES), *CURVE_KEYS).where("level IS NOT NULL")
+
+
 def cohort_curves(features: DataFrame) -> DataFrame:
     """A Kaplan-Meier curve for each BMI category and each CH status."""
-    rows = features.unpivot(list(ENDPOINT), list(BY_VARIABLES), "by_variable", "level").where("level IS NOT NULL")
-    return survival_curves(rows, ["by_variable", "level"], *ENDPOINT)
+    return survival_curves(in_curve_groups(features), CURVE_KEYS, *ENDPOINT)
 
 
 def compare_curves(features: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def kaplan_meier(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cohort_survival_landmarks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read median, one-year and five-year survival off the cohort's curves, to set against the registry's."""
-    landmarks = survival_landmarks(kaplan_meier(spark, input_dir), ["by_variable", "level"], TIME, LANDMARK_MONTHS)
+    landmarks = survival_landmarks(kaplan_meier(spark, input_dir), CURVE_KEYS, TIME, LANDMARK_MONTHS)
     return landmarks.withColumnRenamed("median", "median_months")
 
 
