@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.columns import ColumnLike, as_column, nulls_last, quoted, sort_key
@@ -41,6 +41,8 @@ class TreeShape:
     def __post_init__(self):
         if not self.columns or self.fan_out < 2 or self.tile_height < 1:
             raise ValueError("A tree needs columns, a fan-out of at least 2 and tiles of at least one level.")
+        # So that a shape equals itself as read back from a manifest.
+        object.__setattr__(self, "columns", tuple(self.columns))
 
     @property
     def tile_leaves(self) -> int:
@@ -56,7 +58,7 @@ class TreeShape:
 
 @dataclass(frozen=True)
 class MerkleManifest:
-    """A stored tree: a table of its `leaves`, and one of the paths from its `tiles` to the root."""
+    """A stored tree: tables of its `groups`, its `leaves`, its tiles' `tops`, and the paths from its `tiles` up."""
 
     folder: str
     shape: TreeShape
@@ -79,7 +81,7 @@ class MerkleManifest:
         the others too. Other columns are ignored, and two empty sides give no rows.
         """
         spark, shape = rows.sparkSession, self.shape
-        leaves, tiles = (spark.read.parquet(f"{self.folder}/{table}") for table in ("leaves", "tiles"))
+        leaves, tiles = self._tables(spark, "leaves", "tiles")
         claims = _digests(rows, shape).select("key", "occurrence", F.col("leaf").alias("claimed"))
         paired = checkpoint(leaves.join(claims.hint("merge"), ["key", "occurrence"], "full"))
         key = F.col("key.k1").alias("key")
@@ -100,6 +102,65 @@ class MerkleManifest:
         status = status.when(F.col("folded_root") == F.col("root"), "intact").otherwise("changed")
         return folded.select("key", "leaf", "subroot", "root", "proof", "folded_root", status.alias("status"))
 
+    def amend(self, rows: DataFrame, folder: str | None = None) -> "MerkleManifest":
+        """The manifest of the data set in which `rows` replace those of the same keys, stored in `folder`.
+
+        It equals one built anew, but no other row is read and only the tiles that change are hashed again.
+        This manifest stays as it is. Each row must be the only one with its key, among `rows` and in the
+        manifest, and keep its group: anything else could move leaves, and is refused before anything is stored.
+        Null is a key like any other, other columns are ignored, and no rows give the same root.
+        """
+        spark, shape = rows.sparkSession, self.shape
+        groups, leaves, tops = self._tables(spark, "groups", "leaves", "tops")
+        folder = new_folder(spark, folder)
+        given = _digests(rows, shape).selectExpr("key", "group", "occurrence AS n_rows", "leaf AS replacement")
+        given = checkpoint(given.where("n_rows <= 2"))
+        # A key's second leaf is enough to refuse it, so a crowded key never reaches the join.
+        places = leaves.where("occurrence <= 2").select("key", "occurrence", "tree", "tile", "position")
+        wanted = attach(given, groups.selectExpr("group", "tree AS wanted_tree"), ["group"])
+        placed = checkpoint(wanted.join(places, "key", "left"))
+        if misfit := placed.where("(n_rows = 1 AND occurrence = 1 AND tree = wanted_tree) IS NOT TRUE").first():
+            raise ValueError(f"The key {misfit.key.k1!r} is unlisted, repeated or in another group.")
+
+        amended = leaves.join(placed.select("tree", "position", "replacement"), ["tree", "position"], "left")
+        amended = amended.withColumn("leaf", F.coalesce("replacement", "leaf")).select(*leaves.columns)
+        amended = write_table(amended, folder, "leaves")
+        touched = placed.select("tree", "tile").distinct()
+        kept = tops.join(touched.toDF("tree", "position"), ["tree", "position"], "left_anti")
+        renewed = _tops(shape, amended.join(touched, ["tree", "tile"], "left_semi"))
+        return _finish(folder, shape, write_table(groups, folder, "groups"), kept.unionByName(renewed))
+
+    def changes_since(self, spark: SparkSession, earlier: "MerkleManifest") -> DataFrame:
+        """What differs between two versions of a data set, from their manifests alone.
+
+        Each `key` whose rows differ comes with their numbers `n_removed` and `n_added`, and a `status` of 'added',
+        'removed' or, if both, 'changed'. Repeated rows count each time. The leaves of a tile that both versions
+        have in the same place are not compared. Both need the same shape, whose leaves cover the key.
+        """
+        if earlier.shape != self.shape or self.shape.key not in self.shape.columns:
+            raise ValueError("Both manifests must have one shape, with the key among its columns.")
+        old_leaves, old_tops = earlier._tables(spark, "leaves", "tops")
+        new_leaves, new_tops = self._tables(spark, "leaves", "tops")
+
+        def unshared(leaves: DataFrame, own: DataFrame, other: DataFrame, sign: int) -> DataFrame:
+            tiles = own.join(other, ["tree", "position", "digest"], "left_anti").selectExpr("tree", "position AS tile")
+            return leaves.join(tiles, ["tree", "tile"], "left_semi").select("key", "leaf", F.lit(sign).alias("gain"))
+
+        status = F.expr("CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'changed' END")
+        return (
+            unshared(old_leaves, old_tops, new_tops, -1)
+            .union(unshared(new_leaves, new_tops, old_tops, 1))
+            .groupBy("key", "leaf")
+            .agg(F.sum("gain").alias("gain"))
+            .where("gain != 0")
+            .groupBy(F.col("key.k1").alias("key"))
+            .agg(F.expr("sum(greatest(-gain, 0)) AS n_removed"), F.expr("sum(greatest(gain, 0)) AS n_added"))
+            .withColumn("status", status)
+        )
+
+    def _tables(self, spark: SparkSession, *names: str) -> list[DataFrame]:
+        return [spark.read.parquet(f"{self.folder}/{name}") for name in names]
+
 
 def build_manifest(rows: DataFrame, shape: TreeShape, folder: str | None = None) -> MerkleManifest:
     """Hash every whole row into a tree, and store that in `folder`.
@@ -110,30 +171,12 @@ def build_manifest(rows: DataFrame, shape: TreeShape, folder: str | None = None)
     folder = new_folder(rows.sparkSession, folder)
     digests = checkpoint(_digests(rows, shape))
     sizes = digests.groupBy("group").agg(F.count("*").alias("width"))
-    groups = checkpoint(with_totals_before(sizes, ["group"], tree=F.lit(1), first=F.col("width")))
+    groups = write_table(with_totals_before(sizes, ["group"], tree=F.lit(1), first=F.col("width")), folder, "groups")
     numbered = with_totals_before(digests, ["group", "key", "occurrence"], number=F.lit(1))
     placed = attach(numbered, groups, ["group"], census=digests).withColumn("position", F.expr("number - first"))
     tile = F.expr(f"position div {shape.tile_leaves}").alias("tile")
     stored = placed.select("key", "occurrence", "tree", tile, "position", "width", "leaf")
-    leaves = write_table(stored, folder, "leaves")
-
-    def top_of_tile(own: pa.Table) -> pa.Table:
-        tree, number, width = (own[name][0].as_py() for name in ("tree", "tile", "width"))
-        n_tiles, top = -(-width // shape.tile_leaves), _tile(shape, own.sort_by("position")).top
-        return pa.Table.from_pylist([{"tree": tree, "position": number, "width": n_tiles, "digest": top.decode()}])
-
-    tops = leaves.drop("key", "occurrence").groupBy("tree", "tile").applyInArrow(top_of_tile, _TOPS)
-    in_group = checkpoint(_paths(checkpoint(tops), shape.fan_out))
-    subroots = in_group.where("position = 0").select(F.lit(0), "tree", F.lit(groups.count()), "top")
-    to_root = _paths(subroots.toDF(*tops.columns), shape.fan_out)
-    to_root = checkpoint(to_root.selectExpr("position AS tree", "top AS root", "path AS onward"))
-    tiles = attach(in_group, to_root, ["tree"]).selectExpr(
-        "tree", "position AS tile", "top AS subroot", "concat(path, onward) AS path"
-    )
-    write_table(tiles, folder, "tiles")
-    manifest = MerkleManifest(folder, shape, to_root.agg(F.max("root")).first()[0] or EMPTY_ROOT)
-    write_manifest(folder, asdict(manifest))
-    return manifest
+    return _finish(folder, shape, groups, _tops(shape, write_table(stored, folder, "leaves")))
 
 
 def root_from_proof(leaf: ColumnLike, proof: ColumnLike) -> Column:
@@ -160,6 +203,32 @@ def _digests(rows: DataFrame, shape: TreeShape) -> DataFrame:
     return counted.select("group", "key", "leaf", F.col("rows_so_far").alias("occurrence"))
 
 
+def _tops(shape: TreeShape, leaves: DataFrame) -> DataFrame:
+    """The `digest` at the top of each tile, and its `position` among the `width` tiles of its `tree`."""
+
+    def top_of_tile(own: pa.Table) -> pa.Table:
+        tree, number, width = (own[name][0].as_py() for name in ("tree", "tile", "width"))
+        n_tiles, top = -(-width // shape.tile_leaves), _tile(shape, own.sort_by("position")).top
+        return pa.Table.from_pylist([{"tree": tree, "position": number, "width": n_tiles, "digest": top.decode()}])
+
+    return leaves.drop("key", "occurrence").groupBy("tree", "tile").applyInArrow(top_of_tile, _TOPS)
+
+
+def _finish(folder: str, shape: TreeShape, groups: DataFrame, tops: DataFrame) -> MerkleManifest:
+    """Store the tops of the tiles, their paths to the root, and lastly the root."""
+    in_group = checkpoint(_paths(write_table(tops, folder, "tops"), shape.fan_out))
+    subroots = in_group.where("position = 0").select(F.lit(0), "tree", F.lit(groups.count()), "top")
+    to_root = _paths(subroots.toDF(*tops.columns), shape.fan_out)
+    to_root = checkpoint(to_root.selectExpr("position AS tree", "top AS root", "path AS onward"))
+    tiles = attach(in_group, to_root, ["tree"]).selectExpr(
+        "tree", "position AS tile", "top AS subroot", "concat(path, onward) AS path"
+    )
+    write_table(tiles, folder, "tiles")
+    manifest = MerkleManifest(folder, shape, to_root.agg(F.max("root")).first()[0] or EMPTY_ROOT)
+    write_manifest(folder, asdict(manifest))
+    return manifest
+
+
 def _tile(shape: TreeShape, leaves: pa.Table) -> Tile:
     """Where a group has several tiles, even the short last one rises to their full height."""
     is_alone = leaves["width"][0].as_py() <= shape.tile_leaves

@@ -10,6 +10,7 @@ from tests.llm.support import DOCUMENTS, odd_rows, table, with_clashes
 from tests.support.compare import assert_rows
 
 SHAPE = TreeShape(DOCUMENTS.names, key="doc_id", group="source")
+SMALL_TILES = TreeShape(DOCUMENTS.names, key="doc_id", group="source", fan_out=3, tile_height=2)
 
 
 def expected_proofs(rows, fan_out):
@@ -43,6 +44,51 @@ def test_changed_missing_and_unlisted_rows_are_told_apart(spark):
     assert_rows(found.where("status = 'changed'").select("key", "folded_root"), roots)
 
 
+@pytest.fixture(scope="module")
+def release(spark):
+    """Rows in several tiles and groups, with a null key, a null group and a repeated row; and their manifest."""
+    rows = [(at, f"text {at}", "web" if at % 4 else None) for at in range(40)]
+    rows += [(None, "no key", "books"), *[(50, "copy", "web")] * 3]
+    return rows, build_manifest(table(spark, rows), SMALL_TILES)
+
+
+def test_an_amended_manifest_equals_a_plain_tree_of_the_new_rows(spark, release):
+    rows, manifest = release
+    replacements = {0: (0, None, None), 5: (5, "", "web"), 6: rows[6], None: (None, "x" * 50_000, "books")}
+    amended = manifest.amend(with_clashes(table(spark, replacements.values())))
+    new_rows = [replacements.get(row[0], row) for row in rows]
+    assert_rows(amended.verify(table(spark, new_rows)), list(expected_proofs(new_rows, SMALL_TILES.fan_out)))
+    changes = amended.changes_since(spark, MerkleManifest.load(manifest.folder))
+    assert_rows(changes, [(key, 1, 1, "changed") for key in (0, 5, None)])
+
+
+def test_amending_nothing_changes_nothing(spark, release):
+    _, manifest = release
+    same = manifest.amend(table(spark, []))
+    assert same.root == manifest.root and same.changes_since(spark, manifest).collect() == []
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [[(99, "new", "web")], [(5, "a", "web"), (5, "b", "web")], [(50, "which", "web")], [(5, "moved", "books")]],
+    ids=["unlisted", "given twice", "listed twice", "another group"],
+)
+def test_an_amendment_that_could_move_leaves_is_refused(spark, release, tmp_path, rows):
+    with pytest.raises(ValueError, match=f"key {rows[0][0]} "):
+        release[1].amend(table(spark, rows), tmp_path)
+    assert not any(tmp_path.iterdir())
+
+
+def test_changes_between_releases_are_found_although_leaves_shift(spark, release):
+    rows, manifest = release
+    later = [*rows[:21], (21, "edited", "web"), *rows[23:-1], (7, "second text", "web"), (60, "new", "a new group")]
+    changes = build_manifest(table(spark, later), SMALL_TILES).changes_since(spark, manifest)
+    added, removed = [(key, 0, 1, "added") for key in (7, 60)], [(key, 1, 0, "removed") for key in (22, 50)]
+    assert_rows(changes, [(21, 1, 1, "changed"), *added, *removed])
+    with pytest.raises(ValueError, match="one shape"):
+        MerkleManifest(manifest.folder, SHAPE, manifest.root).changes_since(spark, manifest)
+
+
 def test_a_lone_row_is_its_own_root_whatever_its_columns_are_called(spark):
     rows = table(spark, [("k", "")], pa.schema({"a.b": pa.string(), "leaf": pa.string()}))
     manifest = build_manifest(rows, TreeShape(["a.b", "leaf"], key="a.b", group="leaf"))
