@@ -14,6 +14,9 @@ from cohortloom.llm.kernels import expand
 SEARCHES_AT_ONCE = 128
 _NODES_OPENED_PER_STEP = 4
 _UPPER_BEAM = 4
+_OPENED = 1
+# The worst standing in a beam, which reads as the node -1, already opened.
+_FREE_PLACE = np.int64(2**63 - 1)
 
 
 @dataclass(frozen=True)
@@ -51,28 +54,40 @@ class SmallWorld:
 
     def _search_layer(self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
         """Open the best unopened nodes in each beam, and let their unseen neighbours compete, until none is left."""
-        nodes = np.full((len(queries), beam), -1, np.int32)
-        nodes[:, : entries.shape[1]] = entries
-        scores, is_waiting = _scores(self.vectors, queries, nodes), nodes >= 0
-        # The spare last column stands for -1, which counts as seen.
-        is_seen = np.zeros((len(queries), len(links) + 1), bool)
-        is_seen[:, -1] = True
-        np.put_along_axis(is_seen, nodes, True, axis=1)
-        while len(active := np.flatnonzero(is_waiting.any(axis=1))):
-            rows, reached = active[:, None], []
+        beams = np.full((len(queries), beam), _FREE_PLACE)
+        beams[:, : entries.shape[1]] = _standings(self.vectors, queries, entries)
+        # Each query has a stretch of marks. A spare one before it stands for -1, which counts as seen.
+        is_seen = np.zeros(len(queries) * (len(links) + 1), bool)
+        origins = np.arange(1, len(is_seen), len(links) + 1)[:, None]
+        is_seen[origins - 1] = is_seen[origins + entries] = True
+        while len(active := np.flatnonzero((is_waiting := beams.astype(np.uint8) & _OPENED == 0).any(axis=1))):
+            is_waiting, own_origins, reached = is_waiting[active], origins[active], []
             for _ in range(_NODES_OPENED_PER_STEP):
-                best = is_waiting[active].argmax(axis=1)
-                is_waiting[active, best] = False
-                neighbours = links[nodes[active, best]]
-                reached.append(np.where(is_seen[rows, neighbours], -1, neighbours))
-                is_seen[rows, neighbours] = True
-            fresh = _without_gaps(np.hstack(reached))
-            rivals = np.hstack([scores[active], _scores(self.vectors, queries[active], fresh)])
-            kept = np.arange(len(active))[:, None], np.argsort(-rivals, axis=1)[:, :beam]
-            nodes[active] = np.hstack([nodes[active], fresh])[kept]
-            is_waiting[active] = np.hstack([is_waiting[active], fresh >= 0])[kept]
-            scores[active] = rivals[kept]
-        return nodes
+                best = is_waiting.argmax(axis=1)
+                is_waiting[np.arange(len(active)), best] = False
+                beams[active, best] = opened = beams[active, best] | _OPENED
+                neighbours = links.take(_nodes(opened), axis=0)
+                marks = own_origins + neighbours
+                reached.append(neighbours | -is_seen.take(marks).view(np.int8))
+                is_seen[marks.ravel()] = True
+            rivals = _standings(self.vectors, queries[active], _without_gaps(np.hstack(reached)))
+            beams[active] = np.sort(np.hstack([beams[active], rivals]), axis=1)[:, :beam]
+        return _nodes(beams)
+
+
+def _standings(vectors: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Each node's score, number and `_OPENED` bit in one integer, which is the smaller the better the node is.
+
+    A beam is then kept by sorting values, which is several times faster than sorting positions.
+    """
+    bits = (vectors.take(nodes, axis=0) @ -queries[:, :, None])[:, :, 0].view(np.int32)
+    # Read as integers, negative floats are in reverse order.
+    in_order = bits ^ (bits >> 31 & 0x7FFFFFFF)
+    return np.where(nodes >= 0, in_order.astype(np.int64) << 32 | nodes << 1, _FREE_PLACE)
+
+
+def _nodes(standings: np.ndarray) -> np.ndarray:
+    return standings.astype(np.int32) >> 1
 
 
 def _insert(vectors: np.ndarray, links: np.ndarray, wave: np.ndarray, found: np.ndarray, degree: int) -> None:
