@@ -25,8 +25,16 @@ _SPANS = "array<struct<kind:string, start:int, end:int, replacement:string>>"
 _ANYTHING = "*"
 
 
+def term_class(term: Column) -> Column:
+    """Whether the term is a word, a number or a code of both letters and digits. None of its characters show."""
+    return F.when(~term.rlike(r"\p{N}"), "[WORD]").when(term.rlike(r"\P{N}"), "[CODE]").otherwise("[NUMBER]")
+
+
 def word_stem(term: Column) -> Column:
-    """The class of all longer words with the same first three letters; null for a word of three or fewer."""
+    """The class of all longer words with the same first three letters; null for a word of three or fewer.
+
+    This keeps more of a text's sense than `term_class`, but a reader who can guess a name may confirm it.
+    """
     return F.when(F.length(term) > 3, F.concat(F.substring(term, 1, 3), F.lit("*")))
 
 
@@ -40,7 +48,7 @@ class Policy:
 
     detectors: Mapping[str, Detector] = field(default_factory=IDENTIFIERS.copy)
     threshold: float = 0.9
-    generalise: Callable[[Column], Column] = word_stem
+    generalise: Callable[[Column], Column] = term_class
 
     def __post_init__(self):
         if not self.detectors or TERM in self.detectors or self.threshold <= 0:

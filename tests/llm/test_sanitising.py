@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm import disclosure
 from cohortloom.llm.identifiers import IDENTIFIERS, Detector, may_mention
-from cohortloom.llm.sanitising import Policy, sanitise
+from cohortloom.llm.sanitising import Policy, sanitise, term_class, word_stem
 from tests.llm import plain
 from tests.llm.support import odd_rows, table, with_clashes
 from tests.support.compare import assert_rows
 
 PIECES = [*"a@.-+ _()0😀é", "x.y", "b@c.de", "255", "256", ".1.2.3", "0001.", "4111 1111 1111 1111", "+1 (555) 010-9999"]
+BY_STEM = Policy(generalise=word_stem)
 
 
 def sanitised(spark, texts, policy=None):
@@ -51,7 +52,13 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     padding = " to the" * 10
     texts = [f"Please write to Marlowby Zyx at mz@example.org{padding} ZYX Faraway", "Qwertz at the market", *ordinary]
     expected = [f"Please write to mar* [TERM] at [EMAIL]{padding} [TERM] [TERM]", *texts[1:]]
-    assert sanitised(spark, texts) == expected
+    assert sanitised(spark, texts, BY_STEM) == expected
+
+
+def test_by_default_no_letter_of_a_revealing_term_shows(spark):
+    # Words and numbers are common. A code is not, so even its class would give the address away.
+    texts = ["Marlowby at 4711 market X9Z mz@example.org", *["the manager at 12 market"] * 50]
+    assert sanitised(spark, texts) == ["[WORD] at [NUMBER] market [TERM] [EMAIL]", *texts[1:]]
 
 
 def test_a_revealing_term_is_hidden_at_any_distance(spark):
@@ -59,17 +66,22 @@ def test_a_revealing_term_is_hidden_at_any_distance(spark):
     padding = " to the" * 10_000
     texts = [f"Quorra{padding} j.s@mail.example.org{padding} Vexley", " ".join("4111111111111111") + " Zyx"]
     expected = [f"[TERM]{padding} [EMAIL]{padding} [TERM]", "[CARD] [TERM]"]
-    assert sanitised(spark, [*texts, *["to the"] * 20]) == [*expected, *["to the"] * 20]
+    assert sanitised(spark, [*texts, *["to the"] * 20], BY_STEM) == [*expected, *["to the"] * 20]
 
 
-def by_counting_every_pair(texts, threshold):
-    """For texts that are words and IP addresses with commas between them."""
+def plain_stem(term):
+    return term[:3] + "*" if len(term) > 3 else term
 
-    def stem(term):
-        return term[:3] + "*" if len(term) > 3 else term
 
+def plain_class(term):
+    return "[NUMBER]" if term.isdigit() else "[WORD]" if term.isalpha() else "[CODE]"
+
+
+def by_counting_every_pair(texts, policy):
+    """For texts that are words and IP addresses with commas between them."""
+    threshold, broader = policy.threshold, {word_stem: plain_stem, term_class: plain_class}[policy.generalise]
     entities = [{text[start:end] for _, start, end in plain.identifiers(text)} for text in texts]
-    forms = [{form for term in re.findall(r"\w+", text) for form in (term, stem(term))} for text in texts]
+    forms = [{form for term in re.findall(r"\w+", text) for form in (term, broader(term))} for text in texts]
     n = Counter(item for items in [*entities, *forms] for item in items)
     n.update((entity, form) for named, held in zip(entities, forms, strict=True) for entity in named for form in held)
 
@@ -80,7 +92,7 @@ def by_counting_every_pair(texts, threshold):
     def rewritten(word, named):
         if word in named:
             return "[IP]"
-        safe = [form for form in (word, stem(word)) if not any(discloses(form, entity) for entity in named)]
+        safe = [form for form in (word, broader(word)) if not any(discloses(form, entity) for entity in named)]
         return safe[0] if safe else "[TERM]"
 
     return [
@@ -89,8 +101,10 @@ def by_counting_every_pair(texts, threshold):
     ]
 
 
-@pytest.mark.parametrize("threshold", [0.55, 0.9, 1.0])
-def test_hidden_terms_equal_those_of_counting_every_pair(spark, as_if_large, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "generalise"), [(0.55, word_stem), (0.9, word_stem), (1.0, word_stem), (0.9, term_class)]
+)
+def test_hidden_terms_equal_those_of_counting_every_pair(spark, as_if_large, threshold, generalise):
     # Made-up texts, some repeated, in which words go with addresses more or less closely.
     draw, texts = random.Random(1), []
     for _ in range(150):
@@ -100,7 +114,8 @@ def test_hidden_terms_equal_those_of_counting_every_pair(spark, as_if_large, thr
         words += [f"10.0.{net}.{host}" for host in hosts for net in range(1 + host % 2)]
         texts += [", ".join(draw.sample(words, len(words)))] * draw.choice([1, 1, 3])
 
-    assert sanitised(spark, texts, Policy(threshold=threshold)) == by_counting_every_pair(texts, threshold)
+    policy = Policy(threshold=threshold, generalise=generalise)
+    assert sanitised(spark, texts, policy) == by_counting_every_pair(texts, policy)
 
 
 @pytest.mark.parametrize("threshold", [0.7, 0.9])
@@ -113,7 +128,8 @@ def test_overlapping_directories_equal_counting_every_pair(spark, as_if_large, t
     others = [[name] for name, _ in entries for _ in range(draw.randrange(6))]
     texts = [", ".join(words) for words in [*listed, *notes] for _ in range(draw.choice([1, 1, 2]))]
     texts += map(", ".join, others)
-    assert sanitised(spark, texts, Policy(threshold=threshold)) == by_counting_every_pair(texts, threshold)
+    policy = Policy(threshold=threshold, generalise=word_stem)
+    assert sanitised(spark, texts, policy) == by_counting_every_pair(texts, policy)
 
 
 def test_a_directory_whose_entries_each_occur_elsewhere_makes_no_pairs_of_its_own(spark, monkeypatch):
