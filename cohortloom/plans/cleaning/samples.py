@@ -35,6 +35,21 @@ def sample_owners(manifest: DataFrame) -> DataFrame:
     return manifest.select("source_sample_id", "mrn").dropna().distinct()
 
 
+def first_statuses(ch_calls: DataFrame) -> DataFrame:
+    """Each sample's distinct CH statuses in the lab's first release, with the first call that gave each."""
+    sample = F.col("source_sample_id").alias("sample_id_requested")
+    status = restrict_to("ch_status", CH_LEVELS).alias("ch_status")
+    return release(ch_calls, "first").groupBy(sample, status).agg(F.min("rid").alias("call_rid"))
+
+
+def requests_by_sample(samples_selected: DataFrame) -> DataFrame:
+    """Each request once for every distinct sample that it lists."""
+    listed_ids = F.array_remove(F.array_distinct(F.split("sample_id_germline", ANY_SEPARATOR)), "")
+    return samples_selected.select(
+        F.col("rid").alias("request_rid"), "mrn", F.explode(listed_ids).alias("sample_id_requested"), *REQUEST_DETAILS
+    )
+
+
 def link_shipments(
     manifest: DataFrame, ch_calls: DataFrame, samples_selected: DataFrame, busy: HotKeys | None = None
 ) -> DataFrame:
@@ -50,18 +65,7 @@ def link_shipments(
         "source_sample_id AS sample_id_requested",
         "dna_aliquot_number_1_lv_id AS sample_id_germline",
     )
-    statuses = (
-        release(ch_calls, "first")
-        .groupBy(
-            F.col("source_sample_id").alias("sample_id_requested"),
-            restrict_to("ch_status", CH_LEVELS).alias("ch_status"),
-        )
-        .agg(F.min("rid").alias("call_rid"))
-    )
-    listed_ids = F.array_remove(F.array_distinct(F.split("sample_id_germline", ANY_SEPARATOR)), "")
-    requests = samples_selected.select(
-        F.col("rid").alias("request_rid"), "mrn", F.explode(listed_ids).alias("sample_id_requested"), *REQUEST_DETAILS
-    )
+    statuses, requests = first_statuses(ch_calls), requests_by_sample(samples_selected)
     linked = lookup_join(shipped, statuses, ["sample_id_requested"], "left", "manifest_rid")
     busy = busy or multiplying_keys([shipped, samples_selected], ["mrn"])
     shipment = F.struct("call_rid", "manifest_rid")
