@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cohortloom.operators.ordered import OrderedGroups
 from cohortloom.operators.picks import first_per_key
 from cohortloom.operators.skew import lookup_join
-from cohortloom.plans.ingest.landing import land, read_landed
+from cohortloom.plans.ingest.landing import land
+from cohortloom.plans.ingest.loads import read_landed
 from cohortloom.scratch import checkpoint, output_folder
 
 # More than any file has rows, since their numbers are 32-bit integers.

@@ -1,9 +1,4 @@
-"""The ingest job: land every delivered workbook in typed tables, exactly once.
-
-Each run that finds new files is a numbered load, written to `<table>/load=<number>/`. Its report is
-written last and commits it. A run that stops earlier leaves no report, so the next run takes the
-same number and writes over what was left.
-"""
+"""The ingest job: land every delivered workbook in typed tables, exactly once (see `loads`)."""
 
 from functools import partial
 
@@ -12,34 +7,16 @@ from pyspark.sql import functions as F
 
 from cohortloom.concurrency import run_together
 from cohortloom.operators.reshape import literal_table, stack_tagged
+from cohortloom.plans.ingest.loads import QUARANTINE, TableWriter, load_once
 from cohortloom.plans.ingest.workbooks import KINDS, TARGETS
 from cohortloom.scratch import checkpoint, output_folder
-from cohortloom.sources import files
-from cohortloom.sources.deliveries import new_deliveries, read_workbooks
+from cohortloom.sources.deliveries import read_workbooks
 from cohortloom.sources.workbooks import decode_rows, typed_rows, unreadable_files
 
-REPORT = "load_report"
-QUARANTINE = "quarantine"
-
 
 def land(workbooks: DataFrame, folder: str) -> DataFrame:
     """Land the files that no earlier load has seen, and return the report of all loads."""
-    spark = workbooks.sparkSession
-    loads = files.complete_children(spark, f"{folder}/{REPORT}")
-    new = workbooks.where(F.col("kind").isin(*KINDS))
-    if loads:
-        new = new_deliveries(new, read_landed(spark, folder, REPORT))
-    if new is not None:
-        _write_load(new.select("file_name", "kind", "content"), folder, f"load={len(loads):06d}")
-    return read_landed(spark, folder, REPORT)
-
-
-def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The committed rows of a target table, of the quarantine or of the report."""
-    loads = files.complete_children(spark, f"{folder}/{REPORT}")
-    if not loads:
-        raise FileNotFoundError(f"Nothing has been landed in {folder}.")
-    return spark.read.parquet(*[f"{folder}/{table}/{load}" for load in loads])
+    return load_once(workbooks.where(F.col("kind").isin(*KINDS)), folder, _write_load)
 
 
 def land_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +24,8 @@ def land_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None =
     return land(read_workbooks(spark, input_dir, KINDS), f"{output_folder(spark, output_dir)}/landed")
 
 
-def _write_load(workbooks: DataFrame, folder: str, load: str) -> None:
+def _write_load(deliveries: DataFrame, write: TableWriter) -> DataFrame:
+    workbooks = deliveries.select("file_name", "kind", "content")
     target = F.coalesce(
         *[F.when((F.col("kind") == kind) & sheet.is_chosen(), table) for table, (kind, sheet) in TARGETS.items()]
     )
@@ -55,14 +33,13 @@ def _write_load(workbooks: DataFrame, folder: str, load: str) -> None:
 
     def write_target(table: str) -> DataFrame:
         typed = typed_rows(rows.where(F.col("target") == table), TARGETS[table].sheet)
-        return files.write_table(typed, f"{folder}/{table}", load).select("file_name", "n_bad_cells")
+        return write(table, typed).select("file_name", "n_bad_cells")
 
     writes = {table: partial(write_target, table) for table in TARGETS}
-    writes[QUARANTINE] = partial(files.write_table, unreadable_files(rows), f"{folder}/{QUARANTINE}", load)
+    writes[QUARANTINE] = partial(write, QUARANTINE, unreadable_files(rows))
     stored = run_together(workbooks.sparkSession, writes)
     unreadable = stored.pop(QUARANTINE)
-    report = _report(workbooks, rows, stack_tagged(stored, "target"), unreadable)
-    files.write_table(report, f"{folder}/{REPORT}", load)
+    return _report(workbooks, rows, stack_tagged(stored, "target"), unreadable)
 
 
 def _report(workbooks: DataFrame, rows: DataFrame, landed: DataFrame, unreadable: DataFrame) -> DataFrame:

@@ -1,24 +1,12 @@
 -- The typed records of the delivered request files, with the malformed ones flagged.
-WITH files AS (
-    SELECT file_name, [
-        regexp_replace(line, '\r$', '')
-        FOR line IN regexp_extract_all(regexp_replace(content, '^\x{FEFF}', ''), '(?:"[^"]*"|[^\n])+')
-        IF line <> chr(13)
-    ] AS lines
-    FROM request_files
-), records AS (
-    SELECT file_name, record_no::INTEGER AS record_no, [
-        if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
-        FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
-    ] AS fields
-    FROM (SELECT file_name, unnest(lines) AS line, unnest(range(len(lines))) AS record_no FROM files)
-), texts AS (
+-- uses: request_records
+WITH texts AS (
     SELECT file_name, r.record_no, len(r.fields) <> len(h.fields) AS is_ragged, [
         nullif(nullif(trim(r.fields[list_position(h.fields, name)], ' '), ''), 'NA')
         FOR name IN ['mrn', 'tumor_id', 'collection_dt_germline', 'sample_type_germline', 'sample_family_id_germline',
                      'sample_id_germline', 'note']
     ] AS given
-    FROM records r JOIN records h USING (file_name)
+    FROM request_records r JOIN request_records h USING (file_name)
     WHERE r.record_no > 0 AND h.record_no = 0
 )
 SELECT file_name, record_no, given[1] AS mrn,

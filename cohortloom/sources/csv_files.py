@@ -20,6 +20,7 @@ from cohortloom.sources.schemas import Columns
 NULL_TOKEN = "NA"
 LONG_FILE_BYTES = 2**20
 RECORDS_PER_PIECE = 256
+RECORD_KEY = ("file_name", "record_no")
 
 # Standard quoting, with nothing trimmed, no line break rewritten and no digit dropped.
 DIALECT = {
@@ -68,12 +69,15 @@ def read_csv_copy(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 
 def parse_csv_files(files: DataFrame, columns: Columns, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
-    """One typed row per record of each file's `content`: file_name, record_no, the declared columns and is_bad.
+    """One typed row per record of each file's `content`: `split_csv_files` and then `typed_records`."""
+    return typed_records(split_csv_files(files, columns, long_file_bytes), columns)
+
+
+def split_csv_files(files: DataFrame, columns: Columns, long_file_bytes: int = LONG_FILE_BYTES) -> DataFrame:
+    """Each `record` of each file's `content`, with its file_name, its record_no and its file's layout.
 
     Spark's own reader matches columns by position under one header, whereas every delivery has its
-    own header in its own order. So records are split here, and fields are found by header name.
-    Fields are trimmed; '' and NA are null. A record is bad if a value does not convert, which
-    leaves it null, or if it has another number of fields than the header.
+    own header in its own order. So records are split here. The header is record 0; empty lines do not count.
 
     The task that reads a file only cuts it into pieces of whole records, in one quick pass. The pieces of a file
     beyond `long_file_bytes` are dealt to all tasks, which split and type them. Other files are not shuffled.
@@ -81,17 +85,18 @@ def parse_csv_files(files: DataFrame, columns: Columns, long_file_bytes: int = L
     is_long = F.octet_length("content") > long_file_bytes
     n_partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = _pieces(files.where(is_long), columns).repartitionById(n_partitions, _turn(n_partitions))
-    records = (
+    return (
         _pieces(files.where(~is_long), columns)
         .union(dealt)
         .select("file_name", "width", "at", "piece_no", F.posexplode_outer(_matches("piece", _RECORD)))
         .withColumns({"record_no": F.col("piece_no") * RECORDS_PER_PIECE + F.col("pos"), "record": F.col("col")})
+        .where("record_no IS NOT NULL")
+        .select(*RECORD_KEY, "record", "width", "at")
     )
-    return _typed(records.where("record_no > 0"), columns)
 
 
-def parse_csv_lines(lines: DataFrame, columns: Columns) -> DataFrame:
-    """`parse_csv_files` for files of any size, given as rows of file_name, an ascending `place` and a `line`.
+def split_csv_lines(lines: DataFrame, columns: Columns) -> DataFrame:
+    """`split_csv_files` for files of any size, given as rows of file_name, an ascending `place` and a `line`.
 
     A line continues the record before it if it begins between two quotes, which a running count of the
     quotes tells. So a long file is parsed by many tasks, and none gathers more than one record's lines.
@@ -113,8 +118,40 @@ def parse_csv_lines(lines: DataFrame, columns: Columns) -> DataFrame:
         .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
     )
     layouts = _with_layout(records.where("record_no = 0"), F.col("record"), columns).select("file_name", "width", "at")
-    long_files = HotKeys(lines, ["file_name"])
-    return _typed(long_files.join(records.where("record_no > 0"), layouts, spread_by="record_no"), columns)
+    return HotKeys(lines, ["file_name"]).join(records, layouts, spread_by="record_no")
+
+
+def typed_records(records: DataFrame, columns: Columns, keep: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """The split records below the headers: `keep`, the declared columns and is_bad.
+
+    Fields are found by header name and trimmed; '' and NA are null. A record is bad if a value does not
+    convert, which leaves it null, or if it has another number of fields than the header.
+    """
+    split = records.where("record_no > 0").withColumn("fields", _fields(F.col("record")))
+    texts = split.select(
+        *keep,
+        (F.size("fields") != F.col("width")).alias("is_bad"),
+        *[F.trim(_unquote(F.get("fields", F.col("at")[name] - 1))).alias(name) for name in columns],
+    )
+    is_bad = F.col("is_bad")
+    values = []
+    for name, dtype in columns.items():
+        field = null_if(name, "", NULL_TOKEN)
+        value = _convert(field, dtype)
+        values.append(value.alias(name))
+        is_bad |= field.isNotNull() & value.isNull()
+    return texts.select(*keep, *values, is_bad.alias("is_bad"))
+
+
+def missing_columns(records: DataFrame, columns: Columns) -> DataFrame:
+    """For each split file that has a header, the sorted `missing_columns`, which are null in all its records."""
+    absent = F.array(*[F.when(F.col("at")[name] == 0, name) for name in sorted(columns)])
+    return records.where("record_no = 0").select("file_name", F.array_compact(absent).alias("missing_columns"))
+
+
+def has_declared_column() -> Column:
+    """Whether the header above a split record names any of the declared columns."""
+    return F.array_max(F.array("at.*")) > 0
 
 
 def _pieces(files: DataFrame, columns: Columns) -> DataFrame:
@@ -142,23 +179,6 @@ def _with_layout(files: DataFrame, header: Column, columns: Columns) -> DataFram
     return named.withColumns({"width": F.size("header"), "at": places})
 
 
-def _typed(records: DataFrame, columns: Columns) -> DataFrame:
-    texts = records.withColumn("fields", _fields(F.col("record"))).select(
-        "file_name",
-        "record_no",
-        (F.size("fields") != F.col("width")).alias("is_bad"),
-        *[F.trim(_unquote(F.get("fields", F.col("at")[name] - 1))).alias(name) for name in columns],
-    )
-    is_bad = F.col("is_bad")
-    values = []
-    for name, dtype in columns.items():
-        field = null_if(name, "", NULL_TOKEN)
-        value = _convert(field, dtype)
-        values.append(value.alias(name))
-        is_bad |= field.isNotNull() & value.isNull()
-    return texts.select("file_name", "record_no", *values, is_bad.alias("is_bad"))
-
-
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from cohortloom.functions.columns import sort_key
 from cohortloom.functions.text import extract
 from cohortloom.operators.joins import broadcast_if_short
+from cohortloom.operators.skew import lookup_join
 from cohortloom.scratch import checkpoint
 from cohortloom.sources import files
-from cohortloom.sources.csv_files import parse_csv_files, parse_csv_lines
+from cohortloom.sources.csv_files import split_csv_files, split_csv_lines, typed_records
 from cohortloom.sources.extracts import read_extract
 from cohortloom.sources.schemas import Columns
 
@@ -32,9 +33,15 @@ def read_workbooks(spark: SparkSession, folder: str, kinds: Sequence[str]) -> Da
 
 def read_requests(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
     """The typed records of the extract `request_files` in `folder`, or else of the CSV files in and below it."""
+    return typed_records(split_requests(spark, folder, columns), columns)
+
+
+def split_requests(spark: SparkSession, folder: str, columns: Columns, only: DataFrame | None = None) -> DataFrame:
+    """The records behind `read_requests`, as text and with the headers. `only` names some of `read_request_files`."""
     if files.exists(spark, f"{folder}/request_files.parquet"):
-        return parse_csv_files(read_extract(spark, folder, "request_files"), columns)
-    return parse_csv_lines(_loose_lines(spark, folder, "csv"), columns)
+        gathered = read_extract(spark, folder, "request_files")
+        return split_csv_files(gathered if only is None else _among(gathered, only), columns)
+    return split_csv_lines(_loose_lines(spark, folder, "csv", only), columns)
 
 
 def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,21 +59,30 @@ def new_deliveries(deliveries: DataFrame, seen: DataFrame) -> DataFrame | None:
     """
     names = deliveries.select("file_name", "delivered_on")
     new = checkpoint(names.join(seen.select("file_name"), "file_name", "left_anti"))
-    count, oldest = new.agg(F.count("*"), F.min("delivered_on")).first()
-    if not count:
-        return None
-    recent = deliveries.where(F.isnull("delivered_on") | (F.col("delivered_on") >= F.lit(oldest)))
-    return recent.join(broadcast_if_short(new.select("file_name")), "file_name", "left_semi")
+    return None if new.isEmpty() else _among(deliveries, new)
+
+
+def _among(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
+    recent = deliveries.where(F.isnull("delivered_on") | (F.col("delivered_on") >= _first_day(chosen)))
+    return recent.join(broadcast_if_short(chosen.select("file_name")), "file_name", "left_semi")
+
+
+def _first_day(deliveries: DataFrame) -> Column:
+    """As a constant, so that a scan can skip the files from before it."""
+    return F.lit(deliveries.agg(F.min("delivered_on")).first()[0])
 
 
-def _loose_lines(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+def _loose_lines(spark: SparkSession, folder: str, extension: str, only: DataFrame | None) -> DataFrame:
     """Rows of file_name, a `place` that ascends within the file, and a `line`. Spark drops a byte-order mark."""
     found = _reader(spark, extension).text(folder, lineSep="\n")
-    return found.select(
+    if only is not None:
+        found = found.where(F.to_date("_metadata.file_modification_time") >= _first_day(only))
+    lines = found.select(
         _name_within(spark, folder, F.col("_metadata.file_path")),
         sort_key(["_metadata.file_block_start", F.monotonically_increasing_id()]).alias("place"),
         F.make_valid_utf8("value").alias("line"),
     )
+    return lines if only is None else lookup_join(lines, only.select("file_name"), ["file_name"], "left_semi", "place")
 
 
 def _reader(spark: SparkSession, extension: str) -> DataFrameReader:

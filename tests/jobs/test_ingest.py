@@ -13,7 +13,8 @@ import pytest
 from cohortloom.plans.ingest import workbooks as jobs
 from cohortloom.plans.ingest.csv_jobs import REQUEST_COLUMNS, request_csv_scan
 from cohortloom.plans.ingest.follow_up import FollowUpStore, follow_up_upsert
-from cohortloom.plans.ingest.landing import land_workbooks, read_landed
+from cohortloom.plans.ingest.landing import land_workbooks
+from cohortloom.plans.ingest.loads import read_landed
 from cohortloom.plans.ingest.releases import CallStore, dated_snapshots
 from cohortloom.sources.extracts import read_extract
 from cohortloom.sources.snapshots import MissingSnapshotError, Snapshots
