@@ -8,13 +8,13 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.columns import ColumnLike
 from cohortloom.functions.tails import chi_square_upper, clip_p_value, normal_two_sided
 from cohortloom.operators.joins import join_on
-from cohortloom.operators.ordered import OrderedGroups
+from cohortloom.operators.ordered import SEGMENT, OrderedGroups
 
 # The rank-sum test is exact when both groups are smaller than this and no values tie.
 EXACT_RANK_SUM_BELOW = 50
@@ -47,18 +47,13 @@ def rank_sum(rows: DataFrame, keys: Sequence[str], in_first: Column, value: str
     second = F.col("n_second").cast("double")
     both = first + second
     counts = cross_tabulate(rows, keys, in_first, value)
-    sums = (
-        OrderedGroups(counts, keys, [value])
-        .running_totals(counts, ["n_second"])
-        .groupBy(*keys)
-        .agg(
-            F.sum(first * (F.col("n_second_so_far") - second / 2)).alias("w"),
-            F.sum(both * both * both - both).alias("tie_term"),
-            F.count("*").alias("n_values"),
-            F.sum("n_first").alias("n_first"),
-            F.sum("n_second").alias("n_second"),
-        )
-    )
+    groups = OrderedGroups(counts, keys, [value])
+    of_one_value = {"w": first * second / 2, "tie_term": both * both * both - both, "n_values": F.lit(1)}
+    if groups.has_long_groups:
+        segments = _merge_ranked(groups.with_segments(counts), [*keys, SEGMENT], value, **of_one_value)
+        sums = _merge_ranked(segments, keys, SEGMENT, *map(F.col, of_one_value))
+    else:
+        sums = _merge_ranked(counts, keys, value, **of_one_value)
     is_exact = (F.greatest(first, second) < EXACT_RANK_SUM_BELOW) & (F.col("tie_term") == 0)
     has_both = F.least(first, second) > 0
     w = F.when(has_both, F.col("w"))
@@ -130,6 +125,27 @@ def best_contingency_test(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _merge_ranked(
+    parts: DataFrame, keys: Sequence[str], order: str, w: Column, tie_term: Column, n_values: Column
+) -> DataFrame:
+    """Per key, the sums of the rank-sum test, from those of `parts` whose values ascend with `order`.
+
+    Besides the pairs within its part, a row of the first group beats the second group of all earlier parts.
+    """
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        parts.withColumn("_beaten", F.sum("n_second").over(earlier))
+        .groupBy(*keys)
+        .agg(
+            F.sum(w + F.col("n_first").cast("double") * F.zeroifnull("_beaten")).alias("w"),
+            F.sum(tie_term).alias("tie_term"),
+            F.sum(n_values).alias("n_values"),
+            F.sum("n_first").alias("n_first"),
+            F.sum("n_second").alias("n_second"),
+        )
+    )
+
+
 def _margins(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     level_total = F.col("n_first") + F.col("n_second")
     first = F.sum("n_first").cast("double")

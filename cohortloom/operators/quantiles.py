@@ -1,18 +1,29 @@
 """Exact quantiles, equal-count tiles and scaling by the standard deviation."""
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cohortloom.functions.columns import nulls_last, sort_key
+from cohortloom.operators.joins import broadcast_if_short, join_on
 from cohortloom.operators.ordered import GROUP_SIZE, OrderedGroups
+from cohortloom.operators.skew import is_small
+from cohortloom.scratch import checkpoint
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 TERTILE_LEVELS = ("Low", "Medium", "High")
 # For `percentile_approx`, where an estimate will do: ranks are off by at most 1 in this many rows.
 SKETCH_ACCURACY = 2_000
+# Values within about this share of each other are counted together. It affects the work, never the result.
+BAND_WIDTH = 1 / 256
+# Below the natural logarithm of every positive double.
+_LEAST_LOG = -750
+_COPIES = "_copies"
 
 QuantileMethod = Literal["averaged", "interpolated"]
 
@@ -42,7 +53,7 @@ def quantiles(
         weight = position % 1
         between = below * (1 - weight) + above * weight
         results.append(F.when(below == above, below).otherwise(between).alias(name))
-    return OrderedGroups(rows, keys, [value]).at_ranks(rows, ranks, copies).select(*keys, *results)
+    return _at_ranks(rows, keys, value, [], ranks, copies).select(*keys, *results)
 
 
 def _position(share: float, method: QuantileMethod) -> Column:
@@ -53,6 +64,58 @@ def _position(share: float, method: QuantileMethod) -> Column:
     return (F.ceil(size * share) + F.floor(size * share) + 1) / 2
 
 
+def _at_ranks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    tie_break: Sequence[str],
+    ranks: Mapping[str, Column],
+    copies: str | None = None,
+) -> DataFrame:
+    """`OrderedGroups.at_ranks` by a non-null value and then by `tie_break`. A large table is condensed first."""
+    is_numeric = isinstance(rows.select(value).schema[0].dataType, NumericType)
+    if is_numeric and not is_small(rows.select(*keys, value, *tie_break)):
+        rows, copies = _condense(rows, keys, value, tie_break, ranks.values(), copies), _COPIES
+    return OrderedGroups(rows, keys, [value, *nulls_last(*tie_break)]).at_ranks(rows, ranks, copies)
+
+
+def _condense(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    tie_break: Sequence[str],
+    ranks: Iterable[Column],
+    copies: str | None,
+) -> DataFrame:
+    """A frequency table with the same group sizes as `rows`, and the same rows at the `ranks`.
+
+    One pass counts the rows in each band of values, which tells the few bands that hold a rank. A second
+    pass fetches their rows. Any other band becomes a single row that stands for all of its own.
+    """
+    n_rows = (F.sum(copies) if copies else F.count("*")).alias(_COPIES)
+    banded = rows.withColumn("_band", _band(value))
+    group = Window.partitionBy(*keys)
+    totals = {"_through": F.sum(_COPIES).over(group.orderBy("_band")), GROUP_SIZE: F.sum(_COPIES).over(group)}
+    through = F.col("_through")
+    holds_rank = reduce(operator.or_, [(through - F.col(_COPIES) < rank) & (rank <= through) for rank in ranks])
+    bands = checkpoint(
+        banded.groupBy(*keys, "_band")
+        .agg(F.min(value).alias(value), n_rows)
+        .withColumns(totals)
+        .withColumn("_is_wanted", holds_rank.eqNullSafe(True))
+    )
+    wanted = broadcast_if_short(bands.where("_is_wanted").select(*keys, "_band"))
+    near = join_on(banded, wanted, [*keys, "_band"], "left_semi", null_safe=True)
+    far = bands.where("NOT _is_wanted").select(*keys, value, _COPIES)
+    return checkpoint(near.groupBy(*keys, value, *tie_break).agg(n_rows).unionByName(far, allowMissingColumns=True))
+
+
+def _band(value: str) -> Column:
+    """A number that never falls as the value rises. Bands are logarithmic, so neither unit nor outliers matter."""
+    number = F.col(value).cast("double")
+    return F.zeroifnull(F.signum(number) * F.rint((F.log(F.abs(number)) - _LEAST_LOG) / BAND_WIDTH))
+
+
 def with_tiles(
     rows: DataFrame,
     features: Sequence[str],
@@ -72,10 +135,9 @@ def with_tiles(
     small_size = F.expr(f"{GROUP_SIZE} DIV {len(levels)}")
     larger_tiles = F.col(GROUP_SIZE) % len(levels)
     ends = {f"end_{n}": small_size * n + F.least(larger_tiles, F.lit(n)) for n in range(1, len(levels))}
-    ties = nulls_last(*tie_break)
-    closing = OrderedGroups(long, ["_feature"], ["_value", *ties]).at_ranks(long, ends)
+    closing = _at_ranks(long, ["_feature"], "_value", tie_break, ends)
 
-    rows = rows.withColumn("_tie", sort_key(ties))
+    rows = rows.withColumn("_tie", sort_key(nulls_last(*tie_break)))
     tie = F.col("_tie")
     tie_type = rows.schema["_tie"].dataType.simpleString()
     tiles = dict.fromkeys(map(into.format, features), F.lit(None).cast("string"))

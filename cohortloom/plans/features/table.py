@@ -30,6 +30,7 @@ def build_feature_table(
     *,
     outside_carriers: bool = True,
     busy: HotKeys | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
     """The analysis table with body composition, tertiles, per-SD scales and the mutations of `calls`.
 
@@ -40,7 +41,8 @@ def build_feature_table(
     in view, but overstates how common they are.
 
     Naming `columns` skips the passes for the tertiles and scales that are not among them. `busy` spares
-    the search of `analysis` for patients with very many rows, if they are known.
+    the search of `analysis` for patients with very many rows, if they are known. If `analysis` `is_stored`,
+    those passes read their few columns from it, and no working copy is made.
     """
     rows = analysis.drop("ch_status").withColumn("ethnicity_src_desc", null_if("ethnicity_src_desc", "UNKNOWN"))
     derived = (*COMPOSITION, *TERTILE_COLUMNS, *SCALED_COLUMNS, "ch_status", "patient_l_ch", *CARRIER_COLUMNS)
@@ -50,18 +52,21 @@ def build_feature_table(
     profiles = _narrowed(mutation_profiles(calls), ["mrn", "statuses", "n_mutations", *columns])
     if outside_carriers or "variants" in columns:
         profiles = columnar_copy(profiles)
-    rows = busy.join(with_composition(rows), profiles.drop("variants"), "left", row_key)
+    # A patient's variants have no bound, so they join last, and are not stored with each row on the way.
+    joins_last = is_stored or "variants" in columns
+    rows = with_composition(rows)
+    if not joins_last:
+        rows = busy.join(rows, profiles, "left", row_key)
 
     tiled = [name for column, name in TERTILE_COLUMNS.items() if column in columns]
     scaled = [name for column, name in SCALED_COLUMNS.items() if column in columns]
-    keys = ROW_KEY if tiled or "variants" in columns else ()
+    keys = ROW_KEY if tiled or joins_last else ()
     cohort = _narrowed(rows, ["mrn", "statuses", *columns, *scaled, *tiled, *keys])
-    if tiled or scaled:
+    if (tiled or scaled) and not is_stored:
         cohort = columnar_copy(cohort) if tiled else checkpoint(cohort)
     rows = scale_by_sd(with_tiles(cohort, tiled, ROW_KEY), scaled)
-    if "variants" in columns:
-        # A patient's variants have no bound, so they join last, and are not stored with each row on the way.
-        rows = busy.join(rows, profiles.select("mrn", "variants"), "left", row_key)
+    if joins_last:
+        rows = busy.join(rows, profiles, "left", row_key)
     if outside_carriers:
         carriers = _narrowed(profiles.where("n_mutations IS NOT NULL"), ["mrn", *CARRIER_COLUMNS])
         outside = carriers.join(cohort.select("mrn").distinct(), "mrn", "left_anti")

@@ -102,7 +102,7 @@ def _features_and_calls(
 ) -> tuple[DataFrame, DataFrame]:
     analysis = snapshots.load("analysis_table", required=REQUIRED_ANALYSIS_COLUMNS)
     calls = columnar_copy(newest_calls(**read_extracts(snapshots.spark, input_dir, *CALL_INPUTS)))
-    return build_feature_table(analysis, calls, columns, outside_carriers=outside_carriers), calls
+    return build_feature_table(analysis, calls, columns, outside_carriers=outside_carriers, is_stored=True), calls
 
 
 def _publish_headings(features: DataFrame, snapshots: Snapshots) -> DataFrame:

@@ -38,7 +38,7 @@ def study_run(
         "cohort_profile": lambda: publish_profile(load_cohorts(snapshots), snapshots),
         "analysis_table": lambda: publish_analysis_table(extracts, snapshots),
         "feature_table": lambda: snapshots.save(
-            "feature_table", build_feature_table(snapshots.load("analysis_table"), calls())
+            "feature_table", build_feature_table(snapshots.load("analysis_table"), calls(), is_stored=True)
         ),
         "study_report": lambda: publish_report(snapshots.load("feature_table"), calls(), snapshots),
     }
