@@ -3,12 +3,14 @@
 import re
 import unicodedata
 from collections.abc import Iterable
+from functools import lru_cache
 
 SYMBOLS = str.maketrans({"#": " number ", "%": " percent ", "'": None, '"': None})
 WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 WORD = re.compile(r"[A-Za-z0-9]+")
 
 
+@lru_cache(maxsize=4_096)
 def snake_case(header: str) -> str:
     """'Visit #' gives visit_number, 'Prior CTs' prior_c_ts and '2nd Reader' x2nd_reader."""
     decomposed = unicodedata.normalize("NFKD", header)

@@ -103,5 +103,5 @@ def _publish_refreshed(input_dir: str, snapshots: Snapshots, outside_carriers: b
 
     calls = link_calls(extended.pop("ch_calls"), extended["manifest"])
     analysis = snapshots.save("refreshed_analysis_table", build_analysis_table(**extracts | extended))
-    features = build_feature_table(analysis, calls, outside_carriers=outside_carriers)
+    features = build_feature_table(analysis, calls, outside_carriers=outside_carriers, is_stored=True)
     return snapshots.save("refreshed_feature_table", features)

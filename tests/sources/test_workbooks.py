@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from cohortloom.functions.names import clean_names, snake_case
 from cohortloom.operators.reshape import literal_table
 from cohortloom.sources import xlsx
 from cohortloom.sources.deliveries import read_workbooks
@@ -61,6 +62,22 @@ def test_unwanted_sheets_and_rows_are_checked_but_not_decoded(monkeypatch):
         xlsx.decode_workbook(build_workbook(sheets | {"Torn": "<row>"}), Sheet({}, "Data").matches)
 
 
+def test_only_a_large_sheet_is_streamed_and_gives_the_same_cells(monkeypatch):
+    streamed, iterparse = [], xlsx.ElementTree.iterparse
+    monkeypatch.setattr(xlsx.ElementTree, "iterparse", lambda source: streamed.append(1) or iterparse(source))
+    rows = [["a_x000D_", 1.5, None, True], [], ["b"]]
+    small, large = xlsx.decode_workbook(build_workbook({"Small": rows, "Large": rows * 10_000})).sheets
+    assert len(streamed) == 1 and len(large.rows) == 20_000
+    first = [(1, "text", "a\r", None), (2, "number", None, 1.5), (4, "boolean", "TRUE", None)]
+    assert small.rows == {1: large.rows[1], 3: large.rows[3]} == {1: first, 3: [(1, "text", "b", None)]}
+
+
+def test_a_header_that_many_files_share_is_cleaned_once():
+    snake_case.cache_clear()
+    assert [clean_names(["Visit #", "MRN"]) for _ in range(50)] == [["visit_number", "mrn"]] * 50
+    assert snake_case.cache_info().misses == 2
+
+
 def test_empty_loose_files_are_reported_without_a_call_to_the_jvm_per_file(spark, tmp_path, monkeypatch):
     contents = {f"site {n % 40}+é/100% {n}.xlsx": b"x" * (n % 2) for n in range(2000)}
     for name, content in (contents | {"_hidden.xlsx": b"", "notes.txt": b""}).items():
